@@ -52,7 +52,7 @@ class FixedBins(Step):
         return [*self.tens, *self.shifts]
 
     def apply(self, df):
-        binned = {name: f"({quoted(name)} div 10) * 10" for name in self.tens}
+        binned = {name: f"(try_cast({quoted(name)} AS BIGINT) div 10) * 10" for name in self.tens}
         for name, shifts in self.shifts.items():
             # One step at a time: multiplying by a power of ten at once can end in another integer.
             shifted = f"aggregate(array_repeat(10D, {shifts}), {finite(name)}, (product, ten) -> product * ten)"
@@ -76,9 +76,12 @@ def fit_equal_frequency(df: DataFrame, columns: Sequence[str], bins: int = 10) -
     return Bins(edges)
 
 
-def fit_fixed_bins(df: DataFrame, columns: Sequence[str]) -> FixedBins:
-    """Learn how far to shift each fractional column so that no non-zero value stays below 1."""
-    tens = [name for name in columns if isinstance(df.schema[name].dataType, T.IntegralType)]
+def fit_fixed_bins(df: DataFrame, columns: Sequence[str], types: T.StructType | None = None) -> FixedBins:
+    """Learn how far to shift each fractional column so that no non-zero value stays below 1.
+
+    ``types`` says which columns are integers, where filling has since made them doubles.
+    """
+    tens = [name for name in columns if isinstance((types or df.schema)[name].dataType, T.IntegralType)]
     shifts = {name: 0 for name in columns if name not in tens}
     magnitudes = with_expressions(df, {name: f"nullif(abs({finite(name)}), 0D)" for name in shifts})
     for name, spread in ranges(magnitudes, list(shifts)).items():

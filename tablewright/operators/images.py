@@ -4,8 +4,6 @@ The operators take a frame with an ``image`` column as Spark's image source give
 column by their results and pass the other columns through.
 """
 
-import struct
-import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.expressions import number
 from tablewright.functions.randomness import uniform
 from tablewright.plans.blocks import from_matrix, to_matrix
+from tablewright.sources.png import encode_rgba
 
 MIN_SQUARE = 256
 # The luma weights of red, green and blue in ITU-R BT.601.
@@ -33,8 +32,8 @@ def _rgba_images(images: pa.Array) -> Iterator[np.ndarray]:
         height, width, channels = (image[name].as_py() for name in ("height", "width", "nChannels"))
         stored = np.frombuffer(image["data"].as_buffer(), np.uint8).reshape(height, width, channels)
         rgba = np.empty((height, width, 4), np.uint8)
-        rgba[..., :3] = stored[..., 2::-1] if channels > 2 else stored[..., :1]
-        rgba[..., 3] = stored[..., -1] if channels % 2 == 0 else 255
+        rgba[..., :3] = stored[..., 2::-1]
+        rgba[..., 3] = stored[..., 3] if channels == 4 else 255
         yield rgba
 
 
@@ -46,16 +45,6 @@ def _average_rows(values: np.ndarray, padding: int, side: int, size: int) -> np.
     return np.diff(integral, axis=0) * (size / side)
 
 
-def _png(rgba: np.ndarray) -> bytes:
-    def chunk(body: bytes) -> bytes:
-        return struct.pack(">I", len(body) - 4) + body + struct.pack(">I", zlib.crc32(body))
-
-    height, width, _ = rgba.shape
-    lines = np.pad(rgba.reshape(height, -1), ((0, 0), (1, 0)))
-    header = chunk(struct.pack(">4sIIBBBBB", b"IHDR", width, height, 8, 6, 0, 0, 0))
-    return b"\x89PNG\r\n\x1a\n" + header + chunk(b"IDAT" + zlib.compress(lines.tobytes(), 3)) + chunk(b"IEND")
-
-
 def _square(rgba: np.ndarray, size: int) -> dict:
     height, width, _ = rgba.shape
     side = max(MIN_SQUARE, width, height)
@@ -68,7 +57,7 @@ def _square(rgba: np.ndarray, size: int) -> dict:
     resized = _average_rows(columns, left, side, size).swapaxes(0, 1)
     means = dict(zip(("mean_red", "mean_green", "mean_blue", "mean_alpha"), resized.mean(axis=(0, 1)).tolist()))
     resized[..., :3] *= 255 / np.maximum(resized[..., 3:], 1e-3)
-    png = _png(resized.round().clip(0, 255).astype(np.uint8))
+    png = encode_rgba(resized.round().clip(0, 255).astype(np.uint8))
     return {"side": np.int32(side), "pad_left": np.int32(left), "pad_top": np.int32(top), **means, "png": png}
 
 

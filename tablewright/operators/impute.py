@@ -17,6 +17,20 @@ STRATEGIES = ("mean", "median", "max", "min")
 MISSING_CATEGORY = "Missing"
 
 
+@dataclass(eq=False)
+class Blank(Step):
+    """``blank_missing`` as a step, so that a saved recipe knows the sentinel too."""
+
+    columns: list[str]
+    sentinel: float | None = None
+
+    def inputs(self):
+        return self.columns
+
+    def apply(self, df):
+        return blank_missing(df, self.columns, self.sentinel)
+
+
 @dataclass(eq=False)
 class Fill(Step):
     """Makes each column a double and fills its gaps. With a fill of None they become null."""
@@ -31,6 +45,20 @@ class Fill(Step):
         return with_expressions(df, filled)
 
 
+@dataclass(eq=False)
+class FillCategory(Step):
+    """Makes each column text, and its gaps the category ``Missing``."""
+
+    columns: list[str]
+
+    def inputs(self):
+        return self.columns
+
+    def apply(self, df):
+        named = {name: f"coalesce(STRING({present(df, name)}), '{MISSING_CATEGORY}')" for name in self.columns}
+        return with_expressions(df, named)
+
+
 @dataclass(eq=False)
 class FillConstant(Step):
     """Fills the gaps of columns of any type. Each keeps its type, to which the value is cast."""

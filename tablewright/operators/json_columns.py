@@ -68,9 +68,12 @@ def key_types(parsed: DataFrame, name: str) -> DataFrame:
     )
 
 
-def fit_json_columns(parsed: DataFrame, name: str, max_columns: int = MAX_KEY_COLUMNS) -> JsonColumns:
+def fit_json_columns(
+    parsed: DataFrame, name: str, min_values: int = 1, max_columns: int = MAX_KEY_COLUMNS
+) -> JsonColumns:
     """Discover the keys in all rows. Each becomes ``<name>_<key>``, made distinct where only case differs."""
-    commonest = key_types(parsed, name).orderBy(F.desc("n"), "key").limit(max_columns + 1).collect()
+    keys = key_types(parsed, name).where(F.col("n") >= min_values)
+    commonest = keys.orderBy(F.desc("n"), "key").limit(max_columns + 1).collect()
     types = dict(sorted((row.key, row.column_type) for row in commonest[:max_columns]))
     *outputs, rest = distinct_names([f"{name}_{key}" for key in [*types, "rest"]], parsed.columns)
     return JsonColumns(name, list(types), list(types.values()), outputs, rest if len(commonest) > max_columns else None)

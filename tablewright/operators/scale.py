@@ -11,24 +11,27 @@ from tablewright.operators.encode import position_in
 from tablewright.operators.impute import Fill
 from tablewright.operators.profile import Range, ranges, ranges_by
 from tablewright.plans.quantiles import MEDIAN, exact_quantiles
-from tablewright.steps import Recipe, Step
+from tablewright.steps import Step
 
 SCALINGS = ("minmax", "standard")
 
 
 @dataclass(eq=False)
 class Scale(Step):
-    """Replaces x by (x - offset) / divisor, unclipped. A column without an offset becomes null."""
+    """Replaces x by (x - offset) / spread, unclipped.
+
+    A constant column, whose spread is 0, is only shifted. One without an offset becomes null.
+    """
 
     offsets: dict[str, float | None]
-    divisors: dict[str, float]
+    spreads: dict[str, float]
 
     def inputs(self):
         return self.offsets
 
     def expressions(self) -> dict[str, str]:
         return {
-            name: f"({finite(name)} - {number(offset)}) / {number(self.divisors[name])}"
+            name: f"({finite(name)} - {number(offset)}) / {number(self.spreads[name] or 1)}"
             for name, offset in self.offsets.items()
         }
 
@@ -54,18 +57,37 @@ class ScalePerGroup(Step):
 
         scaled = {
             name: f"({finite(name)} - {of_group([scale.offsets[name] for scale in self.scales])})"
-            f" / {of_group([scale.divisors[name] for scale in self.scales])}"
+            f" / {of_group([scale.spreads[name] or 1 for scale in self.scales])}"
             for name in self.columns
         }
         return with_expressions(df.withColumn("_group", position_in(self.groups, self.by)), scaled, drop=["_group"])
 
 
+@dataclass(eq=False)
+class FillAndScale(Step):
+    """Fills, then scales. A column that had no values to learn from becomes ``default``."""
+
+    fill: Fill
+    scale: Scale
+    default: float | None = None
+
+    def inputs(self):
+        return self.scale.inputs()
+
+    def varying(self) -> list[str]:
+        """The columns that were neither constant nor valueless."""
+        return [name for name, spread in self.scale.spreads.items() if spread]
+
+    def apply(self, df):
+        valueless = {name: number(self.default) for name in self.inputs() if name not in self.fill.values}
+        return with_expressions(self.fill.transform(df), self.scale.expressions() | valueless)
+
+
 def _scale(columns: Sequence[str], terms: dict[str, tuple[float, float]]) -> Scale:
-    """A constant column gets the divisor 1, and so becomes 0."""
-    complete = {name: terms.get(name, (None, 1.0)) for name in columns}
+    complete = {name: terms.get(name, (None, 0.0)) for name in columns}
     return Scale(
         {name: offset for name, (offset, _) in complete.items()},
-        {name: divisor or 1.0 for name, (_, divisor) in complete.items()},
+        {name: spread for name, (_, spread) in complete.items()},
     )
 
 
@@ -89,18 +111,17 @@ def fit_scale_per_group(df: DataFrame, columns: Sequence[str], by: str, method:
     return ScalePerGroup(list(columns), by, groups, [_scale_from_ranges(columns, spreads[g], method) for g in groups])
 
 
-def fit_median_minmax(df: DataFrame, columns: Sequence[str], default: float | None = None) -> Recipe:
+def fit_median_minmax(df: DataFrame, columns: Sequence[str], default: float | None = None) -> FillAndScale:
     """Median filling followed by min-max scaling. A valueless column becomes ``default``.
 
     Filling leaves the extremes as they are, so the passes that find the medians serve both steps.
     """
     found = exact_quantiles(df, columns, [MEDIAN])
-    steps = [
+    return FillAndScale(
         Fill({name: spread.values[0] for name, spread in found.items()}),
         _scale(columns, {name: (spread.minimum, spread.maximum - spread.minimum) for name, spread in found.items()}),
-    ]
-    valueless = {name: default for name in columns if name not in found}
-    return Recipe([*steps, Fill(valueless)] if valueless else steps)
+        default,
+    )
 
 
 def normalize_l2(df: DataFrame, columns: Sequence[str]) -> DataFrame:
