@@ -20,7 +20,8 @@ class Settings:
     """What to do with which columns. A list of names may also be one comma-separated string.
 
     Columns
-        target: the one class column. Rows without it are dropped, and it is coded from 0.
+        target: the one class column. Rows without it are dropped.
+        code_target: number the sorted classes from 0. Switch it off if they are integers to keep.
         key: identifies a row and is carried along. Splits are exact if it is unique.
         keep, remove: the feature columns; by default all.
         sentinel: a number that stands for a missing value.
@@ -49,6 +50,7 @@ class Settings:
     """
 
     target: str
+    code_target: bool = True
     key: Names = ()
     keep: Names = ()
     remove: Names = ()

@@ -35,6 +35,7 @@ from tablewright.plans.ordering import number_rows
 from tablewright.plans.parallel import for_each, spread, together
 from tablewright.plans.storage import as_table
 from tablewright.reporting import report
+from tablewright.settings import Settings
 from tablewright.sources.stages import STRATEGY, write_stage
 from tablewright.sources.tables import Source, read_table
 from tablewright.steps import Recipe, Step
@@ -132,7 +133,7 @@ def label_table(spark: SparkSession, source: Source, settings: Settings) -> Labe
         classes=codes.values[settings.target],
     )
     rows = expanded.where(f"{present(expanded, settings.target)} IS NOT NULL").drop(*sparse)
-    return Labelled(codes.transform(rows), expansion, roles, findings)
+    return Labelled(codes.transform(rows) if settings.code_target else rows, expansion, roles, findings)
 
 
 def prepare(spark: SparkSession, source: Source, settings: Settings, output_dir: str | None = None) -> Preparation:
