@@ -4,3 +4,33 @@ A job is a function of ``(spark, data_dir)`` that returns a DataFrame, where ``d
 ``<table>.parquet``. Jobs that also write take an ``output_dir``; without one they use a new folder
 under ``spark.checkpoint.dir`` and report its path.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+FAMILIES = (
+    "preparation",
+    "profiling",
+    "cleaning",
+    "features",
+    "experiments",
+    "classifiers",
+    "comparisons",
+    "transfers",
+    "media",
+    "backfills",
+)
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of the ``FAMILIES``."""
+    modules = [importlib.import_module(f"{__name__}.{family}") for family in FAMILIES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
