@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import quoted, select, with_expressions
+from tablewright.functions.expressions import column, quoted, select, with_expressions
 from tablewright.functions.missing import blank_missing
 from tablewright.plans.ordering import CHUNK, plan_chunks
 
@@ -20,38 +20,42 @@ def carry_forward(df: DataFrame, columns: Sequence[str], by: Sequence[str], orde
     into chunks that are filled side by side. Only the series that runs across a cut needs
     anything from before it, so one row per cut is all that the chunks exchange.
     """
-    rows = blank_missing(df, columns)
-    time = quoted(order[0])
-    series = [*map(quoted, by)]
-    chunks = plan_chunks(rows.where(f"{time} IS NOT NULL"), [*by, *order])
-    placed = chunks.assign(rows).withColumn("_cut", chunks.upper_cut())
-
-    # The state at each cut: the latest values, up to the cut, of the series that it falls in.
-    in_cut_series = " AND ".join([f"{time} IS NOT NULL", *(f"{name} <=> _cut.{name}" for name in series)])
+    rows, timed = blank_missing(df, columns), column(order[0]).isNotNull()
+    chunks = plan_chunks(rows.where(timed), [*by, *order])
+    placed = chunks.assign(rows).withColumns({"_series": _series(by), "_cut": chunks.cut(F.col(CHUNK))})
+    states = _states_at_cuts(placed.where(timed), columns, by, order)
+
+    # A row with very many copies is certain to be a cut. Such rows take the state at their own cut
+    # and need no neighbours, so like the rows without a time they can be spread over many tasks.
+    marked = placed.withColumn("_on_cut", chunks.key.eqNullSafe(F.col("_cut")))
+    marked = marked.withColumn("_apart", F.when(F.col("_on_cut") | ~timed, F.spark_partition_id()))
+    window = f"PARTITION BY _series, {CHUNK}, _apart ORDER BY {', '.join(map(quoted, order))} ROWS UNBOUNDED PRECEDING"
+    within_chunk = {
+        name: f"IF(_apart IS NULL, last({quoted(name)}, true) OVER ({window}), {quoted(name)})" for name in columns
+    }
+
+    takes_state = timed & F.expr(f"_of_series = _series AND _at_cut = {CHUNK} - IF(_on_cut, 0, 1)")
+    joined = with_expressions(marked, within_chunk).join(F.broadcast(states), takes_state, "left")
+    filled = {name: f"coalesce({quoted(name)}, _latest_{i})" for i, name in enumerate(columns)}
+    return select(with_expressions(joined, filled), df.columns)
+
+
+def _series(by: Sequence[str], prefix: str = "") -> Column:
+    """The series as one value that is never null, even if ``by`` is empty."""
+    return F.struct(F.lit(0), *(F.col(prefix + quoted(name)) for name in by))
+
+
+def _states_at_cuts(placed: DataFrame, columns: Sequence[str], by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per cut: the latest values, up to and including it, of the series that it falls in."""
     position = f"struct({', '.join(map(quoted, order))})"
-    carried = [f"_carried_{i}" for i in range(len(columns))]
     latest = [
-        F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {position})) AS {alias}")
-        for name, alias in zip(map(quoted, columns), carried)
+        F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {position})) AS _latest_{i}")
+        for i, name in enumerate(map(quoted, columns))
     ]
-    tails = placed.where(in_cut_series).groupBy(F.struct(F.lit(0), *series).alias("_series"), CHUNK).agg(*latest)
-    states = tails.selectExpr(
-        "_series",
+    tails = placed.where(F.col("_series") == _series(by, "_cut.")).groupBy("_series", CHUNK).agg(*latest)
+    so_far = f"OVER (PARTITION BY _series ORDER BY {CHUNK})"
+    return tails.selectExpr(
+        "_series AS _of_series",
         f"{CHUNK} AS _at_cut",
-        *(f"last({alias}, true) OVER (PARTITION BY _series ORDER BY {CHUNK}) AS {alias}" for alias in carried),
+        *(f"last(_latest_{i}, true) {so_far} AS _latest_{i}" for i in range(len(columns))),
     )
-
-    # A row with very many copies is certain to be a cut. Those rows take the state at their cut
-    # and need no neighbours, so they are spread by the partition that they came from, as are the
-    # rows without a time.
-    marked = placed.withColumn("_on_cut", chunks.key.eqNullSafe(F.col("_cut"))).drop("_cut")
-    marked = marked.withColumn("_spread", F.expr(f"IF(_on_cut OR {time} IS NULL, spark_partition_id(), -1)"))
-    window = f"""PARTITION BY {", ".join([*series, CHUNK, "_spread"])} ORDER BY {", ".join(map(quoted, order))}
-        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"""
-    within = {name: f"IF({time} IS NULL, {quoted(name)}, last({quoted(name)}, true) OVER ({window}))" for name in columns}
-
-    follows_cut = F.expr(f"{time} IS NOT NULL AND _at_cut = {CHUNK} - IF(_on_cut, 0, 1)")
-    same_series = F.col("_series").eqNullSafe(F.struct(F.lit(0), *series))
-    joined = with_expressions(marked, within).join(F.broadcast(states), follows_cut & same_series, "left")
-    filled = {name: f"coalesce({quoted(name)}, {alias})" for name, alias in zip(columns, carried)}
-    return select(with_expressions(joined, filled), df.columns)

@@ -59,23 +59,18 @@ class Chunks:
         """The row's place in the order, comparable with a cut."""
         return F.struct(*map(column, self.order))
 
-    def upper_cut(self) -> Column:
-        """The cut that closes the row's chunk; null in the last chunk."""
-        return F.get(self._literal(self.cuts), F.col(CHUNK))
+    def cut(self, position: Column) -> Column:
+        """The cut that closes the chunk at this position; null for the last chunk."""
+        return F.get(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), T.ArrayType(self.key_type), LOSSLESS), position)
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add the ``CHUNK`` column by a binary search, one projection per level."""
-        df = df.withColumn(CHUNK, F.lit(0))
-        stride = len(self.cuts) + 1
-        while stride > 1:
-            cut = self._literal(self.cuts[stride // 2 - 1 :: stride])[F.col(CHUNK)]
-            df = df.withColumn(CHUNK, F.col(CHUNK) * 2 + (self.key > cut).cast("int"))
-            stride //= 2
-        # Declared non-null, so that joins on it infer no filter that repeats the whole search.
-        return df.withColumn(CHUNK, F.coalesce(CHUNK, F.lit(0)))
+        """Add the ``CHUNK`` column, by a binary search among the cuts."""
+        strides = [1 << level for level in reversed(range(len(self.cuts).bit_length()))]
 
-    def _literal(self, cuts: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), T.ArrayType(self.key_type), LOSSLESS)
+        def advance(chunk: Column, stride: Column) -> Column:
+            return F.when(self.key > self.cut(chunk + stride - 1), chunk + stride).otherwise(chunk)
+
+        return df.withColumn(CHUNK, F.coalesce(F.aggregate(constant(strides, "array<int>"), F.lit(0), advance), F.lit(0)))
 
 
 def plan_chunks(df: DataFrame, order: Sequence[str]) -> Chunks:
@@ -86,7 +81,7 @@ def plan_chunks(df: DataFrame, order: Sequence[str]) -> Chunks:
     count = 1 << min(math.ceil(math.log2(wanted)), MAX_CHUNK_LEVELS)
 
     expected = count * SAMPLES_PER_CHUNK
-    drawn = keys.sample(min(1.0, expected / max(rows, 1)), seed=0).repartition(1).sortWithinPartitions("key")
+    drawn = keys.sample(fraction=min(1.0, expected / max(rows, 1)), seed=0).repartition(1).sortWithinPartitions("key")
     sample = collect_bounded(drawn.select(F.to_json("key", LOSSLESS)), 2 * expected + 1000, "sampled keys")
     cuts = tuple(sample[i * len(sample) // count][0] for i in range(1, count)) if sample else ()
     return Chunks(tuple(order), keys.schema["key"].dataType, cuts)
