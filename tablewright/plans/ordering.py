@@ -1,6 +1,5 @@
 """Row numbers and running totals over a whole table, with no task seeing a whole group."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -16,7 +15,7 @@ from tablewright.plans.storage import checkpoint
 
 CHUNK = "_chunk"
 ROWS_PER_CHUNK = 500_000
-MAX_CHUNK_LEVELS = 16
+MAX_CHUNKS = 65_536
 SAMPLES_PER_CHUNK = 8
 
 # ``monotonically_increasing_id`` keeps the position within a partition in its low 33 bits.
@@ -74,17 +73,16 @@ class Chunks:
 
 
 def plan_chunks(df: DataFrame, order: Sequence[str]) -> Chunks:
-    """Choose cut points for the table from a sample of bounded size. Nulls sort first."""
+    """Choose distinct cut points for the table from a sample of bounded size. Nulls sort first."""
     keys = df.select(F.struct(*map(column, order)).alias("key"))
     rows = df.count()
-    wanted = max(rows / ROWS_PER_CHUNK, 2 * df.sparkSession.sparkContext.defaultParallelism)
-    count = 1 << min(math.ceil(math.log2(wanted)), MAX_CHUNK_LEVELS)
+    count = min(max(rows // ROWS_PER_CHUNK, 2 * df.sparkSession.sparkContext.defaultParallelism), MAX_CHUNKS)
 
     expected = count * SAMPLES_PER_CHUNK
     drawn = keys.sample(fraction=min(1.0, expected / max(rows, 1)), seed=0).repartition(1).sortWithinPartitions("key")
     sample = collect_bounded(drawn.select(F.to_json("key", LOSSLESS)), 2 * expected + 1000, "sampled keys")
-    cuts = tuple(sample[i * len(sample) // count][0] for i in range(1, count)) if sample else ()
-    return Chunks(tuple(order), keys.schema["key"].dataType, cuts)
+    cuts = dict.fromkeys(key for (key,) in sample[SAMPLES_PER_CHUNK - 1 :: SAMPLES_PER_CHUNK])
+    return Chunks(tuple(order), keys.schema["key"].dataType, tuple(cuts))
 
 
 def cumulative_counts(values: DataFrame, counts: dict[str, Column]) -> DataFrame:

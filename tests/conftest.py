@@ -7,6 +7,11 @@ import pytest
 from tablewright.plans.bounded import local_frame
 from tablewright.reporting import LOGGER
 from tablewright.session import build_session
+from tests.awkward import write_awkward_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that the job tests read")
 
 
 @pytest.fixture(scope="session")
@@ -28,8 +33,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +42,13 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_data_dir(small_data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(small_data_dir, folder)
+    return str(folder)
+
+
 @pytest.fixture
 def frame(spark):
     """Build a frame from a schema and rows; a one-column row may be a bare value."""
