@@ -25,6 +25,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def double(name: str) -> str:
+    """The column of exactly this name as a double."""
+    return f"DOUBLE({quoted(name)})"
+
+
 def number(value: float | None) -> str:
     """A double literal that reads back as the same value."""
     if value is None:
@@ -66,7 +71,9 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str], drop: Iterab
 
 def as_series(df: DataFrame, expressions: Iterable[str], *keep: str) -> DataFrame:
     """One row per input row and expression: its position ``series`` and its ``value``."""
-    return df.selectExpr(*keep, f"posexplode(array({', '.join(expressions)})) AS (series, value)")
+    listed = ", ".join(expressions)
+    values = f"array({listed})" if listed else "CAST(array() AS ARRAY<DOUBLE>)"
+    return df.selectExpr(*keep, f"posexplode({values}) AS (series, value)")
 
 
 def series_name(names: Sequence[str], position: str = "series") -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tablewright.functions.expressions import number, quoted, with_expressions
+from tablewright.functions.expressions import as_series, double, number, quoted, with_expressions
 
 
 def is_numeric(data_type: T.DataType) -> bool:
@@ -19,14 +19,24 @@ def numeric_columns(df: DataFrame, names: Iterable[str] | None = None) -> list[s
     return [name for name in (types if names is None else names) if is_numeric(types[name])]
 
 
+def is_finite(sql: str) -> str:
+    """Whether a double is neither NaN nor infinite; null for null."""
+    return f"abs({sql}) < DOUBLE('inf')"
+
+
 def if_finite(sql: str) -> str:
     """A double expression, with null in place of NaN and the infinities."""
-    return f"IF(abs({sql}) < DOUBLE('inf'), {sql}, NULL)"
+    return f"IF({is_finite(sql)}, {sql}, NULL)"
 
 
 def finite(name: str) -> str:
     """The column as a double, null where it is missing."""
-    return if_finite(f"DOUBLE({quoted(name)})")
+    return if_finite(double(name))
+
+
+def finite_series(df: DataFrame, columns: Iterable[str], *keep: str) -> DataFrame:
+    """``as_series`` of the columns' finite values."""
+    return as_series(df, map(double, columns), *keep).where(is_finite("value"))
 
 
 def present(df: DataFrame, name: str) -> str:
@@ -40,5 +50,6 @@ def blank_missing(df: DataFrame, columns: Iterable[str], sentinel: float | None
     blanked = {name: present(df, name) for name in columns}
     if sentinel is not None:
         for name in numeric_columns(df, blanked):
-            blanked[name] = f"IF(DOUBLE({quoted(name)}) = {number(sentinel)}, NULL, {blanked[name]})"
+            usable = f"{double(name)} != {number(sentinel)} AND {is_finite(double(name))}"
+            blanked[name] = f"IF({usable}, {quoted(name)}, NULL)"
     return with_expressions(df, blanked)

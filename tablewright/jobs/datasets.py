@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.functions.expressions import as_series, quoted, series_name
+from tablewright.functions.expressions import as_series, double, series_name
 from tablewright.functions.missing import blank_missing
 from tablewright.operators.intervals import IntervalLabel, fit_interval_label, parse_intervals
 from tablewright.operators.reshape import Shape
@@ -142,10 +142,8 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 def long_form(df: DataFrame, features: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
     """One row per row and feature, for results whose columns depend on the data."""
-    values = as_series(df, [f"DOUBLE({quoted(name)})" for name in features], *keep)
-    return values.withColumn("feature", series_name(list(features.values()))).selectExpr(
-        *keep, "series", "feature", "DOUBLE(value) AS value"
-    )
+    values = as_series(df, map(double, features), *keep)
+    return values.select(*keep, "series", series_name(list(features.values())).alias("feature"), "value")
 
 
 def with_dropped(df: DataFrame, source: DataFrame, columns: Sequence[str]) -> DataFrame:

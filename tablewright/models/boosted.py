@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import column
-from tablewright.functions.missing import finite
+from tablewright.functions.expressions import column, double, quoted
+from tablewright.functions.missing import is_finite
 from tablewright.functions.randomness import lot
 from tablewright.operators.encode import class_counts
 from tablewright.plans.blocks import vector_of
@@ -23,12 +23,12 @@ MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
-def _feature_vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(vector_of([f"coalesce({finite(name)}, 0D)" for name in features])))
-
-
-def _is_complete(features: Sequence[str]) -> Column:
-    return F.expr(f"NOT greatest(false, {', '.join(f'{finite(name)} IS NULL' for name in features)})")
+def _with_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add MLlib's ``_features`` vector, and whether it is ``_complete``."""
+    values = vector_of([f"coalesce({double(name)}, DOUBLE('nan'))" for name in features])
+    complete = F.expr(f"{is_finite('array_min(_features)')} AND {is_finite('array_max(_features)')}")
+    listed = df.withColumn("_features", F.expr(values))
+    return listed.withColumns({"_complete": complete, "_features": array_to_vector("_features")})
 
 
 @dataclass(eq=False)
@@ -46,7 +46,7 @@ class Boosted(Step):
         return self.features
 
     def apply(self, df):
-        scored = df.withColumn("_features", _feature_vector(self.features))
+        scored = _with_features(df, self.features)
         outputs = [model.getRawPredictionCol() for model in self.models]
         for model in self.models:
             scored = model.transform(scored)
@@ -54,8 +54,8 @@ class Boosted(Step):
         best = F.expr("INT(array_position(_margins, array_max(_margins))) - 1")
         return (
             scored.withColumn("_margins", F.array(*margins))
-            .withColumn("prediction", F.when(_is_complete(self.features), F.get(F.lit(self.classes), best)))
-            .drop("_features", "_margins", *outputs)
+            .withColumn("prediction", F.when(F.col("_complete"), F.get(F.lit(self.classes), best)))
+            .drop("_features", "_complete", "_margins", *outputs)
         )
 
     def gain_shares(self) -> dict[str, float]:
@@ -77,26 +77,25 @@ def fit_boosted(
     """Fit on the complete, labelled rows.
 
     Every tree level is a pass over the rows, so the defaults take few, large steps. MLlib picks
-    its split candidates by position, so rows are first laid out by a hash of ``key`` and their
-    values; the model is then the same however the table was ordered or partitioned.
+    its split candidates by position, so rows are first laid out by a hash of their ``key``, or
+    else of their values; the model is then the same however the table was ordered or partitioned.
     """
-    rows = df.where(column(label).isNotNull() & _is_complete(features))
-    sizes = class_counts(rows, label)
-    if not sizes:
-        raise ValueError(f"there are no rows with a {label} to learn from")
-    classes, count, spark = list(sizes), sum(sizes.values()), df.sparkSession
+    spark = df.sparkSession
+    labelled = df.where(column(label).isNotNull())
+    count = labelled.count()
     busy = min(math.ceil(count / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     laid_out = (
-        rows.select(
-            F.expr(lot([*key, *features, label], seed, "layout")).alias("lot"),
-            _feature_vector(features).alias("_features"),
-            column(label).alias("class"),
-        )
-        .repartition(max(busy, math.ceil(count / MAX_ROWS_PER_TASK)), "lot")
-        .sortWithinPartitions("lot")
+        _with_features(labelled, features)
+        .selectExpr(f"{lot(key or features, seed, 'layout')} AS lot", "_features", "_complete", f"{quoted(label)} AS class")
+        .repartition(max(1, busy, math.ceil(count / MAX_ROWS_PER_TASK)), "lot")
+        .sortWithinPartitions("lot", "class")
     )
 
-    with cached(laid_out) as examples:
+    with cached(laid_out):
+        examples = laid_out.where("_complete")
+        classes = list(class_counts(examples, "class"))
+        if not classes:
+            raise ValueError(f"there are no complete rows with a {label} to learn from")
 
         def against_the_rest(position: int) -> GBTClassificationModel:
             learner = GBTClassifier(featuresCol="_features", maxIter=trees, maxDepth=depth, stepSize=learning_rate)

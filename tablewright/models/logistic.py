@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import column, weighted_sum
-from tablewright.functions.missing import finite
+from tablewright.functions.expressions import column, double, quoted, weighted_sum
+from tablewright.functions.missing import is_finite
 from tablewright.models.newton import Problem, minimize
 from tablewright.operators.encode import class_counts
 from tablewright.plans.blocks import cached_blocks, vector_of
@@ -36,13 +36,15 @@ class Logistic(Step):
         return self.features
 
     def _scored(self, df: DataFrame) -> DataFrame:
-        terms = [*map(finite, self.features), "1D"]
-        scores = [weighted_sum(terms, row) if any(row) else "0D" for row in self.weights[:-1]]
-        return df.withColumn("_scores", F.expr(vector_of([*scores, weighted_sum(terms, self.weights[-1])])))
+        """Add the classes' ``_scores``. A gap enters as NaN and so makes them all null."""
+        terms = [*(f"coalesce({double(name)}, DOUBLE('nan'))" for name in self.features), "1D"]
+        sums = [weighted_sum(terms, row) if any(row) else "0D" for row in self.weights[:-1]]
+        scored = df.withColumn("_scores", F.expr(vector_of([*sums, weighted_sum(terms, self.weights[-1])])))
+        return scored.withColumn("_scores", F.expr(f"IF({is_finite(f'_scores[{len(sums)}]')}, _scores, NULL)"))
 
     def apply(self, df):
-        best = "IF(element_at(_scores, -1) IS NULL, NULL, INT(array_position(_scores, array_max(_scores))) - 1)"
-        outputs = {"prediction": F.get(F.lit(self.classes), F.expr(best))}
+        best = F.expr("INT(array_position(_scores, array_max(_scores))) - 1")
+        outputs = {"prediction": F.get(F.lit(self.classes), best)}
         if len(self.classes) == 2:
             outputs = {"probability": F.expr("1 / (1 + exp(_scores[0] - _scores[1]))"), **outputs}
         return self._scored(df).withColumns(outputs).drop("_scores")
@@ -67,7 +69,7 @@ def fit_logistic(
     if not classes:
         raise ValueError(f"there are no rows with a {label} to learn from")
     examples = df.withColumn("_class", F.array_position(F.lit(classes), column(label)) - 1).where("_class >= 0")
-    values = [finite(name) for name in features]
+    values = [quoted(name) for name in features]
     problem = Problem.of(range(2, len(features) + 2), 1, range(len(classes)), multinomial)
     if problem.size > MAX_NEWTON_PARAMETERS:
         weights = _fit_with_lbfgs(examples, values, len(classes), multinomial)
@@ -79,7 +81,7 @@ def fit_logistic(
 
 def _fit_with_lbfgs(examples: DataFrame, values: Sequence[str], class_count: int, multinomial: bool) -> np.ndarray:
     rows = examples.selectExpr("DOUBLE(_class) AS label", f"{vector_of(values)} AS features")
-    rows = rows.where("NOT exists(features, value -> value IS NULL)")
+    rows = rows.where(f"forall(features, value -> {is_finite('value')})")
     model = LogisticRegression(
         family="multinomial" if multinomial or class_count > 2 else "binomial",
         regParam=1 / max(rows.count(), 1),

@@ -55,7 +55,7 @@ class Problem:
         rows = block[block[:, self.mask if mask is None else mask] == 1]
         x = np.ones((len(rows), len(self.features) + 1))
         x[:, :-1] = rows[:, self.features]
-        complete = ~np.isnan(x.sum(axis=1))
+        complete = np.isfinite(x).all(axis=1)
         return x[complete], np.searchsorted(self.classes, rows[complete, 0])
 
     def weights(self, parameters: np.ndarray) -> np.ndarray:

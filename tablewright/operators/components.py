@@ -4,17 +4,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.expressions import column, number, quoted, weighted_sum, with_expressions
-from tablewright.functions.missing import finite
+from tablewright.functions.expressions import column, double, number, quoted, weighted_sum, with_expressions
+from tablewright.functions.missing import if_finite, is_finite
 from tablewright.functions.text import vector_from_text
-from tablewright.plans.blocks import Blocks, vector_of
+from tablewright.plans.blocks import blocks_of, from_matrix, to_matrix, vector_of
 from tablewright.plans.storage import cached
 from tablewright.steps import Recipe, Step
 
+# A projection with more products than this is too long for the JVM to compile, and goes to NumPy.
+MAX_SQL_PRODUCTS = 128
+
 
 @dataclass(eq=False)
 class Components(Step):
@@ -32,11 +35,18 @@ class Components(Step):
     def inputs(self):
         return self.columns
 
+    def _projections(self) -> Column:
+        mean, loadings = np.array(self.mean, float), np.array(self.loadings)
+        if loadings.size > MAX_SQL_PRODUCTS:
+            project = F.arrow_udf(lambda rows: from_matrix((to_matrix(rows) - mean) @ loadings.T), "array<double>")
+            return project(F.expr(vector_of([quoted(name) for name in self.columns])))
+        centred = [f"coalesce({double(name)}, DOUBLE('nan')) - {number(m)}" for name, m in zip(self.columns, mean)]
+        return F.expr(vector_of([weighted_sum(centred, weights) for weights in loadings]))
+
     def apply(self, df):
-        centred = {name: f"{finite(name)} - {number(mean)}" for name, mean in zip(self.columns, self.mean)}
-        terms = [quoted(name) for name in self.columns]
-        projections = {output: weighted_sum(terms, weights) for output, weights in zip(self.outputs, self.loadings)}
-        return with_expressions(with_expressions(df, centred), projections, drop=self.columns)
+        outputs = {output: if_finite(f"_projections[{i}]") for i, output in enumerate(self.outputs)}
+        projected = df.withColumn("_projections", self._projections())
+        return with_expressions(projected, outputs, drop=[*self.columns, "_projections"])
 
 
 @dataclass(eq=False)
@@ -54,11 +64,9 @@ class VectorElements(Step):
 
     def apply(self, df):
         vector = quoted(self.name)
-        elements = {
-            output: f"IF(size({vector}) = {len(self.outputs)}, get({vector}, {i}), NULL)"
-            for i, output in enumerate(self.outputs)
-        }
-        return with_expressions(_as_arrays(df, self.name), elements, drop=[self.name])
+        valid = {self.name: f"IF(size({vector}) = {len(self.outputs)}, {vector}, NULL)"}
+        elements = {output: f"{vector}[{i}]" for i, output in enumerate(self.outputs)}
+        return with_expressions(with_expressions(_as_arrays(df, self.name), valid), elements, drop=[self.name])
 
 
 def _as_arrays(df: DataFrame, name: str) -> DataFrame:
@@ -75,8 +83,8 @@ def fit_components(df: DataFrame, columns: Sequence[str], k: int, prefix: str =
     if not 1 <= k <= size:
         raise ValueError(f"cannot take {k} components of {size} columns")
     outputs = [f"{prefix}_{i}" for i in range(k)]
-    vectors = df.selectExpr(f"{vector_of([finite(name) for name in columns])} AS vector")
-    sample = vectors.where("size(array_compact(vector)) = size(vector)").head()
+    blocks = blocks_of(df, [quoted(name) for name in columns])
+    sample = blocks.vectors.where(f"forall(vector, value -> {is_finite('value')})").head()
     if sample is None:
         return Components(list(columns), [None] * size, np.eye(k, size).tolist(), [0.0] * k, outputs)
 
@@ -84,11 +92,11 @@ def fit_components(df: DataFrame, columns: Sequence[str], k: int, prefix: str =
     origin = np.array(sample.vector)
 
     def cross_products(rows: np.ndarray) -> np.ndarray:
-        complete = rows[~np.isnan(rows).any(axis=1)]
+        complete = rows[np.isfinite(rows).all(axis=1)]
         extended = np.column_stack([complete - origin, np.ones(len(complete))])
         return (extended.T @ extended).ravel()
 
-    sums = Blocks(vectors).total(cross_products, (size + 1) ** 2).reshape(size + 1, size + 1)
+    sums = blocks.total(cross_products, (size + 1) ** 2).reshape(size + 1, size + 1)
     moments = sums / sums[-1, -1]
     variances, directions = np.linalg.eigh(moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1]))
     variances, loadings = variances[::-1].clip(min=0), directions.T[::-1][:k]

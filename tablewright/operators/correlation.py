@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import constant, series_name
+from tablewright.functions.expressions import constant, quoted, series_name
 from tablewright.functions.missing import finite
 from tablewright.plans.blocks import blocks_of, vector_of
 
@@ -60,8 +60,12 @@ def variance_inflation(df: DataFrame, columns: Sequence[str]) -> dict[str, float
     follow from one Gram matrix, so the table is read once.
     """
     size = len(columns)
-    blocks = blocks_of(df, [f"coalesce({finite(name)}, 0D)" for name in columns])
-    gram = blocks.total(lambda rows: (rows.T @ rows).ravel(), size * size).reshape(size, size)
+
+    def cross_products(rows: np.ndarray) -> np.ndarray:
+        rows = np.where(np.isfinite(rows), rows, 0.0)
+        return (rows.T @ rows).ravel()
+
+    gram = blocks_of(df, [quoted(name) for name in columns]).total(cross_products, size * size).reshape(size, size)
 
     norms = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1.0))
     variances, directions = np.linalg.eigh(gram / np.outer(norms, norms))

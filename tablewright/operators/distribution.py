@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import as_series, constant, number, series_name
-from tablewright.functions.missing import finite
+from tablewright.functions.missing import finite_series
 from tablewright.operators.binning import edges_below
 from tablewright.operators.profile import ranges
 from tablewright.plans.bounded import local_frame
@@ -28,7 +28,7 @@ def _for_every_column(measures: DataFrame, columns: Sequence[str], counts: Seque
 
 def shape_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``feature``: n, mean, sample deviation, bias-corrected skewness and kurtosis (normal: 3)."""
-    moments = as_series(df, map(finite, columns)).groupBy("series").agg(
+    moments = finite_series(df, columns).groupBy("series").agg(
         F.expr("count(value) AS n"),
         F.expr("min(value) = max(value) AS is_constant"),
         F.expr("avg(value) AS mean"),
@@ -91,7 +91,7 @@ def normal_qq(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def ks_two_sample(df: DataFrame, columns: Sequence[str], first: Column, second: Column) -> DataFrame:
     """The Kolmogorov-Smirnov distance of each ``feature`` between two sets of rows."""
     tagged = df.withColumns({"_first": first, "_second": second}).where("_first OR _second")
-    values = as_series(tagged, map(finite, columns), "_first", "_second").where("value IS NOT NULL")
+    values = finite_series(tagged, columns, "_first", "_second")
     steps = cumulative_counts(values, {"a": F.count_if("_first"), "b": F.count_if("_second")})
     distances = steps.groupBy("series").agg(
         F.expr("max(a_total) AS n_first"),
@@ -116,7 +116,7 @@ def normality_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         constant([shapes[name][measure] for name in columns], "array<double>")[F.col("series")]
         for measure in ("mean", "deviation")
     )
-    values = as_series(df, map(finite, columns)).where("value IS NOT NULL")
+    values = finite_series(df, columns)
     distances = (
         cumulative_counts(values, {"n": F.count("*")})
         .withColumn("z", F.try_divide(F.col("value") - mean, deviation))

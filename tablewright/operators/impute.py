@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import number, quoted, require_choice, with_expressions
-from tablewright.functions.missing import blank_missing, finite, numeric_columns, present
+from tablewright.functions.expressions import double, number, quoted, require_choice, with_expressions
+from tablewright.functions.missing import blank_missing, is_finite, numeric_columns, present
 from tablewright.operators.profile import ranges
 from tablewright.plans.parallel import together
 from tablewright.plans.quantiles import MEDIAN, exact_quantiles
@@ -41,7 +41,10 @@ class Fill(Step):
         return self.values
 
     def apply(self, df):
-        filled = {name: f"coalesce({finite(name)}, {number(value)})" for name, value in self.values.items()}
+        filled = {
+            name: f"IF({is_finite(double(name))}, {double(name)}, {number(value)})"
+            for name, value in self.values.items()
+        }
         return with_expressions(df, filled)
 
 

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import as_series, number
-from tablewright.functions.missing import finite
+from tablewright.functions.expressions import double, number
+from tablewright.functions.missing import finite_series, is_finite
 from tablewright.plans.bounded import local_frame
 from tablewright.plans.quantiles import QUARTILES, exact_quantiles
 from tablewright.steps import Step
@@ -31,7 +31,7 @@ class Trim(Step):
     def keeps(self) -> str:
         """The condition that the remaining rows meet. It is never null."""
         outside = [
-            f"{finite(name)} < {number(lower)} OR {finite(name)} > {number(upper)}"
+            f"({double(name)} < {number(lower)} OR {double(name)} > {number(upper)}) AND {is_finite(double(name))}"
             for name, (lower, upper) in self.bounds.items()
         ]
         return f"(NOT coalesce(({self.among}) AND ({' OR '.join(outside) or 'false'}), false))"
@@ -69,9 +69,9 @@ def outlier_report(df: DataFrame, columns: Sequence[str], factor: float = IQR_FA
         [(i, name, *found.values, *_bounds(*found.values, factor)) for i, (name, found) in enumerate(quartiles.items())],
         "series int, feature string, q1 double, q3 double, lower_bound double, upper_bound double",
     )
-    values = as_series(df, [finite(name) for name in quartiles] or [number(None)])
     return (
-        values.join(F.broadcast(bounds), "series")
+        finite_series(df, quartiles)
+        .join(F.broadcast(bounds), "series")
         .groupBy(*bounds.columns[1:])
         .agg(F.expr("count_if(value < lower_bound) AS n_below"), F.expr("count_if(value > upper_bound) AS n_above"))
     )

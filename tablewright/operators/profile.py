@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import as_series, constant, number, quoted, series_name
-from tablewright.functions.missing import finite, numeric_columns, present
+from tablewright.functions.missing import finite, finite_series, numeric_columns, present
 from tablewright.plans.bounded import collect_bounded
 
 DISCRETE_THRESHOLD = 10
@@ -76,7 +76,7 @@ def ranges_by(df: DataFrame, columns: Sequence[str], group: str) -> dict[object,
     """The ``Range`` of each column for each value of the SQL expression ``group``."""
     if not columns:
         return {}
-    values = as_series(df, map(finite, columns), f"{group} AS part").where("value IS NOT NULL")
+    values = finite_series(df, columns, f"{group} AS part")
     measures = [F.expr(f"{measure}(value)") for measure in ("min", "max", "avg", "stddev_pop")]
     found = collect_bounded(values.groupBy("part", "series").agg(*measures), MAX_GROUPS * len(columns), "ranges")
     result = {}

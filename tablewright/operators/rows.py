@@ -8,8 +8,17 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import column, constant, quoted, require_columns, select, series_name
-from tablewright.functions.missing import blank_missing
+from tablewright.functions.expressions import (
+    column,
+    constant,
+    double,
+    number,
+    quoted,
+    require_columns,
+    select,
+    series_name,
+)
+from tablewright.functions.missing import is_finite, numeric_columns
 from tablewright.plans.ordering import CHUNK, plan_chunks
 
 
@@ -24,7 +33,10 @@ def select_features(
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str], sentinel: float | None = None) -> DataFrame:
     """The rows in which none of the columns is missing or equal to the sentinel."""
-    return blank_missing(df, columns, sentinel).dropna(subset=[quoted(name) for name in columns])
+    conditions = [f"{quoted(name)} IS NOT NULL" for name in columns]
+    for value in map(double, numeric_columns(df, columns)):
+        conditions += [is_finite(value)] if sentinel is None else [is_finite(value), f"{value} != {number(sentinel)}"]
+    return df.where(" AND ".join(conditions) or "true")
 
 
 def recode(df: DataFrame, name: str, rules: Sequence[tuple[Column, object]]) -> DataFrame:

@@ -12,15 +12,16 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import as_series, column, quoted, with_expressions
+from tablewright.functions.expressions import column, quoted, with_expressions
 from tablewright.functions.randomness import exact_share, lot
-from tablewright.plans.quantiles import order_statistics
+from tablewright.plans.quantiles import Series, order_statistics
 
 SPLIT = "split"
 IS_TRAIN = f"{SPLIT} = 'train'"
 IS_TEST = f"{SPLIT} = 'test'"
 
-Quotas = Callable[[dict], dict]
+# From the number of rows in each series to how many of them are drawn.
+Quotas = Callable[[dict[Series, int]], dict[Series, int]]
 
 
 def _require_share(share: float) -> None:
@@ -28,27 +29,29 @@ def _require_share(share: float) -> None:
         raise ValueError(f"a share must lie between 0 and 1, not {share}")
 
 
-def _highest_lots(lots: DataFrame, quotas: Quotas) -> dict:
+def _highest_lots(df: DataFrame, lots: Sequence[str], quotas: Quotas, group: str = "0") -> dict[Series, int]:
     """The last lot drawn from each series; series from which nothing is drawn are absent."""
-    found = order_statistics(lots, lambda sizes: {series: [n - 1] for series, n in quotas(sizes).items() if n})
+    found = order_statistics(df, lots, lambda sizes: {series: [n - 1] for series, n in quotas(sizes).items() if n}, group)
     return {series: highest for series, ranked in found.items() for highest in ranked.values.values()}
 
 
-def draw_from_groups(df: DataFrame, group: Column, row_lot: str, quotas: Quotas) -> Column:
-    """Whether a row is drawn. ``quotas`` turns the sizes of a few groups into how many each gives."""
-    highest = _highest_lots(df.select(group.alias("series"), F.expr(f"{row_lot} AS value")), quotas)
-    limits = [F.when(group.eqNullSafe(F.lit(value)), F.lit(limit).cast("bigint")) for value, limit in highest.items()]
+def _draw_from_groups(df: DataFrame, group: str, row_lot: str, quotas: Quotas) -> Column:
+    """Whether a row is drawn, when each value of the expression ``group`` has its own quota."""
+    limits = [
+        F.when(F.expr(group).eqNullSafe(F.lit(series.group)), highest)
+        for series, highest in _highest_lots(df, [row_lot], quotas, group).items()
+    ]
     return (F.expr(row_lot) <= F.coalesce(*limits, F.lit(None).cast("bigint"))).eqNullSafe(True)
 
 
-def _apportion(sizes: dict, share: float) -> dict:
+def _apportion(sizes: dict[Series, int], share: float) -> dict[Series, int]:
     """The share of all rows, rounded up, divided among the groups by largest remainder."""
     rows = sum(sizes.values())
     places = math.ceil(rows * exact_share(share))
-    quotas = {group: places * size // rows for group, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda group: (-(places * sizes[group] % rows), group is None, group))
-    for group in by_remainder[: places - sum(quotas.values())]:
-        quotas[group] += 1
+    quotas = {series: places * size // rows for series, size in sizes.items()}
+    by_remainder = sorted(sizes, key=lambda series: (-(places * sizes[series] % rows), series.group is None, series))
+    for series in by_remainder[: places - sum(quotas.values())]:
+        quotas[series] += 1
     return quotas
 
 
@@ -60,8 +63,8 @@ def split_rows(
     With ``stratify``, every class of that column is within one row of its share.
     """
     _require_share(test_share)
-    group = column(stratify) if stratify else F.lit(0)
-    drawn = draw_from_groups(df, group, lot(key, seed, "split"), lambda sizes: _apportion(sizes, test_share))
+    group = quoted(stratify) if stratify else "0"
+    drawn = _draw_from_groups(df, group, lot(key, seed, "split"), lambda sizes: _apportion(sizes, test_share))
     return df.withColumn(SPLIT, F.when(drawn, "test").otherwise("train"))
 
 
@@ -71,11 +74,12 @@ def blank_at_random(df: DataFrame, key: Sequence[str], shares: Mapping[str, floa
         _require_share(share)
     names = list(shares)
     lots = [lot(key, seed, f"blank {name}") for name in names]
-    highest = _highest_lots(
-        as_series(df, lots), lambda sizes: {i: round(n * exact_share(shares[names[i]])) for i, n in sizes.items()}
-    )
-    drawn = {name: f"{lots[i]} <= {highest[i]}L" if i in highest else "false" for i, name in enumerate(names)}
-    flagged = with_expressions(df, {f"{name}_blanked": drawn[name] for name in names})
+
+    def quotas(sizes: dict[Series, int]) -> dict[Series, int]:
+        return {series: round(n * exact_share(shares[names[series.position]])) for series, n in sizes.items()}
+
+    drawn = {names[i]: f"{lots[i]} <= {highest}L" for (i, _), highest in _highest_lots(df, lots, quotas).items()}
+    flagged = with_expressions(df, {f"{name}_blanked": drawn.get(name, "false") for name in names})
     blanked = {name: f"IF({quoted(f'{name}_blanked')}, NULL, {quoted(name)})" for name in names}
     return with_expressions(flagged, blanked)
 
@@ -85,8 +89,8 @@ def flip_labels(df: DataFrame, key: Sequence[str], label: str, shares: Mapping[i
     for share in shares.values():
         _require_share(share)
 
-    def quotas(sizes: dict) -> dict:
-        return {value: round(n * exact_share(shares.get(value, 0))) for value, n in sizes.items()}
+    def quotas(sizes: dict[Series, int]) -> dict[Series, int]:
+        return {series: round(n * exact_share(shares.get(series.group, 0))) for series, n in sizes.items()}
 
-    drawn = draw_from_groups(df, column(label), lot(key, seed, "flip"), quotas)
+    drawn = _draw_from_groups(df, quoted(label), lot(key, seed, "flip"), quotas)
     return df.withColumn(label, F.when(drawn, 1 - column(label)).otherwise(column(label)))

@@ -1,12 +1,13 @@
 """Bringing features to a common scale."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import number, quoted, require_choice, total, with_expressions
-from tablewright.functions.missing import finite
+from tablewright.functions.expressions import constant, double, number, quoted, require_choice, total, with_expressions
+from tablewright.functions.missing import finite, is_finite
 from tablewright.operators.encode import position_in
 from tablewright.operators.impute import Fill
 from tablewright.operators.profile import Range, ranges, ranges_by
@@ -29,11 +30,13 @@ class Scale(Step):
     def inputs(self):
         return self.offsets
 
-    def expressions(self) -> dict[str, str]:
-        return {
-            name: f"({finite(name)} - {number(offset)}) / {number(self.spreads[name] or 1)}"
-            for name, offset in self.offsets.items()
-        }
+    def expressions(self, fills: Mapping[str, float] | None = None) -> dict[str, str]:
+        """Each scaled column in SQL. A gap stays null unless ``fills`` has an unscaled value for it."""
+        scaled = {}
+        for name, offset in self.offsets.items():
+            value = f"IF({is_finite(double(name))}, {double(name)}, {number((fills or {}).get(name))})"
+            scaled[name] = f"({value} - {number(offset)}) / {number(self.spreads[name] or 1)}"
+        return scaled
 
     def apply(self, df):
         return with_expressions(df, self.expressions())
@@ -52,15 +55,18 @@ class ScalePerGroup(Step):
         return [*self.columns, self.by]
 
     def apply(self, df):
-        def of_group(values: list[float | None]) -> str:
-            return f"get(array({', '.join(map(number, values or [None]))}), _group)"
+        def of_own_group(values: list[list[float | None]]) -> Column:
+            return F.get(constant(values, "array<array<double>>"), position_in(self.groups, self.by))
 
+        terms = {
+            "_offsets": of_own_group([[scale.offsets[name] for name in self.columns] for scale in self.scales]),
+            "_spreads": of_own_group([[scale.spreads[name] or 1 for name in self.columns] for scale in self.scales]),
+        }
         scaled = {
-            name: f"({finite(name)} - {of_group([scale.offsets[name] for scale in self.scales])})"
-            f" / {of_group([scale.spreads[name] or 1 for scale in self.scales])}"
-            for name in self.columns
+            name: f"try_divide({finite(name)} - get(_offsets, {i}), get(_spreads, {i}))"
+            for i, name in enumerate(self.columns)
         }
-        return with_expressions(df.withColumn("_group", position_in(self.groups, self.by)), scaled, drop=["_group"])
+        return with_expressions(df.withColumns(terms), scaled, drop=terms)
 
 
 @dataclass(eq=False)
@@ -80,7 +86,7 @@ class FillAndScale(Step):
 
     def apply(self, df):
         valueless = {name: number(self.default) for name in self.inputs() if name not in self.fill.values}
-        return with_expressions(self.fill.transform(df), self.scale.expressions() | valueless)
+        return with_expressions(df, self.scale.expressions(self.fill.values) | valueless)
 
 
 def _scale(columns: Sequence[str], terms: dict[str, tuple[float, float]]) -> Scale:

@@ -14,25 +14,33 @@ from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import as_series
-from tablewright.functions.missing import finite
+from tablewright.functions.expressions import as_series, constant, double
+from tablewright.functions.missing import is_finite
 from tablewright.plans.bounded import collect_bounded, local_frame
 
 MEDIAN = Fraction(1, 2)
 QUARTILES = (Fraction(1, 4), Fraction(3, 4))
 
-# A band holds values of one sign that lie within about 3% of each other.
-_BAND = "coalesce(floor(ln(abs(DOUBLE(value))) * 32) * 4 + IF(value > 0, 1, 2), 0)"
+# A band holds values of one sign that lie within a few percent of each other.
+_BAND = "coalesce(INT(ln(abs(DOUBLE(value))) * 32) * 4 + IF(value > 0, 1, 2), 0)"
 CELLS_PER_PASS = 1 << 17
 MIN_SUBDIVISIONS = 16
 MAX_SUBDIVISIONS = 1 << 14
 MAX_CELLS = 1 << 22
 
 
+class Series(NamedTuple):
+    """The values of one expression, by its position, within one group of rows."""
+
+    position: int
+    group: Hashable = 0
+
+
 @dataclass
 class Ranked:
     """How many values a series has, and the values at the requested ranks (counted from 0)."""
@@ -52,15 +60,25 @@ class Quantiles:
 
 
 def order_statistics(
-    values: DataFrame, choose_ranks: Callable[[dict[Hashable, int]], dict[Hashable, Iterable[int]]]
-) -> dict[Hashable, Ranked]:
-    """Look up ranks in a frame of ``series`` and finite or null ``value`` (double or bigint).
+    df: DataFrame,
+    expressions: Sequence[str],
+    choose_ranks: Callable[[dict[Series, int]], dict[Series, Iterable[int]]],
+    group: str = "0",
+) -> dict[Series, Ranked]:
+    """Look up ranks among the finite values of double or bigint expressions, in each of a few groups.
 
     ``choose_ranks`` gets the number of values of every series and returns the ranks wanted from
     each. A series without values is absent from the result.
     """
-    banded = values.where("value IS NOT NULL").selectExpr("series", "value", f"{_BAND} AS band")
-    histograms = _histograms(banded.selectExpr("*", "series AS parent", "0 AS cell"))
+
+    def banded(positions: Iterable[int]) -> DataFrame:
+        """The values of only these expressions, so that settled columns are not read again."""
+        positions = sorted(positions)
+        values = as_series(df, [expressions[i] for i in positions], f"{group} AS part")
+        position = constant(positions, "array<int>")[F.col("series")].alias("position")
+        return values.where(is_finite("DOUBLE(value)")).select("part", position, "value", F.expr(f"{_BAND} AS band"))
+
+    histograms = _histograms(banded(range(len(expressions))), [], lambda cell: Series(cell.position, cell.part))
     result = {series: Ranked(sum(cell.n for cell in cells)) for series, cells in histograms.items()}
     wanted = choose_ranks({series: ranked.count for series, ranked in result.items()})
 
@@ -72,40 +90,45 @@ def order_statistics(
             for rank in ranks:
                 index = bisect_right(starts, rank) - 1
                 cell = cells[index]
+                found = result[Series(cell.position, cell.part)].values
                 if rank == starts[index] or cell.low == cell.high:
-                    result[cell.series].values[rank] = cell.low
+                    found[rank] = cell.low
                 elif rank == starts[index + 1] - 1:
-                    result[cell.series].values[rank] = cell.high
+                    found[rank] = cell.high
                 else:
                     unsettled[cell, starts[index]].add(rank)
-        finer = _subdivide(banded, [cell for cell, _ in unsettled]) if unsettled else {}
+        parents = [cell for cell, _ in unsettled]
+        finer = _subdivide(banded({cell.position for cell in parents}), parents) if parents else {}
         searches = [(finer[i], start, ranks) for i, ((_, start), ranks) in enumerate(unsettled.items())]
     return result
 
 
-def _histograms(values: DataFrame) -> dict[Hashable, list[Row]]:
-    """The occupied cells of each parent, in rising order."""
-    cells = values.groupBy("parent", "series", "band", "cell").agg(
+def _histograms(values: DataFrame, finer: list[str], owner: Callable[[Row], Hashable]) -> dict[Hashable, list[Row]]:
+    """The occupied cells of each owner, in rising order. A cell is a band, or its part by ``finer``."""
+    cells = values.groupBy("part", "position", "band", *finer).agg(
         F.expr("count(*) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
     )
     histograms = defaultdict(list)
     for cell in sorted(collect_bounded(cells, MAX_CELLS, "histogram cells"), key=lambda row: row.low):
-        histograms[cell.parent].append(cell)
+        histograms[owner(cell)].append(cell)
     return histograms
 
 
-def _subdivide(banded: DataFrame, cells: Sequence[Row]) -> dict[int, list[Row]]:
+def _subdivide(values: DataFrame, cells: Sequence[Row]) -> dict[int, list[Row]]:
     """Histograms inside the given cells, of which there is at most one per wanted rank."""
     parts = min(max(CELLS_PER_PASS // len(cells), MIN_SUBDIVISIONS), MAX_SUBDIVISIONS)
-    types = dict(banded.dtypes)
+    part, value = (values.schema[name].dataType.simpleString() for name in ("part", "value"))
     parents = local_frame(
-        banded.sparkSession,
-        [(i, cell.series, cell.band, cell.low, cell.high) for i, cell in enumerate(cells)],
-        f"parent int, of_series {types['series']}, of_band bigint, low {types['value']}, high {types['value']}",
+        values.sparkSession,
+        [(i, cell.part, cell.position, cell.band, cell.low, cell.high) for i, cell in enumerate(cells)],
+        f"parent int, of_part {part}, position int, band int, low {value}, high {value}",
+    )
+    # The two integers pack into one join key, for which Spark has its fastest hash table.
+    inside = values.join(F.broadcast(parents), ["position", "band"]).where(
+        "(of_part, low) <= (part, value) AND (part, value) <= (of_part, high)"
     )
-    inside = F.expr("series <=> of_series AND band = of_band AND value >= low AND value <= high")
-    cell = f"floor(DOUBLE(value - low) / DOUBLE(high - low) * {parts}) AS cell"
-    return _histograms(banded.join(F.broadcast(parents), inside).selectExpr("parent", *banded.columns, cell))
+    placed = inside.withColumn("slot", F.expr(f"INT(DOUBLE(value - low) / DOUBLE(high - low) * {parts})"))
+    return _histograms(placed, ["parent", "slot"], lambda cell: cell.parent)
 
 
 def exact_quantiles(
@@ -123,16 +146,16 @@ def exact_quantiles(
     def positions(count: int) -> list[Fraction]:
         return [(count - 1) * Fraction(str(p)) for p in (0, 1, *probabilities)]
 
-    def ranks_around(counts: dict[int, int]) -> dict[int, list[int]]:
+    def ranks_around(counts: dict[Series, int]) -> dict[Series, list[int]]:
         return {
             series: [side(position) for position in positions(count) for side in (math.floor, math.ceil)]
             for series, count in counts.items()
         }
 
     result = {}
-    for series, ranked in sorted(order_statistics(as_series(df, map(finite, columns)), ranks_around).items()):
+    for series, ranked in sorted(order_statistics(df, [double(name) for name in columns], ranks_around).items()):
         minimum, maximum, *values = (_interpolate(ranked, position) for position in positions(ranked.count))
-        result[columns[series]] = Quantiles(ranked.count, minimum, maximum, tuple(values))
+        result[columns[series.position]] = Quantiles(ranked.count, minimum, maximum, tuple(values))
     return result
 
 

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, so a wide stage is faster split up than fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
