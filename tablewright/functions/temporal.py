@@ -19,7 +19,8 @@ _TIME = rf"(?:{_TIME_24}|{_TIME_12})"
 
 
 def _year_first(text: Column) -> Column:
-    return F.translate(F.regexp_replace(text, r"^(\d\d?)/(\d\d?)/(\d{4})", "$3-$1-$2"), "/", "-")
+    """The text with its leading date in the order and with the dashes that Spark's casts expect."""
+    return F.replace(F.regexp_replace(text, r"^(\d\d?)/(\d\d?)/(\d{4})", "$3-$1-$2"), F.lit("/"), F.lit("-"))
 
 
 def parse_date(text: Column) -> Column:
@@ -29,22 +30,19 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_moment(text: Column) -> Column:
-    """A date, a time of day or both, as a struct of ``date`` and ``seconds`` since midnight.
+    """A date, a time of day or both, as a timestamp.
 
     Times have 24 hours and an optional fraction, or 12 hours and AM or PM. A lone date means
     midnight and a lone time lies on ``ANCHOR_DATE``. Any other text gives null.
     """
     text = F.trim(text)
-    date_text = F.regexp_extract(text, f"^{_DATE}", 0)
-    date = F.when(date_text == "", F.lit(ANCHOR_DATE)).otherwise(_year_first(date_text).try_cast("date"))
+    anchor = F.when(F.left(text, F.lit(3)).contains(":"), f"{ANCHOR_DATE} ").otherwise("")
+    as_written = F.concat(anchor, _year_first(F.rtrim(text, F.lit(" AaPpMm")))).try_cast("timestamp_ntz")
 
-    clock = F.split(F.nullif(F.regexp_extract(text, r"\d\d?:[\d:.]+", 0), F.lit("")), ":")
-    hour, minute, second = (F.coalesce(F.get(clock, i).try_cast("double"), F.lit(0.0)) for i in range(3))
-    half_day = F.lower(F.right(text, F.lit(2)))
-    hour = F.when(half_day == "am", hour % 12).when(half_day == "pm", hour % 12 + 12).otherwise(hour)
-
-    valid = text.rlike(rf"^(?:{_DATE}(?:[ T]{_TIME})?|{_TIME})\z") & date.isNotNull()
-    return F.when(valid, F.struct(date.alias("date"), (hour * 3600 + minute * 60 + second).alias("seconds")))
+    suffix = F.lower(F.right(text, F.lit(2)))
+    half_days = (suffix == "pm").cast("int") - text.rlike("(?:^|[ T])12:").cast("int")
+    correction = F.when(suffix.endswith("m"), half_days).otherwise(0) * F.lit(datetime.timedelta(hours=12))
+    return F.when(text.rlike(rf"^(?:{_DATE}(?:[ T]{_TIME})?|{_TIME})\z"), as_written + correction)
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -12,7 +12,7 @@ from tablewright.operators.sampling import IS_TEST, IS_TRAIN, split_rows
 from tablewright.operators.scale import fit_median_minmax
 from tablewright.plans.bounded import local_frame
 from tablewright.plans.parallel import together
-from tablewright.plans.storage import checkpoint
+from tablewright.plans.storage import materialize
 from tablewright.reporting import report
 from tablewright.settings import Settings
 from tablewright.sources.csv_files import CsvFiles
@@ -49,7 +49,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_rows(checkpoint(datasets.marked_readings(spark, data_dir)), ["reading_id"], 0.3, stratify="y")
+    return split_rows(materialize(datasets.marked_readings(spark, data_dir)), ["reading_id"], 0.3, stratify="y")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tablewright.operators.profile import column_facts
 from tablewright.operators.rows import drop_incomplete, recode
 from tablewright.operators.sampling import IS_TRAIN
 from tablewright.operators.text_columns import standardize_spellings
-from tablewright.plans.storage import checkpoint
+from tablewright.plans.storage import materialize
 from tablewright.reporting import report
 
 
@@ -84,7 +84,7 @@ def impute_locf(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_em(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each reading's analog gaps with what its other sensors make likeliest."""
     readings = datasets.readings(spark, data_dir).select("reading_id", *ANALOG_SENSORS).dropDuplicates(["reading_id"])
-    readings = checkpoint(readings)
+    readings = materialize(readings)
     fill = fit_gaussian_fill(readings, ANALOG_SENSORS)
     report("expectation-maximisation", iterations=fill.iterations, converged=fill.converged)
     gaps = " + ".join(f"INT({finite(name)} IS NULL)" for name in ANALOG_SENSORS)

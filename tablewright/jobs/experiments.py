@@ -15,14 +15,14 @@ from tablewright.operators.rows import regular_time
 from tablewright.operators.sampling import blank_at_random, flip_labels, split_rows
 from tablewright.plans.ordering import number_rows
 from tablewright.plans.parallel import together
-from tablewright.plans.storage import checkpoint
+from tablewright.plans.storage import materialize
 from tablewright.reporting import report
 from tablewright.sources.csv_files import write_csv
 
 
 def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.3, seed: int = 0) -> DataFrame:
     """Split the distinct marked readings into train and test with the same share of faults."""
-    marked = checkpoint(datasets.readings(spark, data_dir).select("reading_id", "y").where("y IS NOT NULL").distinct())
+    marked = materialize(datasets.readings(spark, data_dir).select("reading_id", "y").where("y IS NOT NULL").distinct())
     return split_rows(marked, ["reading_id"], test_share, seed, stratify="y")
 
 
@@ -79,7 +79,7 @@ def balanced_noisy_dataset(spark: SparkSession, data_dir: str, output_dir: str |
     marked, count = number_rows(datasets.marked_readings(spark, data_dir), ["reading_id"], "row")
     filled = fit_fill(marked, SENSORS, default=0.0).transform(marked)
     oversampled = smote(filled, "reading_id", SENSORS, "y", seed=seed, reach=APPROXIMATE_REACH)
-    balanced = checkpoint(
+    balanced = materialize(
         oversampled.stacked.withColumns({"row": F.expr(f"coalesce(row, {count - 1}L + synthetic_no)"), "y_clean": F.col("y")})
     )
 

@@ -19,7 +19,7 @@ from tablewright.operators.reshape import Reshape, Shape, fit_power_transform, r
 from tablewright.operators.sampling import IS_TRAIN
 from tablewright.operators.text_columns import RadixToInteger, SplitMixed
 from tablewright.plans.parallel import spread, together
-from tablewright.plans.storage import checkpoint
+from tablewright.plans.storage import materialize
 from tablewright.reporting import report
 
 HISTORY_LENGTH = 8
@@ -40,7 +40,7 @@ def radix_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expand the loans' JSON details. Writes ``wide``, a typed column per key, and returns the long form."""
     loans = spread(datasets.loans(spark, data_dir)).selectExpr("application_id", "details", "details IS NOT NULL AS given")
-    parsed = checkpoint(ParseJson(["details"]).transform(loans))
+    parsed = materialize(ParseJson(["details"]).transform(loans))
     wide = f"{datasets.output_folder(spark, output_dir, 'flatten_json')}/wide"
     return together(
         spark,

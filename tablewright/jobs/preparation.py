@@ -9,13 +9,7 @@ from tablewright.operators.impute import STRATEGIES
 from tablewright.operators.rows import stack_tagged
 from tablewright.settings import Settings
 from tablewright.workflows.exports import export_labelled, export_train_test
-from tablewright.workflows.prepare import Preparation, apply_saved, prepare
-
-
-def _scaled_loan_features(preparation: Preparation) -> DataFrame:
-    scaled = preparation.variants["median"].scaled
-    cells = datasets.long_form(scaled, preparation.features, ["application_id", "outcome", "split"])
-    return cells.selectExpr("application_id", "feature", "value", "outcome AS target", "split")
+from tablewright.workflows.prepare import apply_saved, prepare
 
 
 def auto_preprocess(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,11 +26,17 @@ def auto_preprocess(spark: SparkSession, data_dir: str, output_dir: str | None =
         outliers=["amount"],
     )
     folder = datasets.output_folder(spark, output_dir, "auto_preprocess")
-    return _scaled_loan_features(prepare(spark, datasets.loans(spark, data_dir), settings, folder))
+    preparation = prepare(spark, datasets.loans(spark, data_dir), settings, folder)
+    scaled = preparation.variants["median"].scaled
+    cells = datasets.long_form(scaled, preparation.features, ["application_id", "outcome", "split"])
+    return cells.selectExpr("application_id", "feature", "value", "outcome AS target", "split")
 
 
 def auto_preprocess_all_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Like ``auto_preprocess``, on every column: JSON, radix, mixed, date, vector and text ones too."""
+    """Prepare every column of the loans, the JSON, radix, mixed, date, vector and text ones included.
+
+    Writes each stage as CSV and returns the scaled one, with a column per feature.
+    """
     settings = Settings(
         target="outcome",
         key=["application_id"],
@@ -47,7 +47,7 @@ def auto_preprocess_all_roles(spark: SparkSession, data_dir: str, output_dir: st
         **LOAN_ROLES,
     )
     folder = datasets.output_folder(spark, output_dir, "auto_preprocess_all_roles")
-    return _scaled_loan_features(prepare(spark, datasets.loans(spark, data_dir), settings, folder))
+    return prepare(spark, datasets.loans(spark, data_dir), settings, folder).variants["median"].scaled
 
 
 def auto_preprocess_train_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

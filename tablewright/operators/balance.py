@@ -14,7 +14,7 @@ from tablewright.plans.blocks import vector_of
 from tablewright.plans.lookup import lookup
 from tablewright.plans.neighbours import nearest_neighbours
 from tablewright.plans.ordering import number_rows
-from tablewright.plans.storage import checkpoint
+from tablewright.plans.storage import materialize
 
 DRAWS_PER_TASK = 1_000_000
 SMOTE_NEIGHBOURS = 5
@@ -93,7 +93,7 @@ def smote(
     # One neighbour more is asked for, because a member normally finds itself.
     found = nearest_neighbours(members, members.drop("_member"), SMOTE_NEIGHBOURS + 1, reach, carry=["vector"])
     others = f"slice(filter(neighbours, other -> other.id != id), 1, {SMOTE_NEIGHBOURS}) AS others"
-    neighbourhoods = checkpoint(members.join(found.selectExpr("id", others), "id"))
+    neighbourhoods = materialize(members.join(found.selectExpr("id", others), "id"))
 
     pairs = _draw_members(neighbourhoods, size, count, seed).selectExpr(
         "_draw + 1 AS synthetic_no",

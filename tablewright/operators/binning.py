@@ -8,22 +8,21 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tablewright.functions.expressions import number, quoted, with_expressions
+from tablewright.functions.expressions import double, number, quoted, with_expressions
 from tablewright.functions.missing import finite
 from tablewright.operators.profile import ranges
 from tablewright.plans.quantiles import exact_quantiles
 from tablewright.steps import Step
 
 
-def edges_below(name: str, edges: Sequence[float], or_equal: bool = False) -> str:
+def _edges_below(name: str, edges: Sequence[float]) -> str:
     """How many of the sorted edges lie below the column's value, as a binary search."""
 
     def search(low: int, high: int) -> str:
         if low == high:
             return str(low)
         middle = (low + high) // 2
-        beyond = f"DOUBLE({quoted(name)}) {'>=' if or_equal else '>'} {number(edges[middle])}"
-        return f"IF({beyond}, {search(middle + 1, high)}, {search(low, middle)})"
+        return f"IF({double(name)} > {number(edges[middle])}, {search(middle + 1, high)}, {search(low, middle)})"
 
     return f"IF({finite(name)} IS NULL, NULL, {search(0, len(edges))})"
 
@@ -38,7 +37,7 @@ class Bins(Step):
         return self.edges
 
     def apply(self, df):
-        return with_expressions(df, {name: edges_below(name, edges) for name, edges in self.edges.items()})
+        return with_expressions(df, {name: _edges_below(name, edges) for name, edges in self.edges.items()})
 
 
 @dataclass(eq=False)

@@ -6,22 +6,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import column, require_choice, require_columns, series_name, with_expressions
+from tablewright.functions.expressions import (
+    as_series,
+    column,
+    quoted,
+    require_choice,
+    require_columns,
+    with_expressions,
+)
 from tablewright.functions.temporal import ANCHOR_DATE, parse_moment
+from tablewright.operators.profile import for_every_column
 from tablewright.steps import Step
 
 TIME_OF_DAY = "time_seconds"
 FEATURES = {
-    "year": "year({m}.date)",
-    "month": "month({m}.date)",
-    "day": "day({m}.date)",
-    "dayofweek": "weekday({m}.date)",
-    "quarter": "quarter({m}.date)",
-    "dayofyear": "dayofyear({m}.date)",
-    "weekofyear": "weekofyear({m}.date)",
-    "is_month_start": "INT(day({m}.date) = 1)",
-    "is_month_end": "INT({m}.date = last_day({m}.date))",
-    TIME_OF_DAY: "bround({m}.seconds, 1)",
+    "year": "year(DATE({m}))",
+    "month": "month(DATE({m}))",
+    "day": "day(DATE({m}))",
+    "dayofweek": "weekday(DATE({m}))",
+    "quarter": "quarter(DATE({m}))",
+    "dayofyear": "dayofyear(DATE({m}))",
+    "weekofyear": "weekofyear(DATE({m}))",
+    "is_month_start": "INT(day(DATE({m})) = 1)",
+    "is_month_end": "INT(DATE({m}) = last_day(DATE({m})))",
+    TIME_OF_DAY: "rint(timestampdiff(MICROSECOND, CAST(DATE({m}) AS TIMESTAMP_NTZ), {m}) / 1e5) / 10",
 }
 DEFAULT_FEATURES = ("year", "month", "day", "dayofweek")
 
@@ -71,22 +79,18 @@ class DateFeatures(Step):
 def temporal_kinds(df: DataFrame, columns: Sequence[str], pattern: str | None = None) -> DataFrame:
     """Whether each column holds a ``date``, a ``time`` of day or ``both``, and how much is readable."""
     require_columns(df, columns)
-    parsed = df.select(
-        *(_moment(name, pattern).alias(f"m{i}") for i, name in enumerate(columns)),
-        *(column(name).isNull().alias(f"null{i}") for i, name in enumerate(columns)),
+    texts = as_series(df, [f"STRING({quoted(name)})" for name in columns])
+    parsed = texts.select("series", "value", _moment("value", pattern).alias("moment"))
+    kind = f"""CASE WHEN bool_and(moment = CAST(DATE(moment) AS TIMESTAMP_NTZ)) THEN 'date'
+                    WHEN bool_and(DATE(moment) = DATE'{ANCHOR_DATE}') THEN 'time'
+                    WHEN count(moment) > 0 THEN 'both' END AS kind"""
+    verdicts = parsed.groupBy("series").agg(
+        F.expr(kind),
+        F.expr("count(moment) AS n_valid"),
+        F.expr("count(value) - count(moment) AS n_invalid"),
+        F.expr("count(*) - count(value) AS n_null"),
     )
-    verdicts = ", ".join(
-        f"""struct(
-            CASE WHEN max(m{i}.seconds) = 0 THEN 'date'
-                 WHEN bool_and(m{i}.date = DATE'{ANCHOR_DATE}') THEN 'time'
-                 WHEN count(m{i}) > 0 THEN 'both' END AS kind,
-            count(m{i}) AS n_valid,
-            count_if(NOT null{i}) - count(m{i}) AS n_invalid,
-            count_if(null{i}) AS n_null)"""
-        for i in range(len(columns))
-    )
-    listed = parsed.selectExpr(f"array({verdicts}) AS verdicts").selectExpr("posexplode(verdicts) AS (series, verdict)")
-    return listed.select(series_name(columns).alias("column_name"), "verdict.*")
+    return for_every_column(verdicts, columns, "column_name", ["n_valid", "n_invalid", "n_null"])
 
 
 def fit_date_features(

@@ -7,12 +7,11 @@ from statistics import NormalDist, linear_regression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import as_series, constant, number, series_name
+from tablewright.functions.expressions import constant, number, series_name
 from tablewright.functions.missing import finite_series
-from tablewright.operators.binning import edges_below
-from tablewright.operators.profile import ranges
+from tablewright.operators.profile import for_every_column, ranges
 from tablewright.plans.bounded import local_frame
-from tablewright.plans.ordering import cumulative_counts
+from tablewright.plans.ordering import binary_search, cumulative_counts
 from tablewright.plans.quantiles import exact_quantiles
 
 # Abramowitz and Stegun (1964), formula 26.2.17: the normal tail to within 7.5e-8.
@@ -20,12 +19,6 @@ _TAIL_SCALE = 0.2316419
 _TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
 
 
-def _for_every_column(measures: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Name the series of a per-column result, and add the columns that had no values."""
-    names = local_frame(measures.sparkSession, enumerate(columns), "series int, feature string")
-    return names.join(F.broadcast(measures), "series", "left").drop("series").fillna(0, list(counts))
-
-
 def shape_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``feature``: n, mean, sample deviation, bias-corrected skewness and kurtosis (normal: 3)."""
     moments = finite_series(df, columns).groupBy("series").agg(
@@ -44,7 +37,7 @@ def shape_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "CASE WHEN n < 3 THEN NULL WHEN is_constant THEN 0D ELSE biased * sqrt(n * (n - 1D)) / (n - 2) END AS skewness",
         "IF(is_constant, NULL, excess + 3) AS kurtosis",
     )
-    return _for_every_column(measures, columns, ["n"])
+    return for_every_column(measures, columns, "feature", ["n"])
 
 
 def top_skewed(df: DataFrame, columns: Sequence[str], k: int, skip_constant: bool = False) -> dict[str, float]:
@@ -67,9 +60,10 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFram
         [(name, i, at[i], at[i + 1]) for name, at in edges.items() for i in range(bins)],
         "column_name string, bin int, lower_edge double, upper_edge double",
     )
-    placed = as_series(df, [edges_below(name, edges.get(name, [])[1:-1], or_equal=True) for name in columns])
-    counts = placed.groupBy("series", "value").count()
-    named = counts.select(series_name(columns), "value", "count").toDF("column_name", "bin", "n")
+    inner_edges = constant([at[1:-1] for at in edges.values()], "array<array<double>>")[F.col("series")]
+    placed = binary_search(finite_series(df, edges), "bin", bins - 1, lambda i: F.col("value") >= F.get(inner_edges, i))
+    counts = placed.groupBy("series", "bin").agg(F.count("*").alias("n"))
+    named = counts.select(series_name(list(edges)).alias("column_name"), "bin", "n")
     return grid.join(F.broadcast(named), ["column_name", "bin"], "left").fillna(0, ["n"])
 
 
@@ -98,7 +92,7 @@ def ks_two_sample(df: DataFrame, columns: Sequence[str], first: Column, second:
         F.expr("max(b_total) AS n_second"),
         F.expr("max(abs(try_divide(a_upto, a_total) - try_divide(b_upto, b_total))) AS ks_distance"),
     )
-    return _for_every_column(distances, columns, ["n_first", "n_second"])
+    return for_every_column(distances, columns, "feature", ["n_first", "n_second"])
 
 
 def _normal_cdf(z: str) -> str:

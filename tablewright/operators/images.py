@@ -4,12 +4,14 @@ The operators take a frame with an ``image`` column as Spark's image source give
 column by their results and pass the other columns through.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tablewright.functions.expressions import number
 from tablewright.functions.randomness import uniform
@@ -20,9 +22,10 @@ MIN_SQUARE = 256
 # The luma weights of red, green and blue in ITU-R BT.601.
 LUMA = (0.299, 0.587, 0.114)
 
-_SQUARE = (
-    "side int, pad_left int, pad_top int, "
-    "mean_red double, mean_green double, mean_blue double, mean_alpha double, png binary"
+_SQUARE = pa.struct(
+    [(name, pa.int32()) for name in ("side", "pad_left", "pad_top")]
+    + [(f"mean_{channel}", pa.float64()) for channel in ("red", "green", "blue", "alpha")]
+    + [("png", pa.binary())]
 )
 
 
@@ -37,12 +40,19 @@ def _rgba_images(images: pa.Array) -> Iterator[np.ndarray]:
         yield rgba
 
 
-def _average_rows(values: np.ndarray, padding: int, side: int, size: int) -> np.ndarray:
-    """Resize the first axis, taken as padded with zeros to ``side``, by averaging over areas."""
-    edges = np.clip(np.linspace(0, side, size + 1) - padding, 0, len(values))
-    whole = np.minimum(edges.astype(int), len(values) - 1)
-    integral = values.cumsum(axis=0, dtype=np.float64)[whole] - (whole + 1 - edges)[:, None, None] * values[whole]
-    return np.diff(integral, axis=0) * (size / side)
+def _resize_rows(values: np.ndarray, padding: int, side: int, size: int) -> tuple[slice, np.ndarray]:
+    """Resize the first axis, taken as padded with zeros to ``side``, by averaging over areas.
+
+    Returns the output rows that the image reaches, and their values.
+    """
+    covered = slice(padding * size // side, math.ceil((padding + len(values)) * size / side))
+    edges = np.clip(np.arange(covered.start, covered.stop + 1) * side / size - padding, 0, len(values))
+    resized = np.zeros((len(edges) - 1, *values.shape[1:]), np.float32)
+    for step in range(math.ceil(side / size) + 1):
+        source = edges[:-1].astype(int) + step
+        overlap = (np.minimum(source + 1, edges[1:]) - np.maximum(source, edges[:-1])).clip(min=0)
+        resized += values.take(source, axis=0, mode="clip") * np.float32(overlap * size / side)[:, None, None]
+    return covered, resized
 
 
 def _square(rgba: np.ndarray, size: int) -> dict:
@@ -53,12 +63,14 @@ def _square(rgba: np.ndarray, size: int) -> dict:
     # Colours are averaged weighted by alpha, so that the transparent border does not darken them.
     weighted = rgba.astype(np.float32)
     weighted[..., :3] *= weighted[..., 3:] / 255
-    columns = _average_rows(weighted, top, side, size).swapaxes(0, 1)
-    resized = _average_rows(columns, left, side, size).swapaxes(0, 1)
-    means = dict(zip(("mean_red", "mean_green", "mean_blue", "mean_alpha"), resized.mean(axis=(0, 1)).tolist()))
+    rows, shortened = _resize_rows(weighted, top, side, size)
+    columns, resized = _resize_rows(np.ascontiguousarray(shortened.swapaxes(0, 1)), left, side, size)
+    means = resized.sum(axis=0, dtype=np.float64).sum(axis=0) / size**2
+
     resized[..., :3] *= 255 / np.maximum(resized[..., 3:], 1e-3)
-    png = encode_rgba(resized.round().clip(0, 255).astype(np.uint8))
-    return {"side": np.int32(side), "pad_left": np.int32(left), "pad_top": np.int32(top), **means, "png": png}
+    square = np.zeros((size, size, 4), np.uint8)
+    square[rows, columns] = resized.round().clip(0, 255).swapaxes(0, 1)
+    return dict(zip(_SQUARE.names, (side, left, top, *means, encode_rgba(square))))
 
 
 def square_resize(images: DataFrame, size: int = 255) -> DataFrame:
@@ -68,9 +80,9 @@ def square_resize(images: DataFrame, size: int = 255) -> DataFrame:
     of the colours weighted by alpha.
     """
 
-    @F.arrow_udf(_SQUARE)
+    @F.arrow_udf(from_arrow_type(_SQUARE))
     def squares(decoded: pa.Array) -> pa.Array:
-        return pa.array([_square(rgba, size) for rgba in _rgba_images(decoded)])
+        return pa.array([_square(rgba, size) for rgba in _rgba_images(decoded)], _SQUARE)
 
     return images.withColumn("image", squares("image")).select("*", "image.*").drop("image")
 

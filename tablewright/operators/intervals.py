@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.expressions import column, quoted
 from tablewright.functions.temporal import parse_month_first
 from tablewright.plans.lookup import fits_broadcast, lookup
-from tablewright.plans.storage import checkpoint
+from tablewright.plans.storage import materialize
 from tablewright.steps import Step
 
 
@@ -70,5 +70,5 @@ def fit_interval_label(intervals: DataFrame, key: Sequence[str], time: str, outp
         .groupBy(*keys, "_day", "_piece")
         .agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
     )
-    pieces = checkpoint(pieces.drop("_piece"))
+    pieces = materialize(pieces.drop("_piece"))
     return IntervalLabel(list(key), time, output, pieces, fits_broadcast(pieces))

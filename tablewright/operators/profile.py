@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import as_series, constant, number, quoted, series_name
-from tablewright.functions.missing import finite, finite_series, numeric_columns, present
-from tablewright.plans.bounded import collect_bounded
+from tablewright.functions.expressions import as_series, double, number, quoted, series_name
+from tablewright.functions.missing import finite, finite_series, is_finite, numeric_columns, present
+from tablewright.plans.bounded import collect_bounded, local_frame
 
 DISCRETE_THRESHOLD = 10
 MAX_GROUPS = 1000
@@ -36,6 +36,12 @@ def discrete_threshold(setting: int | None) -> int:
     return DISCRETE_THRESHOLD if setting is None or setting < 0 else setting
 
 
+def for_every_column(measures: DataFrame, columns: Sequence[str], name: str, counts: Sequence[str]) -> DataFrame:
+    """Name the rows of a per-``series`` result, and add the columns that had no values, with zero counts."""
+    names = local_frame(measures.sparkSession, enumerate(columns), f"series int, {name} string")
+    return names.join(F.broadcast(measures), "series", "left").drop("series").fillna(0, list(counts))
+
+
 def null_profile(df: DataFrame, columns: Sequence[str], sparse_ratio: float, by: Sequence[str] = ()) -> DataFrame:
     """How much of each column is missing, optionally per group. Works on streams too."""
     missing = ", ".join(f"count_if({present(df, name)} IS NULL)" for name in columns)
@@ -49,23 +55,26 @@ def null_profile(df: DataFrame, columns: Sequence[str], sparse_ratio: float, by:
     )
 
 
-def _sketched_distinct(name: str, threshold: int) -> str:
-    """A distinct count that is exact well beyond the threshold, and then within about 1%."""
-    log_entries = min(max(14, threshold.bit_length() + 1), 26)
-    return f"theta_sketch_estimate(theta_sketch_agg({finite(name)} + 0D, {log_entries}))"
-
-
 def column_facts(df: DataFrame, columns: Sequence[str], threshold: int | None = None) -> dict[str, ColumnFacts]:
-    """The missing ratio and the role of every column, from one pass without a wide shuffle."""
+    """The missing ratio and the exact role of every column.
+
+    Each number sets one of 64 bits by its hash. Enough set bits prove a column continuous, so only
+    the few-valued columns have their distinct values counted.
+    """
     if not columns:
         return {}
     threshold, numeric = discrete_threshold(threshold), numeric_columns(df, columns)
-    rows, filled, distinct = df.selectExpr(
+    bitmaps = [f"bit_or(IF({is_finite(x)}, shiftleft(1L, hash({x} + 0D)), 0L))" for x in map(double, numeric)]
+    rows, filled, seen = df.selectExpr(
         "count(*)",
         f"array({', '.join(f'count({present(df, name)})' for name in columns)})",
-        f"array({', '.join(_sketched_distinct(name, threshold) for name in numeric)})",
+        f"array({', '.join(f'bit_count({bitmap})' for bitmap in bitmaps)})",
     ).first()
-    roles = {name: "discrete" if n < threshold else "continuous" for name, n in zip(numeric, distinct)}
+
+    roles = dict.fromkeys(numeric, "continuous")
+    if unsure := [name for name, at_least in zip(numeric, seen) if (at_least or 0) < threshold]:
+        distinct = dict(finite_series(df, unsure).distinct().groupBy("series").count().collect())
+        roles |= {name: "discrete" for i, name in enumerate(unsure) if distinct.get(i, 0) < threshold}
     return {
         name: ColumnFacts((rows - n) / max(rows, 1), roles.get(name, "categorical"))
         for name, n in zip(columns, filled)
@@ -93,13 +102,11 @@ def ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, Range]:
 
 
 def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows per ``series`` and ``value``, with an empty entry that keeps valueless columns listed."""
+    """The ``n`` rows of each ``series`` and ``value``, for columns of any mix of types."""
     types = dict(df.dtypes)
     # Adding zero turns -0.0 into 0.0.
     texts = [f"STRING({present(df, name)}{' + 0' * (types[name] in ('double', 'float'))})" for name in columns]
-    counts = as_series(df, texts).where("value IS NOT NULL").groupBy("series", "value").agg(F.count("*").alias("n"))
-    every_column = df.sparkSession.range(len(columns), numPartitions=1).selectExpr("INT(id) AS series")
-    return counts.unionByName(every_column, allowMissingColumns=True)
+    return as_series(df, texts).where("value IS NOT NULL").groupBy("series", "value").agg(F.count("*").alias("n"))
 
 
 def _numeric_role(threshold: int | None) -> Column:
@@ -108,31 +115,29 @@ def _numeric_role(threshold: int | None) -> Column:
 
 def column_roles(df: DataFrame, columns: Sequence[str], threshold: int | None = None) -> DataFrame:
     """Each column's role with its exact distinct count, and how many columns share the role."""
-    numeric = set(numeric_columns(df, columns))
-    is_numeric = constant([name in numeric for name in columns], "array<boolean>")[F.col("series")]
-    distinct = _value_counts(df, columns).groupBy("series").agg(F.count("n").alias("n_distinct"))
-    return distinct.select(
-        series_name(columns).alias("column_name"),
-        F.when(is_numeric, _numeric_role(threshold)).otherwise("categorical").alias("column_role"),
-        "n_distinct",
-    ).withColumn("n_in_role", F.count("*").over(Window.partitionBy("column_role")).cast("int"))
+    distinct = _value_counts(df, columns).groupBy("series").agg(F.count("*").alias("n_distinct"))
+    is_numeric = F.col("column_name").isin(numeric_columns(df, columns))
+    role = F.when(is_numeric, _numeric_role(threshold)).otherwise("categorical")
+    return (
+        for_every_column(distinct, columns, "column_name", ["n_distinct"])
+        .select("column_name", role.alias("column_role"), "n_distinct")
+        .withColumn("n_in_role", F.count("*").over(Window.partitionBy("column_role")).cast("int"))
+    )
 
 
 def entropy_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Shannon entropy of each column's values, in bits."""
-    sums = _value_counts(df, columns).groupBy("series").agg(
-        F.expr("coalesce(sum(n), 0) AS n"),
-        F.expr("count(n) AS n_distinct"),
-        F.expr("IF(count(n) = 1, 0D, log2(sum(n)) - sum(n * log2(n)) / sum(n)) AS entropy_bits"),
-    )
-    return sums.select(series_name(columns).alias("column_name"), "n", "n_distinct", "entropy_bits")
+    entropy = "IF(count(*) = 1, 0D, log2(sum(n)) - sum(n * log2(n)) / sum(n)) AS entropy_bits"
+    per_column = _value_counts(df, columns).groupBy("series")
+    sums = per_column.agg(F.expr("sum(n) AS n"), F.expr("count(*) AS n_distinct"), F.expr(entropy))
+    return for_every_column(sums, columns, "column_name", ["n", "n_distinct"])
 
 
 def class_distribution(df: DataFrame, label: str) -> DataFrame:
     """The rows and the share of each class. Unlabelled rows are left out."""
     classes = df.selectExpr(f"STRING({present(df, label)}) AS class_value").dropna()
     counts = classes.groupBy("class_value").agg(F.count("*").alias("n_rows"))
-    return counts.withColumn("share", F.col("n_rows") / classes.agg(F.count("*")).scalar())
+    return counts.withColumn("share", F.col("n_rows") / counts.agg(F.sum("n_rows")).scalar())
 
 
 def approximate_profile(
@@ -142,18 +147,18 @@ def approximate_profile(
 
     Counts and roles are exact, and a quartile is off by less than 0.1% of the rows.
     """
+    # A theta sketch counts exactly until it is full, which must be beyond the threshold.
+    log_entries = min(max(14, discrete_threshold(threshold).bit_length() + 1), 26)
     sketches = ", ".join(
         f"""struct(
-            count({finite(name)}) AS n,
-            {_sketched_distinct(name, discrete_threshold(threshold))} AS n_distinct,
-            percentile_approx({finite(name)}, array(0.25, 0.5, 0.75), {QUARTILE_ACCURACY}) AS q)"""
-        for name in columns
+            count({value}) AS n,
+            theta_sketch_estimate(theta_sketch_agg({value} + 0D, {log_entries})) AS n_distinct,
+            percentile_approx({value}, array(0.25D, 0.5D, 0.75D), {QUARTILE_ACCURACY}) AS q)"""
+        for value in map(finite, columns)
     )
-    per_column = df.selectExpr(f"array({sketches}) AS sketches").selectExpr("posexplode(sketches) AS (series, s)")
-    return per_column.select(
-        series_name(columns).alias("column_name"), "s.n", "s.n_distinct", "s.q"
-    ).select(
-        "column_name",
+    per_column = df.selectExpr(f"array({sketches}) AS sketches").selectExpr("posexplode(sketches) AS (series, sketch)")
+    return per_column.select("series", "sketch.*").select(
+        series_name(columns).alias("column_name"),
         "n",
         "n_distinct",
         _numeric_role(threshold).alias("column_role"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import quoted
-from tablewright.plans.storage import checkpoint
+from tablewright.plans.storage import materialize
 
 BROADCAST_BYTES = 32 << 20
 ROW_OVERHEAD_BYTES = 64
@@ -49,7 +49,7 @@ def lookup(
     rows = rows.withColumn("_key_hash", F.expr(f"xxhash64({', '.join(map(quoted, on))})"))
     table = table.withColumn("_key_hash", F.expr(f"xxhash64({', '.join(own_keys)})"))
     needed = rows.groupBy("_key_hash").agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts"))
-    hot = checkpoint(needed.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+    hot = materialize(needed.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return side.join(F.broadcast(hot), "_key_hash", "left").selectExpr("*", salt).drop("_key_hash", "_salts")

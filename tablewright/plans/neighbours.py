@@ -19,7 +19,7 @@ from tablewright.functions.expressions import constant
 from tablewright.functions.randomness import uniform
 from tablewright.plans.blocks import to_matrix
 from tablewright.plans.bounded import collect_bounded
-from tablewright.plans.storage import checkpoint
+from tablewright.plans.storage import materialize
 
 POINTS_PER_CELL = 2048
 MAX_DEPTH = 15
@@ -103,8 +103,9 @@ def nearest_neighbours(
     if k < 1 or not 0 <= reach <= 1:
         raise ValueError("k must be positive and reach between 0 and 1")
     # Of equal points only the k lowest ids can be chosen. Spark applies this limit before the shuffle.
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    points = checkpoint(points.withColumn("copy", copy).where(F.col("copy") <= k).drop("copy"))
+    copy = F.row_number().over(Window.partitionBy("digest", "vector").orderBy("id"))
+    numbered = points.withColumn("digest", F.xxhash64("vector")).withColumn("copy", copy)
+    points = materialize(numbered.where(F.col("copy") <= k).drop("digest", "copy"))
     queries = queries.selectExpr("id", "vector", "DOUBLE('inf') AS radius")
 
     count = points.count()
@@ -114,13 +115,13 @@ def nearest_neighbours(
 
     cells = _plan_cells(points, count)
     home = F.arrow_udf(lambda vectors: pa.array(cells.home(to_matrix(vectors)), pa.int32()), "int")
-    located, queries = (checkpoint(side.withColumn("cell", home("vector"))) for side in (points, queries))
+    located, queries = (materialize(side.withColumn("cell", home("vector"))) for side in (points, queries))
     sizes = _cell_sizes(located)
-    nearby = checkpoint(_best(_search(queries, located, sizes, k, carry), k))
+    nearby = materialize(_best(_search(queries, located, sizes, k, carry), k))
 
     bounds = nearby.selectExpr("id", f"get(neighbours, {k - 1}).distance AS bound")
     bounded = queries.join(bounds, "id", "left").selectExpr("id", "vector", "coalesce(bound, radius) AS radius")
-    further = _search(_visit_other_cells(checkpoint(bounded), cells, reach), located, sizes, k, carry)
+    further = _search(_visit_other_cells(materialize(bounded), cells, reach), located, sizes, k, carry)
     return _best(nearby.selectExpr("id AS query", "inline(neighbours)").unionByName(further), k)
 
 

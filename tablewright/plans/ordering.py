@@ -1,6 +1,6 @@
 """Row numbers and running totals over a whole table, with no task seeing a whole group."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -11,11 +11,11 @@ from pyspark.sql import types as T
 from tablewright.functions.expressions import column, constant
 from tablewright.functions.json_text import LOSSLESS
 from tablewright.plans.bounded import collect_bounded
-from tablewright.plans.storage import checkpoint
+from tablewright.plans.storage import materialize
 
 CHUNK = "_chunk"
 ROWS_PER_CHUNK = 500_000
-MAX_CHUNKS = 65_536
+MAX_CHUNKS = 32_768
 SAMPLES_PER_CHUNK = 8
 
 # ``monotonically_increasing_id`` keeps the position within a partition in its low 33 bits.
@@ -25,13 +25,13 @@ _POSITION_BITS = 33
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> tuple[DataFrame, int]:
     """Number the rows from 0, without gaps, in the given order. Also returns how many there are.
 
-    The table is range-sorted and checkpointed, which fixes every row's place; only the size of
+    The table is range-sorted and stored, which fixes every row's place; only the size of
     each partition is collected. Rows that tie are numbered in no particular order, and a large
     group of them is divided among tasks by the partitions that it came from.
     """
     keys = [column(key) if isinstance(key, str) else key for key in order]
     ordered = df.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, "_origin").drop("_origin")
-    placed = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
+    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
 
     partition = F.shiftright(column(name), _POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
@@ -40,6 +40,22 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> tupl
     return placed.withColumn(name, position), starts[-1]
 
 
+def binary_search(df: DataFrame, name: str, count: int, is_past: Callable[[Column], Column]) -> DataFrame:
+    """Add the number of sorted limits, out of ``count``, that each row is past.
+
+    ``is_past`` tests the row against the limit at a position, and gives null beyond the last one.
+    Each halving is one projection, which Spark compiles; a loop in SQL would be interpreted.
+    """
+    position = F.col(name)
+    df = df.withColumn(name, F.lit(0))
+    for level in reversed(range(count.bit_length())):
+        stride = 1 << level
+        df = df.withColumn(name, F.when(is_past(position + stride - 1), position + stride).otherwise(position))
+    # This term is zero, but non-deterministic to Spark. That stops it from pushing filters through
+    # the projections, where they would double in size at each one.
+    return df.withColumn(name, position + F.least(F.spark_partition_id(), F.lit(0)))
+
+
 @dataclass(frozen=True)
 class Chunks:
     """Cut points that divide a sort order into runs of about equal length.
@@ -63,13 +79,9 @@ class Chunks:
         return F.get(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), T.ArrayType(self.key_type), LOSSLESS), position)
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add the ``CHUNK`` column, by a binary search among the cuts."""
-        strides = [1 << level for level in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(chunk: Column, stride: Column) -> Column:
-            return F.when(self.key > self.cut(chunk + stride - 1), chunk + stride).otherwise(chunk)
-
-        return df.withColumn(CHUNK, F.coalesce(F.aggregate(constant(strides, "array<int>"), F.lit(0), advance), F.lit(0)))
+        """Add the ``CHUNK`` column."""
+        keyed = df.withColumn("_key", self.key)
+        return binary_search(keyed, CHUNK, len(self.cuts), lambda i: F.col("_key") > self.cut(i)).drop("_key")
 
 
 def plan_chunks(df: DataFrame, order: Sequence[str]) -> Chunks:
@@ -93,7 +105,8 @@ def cumulative_counts(values: DataFrame, counts: dict[str, Column]) -> DataFrame
     columns of a table, so there are few of them, while each may be arbitrarily long.
     """
     chunks = plan_chunks(values, ["series", "value"])
-    distinct = chunks.assign(values.groupBy("series", "value").agg(*(n.alias(name) for name, n in counts.items())))
+    per_value = values.groupBy("series", "value").agg(*(n.alias(name) for name, n in counts.items()))
+    distinct = materialize(chunks.assign(per_value))
 
     series = Window.partitionBy("series")
     per_chunk = distinct.groupBy("series", CHUNK).agg(*(F.sum(name).alias(name) for name in counts))

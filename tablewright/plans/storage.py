@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.sources.folders import create_for_this_run
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
@@ -29,18 +31,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute the frame now and cut its lineage in the shared folder."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+def scratch_folder(spark: SparkSession) -> str:
+    """A ``new_folder`` for intermediate data, which is removed when the application ends."""
+    path = new_folder(spark, "scratch")
+    create_for_this_run(spark, path)
+    return path
+
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute the frame now and cut its lineage, by way of a Parquet table in the shared folder.
 
-def as_table(df: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for later passes that each read only some columns."""
-    path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    Unlike with ``checkpoint()``, later passes read only the columns that they need, and Spark
+    knows the true size when it plans a join.
+    """
+    path = scratch_folder(df.sparkSession)
+    df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -16,6 +16,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def create_for_this_run(spark: SparkSession, path: str) -> None:
+    """Create a folder that does not exist yet, and have it removed when the application ends."""
+    system, location = _open(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of the path, with its scheme."""
     system, location = _open(spark, path)

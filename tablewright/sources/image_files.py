@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.file_content import has_image_ending
-from tablewright.plans.storage import new_folder
+from tablewright.plans.storage import scratch_folder
 from tablewright.sources.folders import in_task, qualified
 from tablewright.sources.png import widen_gray
 
+IMAGES_PER_TASK = 500
+
 
 def image_id() -> Column:
     """A digest of ``file_name``. Names from the data are never used as paths."""
@@ -25,11 +27,10 @@ def image_id() -> Column:
 def decode_images(files: DataFrame) -> DataFrame:
     """The ``image_id`` and decoded ``image`` of every file that is a complete image."""
     spark = files.sparkSession
-    root = qualified(spark, new_folder(spark, "images"))
-    system, folder = in_task(root)
-    system.create_dir(folder)
+    root = qualified(spark, scratch_folder(spark))
 
     def put_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = in_task(root)
         own_folder = f"{folder}/{TaskContext.get().partitionId()}"
         system.create_dir(own_folder)
         for batch in batches:
@@ -39,7 +40,9 @@ def decode_images(files: DataFrame) -> DataFrame:
             yield batch.select(["image_id"])
 
     complete = files.where(has_image_ending(F.col("file_bytes"))).select(image_id(), "file_bytes")
-    complete.mapInArrow(put_down, "image_id string").write.format("noop").mode("append").save()
+    count = complete.mapInArrow(put_down, "image_id string").count()
 
+    # Spark reckons every file at 4 MB or more, which would start a task per few small images.
+    tasks = max(count // IMAGES_PER_TASK, spark.sparkContext.defaultParallelism)
     decoded = spark.read.format("image").options(recursiveFileLookup=True, dropInvalid=True).load(root)
-    return decoded.select(F.substring_index("image.origin", "/", -1).alias("image_id"), "image")
+    return decoded.coalesce(tasks).select(F.substring_index("image.origin", "/", -1).alias("image_id"), "image")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.parallel import spread, together
-from tablewright.plans.storage import checkpoint
+from tablewright.plans.storage import materialize
 from tablewright.reporting import report
 from tablewright.sources.csv_files import write_csv
 from tablewright.sources.heat_feed import FIELDS, UTC_OFFSET_HOURS, bad_lines, good_lines, parse_feed, read_feed
@@ -12,7 +12,7 @@ from tablewright.sources.search_index import BulkSender, as_documents, rebuild_b
 
 def export_feed(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
     """Stack the good lines, in local time, into ``export`` and the bad ones into ``rejected``."""
-    parsed = checkpoint(parse_feed(spread(read_feed(spark, source)), utc_offset_hours=0))
+    parsed = materialize(parse_feed(spread(read_feed(spark, source)), utc_offset_hours=0))
     *_, rejected = together(
         spark,
         lambda: write_csv(good_lines(parsed), f"{output_dir}/export", FIELDS),
@@ -36,10 +36,10 @@ def load_index(
     ``<output_dir>/index`` holds the bulk requests; with ``send`` they also go to a live index.
     Bad lines and refused documents are counted in the report and listed in ``rejected``.
     """
-    parsed = checkpoint(parse_feed(spread(read_feed(spark, source)), utc_offset_hours))
+    parsed = materialize(parse_feed(spread(read_feed(spark, source)), utc_offset_hours))
     documents, rejected = as_documents(good_lines(parsed), index, ["file_name", "line_no"], FIELDS), bad_lines(parsed)
     if send:
-        answered = checkpoint(send_documents(documents, send))
+        answered = materialize(send_documents(documents, send))
         documents = answered.where("refusal IS NULL").drop("refusal")
         refused = answered.where("refusal IS NOT NULL")
         rejected = rejected.unionByName(

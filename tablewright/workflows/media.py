@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.files import describe_files
 from tablewright.operators.images import augment, gray_tensors, square_resize
-from tablewright.plans.storage import as_table
+from tablewright.plans.parallel import spread
+from tablewright.plans.storage import materialize
 from tablewright.reporting import report
 from tablewright.sources.file_tables import read_files
 from tablewright.sources.image_files import decode_images, image_id
@@ -31,7 +32,7 @@ def _process_listed(listed: DataFrame, files: DataFrame, process) -> DataFrame:
     joined = (
         listed.join(files.select("file_name", F.lit(True).alias("exists")), "file_name", "left")
         .select("*", image_id())
-        .join(as_table(results, "processed-images"), "image_id", "left")
+        .join(materialize(results), "image_id", "left")
     )
     outcome = joined.withColumn("status", status).drop("image_id", "exists", "decoded")
     report("images", **{"ok": 0, "absent": 0, "unreadable": 0} | dict(outcome.groupBy("status").count().collect()))
@@ -62,4 +63,4 @@ def build_tensors(
     key = ["split", "file_name", "category"]
     listed = manifest.select(*key).where("category IS NOT NULL").distinct()
     tensors = _process_listed(listed, read_files(spark, source), lambda images: gray_tensors(images, size))
-    return augment(tensors.where("status = 'ok'").select(*key, "pixels"), key, seed=seed)
+    return augment(spread(tensors.where("status = 'ok'").select(*key, "pixels")), key, seed=seed)

@@ -33,7 +33,7 @@ from tablewright.operators.text_columns import RadixToInteger, SplitMixed
 from tablewright.plans.bounded import SizeLimitError
 from tablewright.plans.ordering import number_rows
 from tablewright.plans.parallel import for_each, spread, together
-from tablewright.plans.storage import as_table
+from tablewright.plans.storage import materialize
 from tablewright.reporting import report
 from tablewright.settings import Settings
 from tablewright.sources.stages import STRATEGY, write_stage
@@ -162,25 +162,29 @@ def prepare(spark: SparkSession, source: Source, settings: Settings, output_dir:
     )
     encoding = Recipe([name_gaps, flags, codes])
     encoded = encoding.transform(reduced)
-    features = [name for name in encoded.columns if name not in (*settings.key, settings.target, SPLIT)]
-    draft = select(encoded, [*settings.key, *features, settings.target, SPLIT])
+    widening = _widening(encoded, settings)
+    trailing = (settings.target, SPLIT)
+    features = [name for name in widening.transform(encoded).columns if name not in (*settings.key, *trailing)]
+
+    def laid_out(stage: DataFrame) -> DataFrame:
+        return select(widening.transform(stage), [*settings.key, *features, *trailing])
 
     scope = "true" if settings.trim_on_all else LEARNS
-    fit_bins = (BINNINGS | {"equalfixed": partial(fit_fixed_bins, types=draft.schema)})[settings.binning]
+    fit_bins = (BINNINGS | {"equalfixed": partial(fit_fixed_bins, types=encoded.schema)})[settings.binning]
 
     def variant(fill: Fill) -> Variant:
-        imputed = fill.transform(draft)
+        imputed = fill.transform(encoded)
         bins = fit_bins(imputed.where(scope), binned)
-        coarse = bins.transform(imputed)
-        trim = fit_trim_in_turn(coarse.where(scope), outliers, settings.iqr_factor)
+        trim = fit_trim_in_turn(bins.transform(imputed).where(scope), outliers, settings.iqr_factor)
+        coarse = laid_out(bins.transform(imputed))
         scale, scale_for_new_rows = _fit_scales(trim.transform(coarse), features, settings)
-        recipe = Recipe([labelled.expansion, reduction, encoding, fill, bins, scale_for_new_rows])
+        recipe = Recipe([labelled.expansion, reduction, encoding, fill, bins, widening, scale_for_new_rows])
         valueless = [name for name, value in fill.values.items() if value is None]
-        return Variant(imputed, coarse, trim, scale, recipe, valueless)
+        return Variant(laid_out(imputed), coarse, trim, scale, recipe, valueless)
 
     variants = dict(zip(fills, for_each(spark, variant, fills.values())))
-    labels = flags.labels()
-    preparation = Preparation(draft, {name: labels.get(name, name) for name in features}, variants, labelled.findings)
+    labels = dict(zip(features, features)) | flags.labels()
+    preparation = Preparation(laid_out(encoded), labels, variants, labelled.findings)
     if output_dir:
         preparation.write(output_dir)
     return preparation
@@ -211,7 +215,7 @@ def _expand(df: DataFrame, settings: Settings) -> tuple[Recipe, DataFrame]:
     if crowded := [step.name for step in objects if step.rest]:
         raise SizeLimitError(f"the JSON columns {crowded} have too many keys to become features")
     expansion = Recipe([*steps, dates, parse, *objects])
-    return expansion, as_table(expansion.transform(df), "expanded")
+    return expansion, materialize(expansion.transform(df))
 
 
 def _tag_split(df: DataFrame, settings: Settings) -> DataFrame:
@@ -235,11 +239,16 @@ def _reduce(df: DataFrame, settings: Settings) -> tuple[Recipe, DataFrame]:
     """Replace vectors by their components and texts by their embeddings, each computed once."""
     vectors, texts = ([name for name in names if name in df.columns] for names in (settings.vectors, settings.texts))
     steps = [fit_vector_components(df.where(LEARNS), name, settings.pca_components) for name in vectors]
-    for name in texts:
-        elements = [f"{name}_vec_{i}" for i in range(settings.embedding_size)]
-        steps += [EmbedText(name, settings.embedding_size, settings.encoder), VectorElements(name, elements)]
+    steps += [EmbedText(name, settings.embedding_size, settings.encoder) for name in texts]
     reduction = Recipe(steps)
-    return reduction, as_table(reduction.transform(df), "reduced") if steps else df
+    return reduction, materialize(reduction.transform(df)) if steps else df
+
+
+def _widening(df: DataFrame, settings: Settings) -> Recipe:
+    """Gives each element of an embedding a column. It comes last, since narrow plans run far faster."""
+    elements = range(settings.embedding_size)
+    texts = [name for name in settings.texts if name in df.columns]
+    return Recipe([VectorElements(name, [f"{name}_vec_{i}" for i in elements]) for name in texts])
 
 
 def _fit_scales(trimmed: DataFrame, features: list[str], settings: Settings) -> tuple[Step, Step]:

@@ -3,7 +3,7 @@
 Unless stated otherwise they take a table with a ``split`` column and a 0/1 label.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from tablewright.sources.stages import find_variants, read_variant
 UNUSED = "none"
 
 
-def _places(outcomes: Mapping, digits: int) -> dict:
+def _places(outcomes: Mapping[Hashable, Outcome], digits: int) -> dict:
     """The trainable trials' places from 1, by falling F1 as it is shown, then by name."""
     trained = [name for name, outcome in outcomes.items() if outcome.confusion]
     ranked = sorted(trained, key=lambda name: (-outcomes[name].scores(digits)[0], name))

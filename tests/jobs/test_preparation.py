@@ -23,17 +23,16 @@ def test_auto_preprocess_writes_each_stage(spark, data_dir, decided, tmp_path, r
 
 
 def test_every_declared_role_becomes_scaled_features(spark, small_data_dir, tmp_path):
-    result = pandas(preparation.auto_preprocess_all_roles(spark, small_data_dir, str(tmp_path)))
-    features = set(result.feature)
+    result = pandas(preparation.auto_preprocess_all_roles(spark, small_data_dir, str(tmp_path)), "application_id")
+    features = set(result.columns) - {"outcome", "split"}
     expected = "details_debt_ratio dec_flags desk_codenum desk_codecat history_pca_2 note_vec_383 applied_at_year"
     assert features >= {*expected.split(), "applied_at_time_seconds", "due_on_day", "call_time_time_seconds"}
     assert not features & {"due_on_time_seconds", "call_time_year", "collateral", "note", "details_promo"}
-    assert result.value.between(0, 1).all()
+    cells = result[sorted(features)].to_numpy()
+    assert ((cells >= 0) & (cells <= 1)).all()
     scaled = read_csv_folder(tmp_path / "scaled" / "strategy=median").set_index("application_id").sort_index()
-    wide = result.pivot(index="application_id", columns="feature", values="value")
-    assert scaled.shape == (len(wide), len(features) + 2)
-    shared = [name for name in wide.columns if not name.startswith("home_")]
-    np.testing.assert_allclose(scaled[shared], wide[shared], atol=1e-12)
+    assert list(scaled.columns) == list(result.columns)
+    np.testing.assert_allclose(scaled[sorted(features)], cells, atol=1e-12)
 
 
 def test_train_test_values_follow_from_the_split(spark, data_dir, decided):
