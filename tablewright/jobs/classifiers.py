@@ -11,6 +11,7 @@ from tablewright.operators.encode import class_counts
 from tablewright.operators.sampling import IS_TEST, IS_TRAIN, split_rows
 from tablewright.operators.scale import fit_median_minmax
 from tablewright.plans.bounded import local_frame
+from tablewright.plans.neighbours import APPROXIMATE_REACH
 from tablewright.plans.parallel import together
 from tablewright.plans.storage import materialize
 from tablewright.reporting import report
@@ -137,7 +138,7 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each test wine by three near training wines, searching only the most promising cells."""
-    voted = _vote_on_test_wines(spark, data_dir, knn.APPROXIMATE_REACH)
+    voted = _vote_on_test_wines(spark, data_dir, APPROXIMATE_REACH)
     return voted.select("sample_id", "quality", "neighbour_ids", "distances", "prediction")
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs import datasets
 from tablewright.jobs.datasets import PARTICLE_FEATURES, PAYMENT_FEATURES, SENSORS
-from tablewright.models.knn import APPROXIMATE_REACH
 from tablewright.operators.balance import smote, upsample
 from tablewright.operators.encode import class_counts, class_shares
 from tablewright.operators.impute import fit_fill
 from tablewright.operators.rows import regular_time
 from tablewright.operators.sampling import blank_at_random, flip_labels, split_rows
+from tablewright.plans.neighbours import APPROXIMATE_REACH
 from tablewright.plans.ordering import number_rows
 from tablewright.plans.parallel import together
 from tablewright.plans.storage import materialize

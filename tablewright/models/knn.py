@@ -8,9 +8,6 @@ from tablewright.functions.expressions import column, quoted
 from tablewright.plans.blocks import vector_of
 from tablewright.plans.neighbours import nearest_neighbours
 
-# At this reach, about 98% of the true neighbours are found among a dozen features.
-APPROXIMATE_REACH = 0.4
-
 _VOTE = """array_min(transform(neighbours.label, candidate ->
     struct(-size(filter(neighbours.label, label -> label = candidate)), candidate AS label))).label"""
 

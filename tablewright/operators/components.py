@@ -65,7 +65,7 @@ class VectorElements(Step):
     def apply(self, df):
         vector = quoted(self.name)
         valid = {self.name: f"IF(size({vector}) = {len(self.outputs)}, {vector}, NULL)"}
-        elements = {output: f"{vector}[{i}]" for i, output in enumerate(self.outputs)}
+        elements = {output: f"get({vector}, {i})" for i, output in enumerate(self.outputs)}
         return with_expressions(with_expressions(_as_arrays(df, self.name), valid), elements, drop=[self.name])
 
 

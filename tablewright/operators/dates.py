@@ -29,7 +29,7 @@ FEATURES = {
     "weekofyear": "weekofyear(DATE({m}))",
     "is_month_start": "INT(day(DATE({m})) = 1)",
     "is_month_end": "INT(DATE({m}) = last_day(DATE({m})))",
-    TIME_OF_DAY: "rint(timestampdiff(MICROSECOND, CAST(DATE({m}) AS TIMESTAMP_NTZ), {m}) / 1e5) / 10",
+    TIME_OF_DAY: "DOUBLE(hour({m}) * 3600 + minute({m}) * 60 + bround(extract(SECOND FROM {m}), 1))",
 }
 DEFAULT_FEATURES = ("year", "month", "day", "dayofweek")
 

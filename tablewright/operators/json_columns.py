@@ -55,8 +55,10 @@ class JsonColumns(Step):
 
 def key_types(parsed: DataFrame, name: str) -> DataFrame:
     """Every ``key`` of a parsed column, its number of values and the narrowest type that holds them."""
+    # For a plain ``inline`` Spark adds a filter on the list's size, which would parse the text again.
     return (
-        parsed.selectExpr(f"inline({quoted(name)})")
+        parsed.selectExpr(f"inline_outer({quoted(name)})")
+        .where("key IS NOT NULL")
         .groupBy("key")
         .agg(
             F.expr("count(*) AS n"),

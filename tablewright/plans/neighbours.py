@@ -21,6 +21,9 @@ from tablewright.plans.blocks import to_matrix
 from tablewright.plans.bounded import collect_bounded
 from tablewright.plans.storage import materialize
 
+# The reach for searches that may miss a few percent of the true neighbours.
+APPROXIMATE_REACH = 0.5
+
 POINTS_PER_CELL = 2048
 MAX_DEPTH = 15
 SAMPLES_PER_CELL = 16

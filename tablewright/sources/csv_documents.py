@@ -23,7 +23,7 @@ def csv_lines(files: DataFrame) -> DataFrame:
     headed = files.select(*others, split_lines(text).alias("lines")).withColumns(
         {"header": split_cells(F.lower(first_line)), "header_no": F.array_position("lines", first_line)}
     )
-    lines = headed.selectExpr(*others, "header", "header_no", "posexplode(lines) AS (position, line)")
+    lines = headed.selectExpr(*others, "header", "header_no", "posexplode_outer(lines) AS (position, line)")
     return lines.where("line != ''").select(
         *others,
         F.expr("position + 1 AS line_no"),

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import require_columns, select
+from tablewright.functions.expressions import column, require_columns, select
 from tablewright.functions.missing import numeric_columns, present
 from tablewright.operators.binning import BINNINGS, fit_fixed_bins
 from tablewright.operators.components import VectorElements, fit_vector_components
@@ -231,7 +231,7 @@ def _tag_split(df: DataFrame, settings: Settings) -> DataFrame:
     if settings.key:
         return split_rows(df, settings.key, settings.test_share, settings.seed, stratify)
     # Without a key, a row is known by its place among all rows sorted by their content.
-    numbered, _ = number_rows(df, [F.expr("xxhash64(*)"), *df.columns], "_row")
+    numbered, _ = number_rows(df, [F.xxhash64(*map(column, df.columns)), *df.columns], "_row")
     return split_rows(numbered, ["_row"], settings.test_share, settings.seed, stratify).drop("_row")
 
 

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -42,6 +43,11 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data_dir(small_data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
@@ -55,6 +61,17 @@ def frame(spark):
     return lambda schema, rows: local_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Plan as for large tables: shuffles keep all their partitions and no join turns into a broadcast."""
+    options = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    yield
+    for name in options:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def reports():
     """The facts reported during the test, as a list per topic."""

@@ -1,5 +1,7 @@
 """Reading and comparing results."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -26,6 +28,12 @@ def pandas(df: DataFrame, index: str | list[str] | None = None) -> pd.DataFrame:
     return table if index is None else table.set_index(index).sort_index()
 
 
+def plan(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def load(data_dir: str, name: str) -> pd.DataFrame:
     """A table indexed by its first column."""
     table = pd.read_parquet(f"{data_dir}/{name}.parquet")

@@ -9,7 +9,7 @@ from tablewright.jobs.backfills import stream_score_payments
 from tablewright.jobs.datasets import PARTICLE_FEATURES, PAYMENT_FEATURES, SENSORS, WINE_FEATURES
 from tablewright.workflows.prepare import apply_saved
 from tests.brute_force import Regression, finite, median_filled, min_max, nearest, outside, scores
-from tests.helpers import pandas, read_csv_folder
+from tests.helpers import load, pandas, read_csv_folder
 
 
 @pytest.fixture(scope="module")
@@ -17,8 +17,8 @@ def graded(wines):
     return (wines.split == "train") & wines.quality.notna()
 
 
-@pytest.fixture(scope="module")
-def wine_predictions(wines, graded):
+def regression_grades(wines: pd.DataFrame) -> pd.Series:
+    graded = (wines.split == "train") & wines.quality.notna()
     x = median_filled(finite(wines, WINE_FEATURES), graded)
     return pd.Series(Regression(x[graded], wines.quality[graded], multinomial=True).predict(x), wines.index)
 
@@ -88,10 +88,10 @@ def test_prepare_and_train(spark, data_dir, loans, decided):
     assert (result.prediction.notna() == seen).all() and (result.prediction[seen] == expected).mean() > 0.998
 
 
-def test_wine_regression_from_table_and_from_csv(spark, data_dir, wines, wine_predictions, tmp_path):
+def test_wine_regression_from_table_and_from_csv(spark, data_dir, wines, tmp_path):
     result = pandas(classifiers.wine_quality_classifier(spark, data_dir), "sample_id")
     assert result.index.equals(wines.index[(wines.split == "test") & wines.quality.notna()])
-    assert (result.prediction == wine_predictions[result.index]).mean() > 0.995
+    assert (result.prediction == regression_grades(wines)[result.index]).mean() > 0.995
     wines.to_csv(tmp_path / "wines.csv", sep=";")
     assert pandas(classifiers.wine_quality_classifier(spark, "", str(tmp_path / "wines.csv")), "sample_id").equals(result)
 
@@ -103,11 +103,13 @@ def test_boosted_trees_reach_the_goal_on_held_out_readings(spark, data_dir, mark
     assert scores(test.y, test.prediction)["f1"] >= 0.85 and reports["test scores"][0]["reaches_goal"]
 
 
-def test_boosted_grades_come_close_to_the_regression(spark, data_dir, wines, wine_predictions):
-    result = pandas(classifiers.boosted_multiclass(spark, data_dir), "sample_id")
+def test_with_thousands_of_wines_boosting_comes_close_to_the_regression(spark, large_data_dir):
+    result = pandas(classifiers.boosted_multiclass(spark, large_data_dir), "sample_id")
+    wines = load(large_data_dir, "wine_samples")
     assert len(result) == (wines.split == "test").sum() and result.prediction.isin(wines.quality.dropna()).all()
     known = result.dropna()
-    assert (known.prediction == known.quality).mean() >= (wine_predictions[known.index] == known.quality).mean() - 0.1
+    regression = regression_grades(wines)[known.index]
+    assert (known.prediction == known.quality).mean() >= (regression == known.quality).mean() - 0.1
 
 
 def test_exact_neighbours_vote(spark, data_dir, wines, graded, wine_neighbours):
