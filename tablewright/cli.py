@@ -27,8 +27,7 @@ PREVIEW_ROWS = 50
 
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    is_csv = args.delimiter or args.multiline
-    return read_table(spark, CsvFiles(args.table, args.delimiter or ",", args.multiline) if is_csv else args.table)
+    return read_table(spark, CsvFiles(args.table, args.delimiter) if args.delimiter else args.table)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -76,7 +75,6 @@ def _parser() -> argparse.ArgumentParser:
     reads = argparse.ArgumentParser(add_help=False)
     reads.add_argument("table", help="a Parquet or headed CSV file or folder")
     reads.add_argument("--delimiter", help="read CSV with this delimiter")
-    reads.add_argument("--multiline", action="store_true", help="read CSV with line breaks inside quotes")
     returns = argparse.ArgumentParser(add_help=False)
     returns.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing its start")
 
@@ -85,7 +83,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__[1:], parents=parents, help=action.__doc__, description=action.__doc__)
+        name = action.__name__.lstrip("_")
+        added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         return added
 

@@ -1,7 +1,7 @@
 """The streaming jobs, run over the history that the tables hold.
 
 Each replays its table into ``<output_dir>/arrivals``, lets the stream catch up and returns what its
-sink then holds. The same ``StreamJob`` can afterwards be started on that folder to go on live.
+sink then holds. Run again with the same ``output_dir``, a job resumes where it stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,8 @@ from tablewright.operators.reshape import Reshape
 from tablewright.operators.scale import fit_median_minmax
 from tablewright.plans.parallel import together
 from tablewright.sources.heat_feed import FIELDS
-from tablewright.streaming.apply import apply_to_stream
+from tablewright.steps import Recipe
+from tablewright.streaming.apply import apply_to_stream, fit_once
 from tablewright.streaming.heat import forward_lines, keep_current_lines
 from tablewright.streaming.job import replay
 from tablewright.streaming.readings import running_null_profile, store_once
@@ -22,14 +23,14 @@ from tablewright.workflows.training import train_with_medians
 def heat_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forward every good line of the arriving heat-demand files to the index, exactly once."""
     folder = datasets.output_folder(spark, output_dir, "heat_stream_ingest")
-    files = replay(datasets.table(spark, data_dir, "heat_feed_files"), f"{folder}/arrivals")
+    files = replay(datasets.table(spark, data_dir, "heat_feed_files"), folder)
     return forward_lines(files, folder).catch_up()
 
 
 def heat_index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current document per site and hour while heat-demand files are resent and revised."""
     folder = datasets.output_folder(spark, output_dir, "heat_index_upsert")
-    files = replay(datasets.table(spark, data_dir, "heat_feed_files"), f"{folder}/arrivals")
+    files = replay(datasets.table(spark, data_dir, "heat_feed_files"), folder)
     return keep_current_lines(files, folder, period="month").catch_up().select("site_id", *FIELDS, "file_name")
 
 
@@ -37,12 +38,13 @@ def stream_prepare_readings(spark: SparkSession, data_dir: str, output_dir: str
     """Fill and scale arriving readings with what was learned from the marked ones."""
     folder = datasets.output_folder(spark, output_dir, "stream_prepare_readings")
     readings, columns = datasets.readings(spark, data_dir), ["reading_id", "unit_id", "read_at", *SENSORS]
-    arrivals, _ = together(
+    marked = readings.where("y IS NOT NULL")
+    arrivals, saved = together(
         spark,
-        lambda: replay(readings.selectExpr(*columns), f"{folder}/arrivals"),
-        lambda: fit_median_minmax(readings.where("y IS NOT NULL"), SENSORS).save(f"{folder}/recipe"),
+        lambda: replay(readings.selectExpr(*columns), folder),
+        lambda: fit_once(spark, lambda: fit_median_minmax(marked, SENSORS), f"{folder}/recipe"),
     )
-    return apply_to_stream(arrivals, f"{folder}/recipe", columns, folder).catch_up()
+    return apply_to_stream(arrivals, saved, columns, folder).catch_up()
 
 
 def stream_score_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,14 +52,14 @@ def stream_score_payments(spark: SparkSession, data_dir: str, output_dir: str |
     folder = datasets.output_folder(spark, output_dir, "stream_score_payments")
     payments = datasets.payments(spark, data_dir)
 
-    def save_model() -> None:
+    def train() -> Recipe:
         log_amount = Reshape({"amount": datasets.LOG_AMOUNT})
-        model = train_with_medians(payments, ["payment_id"], PAYMENT_FEATURES, "is_fraud", "binary", [log_amount])
-        model.save(f"{folder}/model")
+        return train_with_medians(payments, ["payment_id"], PAYMENT_FEATURES, "is_fraud", "binary", [log_amount])
 
-    arrivals, _ = together(spark, lambda: replay(payments, f"{folder}/arrivals"), save_model)
-    columns = ["payment_id", "split", "probability", "prediction"]
-    return apply_to_stream(arrivals, f"{folder}/model", columns, folder).catch_up()
+    arrivals, saved = together(
+        spark, lambda: replay(payments, folder), lambda: fit_once(spark, train, f"{folder}/model")
+    )
+    return apply_to_stream(arrivals, saved, ["payment_id", "split", "probability", "prediction"], folder).catch_up()
 
 
 def stream_fault_label(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +67,7 @@ def stream_fault_label(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = datasets.output_folder(spark, output_dir, "stream_fault_label")
     readings = datasets.readings(spark, data_dir).select("reading_id", "unit_id", "read_at")
     arrivals, label = together(
-        spark, lambda: replay(readings, f"{folder}/arrivals"), lambda: datasets.fault_label(spark, data_dir)
+        spark, lambda: replay(readings, folder), lambda: datasets.fault_label(spark, data_dir)
     )
     return store_once(arrivals, "reading_id", label, folder).catch_up()
 
@@ -73,6 +75,6 @@ def stream_fault_label(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_null_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep running missing-value ratios per compressor and sensor, to see which become too sparse."""
     folder = datasets.output_folder(spark, output_dir, "stream_null_profile")
-    arrivals = replay(datasets.readings(spark, data_dir).selectExpr("unit_id", *SENSORS), f"{folder}/arrivals")
+    arrivals = replay(datasets.readings(spark, data_dir).selectExpr("unit_id", *SENSORS), folder)
     profile = running_null_profile(arrivals, SENSORS, datasets.SPARSE_RATIO, ["unit_id"], folder)
     return profile.catch_up().drop("is_complete")

@@ -126,8 +126,8 @@ def saved_model_validation(spark: SparkSession, data_dir: str, output_dir: str |
 def _vote_on_test_wines(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
     wines, graded = datasets.wines(spark, data_dir), f"{IS_TRAIN} AND quality IS NOT NULL"
     scale = fit_median_minmax(wines.where(graded), WINE_FEATURES)
-    scaled = scale.transform(wines)
-    return knn.knn_classify(scaled.where(graded), scaled.where(IS_TEST), "sample_id", scale.varying(), "quality", 3, reach)
+    train, test = (scale.transform(wines.where(rows)) for rows in (graded, IS_TEST))
+    return knn.knn_classify(train, test, "sample_id", scale.varying(), "quality", 3, reach)
 
 
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tablewright.operators.carry_forward import carry_forward
 from tablewright.operators.encode import class_counts
 from tablewright.operators.gaussian_fill import fit_gaussian_fill
 from tablewright.operators.impute import FillConstant, fit_mode
-from tablewright.operators.outliers import IQR_FACTOR, fit_trim, fit_trim_in_turn
+from tablewright.operators.outliers import IQR_FACTOR, Trim, fit_trim, fit_trim_in_turn
 from tablewright.operators.profile import column_facts
 from tablewright.operators.rows import drop_incomplete, recode
 from tablewright.operators.sampling import IS_TRAIN
@@ -33,11 +33,28 @@ def iqr_filter_sequential(
     return fit_trim_in_turn(readings, outliers, iqr_factor).transform(readings)
 
 
+def _wine_bounds(wines: DataFrame) -> Trim:
+    continuous = [name for name, facts in column_facts(wines, WINE_FEATURES).items() if facts.role == "continuous"]
+    return fit_trim(wines.where(IS_TRAIN), continuous)
+
+
 def iqr_trim_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wines of both splits whose continuous features all lie within the bounds learned on train."""
     wines = datasets.wines(spark, data_dir).selectExpr("sample_id", "split", *WINE_FEATURES, "quality")
-    continuous = [name for name, facts in column_facts(wines, WINE_FEATURES).items() if facts.role == "continuous"]
-    return fit_trim(wines.where(IS_TRAIN), continuous).transform(wines)
+    return _wine_bounds(wines).transform(wines)
+
+
+def trimmed_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wines that ``iqr_trim_fitted`` removes, with one row for each feature that is to blame."""
+    wines = datasets.wines(spark, data_dir)
+    dropped = _wine_bounds(wines).dropped(wines)
+    return dropped.select("sample_id", "split", "quality", F.explode("outlying").alias("feature"))
+
+
+def fault_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the fault log that can label nothing, and why, for the crew to correct."""
+    unusable = datasets.fault_log(spark, data_dir).where("problem IS NOT NULL")
+    return unusable.select("fault_id", "unit_id", "start_text", "end_text", "problem")
 
 
 def class_iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Ranking preparations of the particle and payment tables by the classifiers that they yield."""
+"""Comparing ways of preparing a table, mostly by the classifiers that they yield."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs import datasets
-from tablewright.jobs.datasets import PARTICLE_FEATURES, PAYMENT_FEATURES
+from tablewright.jobs.datasets import ANALOG_SENSORS, PARTICLE_FEATURES, PAYMENT_FEATURES
 from tablewright.operators.impute import STRATEGIES, fit_fills
 from tablewright.operators.outliers import fit_trim
 from tablewright.operators.reshape import Shape
@@ -13,6 +13,7 @@ from tablewright.settings import Settings
 from tablewright.sources.csv_files import KOREAN_WINDOWS, write_summary_csv
 from tablewright.sources.stages import read_variant, write_stage
 from tablewright.workflows import search
+from tablewright.workflows.diagnostics import compare_fills
 from tablewright.workflows.prepare import prepare
 
 
@@ -37,6 +38,30 @@ def score_variants(spark: SparkSession, data_dir: str, output_dir: str | None =
     return scores
 
 
+def loan_variant_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare the loans under each imputation strategy, and rank the written CSV stages on three classes."""
+    folder = datasets.output_folder(spark, output_dir, "loan_variant_scores")
+    settings = Settings(
+        target="outcome",
+        key=["application_id"],
+        keep=["age", "income", "amount", "rate", "balance", "term_months", "dependents", "open_loans", "home"],
+        one_hot=["home"],
+        strategies=STRATEGIES,
+        outliers=["amount"],
+        test_share=0.3,
+    )
+    prepare(spark, datasets.loans(spark, data_dir), settings).write(folder, ("imputed", "scaled"))
+    return search.score_variants(spark, folder, "outcome", settings.key)
+
+
+def imputation_errors(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Which way of filling best restores each analog sensor, measured on known values that are held out."""
+    readings = datasets.readings(spark, data_dir).select("reading_id", "unit_id", "read_at", *ANALOG_SENSORS)
+    return compare_fills(
+        readings.dropDuplicates(["reading_id"]), "reading_id", ANALOG_SENSORS, ["unit_id"], "read_at", seed=seed
+    )
+
+
 def transform_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which logarithm and which outlier removal best help to tell signal from background."""
     return search.transform_search(datasets.classified_particles(spark, data_dir), PARTICLE_FEATURES, "is_signal")

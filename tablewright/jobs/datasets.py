@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import as_series, double, series_name
 from tablewright.functions.missing import blank_missing
@@ -94,14 +95,19 @@ def marked_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("reading_id", *SENSORS, "y").dropDuplicates(["reading_id"])
 
 
-def fault_label(spark: SparkSession, data_dir: str) -> IntervalLabel:
-    """The step that labels readings from the hand-kept fault log. Unusable entries are reported."""
+def fault_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept fault log with its times parsed, and the ``problem`` of each unusable entry."""
     log = parse_intervals(table(spark, data_dir, "fault_intervals"), "start_text", "end_text")
-    problems = log.selectExpr("coalesce(problem, IF(unit_id IS NULL, 'no unit', NULL)) AS problem").dropna()
+    return log.withColumn("problem", F.expr("coalesce(problem, IF(unit_id IS NULL, 'no unit', NULL))"))
+
+
+def fault_label(spark: SparkSession, data_dir: str) -> IntervalLabel:
+    """The step that labels readings from the fault log. Unusable entries are reported."""
+    log = fault_log(spark, data_dir)
     label, unusable = together(
         spark,
         lambda: fit_interval_label(log, ["unit_id"], "read_at", "fault"),
-        problems.groupBy("problem").count().collect,
+        log.where("problem IS NOT NULL").groupBy("problem").count().collect,
     )
     report("fault log", unusable=dict(unusable))
     return label
@@ -148,5 +154,5 @@ def long_form(df: DataFrame, features: Mapping[str, str], keep: Sequence[str]) -
 
 def with_dropped(df: DataFrame, source: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns in a fixed layout, with nulls for those of the source that a job dropped."""
-    types = dict(source.dtypes)
-    return df.selectExpr(*(name if name in df.columns else f"CAST(NULL AS {types[name]}) AS {name}" for name in columns))
+    dropped = {name: F.lit(None).cast(source.schema[name].dataType) for name in columns if name not in df.columns}
+    return df.withColumns(dropped).selectExpr(*columns)

@@ -19,6 +19,14 @@ from tablewright.plans.storage import materialize
 from tablewright.reporting import report
 from tablewright.sources.csv_files import write_csv
 
+# The noisy dataset: the share blanked per sensor, the share flipped per class, and its first stamp.
+NOISY_GAPS = {
+    **dict.fromkeys(["dv_pressure", "reservoirs", "oil_temperature", "motor_current", "comp", "dv_electric"], 0.6),
+    **dict.fromkeys(["towers", "mpg", "lps", "pressure_switch", "oil_level"], 0.65),
+}
+NOISY_FLIPS = {1: 0.1, 0: 0.25}
+NOISY_START = datetime.datetime(2019, 9, 1)
+
 
 def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.3, seed: int = 0) -> DataFrame:
     """Split the distinct marked readings into train and test with the same share of faults."""
@@ -71,7 +79,9 @@ def fault_dataset_build(spark: SparkSession, data_dir: str, output_dir: str | No
     return dataset.select(*identity, "fault", *blanked, *(f"{name}_blanked" for name in blanked))
 
 
-def balanced_noisy_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+def balanced_noisy_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
     """A hard test for preparations: classes balanced by SMOTE, most cells blanked and labels flipped.
 
     Rows are restamped a minute apart, originals first. ``y_clean`` keeps the class before flipping.
@@ -79,15 +89,11 @@ def balanced_noisy_dataset(spark: SparkSession, data_dir: str, output_dir: str |
     marked, count = number_rows(datasets.marked_readings(spark, data_dir), ["reading_id"], "row")
     filled = fit_fill(marked, SENSORS, default=0.0).transform(marked)
     oversampled = smote(filled, "reading_id", SENSORS, "y", seed=seed, reach=APPROXIMATE_REACH)
-    balanced = materialize(
-        oversampled.stacked.withColumns({"row": F.expr(f"coalesce(row, {count - 1}L + synthetic_no)"), "y_clean": F.col("y")})
-    )
-
-    gaps = dict.fromkeys(SENSORS[SENSORS.index("dv_pressure") : SENSORS.index("towers")], 0.6)
-    gaps |= dict.fromkeys(SENSORS[SENSORS.index("towers") :], 0.65)
-    damaged = flip_labels(blank_at_random(balanced, ["row"], gaps, seed), ["row"], "y", {1: 0.1, 0: 0.25}, seed)
-    dataset = damaged.withColumn("stamp", regular_time("row", datetime.datetime(2019, 9, 1), datetime.timedelta(minutes=1)))
+    row = F.coalesce("row", F.col("synthetic_no") + (count - 1))
+    balanced = materialize(oversampled.stacked.withColumns({"row": row, "y_clean": F.col("y")}))
 
+    damaged = flip_labels(blank_at_random(balanced, ["row"], NOISY_GAPS, seed), ["row"], "y", NOISY_FLIPS, seed)
+    dataset = damaged.withColumn("stamp", regular_time("row", NOISY_START, datetime.timedelta(minutes=1)))
     path = f"{datasets.output_folder(spark, output_dir, 'balanced_noisy_dataset')}/dataset"
     _, before, after = together(
         spark,
@@ -99,15 +105,18 @@ def balanced_noisy_dataset(spark: SparkSession, data_dir: str, output_dir: str |
     return dataset.selectExpr("stamp", "reading_id", "neighbour_id", "gap", *SENSORS, "y_clean", "y")
 
 
-def particle_null_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+def particle_null_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
     """Blank 30% of every particle feature, as a ``dataset`` on which to try imputation."""
-    damaged = blank_at_random(datasets.particles(spark, data_dir), ["event_id"], dict.fromkeys(PARTICLE_FEATURES, 0.3), seed)
+    events = datasets.particles(spark, data_dir)
+    damaged = blank_at_random(events, ["event_id"], dict.fromkeys(PARTICLE_FEATURES, 0.3), seed)
     columns = ["event_id", "split", *PARTICLE_FEATURES, "event_class"]
     path = f"{datasets.output_folder(spark, output_dir, 'particle_null_dataset')}/dataset"
     together(
         spark,
         lambda: write_csv(damaged, path, columns),
-        lambda: report("class shares", event_class=class_shares(class_counts(damaged, "event_class"))),
+        lambda: report("class shares", event_class=class_shares(class_counts(events, "event_class"))),
     )
     drawn = ", ".join(f"IF({name}_blanked, '{name}', NULL)" for name in PARTICLE_FEATURES)
     return damaged.selectExpr(*columns, f"array_compact(array({drawn})) AS blanked")

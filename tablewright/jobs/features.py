@@ -39,8 +39,8 @@ def radix_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expand the loans' JSON details. Writes ``wide``, a typed column per key, and returns the long form."""
-    loans = spread(datasets.loans(spark, data_dir)).selectExpr("application_id", "details", "details IS NOT NULL AS given")
-    parsed = materialize(ParseJson(["details"]).transform(loans))
+    loans = datasets.loans(spark, data_dir).selectExpr("application_id", "details", "details IS NOT NULL AS given")
+    parsed = materialize(ParseJson(["details"]).transform(spread(loans)))
     wide = f"{datasets.output_folder(spark, output_dir, 'flatten_json')}/wide"
     return together(
         spark,

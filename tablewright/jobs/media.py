@@ -20,7 +20,9 @@ def image_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_images(datasets.table(spark, data_dir, "media_files"))
 
 
-def image_square_resize(spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 255) -> DataFrame:
+def image_square_resize(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 255
+) -> DataFrame:
     """Pad every listed image to a square and resize it for training; tells what became of each."""
     manifest, files = (datasets.table(spark, data_dir, name) for name in ("image_manifest", "media_files"))
     folder = datasets.output_folder(spark, output_dir, "image_square_resize")

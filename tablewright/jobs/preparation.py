@@ -1,7 +1,6 @@
 """Whole preparations, from a raw table to datasets that a model can be trained on."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.jobs import datasets
 from tablewright.jobs.datasets import LOAN_ROLES, PARTICLE_FEATURES, PAYMENT_FEATURES, SENSORS, SPARSE_RATIO, UNDEFINED
@@ -68,8 +67,7 @@ def auto_preprocess_train_test(spark: SparkSession, data_dir: str, output_dir: s
     )
     folder = datasets.output_folder(spark, output_dir, "auto_preprocess_train_test")
     preparation = prepare(spark, datasets.loans(spark, data_dir), settings, folder)
-    variant = preparation.variants["median"]
-    scaled = variant.scale.transform(variant.binned.withColumn("kept", F.expr(variant.trim.keeps())))
+    scaled = preparation.variants["median"].scaled_with_outliers
     features = [f"IF(kept, {name}, NULL) AS {name}" for name in preparation.features]
     return scaled.selectExpr("application_id", *features, "outcome AS target", "split", "kept")
 

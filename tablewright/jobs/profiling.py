@@ -69,6 +69,12 @@ def ks_two_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.withColumnsRenamed({"n_first": "n_train", "n_second": "n_test"})
 
 
+def ks_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each payment feature is from the normal distribution of its own mean and deviation."""
+    measured = distribution.normality_profile(datasets.payments(spark, data_dir), PAYMENT_FEATURES)
+    return measured.select("feature", "n", "mean", "deviation", "ks_distance")
+
+
 def correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair among the sensors and the fault mark, each over its complete rows."""
     return correlation.correlation_pairs(datasets.readings(spark, data_dir), [*SENSORS, "y"])

@@ -71,5 +71,6 @@ def vibration_record_pages(spark: SparkSession, data_dir: str, page_size: int =
 
 def row_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of the readings in time order, and the page that starts in the middle."""
-    readings = datasets.readings(spark, data_dir).select("reading_id", "unit_id", "read_at", "tp3", "oil_temperature", "y")
+    shown = ["reading_id", "unit_id", "read_at", "tp3", "oil_temperature", "y"]
+    readings = datasets.readings(spark, data_dir).select(shown)
     return slice_rows(readings, ["read_at", "reading_id"], lambda n: [range(at, at + PAGE_ROWS) for at in (0, n // 2)])

@@ -19,7 +19,7 @@ from tablewright.plans.parallel import for_each
 from tablewright.plans.storage import cached
 from tablewright.steps import Step
 
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -84,9 +84,10 @@ def fit_boosted(
     labelled = df.where(column(label).isNotNull())
     count = labelled.count()
     busy = min(math.ceil(count / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    row_lot = lot(key or features, seed, "layout")
     laid_out = (
         _with_features(labelled, features)
-        .selectExpr(f"{lot(key or features, seed, 'layout')} AS lot", "_features", "_complete", f"{quoted(label)} AS class")
+        .selectExpr(f"{row_lot} AS lot", "_features", "_complete", f"{quoted(label)} AS class")
         .repartition(max(1, busy, math.ceil(count / MAX_ROWS_PER_TASK)), "lot")
         .sortWithinPartitions("lot", "class")
     )

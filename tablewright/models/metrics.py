@@ -41,8 +41,13 @@ class Confusion:
 
     def of_class(self, label) -> dict[str, float]:
         """Precision, recall and F1 of one class against the rest."""
-        hits, actual, predicted = self.counts.get((label, label), 0), self._rows_with(label, 0), self._rows_with(label, 1)
-        return dict(zip(MEASURES, (_ratio(hits, predicted), _ratio(hits, actual), _ratio(2 * hits, actual + predicted))))
+        hits = self.counts.get((label, label), 0)
+        actual, predicted = self._rows_with(label, 0), self._rows_with(label, 1)
+        return {
+            "precision": _ratio(hits, predicted),
+            "recall": _ratio(hits, actual),
+            "f1": _ratio(2 * hits, actual + predicted),
+        }
 
     def averaged(self, averaging: str, classes: Sequence | None = None) -> dict[str, float]:
         """Precision, recall and F1 over the classes, by default all that occur."""
@@ -52,7 +57,10 @@ class Confusion:
         classes = classes or self.classes
         weights = [self._rows_with(label, 0) if averaging == "weighted" else 1 for label in classes]
         scores = [self.of_class(label) for label in classes]
-        return {name: _ratio(sum(w * score[name] for w, score in zip(weights, scores)), sum(weights)) for name in MEASURES}
+        return {
+            name: _ratio(sum(weight * score[name] for weight, score in zip(weights, scores)), sum(weights))
+            for name in MEASURES
+        }
 
     def scores(self) -> dict[str, float]:
         """Accuracy, with the measures of class 1 for a 0/1 label and the micro averages otherwise."""
@@ -121,7 +129,11 @@ def multiclass_metrics(df: DataFrame, truth: str, prediction: str) -> DataFrame:
         )
         .selectExpr("hits", "n_actual", *_measures("hits", "n_actual", "n_predicted"))
     )
-    formulas = {"micro": "sum(hits) / sum(n_actual)", "macro": "avg({})", "weighted": "sum({} * n_actual) / sum(n_actual)"}
+    formulas = {
+        "micro": "sum(hits) / sum(n_actual)",
+        "macro": "avg({})",
+        "weighted": "sum({} * n_actual) / sum(n_actual)",
+    }
     averages = ", ".join(
         f"struct('{averaging}' AS averaging, sum(n_actual) AS n, {formulas['micro']} AS accuracy, "
         f"{', '.join(f'{formula.format(name)} AS {name}' for name in MEASURES)})"

@@ -102,11 +102,7 @@ def smote(
         f"others[INT(pmod({lot(['_draw'], seed, 'neighbour')}, size(others)))] AS other",
         f"{uniform(['_draw'], seed, 'gap')} AS gap",
     )
-    synthetic = pairs.selectExpr(
-        "synthetic_no",
-        f"id AS {quoted(key)}",
-        "other.id AS neighbour_id",
-        "gap",
-        *(f"vector[{i}] + gap * (other.vector[{i}] - vector[{i}]) AS {quoted(name)}" for i, name in enumerate(features)),
-    )
+    between = [f"vector[{i}] + gap * (other.vector[{i}] - vector[{i}])" for i in range(len(features))]
+    synthetic = pairs.selectExpr("synthetic_no", "id", "other.id", "gap", *between)
+    synthetic = synthetic.toDF("synthetic_no", key, "neighbour_id", "gap", *features)
     return Oversampled(df, synthetic.withColumn(label, F.lit(minority).cast(df.schema[label].dataType)), count)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import double, number
+from tablewright.functions.expressions import constant, double, number
 from tablewright.functions.missing import finite_series, is_finite
 from tablewright.plans.bounded import local_frame
 from tablewright.plans.quantiles import QUARTILES, exact_quantiles
@@ -28,17 +28,25 @@ class Trim(Step):
     def inputs(self):
         return self.bounds
 
+    def _outside(self) -> list[str]:
+        return [
+            f"({value} < {number(lower)} OR {value} > {number(upper)}) AND {is_finite(value)}"
+            for value, (lower, upper) in zip(map(double, self.bounds), self.bounds.values())
+        ]
+
     def keeps(self) -> str:
         """The condition that the remaining rows meet. It is never null."""
-        outside = [
-            f"({double(name)} < {number(lower)} OR {double(name)} > {number(upper)}) AND {is_finite(double(name))}"
-            for name, (lower, upper) in self.bounds.items()
-        ]
-        return f"(NOT coalesce(({self.among}) AND ({' OR '.join(outside) or 'false'}), false))"
+        return f"(NOT coalesce(({self.among}) AND ({' OR '.join(self._outside()) or 'false'}), false))"
 
     def apply(self, df):
         return df.where(self.keeps())
 
+    def dropped(self, df: DataFrame) -> DataFrame:
+        """The rows that the step removes, each with the list of its ``outlying`` columns."""
+        verdicts = F.expr(f"array({', '.join([*self._outside(), 'false'])})")
+        outlying = F.filter(constant(list(self.bounds), "array<string>"), lambda _, i: verdicts[i])
+        return df.where(f"NOT {self.keeps()}").withColumn("outlying", outlying)
+
 
 def _bounds(q1: float, q3: float, factor: float) -> list[float]:
     return [q1 - factor * (q3 - q1), q3 + factor * (q3 - q1)]
@@ -64,11 +72,9 @@ def fit_trim_in_turn(df: DataFrame, columns: Sequence[str], factor: float = IQR_
 def outlier_report(df: DataFrame, columns: Sequence[str], factor: float = IQR_FACTOR) -> DataFrame:
     """Per ``feature`` with values: its quartiles, its bounds and the values beyond each."""
     quartiles = exact_quantiles(df, columns, QUARTILES)
-    bounds = local_frame(
-        df.sparkSession,
-        [(i, name, *found.values, *_bounds(*found.values, factor)) for i, (name, found) in enumerate(quartiles.items())],
-        "series int, feature string, q1 double, q3 double, lower_bound double, upper_bound double",
-    )
+    rows = [(i, name, *q.values, *_bounds(*q.values, factor)) for i, (name, q) in enumerate(quartiles.items())]
+    schema = "series int, feature string, q1 double, q3 double, lower_bound double, upper_bound double"
+    bounds = local_frame(df.sparkSession, rows, schema)
     return (
         finite_series(df, quartiles)
         .join(F.broadcast(bounds), "series")

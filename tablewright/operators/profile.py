@@ -81,24 +81,21 @@ def column_facts(df: DataFrame, columns: Sequence[str], threshold: int | None =
     }
 
 
-def ranges_by(df: DataFrame, columns: Sequence[str], group: str) -> dict[object, dict[str, Range]]:
-    """The ``Range`` of each column for each value of the SQL expression ``group``."""
-    if not columns:
-        return {}
-    values = finite_series(df, columns, f"{group} AS part")
+def grouped_ranges(values: DataFrame, names: Sequence) -> dict[object, dict[object, Range]]:
+    """The ``Range`` of each named series of finite ``value``, for each of a few values of ``part``."""
     measures = [F.expr(f"{measure}(value)") for measure in ("min", "max", "avg", "stddev_pop")]
-    found = collect_bounded(values.groupBy("part", "series").agg(*measures), MAX_GROUPS * len(columns), "ranges")
+    found = collect_bounded(values.groupBy("part", "series").agg(*measures), MAX_GROUPS * len(names), "ranges")
     result = {}
-    for part, series, low, high, mean, deviation in found:
+    for part, series, low, high, mean, deviation in sorted(found, key=lambda row: row.series):
         # Summing leaves a constant column with a mean and a deviation that are slightly off.
         spread = Range(low, high, low, 0.0) if low == high else Range(low, high, mean, deviation)
-        result.setdefault(part, {})[columns[series]] = spread
+        result.setdefault(part, {})[names[series]] = spread
     return result
 
 
 def ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, Range]:
     """The ``Range`` of each column that has finite values."""
-    return ranges_by(df, columns, "true").get(True, {})
+    return grouped_ranges(finite_series(df, columns, "0 AS part"), columns).get(0, {}) if columns else {}
 
 
 def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -53,6 +53,11 @@ def stack_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return reduce(lambda stack, frame: stack.unionByName(frame, allowMissingColumns=True), tagged)
 
 
+def align_by_key(frames: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Put the columns of tables with a unique key side by side. A row that one lacks has nulls there."""
+    return reduce(lambda aligned, frame: aligned.join(frame, list(key), "full"), frames)
+
+
 def regular_time(position: str, start: datetime.datetime, step: datetime.timedelta) -> Column:
     """The zone-less time ``start + position * step``, for rows numbered by ``number_rows``."""
     return F.lit(start.isoformat()).cast("timestamp_ntz") + F.lit(step) * column(position)

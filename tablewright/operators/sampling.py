@@ -31,7 +31,11 @@ def _require_share(share: float) -> None:
 
 def _highest_lots(df: DataFrame, lots: Sequence[str], quotas: Quotas, group: str = "0") -> dict[Series, int]:
     """The last lot drawn from each series; series from which nothing is drawn are absent."""
-    found = order_statistics(df, lots, lambda sizes: {series: [n - 1] for series, n in quotas(sizes).items() if n}, group)
+
+    def last_ranks(sizes: dict[Series, int]) -> dict[Series, list[int]]:
+        return {series: [quota - 1] for series, quota in quotas(sizes).items() if quota}
+
+    found = order_statistics(df, lots, last_ranks, group)
     return {series: highest for series, ranked in found.items() for highest in ranked.values.values()}
 
 

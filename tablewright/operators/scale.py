@@ -2,16 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import constant, double, number, quoted, require_choice, total, with_expressions
-from tablewright.functions.missing import finite, is_finite
+from tablewright.functions.missing import finite, finite_series, if_finite, is_finite
 from tablewright.operators.encode import position_in
 from tablewright.operators.impute import Fill
-from tablewright.operators.profile import Range, ranges, ranges_by
-from tablewright.plans.quantiles import MEDIAN, exact_quantiles
+from tablewright.operators.profile import Range, grouped_ranges, ranges
+from tablewright.plans.quantiles import MEDIAN, Quantiles, exact_quantiles
 from tablewright.steps import Step
 
 SCALINGS = ("minmax", "standard")
@@ -44,29 +45,46 @@ class Scale(Step):
 
 @dataclass(eq=False)
 class ScalePerGroup(Step):
-    """Applies to each group of rows, such as a split, its own ``Scale``. Other groups become null."""
+    """``Scale`` with a row of offsets and spreads for each group of the column ``by``, such as a split.
+
+    Rows of other groups become null. Without ``by``, all rows take the first group's.
+    """
 
     columns: list[str]
-    by: str
+    by: str | None
     groups: list[str]
-    scales: list[Scale]
+    offsets: list[list[float | None]]
+    spreads: list[list[float]]
 
     def inputs(self):
-        return [*self.columns, self.by]
+        return [*self.columns, self.by] if self.by else self.columns
+
+    def of_group(self, group: str) -> Self:
+        """One group's scale, for all rows."""
+        own = [i for i, name in enumerate(self.groups) if name == group]
+        return type(self)(self.columns, None, [group], [self.offsets[i] for i in own], [self.spreads[i] for i in own])
+
+    @staticmethod
+    def _formula(value: str, position: int | str) -> str:
+        return f"try_divide({value} - get(_offsets, {position}), get(_divisors, {position}))"
+
+    def _expressions(self) -> dict[str, str]:
+        return {name: self._formula(finite(name), i) for i, name in enumerate(self.columns)}
 
     def apply(self, df):
-        def of_own_group(values: list[list[float | None]]) -> Column:
-            return F.get(constant(values, "array<array<double>>"), position_in(self.groups, self.by))
+        group = position_in(self.groups, self.by) if self.by else F.lit(0)
+        tables = {"_offsets": self.offsets, "_divisors": [[spread or 1 for spread in row] for row in self.spreads]}
+        terms = {name: F.get(constant(table, "array<array<double>>"), group) for name, table in tables.items()}
+        return with_expressions(df.withColumns(terms), self._expressions(), drop=terms)
+
+
+@dataclass(eq=False)
+class ScaleVector(ScalePerGroup):
+    """The same for the elements of one column of arrays."""
 
-        terms = {
-            "_offsets": of_own_group([[scale.offsets[name] for name in self.columns] for scale in self.scales]),
-            "_spreads": of_own_group([[scale.spreads[name] or 1 for name in self.columns] for scale in self.scales]),
-        }
-        scaled = {
-            name: f"try_divide({finite(name)} - get(_offsets, {i}), get(_spreads, {i}))"
-            for i, name in enumerate(self.columns)
-        }
-        return with_expressions(df.withColumns(terms), scaled, drop=terms)
+    def _expressions(self):
+        element = self._formula(if_finite("DOUBLE(x)"), "i")
+        return {name: f"transform({quoted(name)}, (x, i) -> {element})" for name in self.columns}
 
 
 @dataclass(eq=False)
@@ -89,32 +107,44 @@ class FillAndScale(Step):
         return with_expressions(df, self.scale.expressions(self.fill.values) | valueless)
 
 
-def _scale(columns: Sequence[str], terms: dict[str, tuple[float, float]]) -> Scale:
-    complete = {name: terms.get(name, (None, 0.0)) for name in columns}
-    return Scale(
-        {name: offset for name, (offset, _) in complete.items()},
-        {name: spread for name, (_, spread) in complete.items()},
-    )
+def _terms(spread: Range | Quantiles | None, method: str) -> tuple[float | None, float]:
+    if spread is None:
+        return None, 0.0
+    if method == "standard":
+        return spread.mean, spread.deviation
+    return spread.minimum, spread.maximum - spread.minimum
 
 
-def _scale_from_ranges(columns: Sequence[str], spreads: dict[str, Range], method: str) -> Scale:
-    if method == "standard":
-        return _scale(columns, {name: (spread.mean, spread.deviation) for name, spread in spreads.items()})
-    return _scale(columns, {name: (spread.minimum, spread.maximum - spread.minimum) for name, spread in spreads.items()})
+def _scale(columns: Sequence[str], spreads: Mapping[str, Range | Quantiles], method: str) -> Scale:
+    terms = {name: _terms(spreads.get(name), method) for name in columns}
+    return Scale({name: terms[name][0] for name in columns}, {name: terms[name][1] for name in columns})
+
+
+def _group_terms(values: DataFrame, names: Sequence, method: str) -> tuple[list, list, list]:
+    """The groups among ``grouped_ranges``, with their offsets and spreads."""
+    require_choice("scaling", method, SCALINGS)
+    spreads = grouped_ranges(values.where("part IS NOT NULL"), names)
+    terms = [[_terms(spreads[group].get(name), method) for name in names] for group in sorted(spreads)]
+    return sorted(spreads), *([[pair[side] for pair in row] for row in terms] for side in (0, 1))
 
 
 def fit_scale(df: DataFrame, columns: Sequence[str], method: str = "minmax") -> Scale:
     """Learn each column's range (``minmax``), or its mean and population deviation (``standard``)."""
     require_choice("scaling", method, SCALINGS)
-    return _scale_from_ranges(columns, ranges(df, columns), method)
+    return _scale(columns, ranges(df, columns), method)
 
 
 def fit_scale_per_group(df: DataFrame, columns: Sequence[str], by: str, method: str = "minmax") -> ScalePerGroup:
     """Learn a scale for each of a few groups, in one pass."""
-    require_choice("scaling", method, SCALINGS)
-    spreads = ranges_by(df, columns, f"STRING({quoted(by)})")
-    groups = sorted(group for group in spreads if group is not None)
-    return ScalePerGroup(list(columns), by, groups, [_scale_from_ranges(columns, spreads[g], method) for g in groups])
+    values = finite_series(df, columns, f"STRING({quoted(by)}) AS part")
+    return ScalePerGroup(list(columns), by, *_group_terms(values, columns, method))
+
+
+def fit_vector_scale(df: DataFrame, name: str, size: int, method: str = "minmax", by: str | None = None) -> ScaleVector:
+    """Learn a scale for each element of arrays of the given size, optionally per group."""
+    group = f"STRING({quoted(by)})" if by else "'all'"
+    elements = df.selectExpr(f"{group} AS part", f"posexplode({quoted(name)}) AS (series, value)")
+    return ScaleVector([name], by, *_group_terms(elements.where(is_finite("value")), range(size), method))
 
 
 def fit_median_minmax(df: DataFrame, columns: Sequence[str], default: float | None = None) -> FillAndScale:
@@ -123,11 +153,8 @@ def fit_median_minmax(df: DataFrame, columns: Sequence[str], default: float | No
     Filling leaves the extremes as they are, so the passes that find the medians serve both steps.
     """
     found = exact_quantiles(df, columns, [MEDIAN])
-    return FillAndScale(
-        Fill({name: spread.values[0] for name, spread in found.items()}),
-        _scale(columns, {name: (spread.minimum, spread.maximum - spread.minimum) for name, spread in found.items()}),
-        default,
-    )
+    medians = Fill({name: spread.values[0] for name, spread in found.items()})
+    return FillAndScale(medians, _scale(columns, found, "minmax"), default)
 
 
 def normalize_l2(df: DataFrame, columns: Sequence[str]) -> DataFrame:

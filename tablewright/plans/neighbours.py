@@ -31,6 +31,7 @@ SAMPLES_PER_CELL = 16
 POINTS_PER_SEARCH = 8192
 QUERIES_PER_SEARCH = 8192
 QUERIES_PER_PRODUCT = 256
+COMPARISONS_PER_TASK = (1 << 22, 1 << 32)
 
 
 @dataclass(frozen=True)
@@ -175,9 +176,7 @@ def _search(queries: DataFrame, points: DataFrame, sizes: dict[int, int], k: int
         found = {name: offered[name].take(chosen) for name in ("id", *carry)}
         return pa.table({"query": asked["id"].take(rows), "distance": distances} | found)
 
-    # The work follows the number of comparisons, which Spark cannot see from the bytes shuffled.
-    tasks = max(math.ceil(sum(visits.values()) / QUERIES_PER_SEARCH), 1)
-    tasks = min(tasks, 4 * queries.sparkSession.sparkContext.defaultParallelism + tasks // 64)
+    tasks = _task_count(visits, sizes, queries.sparkSession.sparkContext.defaultParallelism)
     block = ("cell", "query_block", "point_block")
     query_blocks, point_blocks = blocks(visits, QUERIES_PER_SEARCH), blocks(sizes, POINTS_PER_SEARCH)
     fields = [T.StructField("query", queries.schema["id"].dataType), T.StructField("distance", T.DoubleType())]
@@ -188,6 +187,13 @@ def _search(queries: DataFrame, points: DataFrame, sizes: dict[int, int], k: int
     )
 
 
+def _task_count(visits: dict[int, int], sizes: dict[int, int], cores: int) -> int:
+    """The work follows the number of comparisons, which Spark cannot tell from the bytes shuffled."""
+    comparisons = sum(count * sizes.get(cell, 0) for cell, count in visits.items())
+    fewest, most = (comparisons // per_task + 1 for per_task in reversed(COMPARISONS_PER_TASK))
+    return max(fewest, min(most, 2 * cores))
+
+
 def _closest(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Positions of queries, positions of their k nearest points, and the distances between them.
 

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from tablewright.functions.expressions import require_choice
 from tablewright.operators.binning import BINNINGS
@@ -114,6 +114,11 @@ class Settings:
         """The columns that are not features."""
         return (*self.key, self.target, *_names(self.split_column))
 
+    def without(self, dropped: Names) -> "Settings":
+        """The settings for what is left after these columns were dropped as sparse."""
+        lists = ("vectors", "texts", "one_hot", "binned", "outliers")
+        return replace(self, **{item: [name for name in getattr(self, item) if name not in dropped] for item in lists})
+
     def _check_methods(self) -> None:
         for strategy in self.strategies:
             require_choice("imputation strategy", strategy, STRATEGIES)

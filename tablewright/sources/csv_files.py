@@ -22,29 +22,36 @@ _ALL_CHARSETS = "spark.sql.legacy.javaCharsets"
 class CsvFiles:
     """A CSV file, or a folder of them with the same header.
 
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+    ``multiline`` allows line breaks inside quotes, at the price of one task per file. Unless it is
+    given, one more pass finds out whether a line leaves a quote open.
     """
 
     path: str
     delimiter: str = ","
-    multiline: bool = False
+    multiline: bool | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows, with missing-value tokens as null and each column's type inferred from all cells.
 
         Spark's own inference knows a single null token, so one ``NA`` would turn a column into text.
         """
-        options = {"sep": self.delimiter, "multiLine": self.multiline, "enforceSchema": False, "mode": "FAILFAST"}
-        raw = spark.read.options(**DIALECT, **options).csv(self.path)
-        tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-        names = [name for name, kind in raw.dtypes if kind == "string"]
-        text = with_expressions(raw, {name: f"IF({quoted(name)} IN ({tokens}), NULL, {quoted(name)})" for name in names})
-
-        cell = F.col("value")
-        needed = F.when(~cell.rlike(_INFINITY), cell_type(cell)).otherwise(CELL_TYPES.index("double"))
-        widest = dict(as_series(text, map(quoted, names)).dropna().groupBy("series").agg(F.max(needed)).collect())
-        types = {name: CELL_TYPES[widest[i]] if i in widest else "double" for i, name in enumerate(names)}
-        return with_expressions(text, {name: f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()})
+        multiline = self.multiline
+        if multiline is None:
+            multiline = not spark.read.text(self.path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+        reader = spark.read.options(**DIALECT, sep=self.delimiter, multiLine=multiline)
+        return _typed(reader.csv(self.path, enforceSchema=False, mode="FAILFAST"))
+
+
+def _typed(raw: DataFrame) -> DataFrame:
+    cells = {name: quoted(name) for name, kind in raw.dtypes if kind == "string"}
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    text = with_expressions(raw, {name: f"IF({cell} IN ({tokens}), NULL, {cell})" for name, cell in cells.items()})
+
+    value = F.col("value")
+    needed = F.when(value.rlike(_INFINITY), CELL_TYPES.index("double")).otherwise(cell_type(value))
+    widest = dict(as_series(text, cells.values()).dropna().groupBy("series").agg(F.max(needed)).collect())
+    types = [CELL_TYPES[widest[i]] if i in widest else "double" for i in range(len(cells))]
+    return with_expressions(text, {name: f"CAST({cells[name]} AS {kind})" for name, kind in zip(cells, types)})
 
 
 def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:

@@ -1,4 +1,4 @@
-"""Looking at folders on whatever file system the session uses."""
+"""Folders on whatever file system the session uses."""
 
 from urllib.parse import urlsplit
 
@@ -25,6 +25,23 @@ def create_for_this_run(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def replaceable(spark: SparkSession, root: str, name: str) -> str:
+    """The path ``<root>/<name>`` for a dataset that a rerun writes again.
+
+    The name is claimed by a hidden marker beside it. A folder that was there without one belongs
+    to someone else, and is refused instead of being overwritten.
+    """
+    if not name.isidentifier():
+        raise ValueError(f"{name!r} is not a plain dataset name")
+    path = f"{root}/{name}"
+    system, marker = _open(spark, f"{root}/.{name}.tablewright")
+    if not system.exists(marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by tablewright and will not be replaced")
+        system.createNewFile(marker)
+    return path
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of the path, with its scheme."""
     system, location = _open(spark, path)

@@ -4,7 +4,9 @@ Spark decodes PNG, JPEG, GIF and BMP in the JVM, but only from files. The tasks
 their images to the shared folder, from where the image source reads them.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -17,6 +19,7 @@ from tablewright.sources.folders import in_task, qualified
 from tablewright.sources.png import widen_gray
 
 IMAGES_PER_TASK = 500
+IMAGES_PER_LISTING = 2_000_000
 
 
 def image_id() -> Column:
@@ -24,25 +27,42 @@ def image_id() -> Column:
     return F.sha2("file_name", 256).alias("image_id")
 
 
-def decode_images(files: DataFrame) -> DataFrame:
-    """The ``image_id`` and decoded ``image`` of every file that is a complete image."""
+def process_images(files: DataFrame, process: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``process`` makes of the ``image_id`` and decoded ``image`` of every complete image.
+
+    Decoded pixels go straight from the decoder to ``process``; only its results are stored.
+    """
     spark = files.sparkSession
-    root = qualified(spark, scratch_folder(spark))
+    root, results = qualified(spark, scratch_folder(spark)), scratch_folder(spark)
+    counts = _put_down(files.where(has_image_ending(F.col("file_bytes"))), root)
+
+    # Spark holds the listing of one read in memory, so a large collection is read in waves.
+    waves = defaultdict(list)
+    for folder, reached in zip(counts, accumulate(counts.values())):
+        waves[reached // IMAGES_PER_LISTING].append(folder)
+    for folders in waves.values() or [[root]]:
+        decoded = spark.read.format("image").option("dropInvalid", True).load(folders)
+        # Spark reckons every file at 4 MB or more, which would start a task per few small images.
+        tasks = sum(counts.get(folder, 0) for folder in folders) // IMAGES_PER_TASK
+        images = decoded.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+        processed = process(images.select(F.substring_index("image.origin", "/", -1).alias("image_id"), "image"))
+        processed.write.mode("append").parquet(results)
+    return spark.read.schema(processed.schema).parquet(results)
+
 
-    def put_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = in_task(root)
-        own_folder = f"{folder}/{TaskContext.get().partitionId()}"
-        system.create_dir(own_folder)
+def _put_down(files: DataFrame, root: str) -> dict[str, int]:
+    """Write each task's files into a folder of its own, and return how many each folder holds."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, count = f"{root}/{TaskContext.get().partitionId()}", 0
+        system, folder = in_task(own)
+        system.create_dir(folder)
         for batch in batches:
+            count += batch.num_rows
             for name, content in zip(batch["image_id"], batch["file_bytes"]):
-                with system.open_output_stream(f"{own_folder}/{name}") as file:
+                with system.open_output_stream(f"{folder}/{name}") as file:
                     file.write(widen_gray(content.as_py()))
-            yield batch.select(["image_id"])
-
-    complete = files.where(has_image_ending(F.col("file_bytes"))).select(image_id(), "file_bytes")
-    count = complete.mapInArrow(put_down, "image_id string").count()
+        yield pa.record_batch({"folder": [own], "count": [count]})
 
-    # Spark reckons every file at 4 MB or more, which would start a task per few small images.
-    tasks = max(count // IMAGES_PER_TASK, spark.sparkContext.defaultParallelism)
-    decoded = spark.read.format("image").options(recursiveFileLookup=True, dropInvalid=True).load(root)
-    return decoded.coalesce(tasks).select(F.substring_index("image.origin", "/", -1).alias("image_id"), "image")
+    written = files.select(image_id(), "file_bytes").mapInArrow(write, "folder string, count bigint")
+    return dict(written.where("count > 0").collect())

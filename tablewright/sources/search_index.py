@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import column
 from tablewright.functions.json_text import json_document
+from tablewright.sources.folders import replaceable
 
 # Posts one bulk request body and returns the parsed response. It is called inside tasks.
 BulkSender = Callable[[str], dict]
@@ -42,7 +43,7 @@ def _bulk_entry() -> Column:
 
 def rebuild_bulk_folder(documents: DataFrame, root: str) -> None:
     """Recreate ``<root>/index`` with an action line and a document line per row."""
-    documents.select(_bulk_entry()).write.mode("overwrite").text(f"{root}/index")
+    documents.select(_bulk_entry()).write.mode("overwrite").text(replaceable(documents.sparkSession, root, "index"))
 
 
 def send_documents(documents: DataFrame, send: BulkSender) -> DataFrame:

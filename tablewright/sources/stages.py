@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.functions.expressions import require_choice
 from tablewright.operators.rows import stack_tagged
 from tablewright.sources.csv_files import DIALECT
-from tablewright.sources.folders import holds, subfolders
+from tablewright.sources.folders import exists, holds, replaceable, subfolders
 from tablewright.sources.tables import read_table
 
 STRATEGY = "strategy"
@@ -17,10 +17,13 @@ FORMATS = ("csv", "parquet")
 def write_stage(variants: Mapping[str, DataFrame], root: str, stage: str, file_format: str = "csv") -> None:
     """Write one stage of every strategy in one job. It replaces the stage of an earlier run."""
     require_choice("format", file_format, FORMATS)
-    if not stage.isidentifier():
-        raise ValueError(f"{stage!r} is not a plain stage name")
-    writer = stack_tagged(variants, STRATEGY).write.partitionBy(STRATEGY).format(file_format)
-    writer.options(**DIALECT, partitionOverwriteMode="static").mode("overwrite").save(f"{root}/{stage}")
+    stacked = stack_tagged(variants, STRATEGY)
+    path = replaceable(stacked.sparkSession, root, stage)
+    stacked.write.save(path, file_format, "overwrite", STRATEGY, partitionOverwriteMode="static", **DIALECT)
+    # A partitioned write leaves no trace of a variant without rows.
+    for strategy, variant in variants.items():
+        if not exists(stacked.sparkSession, f"{path}/{STRATEGY}={strategy}"):
+            variant.limit(0).write.save(f"{path}/{STRATEGY}={strategy}", file_format, **DIALECT)
 
 
 def find_variants(spark: SparkSession, root: str) -> list[tuple[str, str]]:

@@ -1,15 +1,23 @@
 """Applying a saved preparation or model to rows as they arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.expressions import select
+from tablewright.sources.folders import exists
 from tablewright.sources.tables import read_stored
 from tablewright.steps import Step
 from tablewright.streaming.job import StreamJob
 
 
+def fit_once(spark: SparkSession, fit: Callable[[], Step], step_dir: str) -> str:
+    """Fit and save a step unless it is saved already, so that a resumed stream keeps its model."""
+    if not exists(spark, step_dir):
+        fit().save(step_dir)
+    return step_dir
+
+
 def apply_to_stream(rows: DataFrame, step_dir: str, columns: Sequence[str], folder: str) -> StreamJob:
     """Append the transformed rows' ``columns`` to ``<folder>/table``.
 

@@ -10,7 +10,7 @@ from tablewright.functions.expressions import require_choice
 from tablewright.functions.json_text import LOSSLESS
 from tablewright.plans.bounded import collect_bounded
 from tablewright.plans.storage import cached
-from tablewright.sources.folders import exists
+from tablewright.sources.folders import exists, replaceable
 from tablewright.sources.heat_feed import UTC_OFFSET_HOURS, bad_lines, good_lines, parse_feed
 from tablewright.sources.search_index import document_id
 from tablewright.sources.tables import read_stored
@@ -23,10 +23,11 @@ MAX_PERIODS_PER_BATCH = 100_000
 
 def _for_good_lines(parsed: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each batch's good lines to ``store``, and set the bad ones aside in ``<folder>/rejected``."""
+    rejected = replaceable(parsed.sparkSession, folder, "rejected")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            bad_lines(batch).write.mode("overwrite").json(f"{folder}/rejected/batch={batch_id}")
+            bad_lines(batch).write.mode("overwrite").json(f"{rejected}/batch={batch_id}")
             store(good_lines(batch), batch_id)
 
     return parsed.writeStream.foreachBatch(process)
@@ -37,7 +38,7 @@ def forward_lines(files: DataFrame, folder: str, utc_offset_hours: int = UTC_OFF
 
     Each batch owns a subfolder, which a replay writes again, so no line is lost or doubled.
     """
-    index = f"{folder}/index"
+    index = replaceable(files.sparkSession, folder, "index")
     parsed = parse_feed(files, utc_offset_hours)
 
     def append(lines: DataFrame, batch_id: int) -> None:
@@ -66,7 +67,7 @@ def keep_current_lines(
     before they replace the stored ones, so a stop at any point loses nothing.
     """
     require_choice("period", period, PERIODS)
-    table, pending = f"{folder}/table", f"{folder}/pending"
+    table, pending = (replaceable(files.sparkSession, folder, name) for name in ("table", "pending"))
     parsed = parse_feed(files, utc_offset_hours).withColumn("period", F.substring("date", 1, PERIODS[period]))
     schema = good_lines(parsed).schema
 

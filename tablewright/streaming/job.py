@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewright.plans.parallel import spread
+from tablewright.sources.folders import exists, replaceable
 
-FILES_PER_REPLAYED_BATCH = 4
+MIN_FILES_PER_BATCH = 4
+MAX_FILES_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -34,11 +36,15 @@ class StreamJob:
 
 
 def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a streaming job from history.
+    """A stored table as a stream of at least so many batches, to backfill a streaming job from history.
 
-    The rows are copied unchanged into the new drop folder, where live files can follow them.
+    The rows are copied unchanged into ``<folder>/arrivals``, unless an earlier run completed that.
+    Live files can follow them there.
     """
     spark = table.sparkSession
-    spread(table, batches * FILES_PER_REPLAYED_BATCH).write.parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+    arrivals = replaceable(spark, folder, "arrivals")
+    if not exists(spark, f"{arrivals}/_SUCCESS"):
+        spread(table, batches * MIN_FILES_PER_BATCH).write.mode("overwrite").parquet(arrivals)
+    files = len(spark.read.schema(table.schema).parquet(arrivals).inputFiles())
+    per_batch = min(math.ceil(files / batches), MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(arrivals)

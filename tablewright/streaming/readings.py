@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tablewright.functions.expressions import column
 from tablewright.operators.profile import null_profile
 from tablewright.plans.storage import cached
+from tablewright.sources.folders import replaceable
 from tablewright.sources.tables import read_stored
 from tablewright.steps import Step
 from tablewright.streaming.job import StreamJob
@@ -21,7 +22,7 @@ def store_once(rows: DataFrame, key: str, step: Step, folder: str) -> StreamJob:
     The stored table serves as that memory instead: a batch reads only its key column, and only
     where Parquet's statistics overlap the batch's own keys.
     """
-    spark, table = rows.sparkSession, f"{folder}/table"
+    spark, table = rows.sparkSession, replaceable(rows.sparkSession, folder, "table")
     schema = step.transform(rows).schema
     by_batch = T.StructType([schema[key], T.StructField("batch", T.LongType())])
 
@@ -45,7 +46,7 @@ def running_null_profile(
     The state is one row of counts per group. Spark versions it with the batch, so a replay
     counts nothing twice.
     """
-    path = f"{folder}/profile"
+    path = replaceable(rows.sparkSession, folder, "profile")
     profile = null_profile(rows, columns, sparse_ratio, by)
     writer = profile.writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda current, _: current.write.mode("overwrite").parquet(path))

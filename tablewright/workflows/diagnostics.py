@@ -1,18 +1,25 @@
-"""Reports that help to choose transforms, trimming columns and features to drop."""
+"""Reports that help to choose fills, transforms, trimming columns and features to drop."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.expressions import as_series, double, quoted, series_name, with_expressions
+from tablewright.functions.missing import finite
+from tablewright.operators.carry_forward import carry_forward
 from tablewright.operators.correlation import top_correlated, variance_inflation
 from tablewright.operators.distribution import normality_profile
-from tablewright.operators.impute import fit_fill
+from tablewright.operators.gaussian_fill import fit_gaussian_fill
+from tablewright.operators.impute import STRATEGIES, fit_fill, fit_fills, fit_mode
 from tablewright.operators.outliers import outlier_report
 from tablewright.operators.profile import column_facts, ranges
 from tablewright.operators.reshape import Shape, fit_exponents
+from tablewright.operators.rows import stack_tagged
+from tablewright.operators.sampling import blank_at_random
 from tablewright.plans.bounded import local_frame
 from tablewright.plans.parallel import together
+from tablewright.plans.storage import materialize
 
 
 def compare_transforms(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,6 +47,34 @@ def compare_transforms(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def compare_fills(
+    df: DataFrame, key: str, columns: Sequence[str], by: Sequence[str], time: str, share: float = 0.1, seed: int = 0
+) -> DataFrame:
+    """Rank the ways of filling each column of a time series by their error on held-out values.
+
+    A share of every column is hidden, and each method is fitted on the rest. ``n`` counts the
+    hidden values that a method restored, ``rmse`` and ``mae`` its errors, ``place`` its rank.
+    """
+    truths = {f"_true_{i}": finite(name) for i, name in enumerate(columns)}
+    hidden = blank_at_random(materialize(with_expressions(df, truths)), [key], dict.fromkeys(columns, share), seed)
+    fills, mode, gaussian, carried = together(
+        df.sparkSession,
+        lambda: fit_fills(hidden, columns, STRATEGIES),
+        lambda: fit_mode(hidden, columns),
+        lambda: fit_gaussian_fill(hidden, columns),
+        lambda: carry_forward(hidden, columns, by, [time, key]),
+    )
+    restored = {method: step.transform(hidden) for method, step in (fills | {"mode": mode, "em": gaussian}).items()}
+
+    misses = [f"IF({quoted(f'{name}_blanked')}, {double(name)} - _true_{i}, NULL)" for i, name in enumerate(columns)]
+    errors = as_series(stack_tagged(restored | {"locf": carried}, "method"), misses, "method").dropna()
+    measured = errors.groupBy("series", "method").agg(
+        F.expr("count(*) AS n"), F.expr("sqrt(avg(value * value)) AS rmse"), F.expr("avg(abs(value)) AS mae")
+    )
+    place = F.row_number().over(Window.partitionBy("series").orderBy("rmse", "method")).alias("place")
+    return measured.select(series_name(columns).alias("column_name"), "method", "n", "rmse", "mae", place)
+
+
 def correlated_outliers(df: DataFrame, features: Sequence[str], label: str, k: int = 5) -> DataFrame:
     """The ``outlier_report`` of the k features most correlated with the label, with ``place`` and ``r``."""
     strongest = top_correlated(df, features, label, k)
@@ -51,7 +86,10 @@ def correlated_outliers(df: DataFrame, features: Sequence[str], label: str, k: i
 def most_collinear(df: DataFrame, features: Sequence[str], k: int = 5) -> DataFrame:
     """The k median-filled features of largest ``variance_inflation``, with their roles before filling."""
     fill, spreads, facts = together(
-        df.sparkSession, lambda: fit_fill(df, features), lambda: ranges(df, features), lambda: column_facts(df, features)
+        df.sparkSession,
+        lambda: fit_fill(df, features),
+        lambda: ranges(df, features),
+        lambda: column_facts(df, features),
     )
     usable = [name for name in features if name in spreads and (spreads[name].minimum or spreads[name].maximum)]
     worst = list(variance_inflation(fill.transform(df), usable).items())[:k]

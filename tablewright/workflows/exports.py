@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.functions.expressions import quoted, select
 from tablewright.functions.missing import blank_missing
 from tablewright.operators.impute import fit_fill
+from tablewright.operators.rows import align_by_key, stack_tagged
 from tablewright.operators.sampling import IS_TEST, IS_TRAIN, SPLIT
 from tablewright.operators.scale import fit_scale_per_group
 from tablewright.plans.parallel import for_each, together
 from tablewright.settings import Settings
-from tablewright.sources.csv_files import write_csv
+from tablewright.sources.csv_files import CsvFiles, write_csv
 from tablewright.sources.tables import Source
-from tablewright.workflows.prepare import label_table
+from tablewright.workflows.labelling import label_table
 
 
 def export_labelled(spark: SparkSession, source: Source, settings: Settings, output_dir: str) -> DataFrame:
@@ -35,6 +36,14 @@ def write_splits(df: DataFrame, key: Sequence[str], parts: dict[str, Sequence[st
     for_each(df.sparkSession, lambda dataset: write_csv(*dataset), datasets)
 
 
+def read_splits(spark: SparkSession, folder: str, key: Sequence[str], parts: Sequence[str]) -> DataFrame:
+    """Reassemble what ``write_splits`` wrote: the parts aligned by key, and tagged with their split."""
+    names = [(split, part) for split in ("train", "test") for part in parts]
+    tables = dict(zip(names, for_each(spark, lambda name: CsvFiles(f"{folder}/{'_'.join(name)}").read(spark), names)))
+    splits = {split: align_by_key([tables[split, part] for part in parts], key) for split in ("train", "test")}
+    return stack_tagged(splits, SPLIT)
+
+
 def export_train_test(
     df: DataFrame, key: Sequence[str], features: Sequence[str], label: str, output_dir: str
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from tablewright.plans.parallel import spread, together
 from tablewright.plans.storage import materialize
 from tablewright.reporting import report
 from tablewright.sources.csv_files import write_csv
+from tablewright.sources.folders import replaceable
 from tablewright.sources.heat_feed import FIELDS, UTC_OFFSET_HOURS, bad_lines, good_lines, parse_feed, read_feed
 from tablewright.sources.search_index import BulkSender, as_documents, rebuild_bulk_folder, send_documents
 
@@ -49,7 +50,7 @@ def load_index(
     *_, skipped = together(
         spark,
         lambda: rebuild_bulk_folder(documents, output_dir),
-        lambda: rejected.write.mode("overwrite").json(f"{output_dir}/rejected"),
+        lambda: rejected.write.mode("overwrite").json(replaceable(spark, output_dir, "rejected")),
         rejected.groupBy("problem").count().collect,
     )
     report("index load", index=index.lower(), skipped=dict(skipped))

@@ -1,15 +1,17 @@
 """Cataloguing mixed files and preparing images, from a folder or a table of files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.files import describe_files
 from tablewright.operators.images import augment, gray_tensors, square_resize
 from tablewright.plans.parallel import spread
-from tablewright.plans.storage import materialize
 from tablewright.reporting import report
 from tablewright.sources.file_tables import read_files
-from tablewright.sources.image_files import decode_images, image_id
+from tablewright.sources.folders import replaceable
+from tablewright.sources.image_files import image_id, process_images
 from tablewright.sources.tables import read_stored
 
 
@@ -17,22 +19,23 @@ def catalog_files(spark: SparkSession, source: DataFrame | str, output_dir: str)
     """Replace ``<output_dir>/catalog`` by one numbered row per file, and return it."""
     described = describe_files(read_files(spark, source))
     catalog = described.select((F.monotonically_increasing_id() + 1).alias("catalog_id"), "*")
-    catalog.write.mode("overwrite").parquet(f"{output_dir}/catalog")
-    return read_stored(spark, f"{output_dir}/catalog", catalog.schema)
+    path = replaceable(spark, output_dir, "catalog")
+    catalog.write.mode("overwrite").parquet(path)
+    return read_stored(spark, path, catalog.schema)
 
 
-def _process_listed(listed: DataFrame, files: DataFrame, process) -> DataFrame:
+def _process_listed(listed: DataFrame, files: DataFrame, process: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each listed row with its ``status``, and with what ``process`` makes of its image if that is ok.
 
     An image is decoded once however often it is listed, and only the results are shuffled.
     """
     wanted = files.join(listed.select("file_name").distinct(), "file_name", "left_semi")
-    results = process(decode_images(wanted)).withColumn("decoded", F.lit(True))
+    results = process_images(wanted, process).withColumn("decoded", F.lit(True))
     status = F.when(F.col("decoded"), "ok").when(F.col("exists"), "unreadable").otherwise("absent")
     joined = (
         listed.join(files.select("file_name", F.lit(True).alias("exists")), "file_name", "left")
         .select("*", image_id())
-        .join(materialize(results), "image_id", "left")
+        .join(results, "image_id", "left")
     )
     outcome = joined.withColumn("status", status).drop("image_id", "exists", "decoded")
     report("images", **{"ok": 0, "absent": 0, "unreadable": 0} | dict(outcome.groupBy("status").count().collect()))

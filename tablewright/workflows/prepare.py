@@ -5,186 +5,133 @@
 3. Reduce vectors, embed texts and code categories, learning from train.
 4. For each imputation strategy: fill (``imputed``), bin and trim (``trimmed``), scale (``scaled``).
 
-Fitting is aggregation only. Each stage is a lazy projection and filter of the table, so writing
-it needs no shuffle.
+Fitting is aggregation. Each stage is a lazy projection and filter of the table, so writing it
+needs no shuffle unless a category has too many values to broadcast their codes.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import column, require_columns, select
-from tablewright.functions.missing import numeric_columns, present
+from tablewright.functions.expressions import require_choice, require_columns, select
 from tablewright.operators.binning import BINNINGS, fit_fixed_bins
 from tablewright.operators.components import VectorElements, fit_vector_components
-from tablewright.operators.dates import fit_date_features
 from tablewright.operators.embedding import EmbedText
-from tablewright.operators.encode import fit_label_codes, fit_one_hot, fit_ordered_codes
-from tablewright.operators.impute import Blank, Fill, FillCategory, fit_fills
-from tablewright.operators.json_columns import ParseJson, fit_json_columns
+from tablewright.operators.encode import fit_one_hot, fit_ordered_codes
+from tablewright.operators.impute import Fill, FillCategory, fit_fills
 from tablewright.operators.outliers import Trim, fit_trim_in_turn
-from tablewright.operators.profile import column_facts
-from tablewright.operators.rows import select_features
-from tablewright.operators.sampling import SPLIT, split_rows
-from tablewright.operators.scale import fit_scale, fit_scale_per_group
-from tablewright.operators.text_columns import RadixToInteger, SplitMixed
-from tablewright.plans.bounded import SizeLimitError
-from tablewright.plans.ordering import number_rows
-from tablewright.plans.parallel import for_each, spread, together
+from tablewright.operators.sampling import SPLIT
+from tablewright.operators.scale import fit_scale, fit_scale_per_group, fit_vector_scale
+from tablewright.plans.parallel import for_each, together
 from tablewright.plans.storage import materialize
-from tablewright.reporting import report
 from tablewright.settings import Settings
-from tablewright.sources.stages import STRATEGY, write_stage
+from tablewright.sources.stages import write_stage
 from tablewright.sources.tables import Source, read_table
 from tablewright.steps import Recipe, Step
+from tablewright.workflows.labelling import Labelled, label_table, tag_split
 
 STAGES = ("imputed", "trimmed", "scaled")
 LEARNS = f"{SPLIT} IN ('train', 'full')"
 
 
 @dataclass(frozen=True)
-class Labelled:
-    """The labelled rows with a coded target and without sparse features. Gaps are still open.
+class Encoded:
+    """The table as all numbers with their gaps still open, and the ``recipe`` that leads there.
 
-    ``expansion`` leads from raw rows to these columns, and ``roles`` lists the plain features.
+    ``numbers`` maps each plain feature to its exact label; the two differ only where labels collide
+    as column names. An embedding stays one array until a stage is ``laid_out``, since plans with
+    hundreds of columns are several times slower.
     """
 
     table: DataFrame
-    expansion: Recipe
-    roles: dict[str, str]
-    findings: dict
+    recipe: Recipe
+    numbers: dict[str, str]
+    embeddings: list[VectorElements]
+    settings: Settings
+
+    @property
+    def features(self) -> dict[str, str]:
+        return self.numbers | {name: name for embedding in self.embeddings for name in embedding.outputs}
+
+    def laid_out(self, stage: DataFrame, *more: str) -> DataFrame:
+        columns = [*self.settings.key, *self.features, self.settings.target, SPLIT, *more]
+        return select(Recipe(self.embeddings).transform(stage), columns)
 
 
 @dataclass(frozen=True)
 class Variant:
-    """The dataset under one imputation strategy.
-
-    Each stage has the key, the features, the target and ``split``. ``recipe`` prepares new raw
-    rows in the same way, without needing a target and without dropping any. ``valueless`` names
-    the features that had nothing to be filled with.
-    """
+    """The dataset under one imputation strategy. Each stage has the key, features, target and split."""
 
-    imputed: DataFrame
-    binned: DataFrame
+    encoded: Encoded
+    fill: Fill
+    bins: Step
     trim: Trim
     scale: Step
-    recipe: Recipe
-    valueless: list[str]
+    scale_for_new_rows: Step
+
+    def _after(self, *steps: Step) -> DataFrame:
+        return Recipe(list(steps)).transform(self.encoded.table)
+
+    @property
+    def imputed(self) -> DataFrame:
+        return self.encoded.laid_out(self._after(self.fill))
 
     @property
     def trimmed(self) -> DataFrame:
-        return self.trim.transform(self.binned)
+        return self.encoded.laid_out(self._after(self.fill, self.bins, self.trim))
 
     @property
     def scaled(self) -> DataFrame:
-        return self.scale.transform(self.trimmed)
+        return self.encoded.laid_out(self._after(self.fill, self.bins, self.trim, self.scale))
+
+    @property
+    def scaled_with_outliers(self) -> DataFrame:
+        """``scaled`` plus the rows that trimming drops, which have ``kept`` false."""
+        marked = self._after(self.fill, self.bins).withColumn("kept", F.expr(self.trim.keeps()))
+        return self.encoded.laid_out(self.scale.transform(marked), "kept")
+
+    @property
+    def recipe(self) -> Recipe:
+        """Prepares new raw rows in the same way, without needing a target and without dropping any."""
+        return Recipe([self.encoded.recipe, self.fill, self.bins, self.scale_for_new_rows, *self.encoded.embeddings])
 
 
 @dataclass(frozen=True)
 class Preparation:
-    """A prepared dataset. ``draft`` is all numbers but still has its gaps.
+    """A prepared dataset, with one variant per imputation strategy."""
 
-    ``features`` maps each feature column to its exact label; the two differ only where labels
-    collide as column names.
-    """
-
-    draft: DataFrame
-    features: dict[str, str]
+    labelled: Labelled
+    encoded: Encoded
     variants: dict[str, Variant]
-    findings: dict
 
-    def write(self, root: str, stages: tuple[str, ...] = STAGES, file_format: str = "csv") -> None:
-        """Write ``draft`` or any of the ``STAGES``, replacing what an earlier run wrote for them."""
+    @property
+    def features(self) -> dict[str, str]:
+        """Every feature column with its label."""
+        return self.encoded.features
+
+    def write(self, root: str, stages: Sequence[str] = STAGES, file_format: str = "csv") -> None:
+        """Write any of the ``STAGES`` or the unfilled ``draft``, replacing those of an earlier run."""
+        for stage in stages:
+            require_choice("stage", stage, ("draft", *STAGES))
 
         def write(stage: str) -> None:
             if stage == "draft":
-                frames = {"none": self.draft}
+                frames = {"none": self.encoded.laid_out(self.encoded.table)}
             else:
                 frames = {strategy: getattr(variant, stage) for strategy, variant in self.variants.items()}
             write_stage(frames, root, stage, file_format)
 
-        for_each(self.draft.sparkSession, write, stages)
-
-
-def label_table(spark: SparkSession, source: Source, settings: Settings) -> Labelled:
-    """Expand declared columns, drop sparse features and unlabelled rows, and code the target."""
-    raw = read_table(spark, source)
-    required = [*settings.passengers, *settings.declared]
-    require_columns(raw, required)
-    chosen = select_features(raw, settings.target, [*settings.keep, *required] if settings.keep else None, settings.remove)
-    expansion, expanded = _expand(chosen, settings)
-
-    candidates = [name for name in expanded.columns if name not in settings.passengers]
-    facts, codes = together(
-        spark,
-        lambda: column_facts(expanded, [*candidates, settings.target], settings.discrete_threshold),
-        lambda: fit_label_codes(expanded, settings.target),
-    )
-    limit = settings.null_threshold
-    sparse = [name for name in candidates if limit is not None and facts[name].missing_ratio >= limit]
-    roles = {name: facts[name].role for name in candidates if name not in (*sparse, *settings.declared)}
-    findings = report(
-        "columns",
-        **{role: list(roles.values()).count(role) for role in ("discrete", "continuous", "categorical")},
-        dropped=sparse,
-        target_had_nulls=facts[settings.target].missing_ratio > 0,
-        classes=codes.values[settings.target],
-    )
-    rows = expanded.where(f"{present(expanded, settings.target)} IS NOT NULL").drop(*sparse)
-    return Labelled(codes.transform(rows) if settings.code_target else rows, expansion, roles, findings)
+        for_each(self.encoded.table.sparkSession, write, stages)
 
 
 def prepare(spark: SparkSession, source: Source, settings: Settings, output_dir: str | None = None) -> Preparation:
     """Prepare a dataset. With ``output_dir``, also write every stage of every variant as CSV."""
     labelled = label_table(spark, source, settings)
-    tagged = _tag_split(labelled.table, settings)
-    reduction, reduced = _reduce(tagged, settings)
-
-    dropped = labelled.findings["dropped"]
-    one_hot, binned, outliers = (
-        [name for name in names if name not in dropped]
-        for names in (settings.one_hot, settings.binned, settings.outliers)
-    )
-    require_columns(reduced, [*one_hot, *binned, *outliers])
-    ordinal = [name for name, role in labelled.roles.items() if role == "categorical" and name not in one_hot]
-    components = [name for name in reduced.columns if name.rpartition("_pca_")[0] in settings.vectors]
-    numbers = [name for name in [*labelled.roles, *components] if name not in (*one_hot, *ordinal)]
-
-    name_gaps = FillCategory([*one_hot, *ordinal])
-    train = name_gaps.transform(reduced).where(LEARNS)
-    fills, flags, codes = together(
-        spark,
-        lambda: fit_fills(train, numbers, settings.strategies),
-        lambda: fit_one_hot(train, one_hot),
-        lambda: fit_ordered_codes(train, ordinal, settings.target),
-    )
-    encoding = Recipe([name_gaps, flags, codes])
-    encoded = encoding.transform(reduced)
-    widening = _widening(encoded, settings)
-    trailing = (settings.target, SPLIT)
-    features = [name for name in widening.transform(encoded).columns if name not in (*settings.key, *trailing)]
-
-    def laid_out(stage: DataFrame) -> DataFrame:
-        return select(widening.transform(stage), [*settings.key, *features, *trailing])
-
-    scope = "true" if settings.trim_on_all else LEARNS
-    fit_bins = (BINNINGS | {"equalfixed": partial(fit_fixed_bins, types=encoded.schema)})[settings.binning]
-
-    def variant(fill: Fill) -> Variant:
-        imputed = fill.transform(encoded)
-        bins = fit_bins(imputed.where(scope), binned)
-        trim = fit_trim_in_turn(bins.transform(imputed).where(scope), outliers, settings.iqr_factor)
-        coarse = laid_out(bins.transform(imputed))
-        scale, scale_for_new_rows = _fit_scales(trim.transform(coarse), features, settings)
-        recipe = Recipe([labelled.expansion, reduction, encoding, fill, bins, widening, scale_for_new_rows])
-        valueless = [name for name, value in fill.values.items() if value is None]
-        return Variant(laid_out(imputed), coarse, trim, scale, recipe, valueless)
-
-    variants = dict(zip(fills, for_each(spark, variant, fills.values())))
-    labels = dict(zip(features, features)) | flags.labels()
-    preparation = Preparation(laid_out(encoded), labels, variants, labelled.findings)
+    encoded, fills = _encode(labelled, settings.without(labelled.dropped))
+    variants = for_each(spark, lambda fill: _fit_variant(encoded, fill), fills.values())
+    preparation = Preparation(labelled, encoded, dict(zip(fills, variants)))
     if output_dir:
         preparation.write(output_dir)
     return preparation
@@ -195,68 +142,60 @@ def apply_saved(spark: SparkSession, step_dir: str, source: Source) -> DataFrame
     return Step.read().session(spark).load(step_dir).transform(read_table(spark, source))
 
 
-def _expand(df: DataFrame, settings: Settings) -> tuple[Recipe, DataFrame]:
-    """Blank the sentinel and parse the columns whose features need no training."""
-    plain = [name for name in df.columns if name not in settings.passengers]
-    steps = [Blank(numeric_columns(df, plain), settings.sentinel)] if settings.sentinel is not None else []
-    steps += [RadixToInteger(list(settings.radix)), SplitMixed(list(settings.mixed), *settings.mixed_slice)]
-    if not (settings.json or settings.dates):
-        return Recipe(steps), Recipe(steps).transform(df)
-
-    # JSON and dates are costly to parse, so the later passes read them from a stored table.
-    df, spark, parse = spread(df), df.sparkSession, ParseJson(list(settings.json))
-    # Keys that are certain to be dropped as sparse are never made columns; there may be millions.
-    fewest = 0 if settings.null_threshold is None else int(df.count() * (1 - settings.null_threshold))
-    dates, objects = together(
-        spark,
-        lambda: fit_date_features(df, settings.dates, settings.date_features, settings.strict_dates),
-        lambda: [fit_json_columns(parse.transform(df), name, fewest) for name in settings.json],
+def _encode(labelled: Labelled, settings: Settings) -> tuple[Encoded, dict[str, Fill]]:
+    """Learn everything that all strategies share, and at the same time each strategy's fills."""
+    table = tag_split(labelled.table, settings)
+    reducers = [fit_vector_components(table.where(LEARNS), name, settings.pca_components) for name in settings.vectors]
+    reducers += [EmbedText(name, settings.embedding_size, settings.encoder) for name in settings.texts]
+    if reducers:
+        table = materialize(Recipe(reducers).transform(table))
+    require_columns(table, [*settings.one_hot, *settings.binned, *settings.outliers])
+
+    def plain_features(df: DataFrame) -> list[str]:
+        return [name for name in df.columns if name not in (*settings.passengers, SPLIT, *settings.texts)]
+
+    ordinal = [name for name, role in labelled.roles.items() if role == "categorical" and name not in settings.one_hot]
+    name_gaps = FillCategory([*settings.one_hot, *ordinal])
+    numeric = [name for name in plain_features(table) if name not in name_gaps.columns]
+    train = name_gaps.transform(table).where(LEARNS)
+    fills, flags, codes = together(
+        table.sparkSession,
+        lambda: fit_fills(train, numeric, settings.strategies),
+        lambda: fit_one_hot(train, settings.one_hot),
+        lambda: fit_ordered_codes(train, ordinal, settings.target),
     )
-    if crowded := [step.name for step in objects if step.rest]:
-        raise SizeLimitError(f"the JSON columns {crowded} have too many keys to become features")
-    expansion = Recipe([*steps, dates, parse, *objects])
-    return expansion, materialize(expansion.transform(df))
-
-
-def _tag_split(df: DataFrame, settings: Settings) -> DataFrame:
-    reserved = [name for name in df.columns if name.lower() in (SPLIT, STRATEGY) and name != settings.split_column]
-    if reserved:
-        raise ValueError(f"the names {reserved} are reserved; remove these columns or declare a split_column")
-    if settings.split_column:
-        return df.withColumnRenamed(settings.split_column, SPLIT)
-    if settings.test_share is None:
-        return df.withColumn(SPLIT, F.lit("full"))
-
-    stratify = settings.target if settings.stratify else None
-    if settings.key:
-        return split_rows(df, settings.key, settings.test_share, settings.seed, stratify)
-    # Without a key, a row is known by its place among all rows sorted by their content.
-    numbered, _ = number_rows(df, [F.xxhash64(*map(column, df.columns)), *df.columns], "_row")
-    return split_rows(numbered, ["_row"], settings.test_share, settings.seed, stratify).drop("_row")
-
-
-def _reduce(df: DataFrame, settings: Settings) -> tuple[Recipe, DataFrame]:
-    """Replace vectors by their components and texts by their embeddings, each computed once."""
-    vectors, texts = ([name for name in names if name in df.columns] for names in (settings.vectors, settings.texts))
-    steps = [fit_vector_components(df.where(LEARNS), name, settings.pca_components) for name in vectors]
-    steps += [EmbedText(name, settings.embedding_size, settings.encoder) for name in texts]
-    reduction = Recipe(steps)
-    return reduction, materialize(reduction.transform(df)) if steps else df
-
-
-def _widening(df: DataFrame, settings: Settings) -> Recipe:
-    """Gives each element of an embedding a column. It comes last, since narrow plans run far faster."""
+
+    coded = Recipe([name_gaps, flags, codes]).transform(table)
+    recipe = Recipe([labelled.expansion, *reducers, name_gaps, flags, codes])
+    labels = {name: name for name in plain_features(coded)} | flags.labels()
     elements = range(settings.embedding_size)
-    texts = [name for name in settings.texts if name in df.columns]
-    return Recipe([VectorElements(name, [f"{name}_vec_{i}" for i in elements]) for name in texts])
+    embeddings = [VectorElements(name, [f"{name}_vec_{i}" for i in elements]) for name in settings.texts]
+    return Encoded(coded, recipe, labels, embeddings, settings), fills
 
 
-def _fit_scales(trimmed: DataFrame, features: list[str], settings: Settings) -> tuple[Step, Step]:
+def _fit_variant(encoded: Encoded, fill: Fill) -> Variant:
+    settings, imputed = encoded.settings, fill.transform(encoded.table)
+    learning = imputed if settings.trim_on_all else imputed.where(LEARNS)
+    if settings.binning == "equalfixed":
+        bins = fit_fixed_bins(learning, settings.binned, types=encoded.table.schema)
+    else:
+        bins = BINNINGS[settings.binning](learning, settings.binned)
+    trim = fit_trim_in_turn(bins.transform(learning), settings.outliers, settings.iqr_factor)
+    return Variant(encoded, fill, bins, trim, *_fit_scales(encoded, trim.transform(bins.transform(imputed))))
+
+
+def _fit_scales(encoded: Encoded, trimmed: DataFrame) -> tuple[Recipe, Recipe]:
     """The scale for the dataset itself, and the one for rows that arrive later."""
+    settings, numbers = encoded.settings, list(encoded.numbers)
     if settings.scaling is None:
         return Recipe(), Recipe()
-    if not settings.scale_per_split:
-        return (fit_scale(trimmed.where(LEARNS), features, settings.scaling),) * 2
-    per_split = fit_scale_per_group(trimmed, features, SPLIT, settings.scaling)
-    learned = [scale for split, scale in zip(per_split.groups, per_split.scales) if split in ("train", "full")]
-    return per_split, Recipe(learned[:1])
+
+    def vector_scales(rows: DataFrame, by: str | None = None) -> list[Step]:
+        return [fit_vector_scale(rows, name, settings.embedding_size, settings.scaling, by) for name in settings.texts]
+
+    if settings.scale_per_split and (settings.test_share or settings.split_column):
+        scales = [fit_scale_per_group(trimmed, numbers, SPLIT, settings.scaling), *vector_scales(trimmed, SPLIT)]
+        return Recipe(scales), Recipe([scale.of_group("train") for scale in scales])
+    train = trimmed.where(LEARNS)
+    scale = Recipe([fit_scale(train, numbers, settings.scaling), *vector_scales(train)])
+    return scale, scale

@@ -122,7 +122,9 @@ def pca_sweep(
     )
 
 
-def vif_ablation(df: DataFrame, features: Sequence[str], label: str, top: int = 3, model: str = "logistic") -> DataFrame:
+def vif_ablation(
+    df: DataFrame, features: Sequence[str], label: str, top: int = 3, model: str = "logistic"
+) -> DataFrame:
     """Score the table without each of its most collinear features, and without the first two, three..."""
     filled = fit_fill(df.where(IS_TRAIN), features, default=0.0).transform(df)
     worst = dict(enumerate(list(variance_inflation(filled, features))[:top], 1))
@@ -182,8 +184,9 @@ def before_after_scores(
         "before": Trial.on(features),
         "after": Trial.on(features, {reshape.column: reshape.expression()}, train=f"{IS_TRAIN} AND {trim.keeps()}"),
     }
+    results = for_each(df.sparkSession, lambda model: run_trials(filled, label, trials, model), models)
     rows = []
-    for model, outcomes in zip(models, for_each(df.sparkSession, lambda m: run_trials(filled, label, trials, m), models)):
+    for model, outcomes in zip(models, results):
         for preparation, outcome in outcomes.items():
             report("trial", preparation=preparation, model=model, **outcome.summary())
             rows.append((preparation, model, outcome.n_train, outcome.n_test, *outcome.scores()))

@@ -59,7 +59,7 @@ def prepare_and_train(spark: SparkSession, source: Source, settings: Settings, k
     preparation = prepare(spark, source, settings)
     variant, features = preparation.variants[settings.strategies[0]], list(preparation.features)
     # A feature that had no values to learn from is null throughout and must not disqualify rows.
-    table = Fill(dict.fromkeys(variant.valueless, 0.0)).transform(variant.scaled)
+    table = Fill({name: 0.0 for name, fill in variant.fill.values.items() if fill is None}).transform(variant.scaled)
     scored = fit_classifier(table.where(LEARNS), settings.key, features, settings.target, kind).transform(table)
     report_test_scores(scored, settings.target)
     return scored

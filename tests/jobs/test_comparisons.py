@@ -3,7 +3,16 @@ import pytest
 
 from tablewright.jobs import comparisons
 from tablewright.jobs.datasets import PARTICLE_FEATURES, PAYMENT_FEATURES
-from tests.brute_force import components, finite, held_out_scores, inflation, median_filled, min_max, outside
+from tests.brute_force import (
+    Regression,
+    components,
+    finite,
+    held_out_scores,
+    inflation,
+    median_filled,
+    min_max,
+    outside,
+)
 from tests.helpers import pandas, read_csv_folder
 
 
@@ -27,6 +36,26 @@ def test_saved_variants_are_ranked(spark, data_dir, classified, tmp_path, report
     assert sum("confusion" in facts for facts in reports["variant"]) == 8
 
 
+def test_three_class_scores_follow_from_the_written_stages(spark, data_dir, tmp_path):
+    result = pandas(comparisons.loan_variant_scores(spark, data_dir, str(tmp_path)), ["stage", "strategy"])
+    assert len(result) == 8
+    for (stage, strategy), row in result.iterrows():
+        stored = read_csv_folder(tmp_path / stage / f"strategy={strategy}")
+        x, y, train = stored.iloc[:, 1:-2], stored.outcome, stored.split == "train"
+        accuracy = (Regression(x[train], y[train], multinomial=True).predict(x[~train]) == y[~train]).mean()
+        assert_scores(row, {"f1": accuracy, "accuracy": accuracy, "n_train": train.sum()}, 2)
+
+
+def test_correlated_sensors_are_restored_best_from_each_other(spark, data_dir, readings):
+    result = pandas(comparisons.imputation_errors(spark, data_dir), ["column_name", "method"])
+    assert len(result) == 49 and result.place["reservoirs", "em"] == 1
+    for name, sensor in finite(readings, ["tp2", "h1", "motor_current"]).items():
+        assert result.n[name, "mean"] == pytest.approx(sensor.count() / 10, rel=0.05)
+        for method in ("mean", "median", "min", "max"):
+            expected = ((sensor - sensor.agg(method)) ** 2).mean() ** 0.5
+            assert result.rmse[name, method] == pytest.approx(expected, rel=0.06)
+
+
 def test_transform_search(spark, data_dir, classified, reports):
     result = pandas(comparisons.transform_search(spark, data_dir), ["log_column", "trim_column"])
     x, y, train = min_max(median_filled(finite(classified, PARTICLE_FEATURES, -999))), classified.y, classified.split == "train"

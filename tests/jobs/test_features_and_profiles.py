@@ -2,6 +2,7 @@ import json
 from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tablewright.jobs import cleaning, features, profiling
@@ -40,6 +41,19 @@ def test_most_collinear_sensors(spark, data_dir, readings):
     assert list(result.column_role == "discrete") == [readings[name].nunique() < 10 for name in result.feature]
 
 
+def normal_distance(sample) -> float:
+    x = np.sort(sample)
+    cdf = np.vectorize(NormalDist(x.mean(), x.std(ddof=1)).cdf)(x)
+    return np.abs(cdf - (np.arange(len(x)) + 0.5) / len(x)).max() + 0.5 / len(x)
+
+
+def test_distance_from_normal(spark, data_dir, payments):
+    result = pandas(profiling.ks_normality(spark, data_dir), "feature")
+    expected = finite(payments, result.index).apply(lambda feature: normal_distance(feature.dropna()))
+    np.testing.assert_allclose(result.ks_distance, expected, atol=1e-7)
+    assert len(result) == 29
+
+
 def test_transform_report(spark, data_dir, readings):
     result = pandas(profiling.distribution_transform_report(spark, data_dir), ["column_name", "method"])
     assert len(result) == 18
@@ -49,14 +63,13 @@ def test_transform_report(spark, data_dir, readings):
         if method in ("box_cox", "yeo_johnson"):
             transform = getattr(brute_force, method)
             assert found.exponent == pytest.approx(brute_force.best_exponent(used, transform), abs=1e-3)
-            t = np.sort(transform(used, found.exponent))
+            t = transform(used, found.exponent)
         else:
             assert np.isnan(found.exponent)
-            t = np.sort({"none": np.asarray, "log": np.log, "reciprocal": np.reciprocal, "power": np.sqrt}[method](used))
-        n, cdf = len(t), np.vectorize(NormalDist(t.mean(), t.std(ddof=1)).cdf)(t)
-        assert (found.n_used, found.n_rejected) == (n, len(x) - n)
-        assert found.skewness == pytest.approx(((t - t.mean()) ** 3).mean() / t.std() ** 3 * (n * n - n) ** 0.5 / (n - 2))
-        assert found.ks_distance == pytest.approx(np.abs(cdf - (np.arange(n) + 0.5) / n).max() + 0.5 / n, abs=1e-6)
+            t = {"none": np.asarray, "log": np.log, "reciprocal": np.reciprocal, "power": np.sqrt}[method](used)
+        assert (found.n_used, found.n_rejected) == (len(t), len(x) - len(t))
+        assert found.skewness == pytest.approx(pd.Series((t - t.mean()) / t.std()).skew())
+        assert found.ks_distance == pytest.approx(normal_distance(t), abs=1e-6)
 
 
 @pytest.mark.parametrize("method, table", [("box_cox", "particles"), ("yeo_johnson", "payments")])

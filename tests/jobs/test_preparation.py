@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 
 from tablewright.jobs import preparation
+from tablewright.workflows.exports import read_splits
 from tests import brute_force
-from tests.helpers import pandas, read_csv_folder
+from tests.helpers import assert_same_rows, pandas, read_csv_folder
 
 
 def test_auto_preprocess_writes_each_stage(spark, data_dir, decided, tmp_path, reports):
@@ -67,8 +68,10 @@ def test_labelled_export_puts_the_target_last(spark, data_dir, tmp_path, reports
 
 
 def test_exported_features_and_targets_line_up(spark, data_dir, payments, tmp_path):
-    preparation.train_test_export(spark, data_dir, str(tmp_path))
+    scaled = preparation.train_test_export(spark, data_dir, str(tmp_path))
     assert len(read_csv_folder(tmp_path / "draft")) == len(payments)
     for split, rows in payments[payments.is_fraud.notna()].groupby("split"):
         for part in ("features", "targets", "scaled_features"):
             assert sorted(read_csv_folder(tmp_path / f"{split}_{part}").payment_id) == list(rows.index)
+    reassembled = read_splits(spark, str(tmp_path), ["payment_id"], ["scaled_features", "targets"])
+    assert_same_rows(reassembled.select(scaled.columns).toArrow(), scaled.toArrow())

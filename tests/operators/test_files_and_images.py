@@ -5,6 +5,7 @@ import pytest
 
 from tablewright.operators.files import describe_files, describe_images
 from tablewright.operators.images import augment
+from tablewright.sources import image_files
 from tablewright.workflows.media import build_tensors, catalog_files, resize_images
 from tests.helpers import pandas, rows, values
 from tests.pictures import bmp, png, read_png
@@ -64,7 +65,8 @@ def test_a_folder_is_catalogued_with_its_empty_files(spark, tmp_path):
     ]
 
 
-def test_images_are_centred_on_a_transparent_square(spark, frame, files, tmp_path):
+def test_images_are_centred_on_a_transparent_square(spark, frame, files, tmp_path, monkeypatch):
+    monkeypatch.setattr(image_files, "IMAGES_PER_LISTING", 3)
     contents = {
         "../a.jpg.jpg": bmp(RGB),
         "gray and alpha": png(np.full((128, 512, 2), [200, 51], np.uint8)),

@@ -19,9 +19,9 @@ def test_csv_types_come_from_every_cell(spark, tmp_path):
 
 
 def test_csv_text_survives_writing_and_reading(spark, frame, tmp_path):
-    cells = list(enumerate([' padded ', 'a "quote", a comma', "two\nlines", "back\\slash\\", None]))
+    cells = list(enumerate([" padded ", 'a "quote", a comma', "two\nlines", "back\\slash\\", None]))
     write_csv(frame("id int, t string", cells), f"{tmp_path}/table")
-    assert sorted(rows(CsvFiles(f"{tmp_path}/table", multiline=True).read(spark))) == cells
+    assert sorted(rows(read_table(spark, f"{tmp_path}/table"))) == cells
 
 
 def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
@@ -42,10 +42,12 @@ def test_a_stage_is_replaced_and_its_neighbours_are_left_alone(spark, tmp_path):
     (tmp_path / "notes").mkdir()
     write_stage({"mean": spark.range(1), "max": spark.range(2)}, root, "imputed")
     write_stage({"mean": spark.range(3)}, root, "scaled", "parquet")
-    write_stage({"min": spark.range(4)}, root, "imputed")
+    write_stage({"min": spark.range(4), "none": spark.range(0)}, root, "imputed")
     found = {name: read_variant(spark, root, *name).count() for name in find_variants(spark, root)}
-    assert found == {("imputed", "min"): 4, ("scaled", "mean"): 3} and (tmp_path / "notes").exists()
-    with pytest.raises(ValueError, match="plain stage name"):
+    assert found == {("imputed", "min"): 4, ("imputed", "none"): 0, ("scaled", "mean"): 3}
+    with pytest.raises(FileExistsError, match="will not be replaced"):
+        write_stage({"min": spark.range(4)}, root, "notes")
+    with pytest.raises(ValueError, match="plain dataset name"):
         write_stage({"min": spark.range(4)}, root, "..")
 
 

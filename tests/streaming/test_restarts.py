@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tablewright.jobs.backfills import stream_score_payments
 from tablewright.operators.impute import Fill
 from tablewright.sources.file_tables import stream_files
 from tablewright.sources.heat_feed import as_feed
@@ -95,7 +96,15 @@ def test_the_newest_version_stays_even_if_a_swap_was_cut_short(deliver_files, tm
     ]
 
 
+def test_a_backfill_resumes_without_refitting(spark, small_data_dir, tmp_path):
+    first = sorted(rows(stream_score_payments(spark, small_data_dir, str(tmp_path))))
+    saved = sorted((tmp_path / "model").rglob("*"))
+    forget_last_commit(tmp_path)
+    assert sorted(rows(stream_score_payments(spark, small_data_dir, str(tmp_path)))) == first
+    assert sorted((tmp_path / "model").rglob("*")) == saved
+
+
 def test_a_table_is_replayed_in_several_batches(spark, tmp_path):
-    stream = replay(spark.range(100), f"{tmp_path}/in", batches=3)
+    stream = replay(spark.range(100), str(tmp_path), batches=3)
     assert store_once(stream, "id", Fill({}), str(tmp_path)).catch_up().count() == 100
     assert len(list((tmp_path / "table").glob("batch=*"))) == 3
