@@ -26,9 +26,17 @@ PLANTED = {
         "home": ["", " ", "RENT", "a.b`c", "${env:HOME}", "Missing", "two\nlines"],
         "desk_code": ["", "\U0001f600 7", "-12.5", "007x9", "٣"],
         "flags": ["0x7FFFFFFFFFFFFFFF", "0x8000000000000000", "-9223372036854775808", "0b", "-0x1", "\t0B101\n", "1_0"],
-        "applied_at": ["2023-02-29", "2024-03-10 2:30", "1/1/2021T12:00 am", "13:00 PM", "24:00", "2024-1-5", "0:00:00.25"],
+        "applied_at": ["2023-02-29", "2024-03-10 2:30", "1/1/2021T12:00 am", "2024-1-5", "0:00:00.25"],
+        "call_time": ["13:00 PM", "24:00"],
         "due_on": ["2/30/2024", "2024-02-29 ", "2024/02-03", "2024-02-03\n", "02/3/2024"],
-        "details": ['{"a": 1, "a": "x"}', '{"b": 1, "b": null}', '{"c": 1e2}', '{"d": "1"} x', "null", '{"": {"e": []}}'],
+        "details": [
+            '{"a": 1, "a": "x"}',
+            '{"b": 1, "b": null}',
+            '{"c": 1e2}',
+            '{"d": "1"} x',
+            "null",
+            '{"": {"e": []}}',
+        ],
     },
     "fault_intervals": {"start_text": ["1/1/2020 0:00", "2/30/2024 1:00", None, " 01/5/2024 7:5 ", "1/5/2024 24:00"]},
     "heat_feed_files": {
@@ -36,7 +44,8 @@ PLANTED = {
             "",
             HEADER,
             f'\r\n{HEADER}\r\n\r\n2024-03-10 11:30:00," 1e3 ","a,""b"""\r\n2024-02-30 00:00:00,1,\r\n',
-            f"{HEADER}\n2024-01-01 24:00:00,1,x\n2024-01-01 01:00:00,inf,\n2024-01-01 01:00:00,2\n2024-01-01 01:00:00,3,",
+            f"{HEADER}\n2024-01-01 24:00:00,1,x\n2024-01-01 01:00:00,inf,\n"
+            "2024-01-01 01:00:00,2\n2024-01-01 01:00:00,3,",
         ]
     },
 }

@@ -68,7 +68,8 @@ def test_streamed_scores_equal_batch_scores(spark, data_dir, payments, tmp_path)
     train = (payments.split == "train") & payments.is_fraud.isin([0, 1])
     x = median_filled(finite(payments, PAYMENT_FEATURES), train)
     x["amount"] = np.log1p(x.amount.clip(lower=0))
-    np.testing.assert_allclose(result.probability, Regression(x[train], payments.is_fraud[train]).probability(x), atol=1e-3)
+    expected = Regression(x[train], payments.is_fraud[train]).probability(x)
+    np.testing.assert_allclose(result.probability, expected, atol=1e-3)
     batch = pandas(apply_saved(spark, f"{tmp_path}/model", f"{data_dir}/card_payments.parquet"), "payment_id")
     assert result.equals(batch[result.columns])
 
@@ -93,7 +94,8 @@ def test_wine_regression_from_table_and_from_csv(spark, data_dir, wines, tmp_pat
     assert result.index.equals(wines.index[(wines.split == "test") & wines.quality.notna()])
     assert (result.prediction == regression_grades(wines)[result.index]).mean() > 0.995
     wines.to_csv(tmp_path / "wines.csv", sep=";")
-    assert pandas(classifiers.wine_quality_classifier(spark, "", str(tmp_path / "wines.csv")), "sample_id").equals(result)
+    from_csv = classifiers.wine_quality_classifier(spark, "", str(tmp_path / "wines.csv"))
+    assert pandas(from_csv, "sample_id").equals(result)
 
 
 def test_boosted_trees_reach_the_goal_on_held_out_readings(spark, data_dir, marked, reports):

@@ -58,7 +58,8 @@ def test_correlated_sensors_are_restored_best_from_each_other(spark, data_dir, r
 
 def test_transform_search(spark, data_dir, classified, reports):
     result = pandas(comparisons.transform_search(spark, data_dir), ["log_column", "trim_column"])
-    x, y, train = min_max(median_filled(finite(classified, PARTICLE_FEATURES, -999))), classified.y, classified.split == "train"
+    x = min_max(median_filled(finite(classified, PARTICLE_FEATURES, -999)))
+    y, train = classified.y, classified.split == "train"
     skewed, telling = x[train].skew().abs().nlargest(3).index, x[train].corrwith(y[train]).abs().nlargest(3).index
     expected = {("none", "none"), ("combined", "none"), *((a, b) for a in skewed for b in ["none", *telling])}
     assert set(result.index) == expected

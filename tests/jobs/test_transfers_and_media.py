@@ -83,7 +83,8 @@ def test_resized_images_agree_with_headers_and_pixels(spark, data_dir, tmp_path)
 
 def test_tensors_sample_the_source_pixels(spark, data_dir, reports):
     result, files = pandas(media.image_tensors(spark, data_dir)), load(data_dir, "media_files").file_bytes
-    assert result.shear.abs().max() <= 0.15 and result.zoom.between(0.8, 1.2).all() and 0.3 < result.flipped.mean() < 0.7
+    assert result.shear.abs().max() <= 0.15 and result.zoom.between(0.8, 1.2).all()
+    assert 0.3 < result.flipped.mean() < 0.7
     assert reports["images"][0]["ok"] == len(result)
     for row in result.itertuples():
         if files[row.file_name].startswith(b"\x89PNG"):

@@ -85,7 +85,8 @@ def test_untrainable_trials_do_not_stop_the_others(planted, model):
         "one class": Trial(["signal"], train="grade = 0"),
     }
     outcomes = run_trials(planted, "grade", trials, model)
-    assert (outcomes["signal"].n_train, outcomes["signal"].n_test) == (428, 172) and outcomes["signal"].scores()[0] > 0.85
+    assert (outcomes["signal"].n_train, outcomes["signal"].n_test) == (428, 172)
+    assert outcomes["signal"].scores()[0] > 0.85
     assert outcomes["gaps"].scores() == outcomes["one class"].scores() == (None,) * 4
 
 
@@ -102,5 +103,6 @@ def test_collected_and_distributed_averages_agree(frame):
     confusion = count_confusion(table, "y")
     for averaging, *measures in rows(multiclass_metrics(table, "y", "prediction"), "averaging", *MEASURES):
         assert measures == pytest.approx(list(confusion.averaged(averaging).values()))
-    assert [n for *_, n in sorted(rows(confusion_matrix(table, "y", "prediction")))] == sum(confusion.summary()["confusion"], [])
+    cells = [n for *_, n in sorted(rows(confusion_matrix(table, "y", "prediction")))]
+    assert cells == sum(confusion.summary()["confusion"], [])
     assert rows(multiclass_metrics(table.where("y = 'e'"), "y", "prediction")) == []

@@ -40,7 +40,8 @@ def test_content_decides_the_type(files):
 
 
 def test_headers_survive_damaged_pixels_but_not_a_cut(files):
-    contents = [png(RGB[..., :2])[:40], png(RGB)[:20], JPEG_HEADER, JPEG_HEADER[:-1], bmp(RGB), b"BMW" * 20, b"GIF87a\7\0\5\0", b"x"]
+    contents = [png(RGB[..., :2])[:40], png(RGB)[:20], JPEG_HEADER, JPEG_HEADER[:-1]]
+    contents += [bmp(RGB), b"BMW" * 20, b"GIF87a\7\0\5\0", b"x"]
     assert rows(describe_images(files({str(i): data for i, data in enumerate(contents)})).drop("file_name")) == [
         ("PNG", 7, 5, "LA"),
         ("PNG", None, None, None),
@@ -79,7 +80,8 @@ def test_images_are_centred_on_a_transparent_square(spark, frame, files, tmp_pat
     manifest = frame("split string, file_name string", [("train", name) for name in [*contents, "gone", "gone"]])
     result = pandas(resize_images(spark, manifest, files(contents), str(tmp_path), size=256), "file_name")
     assert result.status.value_counts().to_dict() == {"unreadable": 4, "ok": 3, "absent": 1}
-    assert list(result.loc["gray and alpha", ["side", "pad_top", "mean_red", "mean_alpha"]]) == pytest.approx([512, 192, 10, 12.75])
+    translucent = result.loc["gray and alpha", ["side", "pad_top", "mean_red", "mean_alpha"]]
+    assert list(translucent) == pytest.approx([512, 192, 10, 12.75])
     assert result.mean_blue["deep gray"] == pytest.approx(128, abs=1)
 
     expected = np.zeros((256, 256, 4))
@@ -96,6 +98,7 @@ def test_no_readable_image_gives_no_tensors(spark, frame, files, reports):
 
 def test_augmentation_magnifies_and_mirrors_a_ramp(frame):
     ramp = np.tile(np.arange(16) / 15, 16).tolist()
-    for row in pandas(augment(frame("id int, pixels array<float>", [(i, ramp) for i in range(8)]), ["id"])).itertuples():
+    tensors = frame("id int, pixels array<float>", [(i, ramp) for i in range(8)])
+    for row in pandas(augment(tensors, ["id"])).itertuples():
         line = np.clip(7.5 + (np.arange(16) - 7.5) / row.zoom, 0, 15) / 15
         np.testing.assert_allclose(row.augmented, np.tile(line[::-1] if row.flipped else line, 16), atol=0.002)

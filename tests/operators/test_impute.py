@@ -11,7 +11,7 @@ from tests.helpers import INF, NAN, pandas, rows, values
 def test_each_strategy(frame):
     table = frame("x double, empty int", [(x, None) for x in (1.0, 2.0, 3.0, 10.0, None, NAN, -INF)])
     fills = fit_fills(table, table.columns, STRATEGIES)
-    assert {strategy: fill.values["x"] for strategy, fill in fills.items()} == {"mean": 4, "median": 2.5, "max": 10, "min": 1}
+    assert [fills[strategy].values["x"] for strategy in ("mean", "median", "max", "min")] == [4, 2.5, 10, 1]
     assert rows(fills["median"].transform(table))[3:] == [(10, None), (2.5, None), (2.5, None), (2.5, None)]
     with pytest.raises(ValueError, match="unknown imputation strategy"):
         fit_fill(table, strategy="mode")
@@ -23,7 +23,8 @@ def test_by_default_all_numbers_take_their_median(frame):
 
 
 def test_modes_break_ties_in_the_column_s_own_order(frame):
-    table = frame("n int, t string, empty string", [(10, "", None), (2, "", None), (None, "b", None), (None, None, None)])
+    cells = [(10, "", None), (2, "", None), (None, "b", None), (None, None, None)]
+    table = frame("n int, t string, empty string", cells)
     assert rows(fit_mode(table, table.columns).transform(table))[-1] == (2, "", None)
 
 

@@ -39,7 +39,8 @@ def test_each_group_has_its_own_scale(frame):
 
 
 def test_unit_length_at_any_magnitude(frame):
-    table = frame("a double, b double", [(3.0, -4.0), (3e300, 4e300), (3e-300, 4e-300), (0.0, 0.0), (INF, 2.0), (None, NAN)])
+    cells = [(3.0, -4.0), (3e300, 4e300), (3e-300, 4e-300), (0.0, 0.0), (INF, 2.0), (None, NAN)]
+    table = frame("a double, b double", cells)
     expected = [(0.6, -0.8), (0.6, 0.8), (0.6, 0.8), (0, 0), (None, 1), (None, None)]
     assert rows(normalize_l2(table, ["a", "b"])) == [pytest.approx(row) for row in expected]
 
@@ -118,7 +119,8 @@ def test_no_exponent_without_two_distinct_values(sample):
 @pytest.mark.parametrize("width, k", [(4, 2), (20, 10)])
 def test_components_match_an_svd_far_from_zero(frame, width, k):
     x = 1e7 + GENERATOR.normal(size=(300, width)) @ GENERATOR.normal(size=(width, width))
-    table = frame(", ".join(f"x{i} double" for i in range(width)), [(None, *x[0, 1:]), (INF, *x[0, 1:]), *map(tuple, x)])
+    incomplete = [(None, *x[0, 1:]), (INF, *x[0, 1:])]
+    table = frame(", ".join(f"x{i} double" for i in range(width)), [*incomplete, *map(tuple, x)])
     fitted = fit_components(table, table.columns, k)
     expected, shares = brute_force.components(x, k)
     result = rows(fitted.transform(table))

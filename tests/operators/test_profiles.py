@@ -25,10 +25,12 @@ def test_a_column_on_the_threshold_is_sparse(frame):
 
 @pytest.mark.parametrize("threshold, discrete", [(None, {"nine"}), (-1, {"nine"}), (9, set()), (100, {"nine", "ten"})])
 def test_roles_turn_at_the_threshold(frame, threshold, discrete):
-    table = frame("nine double, ten int, text string", [(x, i % 10, "") for i, x in enumerate([*range(9), -0.0, NAN, None])])
-    expected = {name: "discrete" if name in discrete else "continuous" for name in ("nine", "ten")} | {"text": "categorical"}
+    cells = [(x, i % 10, "") for i, x in enumerate([*range(9), -0.0, NAN, None])]
+    table = frame("nine double, ten int, text string", cells)
+    expected = {"nine": "continuous", "ten": "continuous", "text": "categorical"} | dict.fromkeys(discrete, "discrete")
     assert dict(rows(profile.column_roles(table, table.columns, threshold), "column_name", "column_role")) == expected
-    assert {name: facts.role for name, facts in profile.column_facts(table, table.columns, threshold).items()} == expected
+    facts = profile.column_facts(table, table.columns, threshold)
+    assert {name: facts[name].role for name in facts} == expected
     sketched = profile.approximate_profile(table, ["nine", "ten"], threshold)
     assert dict(rows(sketched, "column_name", "column_role")).items() < expected.items()
 

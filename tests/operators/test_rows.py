@@ -23,7 +23,8 @@ def test_incomplete_rows(frame):
 
 def test_the_first_matching_rule_recodes(frame):
     rules = [(F.col("n") < 4, 4), (F.col("n") <= 5, 5)]
-    assert rows(ops.recode(frame("n int", [1, 5, 9, None]), "n", rules)) == [(4, True), (5, False), (9, False), (None, False)]
+    recoded = ops.recode(frame("n int", [1, 5, 9, None]), "n", rules)
+    assert rows(recoded) == [(4, True), (5, False), (9, False), (None, False)]
 
 
 def test_regular_times_ignore_daylight_saving(frame):
@@ -65,7 +66,8 @@ def test_interval_labels_equal_a_scan_of_the_log(frame, monkeypatch, broadcast_b
     random, times = Random(4), [datetime(2024, 3, 5) + timedelta(hours=i) for i in range(400)]
     starts = [random.randrange(1, 300) for _ in range(25)]
     log = [(random.choice([1, 2]), times[at], times[at + random.choice([-1, 0, 3, 30, 60])]) for at in starts]
-    readings = [(unit, time) for unit in (1, 2, 3) for time in [*times, None, *(t + timedelta(seconds=1) for t in times)]]
+    moments = [*times, None, *(time + timedelta(seconds=1) for time in times)]
+    readings = [(unit, moment) for unit in (1, 2, 3) for moment in moments]
 
     label = fit_interval_label(frame("unit int, start timestamp_ntz, end timestamp_ntz", log), key, "t", "hit")
     result = rows(label.transform(frame("unit int, t timestamp_ntz", readings)))

@@ -23,13 +23,15 @@ def test_mixed_codes(frame):
 @pytest.mark.parametrize("start, end", [(1, 3), (-2, 9), (0, -1), (3, 1), (-9, 2)])
 def test_mixed_slices_are_python_slices(frame, start, end):
     texts = ["", "a", "\U0001f600bcde"]
-    assert values(SplitMixed(["c"], start, end).transform(frame("c string", texts)), "ccat") == [t[start:end] for t in texts]
+    result = SplitMixed(["c"], start, end).transform(frame("c string", texts))
+    assert values(result, "ccat") == [text[start:end] for text in texts]
 
 
 def test_radix_literals(frame):
     readable = {"0b101": 5, " 0X1F\t": 31, "-42": -42, "+007": 7, "0x0": 0, "0x" + "0" * 30 + "f": 15}
     readable |= {"0b" + "1" * 63: 2**63 - 1, "0x7fffffffffffffff": 2**63 - 1, str(-(2**63)): -(2**63)}
-    unreadable = ["0o17", "0x1g", "1.5", "", "0x", "-0b1", "0b2", "1 2", "１", "0x" + "f" * 16, "0b1" + "0" * 63, str(2**63)]
+    unreadable = ["0o17", "0x1g", "1.5", "", "0x", "-0b1", "0b2", "1 2", "\N{FULLWIDTH DIGIT ONE}"]
+    unreadable += ["0x" + "f" * 16, "0b1" + "0" * 63, str(2**63)]
     result = RadixToInteger(["n"]).transform(frame("n string", [*readable, *unreadable]))
     assert values(result, "dec_n") == [*readable.values(), *[None] * len(unreadable)]
 
@@ -44,9 +46,11 @@ def test_calendar_features(frame):
 
 
 def test_times_of_day(frame):
-    readable = {"12:00 AM": 0, "12:30pm": 45000, "01:02:03 pM": 46923, "12:05": 43500, "0:00:00.25": 0.2, "0:00:00.35": 0.4}
+    readable = {"12:00 AM": 0, "12:30pm": 45000, "01:02:03 pM": 46923, "12:05": 43500}
+    readable |= {"0:00:00.25": 0.2, "0:00:00.35": 0.4}
     readable |= {"12/12/2012 1:12:00 am": 4320, "23:59:59.123456789": 86399.1}
-    unreadable = ["24:00", "0:30 AM", "1:60", "1:00:60", "1:00:00.5 PM", "1:5", "1:00  PM", "", "2023-02-29 1:00", "1:00Z"]
+    unreadable = ["24:00", "0:30 AM", "1:60", "1:00:60", "1:00:00.5 PM", "1:5", "1:00  PM", "", "1:00Z"]
+    unreadable += ["2023-02-29 1:00"]
     result = DateFeatures({"t": ["time_seconds"]}).transform(frame("t string", [*readable, *unreadable]))
     assert values(result, "t_time_seconds") == [*readable.values(), *[None] * len(unreadable)]
 
@@ -66,7 +70,8 @@ def test_the_kind_of_a_column_chooses_its_features(frame):
 
 def test_date_options_and_errors(frame):
     table = frame("d string", ["31.12.2023", None])
-    assert rows(DateFeatures({"d": ["day"]}, True, False, "dd.MM.yyyy").transform(table)) == [("31.12.2023", 31), (None, None)]
+    by_pattern = DateFeatures({"d": ["day"]}, strict=True, drop_original=False, pattern="dd.MM.yyyy")
+    assert rows(by_pattern.transform(table)) == [("31.12.2023", 31), (None, None)]
     with pytest.raises(PySparkException, match="unreadable date or time: 31.12.2023"):
         DateFeatures({"d": ["day"]}, strict=True).transform(table).collect()
     with pytest.raises(ValueError, match="unknown date feature"):
@@ -80,7 +85,8 @@ def test_json_keys_become_typed_columns(frame):
     broken = ["{bad", '{"a": 1} x', '{"a": 1}, {"a": 2}', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}', "", "7", None]
     parsed = ParseJson(["j"]).transform(frame("j string", objects + broken))
     wide = fit_json_columns(parsed, "j").transform(parsed)
-    assert dict(wide.dtypes) == {"j_A": "boolean", "j_a__2": "bigint", "j_b.c": "string", "j_n": "double", "j_o": "string"}
+    assert wide.columns == ["j_A", "j_a__2", "j_b.c", "j_n", "j_o"]
+    assert [kind for _, kind in wide.dtypes] == ["boolean", "bigint", "string", "double", "string"]
     assert rows(wide) == [(True, 1, "1", 1.0, None), (None, 2, None, 2.0, '{"p":[1]}'), *[(None,) * 5] * 10]
     assert parsed.where("j IS NULL").count() == len(broken)
 
@@ -110,13 +116,15 @@ def test_only_well_formed_vectors_of_the_usual_length_count(frame):
 
 
 def test_synonyms_never_multiply_rows(frame):
-    synonyms = [("c", " Auto", "van"), ("c", "auto", "car"), ("c", "auto", "car"), ("c", "bus", None), ("C", "bus", "x")]
+    synonyms = [("c", " Auto", "van"), *[("c", "auto", "car")] * 2, ("c", "bus", None), ("C", "bus", "x")]
     synonyms = frame("column_name string, spelling string, canonical string", synonyms)
-    assert values(standardize_spellings(frame("c string", ["AUTO ", "Bus", None]), ["c"], synonyms), "c") == ["car", "bus", None]
+    result = standardize_spellings(frame("c string", ["AUTO ", "Bus", None]), ["c"], synonyms)
+    assert values(result, "c") == ["car", "bus", None]
 
 
 def test_the_default_embedding_reads_whole_texts(frame):
-    texts = ["one two three four", "One two three five", "six seven", "한글", "...", None, "a " * 50_000, "a " * 50_000 + "z"]
+    long = "a " * 50_000
+    texts = ["one two three four", "One two three five", "six seven", "한글", "...", None, long, long + "z"]
     vectors = np.array(values(EmbedText("t").transform(frame("t string", texts)), "t"))
     assert np.linalg.norm(vectors, axis=1) == pytest.approx([1, 1, 1, 1, 0, 0, 1, 1])
     assert vectors[0] @ vectors[1] > 0.7 > vectors[0] @ vectors[2] and (vectors[6] != vectors[7]).any()

@@ -14,7 +14,8 @@ def png(samples: np.ndarray) -> bytes:
     stored = samples.astype(samples.dtype.newbyteorder(">")).view(np.uint8)
     differences = np.diff(stored, axis=1, prepend=np.zeros_like(stored[:, :1]))
     header = struct.pack(">IIBBBBB", width, height, 8 * samples.itemsize, COLOUR_TYPES[channels], 0, 0, 0)
-    chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(b"".join(b"\1" + row.tobytes() for row in differences)), b"IEND"]
+    scanlines = b"".join(b"\1" + row.tobytes() for row in differences)
+    chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(scanlines), b"IEND"]
     return b"\x89PNG\r\n\x1a\n" + b"".join((len(c) - 4).to_bytes(4) + c + zlib.crc32(c).to_bytes(4) for c in chunks)
 
 

@@ -18,7 +18,7 @@ CLOUDS = {
 @pytest.fixture
 def search(frame):
     def run(queries, points, k, reach=1.0):
-        sides = (frame("id bigint, vector array<double>", list(enumerate(map(list, side)))) for side in (queries, points))
+        sides = (frame("id bigint, vector array<double>", enumerate(map(list, side))) for side in (queries, points))
         result = nearest_neighbours(*sides, k, reach)
         assert "Cartesian" not in plan(result) and "NestedLoop" not in plan(result)
         found = [listed for _, listed in sorted(rows(result), key=lambda row: row[0])]

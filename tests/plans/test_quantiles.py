@@ -42,12 +42,13 @@ def test_hard_distributions_match_a_full_sort(frame, monkeypatch, subdivisions):
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=40))
 def test_every_rank_is_the_sorted_value(spark, sample):
     table = local_frame(spark, [(x,) for x in sample], "x double")
-    (found,) = order_statistics(table, ["x"], lambda counts: {series: range(n) for series, n in counts.items()}).values()
+    found = order_statistics(table, ["x"], lambda _: {Series(0): range(len(sample))})[Series(0)]
     assert [found.values[rank] for rank in range(len(sample))] == sorted(sample)
 
 
 def test_integers_beyond_the_precision_of_doubles_per_group(frame):
-    table = frame("g string, x bigint", [(g, 2**63 - 1 - i * step) for g, step in (("a", 1), (None, 2)) for i in range(99)])
+    cells = [(group, 2**63 - 1 - i * step) for group, step in (("a", 1), (None, 2)) for i in range(99)]
+    table = frame("g string, x bigint", cells)
     found = order_statistics(table, ["x"], lambda counts: dict.fromkeys(counts, [88]), group="g")
     assert {series: ranked.values[88] for series, ranked in found.items()} == {
         Series(0, "a"): 2**63 - 11,

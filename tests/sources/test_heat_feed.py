@@ -9,8 +9,13 @@ from tablewright.workflows.heat import export_feed, load_index
 from tests.helpers import read_csv_folder, rows
 
 FILES = {
-    "heat_1_7_1.csv": '﻿Reg_Dt,DATE,heat_demand_hour_max\r\n\r\n"a,""b""",2024-01-01 08:00:00,1d\r\n,2024-01-01 09:00:00, 2.5\r\n',
-    "heat_2_8_2.csv": "date,heat_demand_hour_max\n2024-01-01 24:00:00,1\n2024-01-01 10:00:00,1,\n2024-01-01 11:00:00,1e999",
+    "heat_1_7_1.csv": (
+        "\N{BYTE ORDER MARK}Reg_Dt,DATE,heat_demand_hour_max\r\n\r\n"
+        '"a,""b""",2024-01-01 08:00:00,1d\r\n,2024-01-01 09:00:00, 2.5\r\n'
+    ),
+    "heat_2_8_2.csv": (
+        "date,heat_demand_hour_max\n2024-01-01 24:00:00,1\n2024-01-01 10:00:00,1,\n2024-01-01 11:00:00,1e999"
+    ),
     "heat_3_8_3.csv": "",
 }
 
@@ -43,7 +48,8 @@ def test_refused_documents_are_reported_and_skipped(spark, feed_dir, tmp_path, r
         return {"items": [{"index": {"error": "too early"} if item["date"] < "2024" else {}} for item in documents]}
 
     documents = load_index(spark, feed_dir, "Heat", str(tmp_path), send)
-    assert sorted(rows(documents, "index_name", "date")) == [("heat", f"2024-01-01T0{hour}:00:00.000") for hour in (0, 2)]
+    expected = [("heat", "2024-01-01T00:00:00.000"), ("heat", "2024-01-01T02:00:00.000")]
+    assert sorted(rows(documents, "index_name", "date")) == expected
     assert reports["index load"][0]["skipped"] == {"refused": 1, "unreadable date": 1, "wrong number of fields": 1}
     with pytest.raises(ValueError, match="valid index name"):
         load_index(spark, feed_dir, "two words", str(tmp_path))

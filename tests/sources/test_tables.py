@@ -52,7 +52,7 @@ def test_a_stage_is_replaced_and_its_neighbours_are_left_alone(spark, tmp_path):
 
 
 def test_json_lines_keep_everything_but_non_finite_numbers(frame, tmp_path):
-    text, time = ' "a"\\\n\x00 \U0001f600 ', datetime(2024, 3, 10, 2, 30, 0, 123456)
+    text, time = ' "a"\\\n\x00\N{LINE SEPARATOR}\U0001f600 ', datetime(2024, 3, 10, 2, 30, 0, 123456)
     table = frame("id int, t string, at timestamp_ntz, x double", [(1, text, time, 1e-320), (2, "", None, NAN)])
     exported = export_json_lines(table, f"{tmp_path}/records").orderBy("id")
     assert rows(exported.drop("document")) == [(1, text, time, 1e-320), (2, "", None, None)]
@@ -73,6 +73,7 @@ def test_a_sql_table_is_read_in_parallel_and_filtered_at_the_source(spark, frame
 
     whole = read_table(spark, SqlTable(url, "DAYS", split_by="ID", tasks=4))
     assert whole.rdd.getNumPartitions() == 4 and sorted(rows(whole)) == days
-    year = read_date_range(spark, SqlTable(url, "DAYS", split_by="DT", tasks=3), "DT", date(2020, 1, 1), date(2020, 12, 31))
+    by_date = SqlTable(url, "DAYS", split_by="DT", tasks=3)
+    year = read_date_range(spark, by_date, "DT", date(2020, 1, 1), date(2020, 12, 31))
     assert year.rdd.getNumPartitions() == 3 and sorted(rows(year)) == days[7:373]
     assert "GreaterThanOrEqual(DT,2020-01-01)" in plan(year)

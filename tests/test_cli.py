@@ -14,7 +14,8 @@ def test_profile_prepare_score_and_apply(spark, small_data_dir, tmp_path, capsys
     assert "continuous" in capsys.readouterr().out
     main(["prepare", wines, str(settings), f"{tmp_path}/out", "--save-recipes", f"{tmp_path}/recipes"])
     main(["score", f"{tmp_path}/out", "--target", "quality", "--key", "sample_id", "--save", f"{tmp_path}/scores"])
-    assert sorted(rows(spark.read.parquet(f"{tmp_path}/scores"), "status", "place")) == [("ok", 1), ("ok", 2), ("ok", 3)]
+    scores = spark.read.parquet(f"{tmp_path}/scores")
+    assert sorted(rows(scores, "status", "place")) == [("ok", 1), ("ok", 2), ("ok", 3)]
     main(["apply", wines, f"{tmp_path}/recipes/median", "--save", f"{tmp_path}/new"])
     assert spark.read.parquet(f"{tmp_path}/new").where("alcohol < 2").count() == spark.read.parquet(wines).count()
 

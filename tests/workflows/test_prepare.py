@@ -56,12 +56,14 @@ def test_unknown_columns_are_refused(spark, raw, option):
 
 
 def test_a_csv_gives_the_same_result_as_its_table(spark, raw, tmp_path):
-    settings = Settings("the.class", key="id", sentinel=-999, one_hot="colour", binned="a size, sparse", outliers="count")
+    steps = {"one_hot": "colour", "binned": "a size, sparse", "outliers": "count"}
+    settings = Settings("the.class", key="id", sentinel=-999, **steps)
     raw.write.csv(f"{tmp_path}/raw", header=True)
     from_table, from_csv = (prepare(spark, source, settings) for source in (raw, f"{tmp_path}/raw"))
     scaled = from_table.variants["median"].scaled
     assert sorted(rows(scaled)) == sorted(rows(from_csv.variants["median"].scaled))
-    assert list(from_table.features.values()) == ["a size", "count", *(f"colour_{c}" for c in ("Missing", "Red", "blue", "red"))]
+    flags = ["colour_Missing", "colour_Red", "colour_blue", "colour_red"]
+    assert list(from_table.features.values()) == ["a size", "count", *flags]
     assert "Exchange" not in plan(scaled) and "Python" not in plan(scaled)
 
 
@@ -90,7 +92,7 @@ def test_stages_without_columns_are_skipped(spark, raw, keep):
 
 def test_the_job_count_does_not_grow_with_the_columns(spark):
     def jobs(width: int) -> int:
-        columns = [f"{kind}(pmod(hash(id, {i}), 5)) AS {kind}{i}" for i in range(width) for kind in ("double", "string")]
+        columns = [f"{kind}(hash(id, {i}) % 3) AS {kind}{i}" for i in range(width) for kind in ("double", "string")]
         spark.sparkContext.setJobGroup(f"width {width}", "")
         prepare(spark, spark.range(50).selectExpr("id % 2 AS y", *columns), Settings("y"))
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"width {width}"))
@@ -103,8 +105,8 @@ def test_a_saved_recipe_repeats_every_role(spark, frame, tmp_path, monkeypatch):
     table = frame(
         "id int, j string, r string, m string, d string, v string, t string, y int",
         [
-            (i, json.dumps({"k": i, "s": "abc"[i % 3]}), hex(i), f"C{i}", f"2024-01-{i + 10}", f"[{i}, {i * i}]", f"w{i}", i % 2)
-            for i in range(12)
+            (i, json.dumps({"k": i, "s": s}), hex(i), f"C{i}", f"2024-01-{i + 10}", f"[{i}, {i * i}]", f"w{i}", i % 2)
+            for i, s in enumerate("abc" * 4)
         ],
     )
     roles = {"json": "j", "radix": "r", "mixed": "m", "dates": "d", "vectors": "v", "texts": "t"}
