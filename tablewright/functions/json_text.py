@@ -56,12 +56,10 @@ def json_members(text: Column) -> Column:
         return F.struct(entry["key"].alias("key"), value.alias("text"), kind.alias("kind"))
 
     def current_members(parsed: Column) -> Column:
-        keys = F.map_keys(parsed)
+        keys, size = F.map_keys(parsed), F.size(parsed)
         members = F.zip_with(F.map_entries(parsed), F.map_values(marked), member)
-        return F.filter(
-            members,
-            lambda item, i: item["text"].isNotNull()
-            & ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), item["key"]),
-        )
+        last_of_each = F.filter(members, lambda item, i: ~F.array_contains(F.slice(keys, i + 2, size), item["key"]))
+        current = F.when(F.size(F.array_distinct(keys)) == size, members).otherwise(last_of_each)
+        return F.filter(current, lambda item: item["text"].isNotNull())
 
-    return F.when(F.size(listed) == 2, F.get(F.transform(listed, current_members), 0))
+    return F.when(F.size(listed) == 2, F.get(F.transform(F.slice(listed, 1, 1), current_members), 0))

@@ -137,6 +137,7 @@ def fit_ordered_codes(df: DataFrame, columns: Sequence[str], target: str) -> Rec
     )
     order = ["whole", "digits", "more_digits", "value"]
 
+    # Spark applies this limit in every task before the shuffle, so no task sorts a whole column.
     place = F.row_number().over(Window.partitionBy("series").orderBy(*order))
     leading = means.select("series", place.alias("place"), "value").where(F.col("place") <= MAX_LITERAL_CODES + 1)
     listed = defaultdict(list)

@@ -62,9 +62,12 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) ->
 def write_summary_csv(summary: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Write a small table, such as a leaderboard, as one file in any character set that Java knows."""
     settings = summary.sparkSession.conf
-    before = settings.get(_ALL_CHARSETS)
+    before = settings.get(_ALL_CHARSETS, None)
     settings.set(_ALL_CHARSETS, "true")
     try:
         summary.coalesce(1).write.options(**DIALECT, encoding=encoding).csv(path)
     finally:
-        settings.set(_ALL_CHARSETS, before)
+        if before is None:
+            settings.unset(_ALL_CHARSETS)
+        else:
+            settings.set(_ALL_CHARSETS, before)
