@@ -75,7 +75,7 @@ def slice_rows(df: DataFrame, order: Sequence[str], pages: Callable[[int], Seque
     chunks = plan_chunks(flagged, sort_key)
     placed = chunks.assign(flagged)
     sizes = dict(placed.groupBy(CHUNK).count().collect())
-    starts = list(accumulate((sizes.get(i, 0) for i in range(len(chunks.cuts) + 1)), initial=0))
+    starts = list(accumulate((sizes.get(i, 0) for i in range(chunks.cut_count + 1)), initial=0))
 
     wanted = []
     for page in sorted(pages(starts[-1]), key=lambda page: page.start):

@@ -6,16 +6,14 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablewright.functions.expressions import column, constant
-from tablewright.functions.json_text import LOSSLESS
-from tablewright.plans.bounded import collect_bounded
 from tablewright.plans.storage import materialize
 
 CHUNK = "_chunk"
 ROWS_PER_CHUNK = 500_000
-MAX_CHUNKS = 32_768
+CHUNKS_PER_CORE = 4
+MAX_CHUNKS = 65_536
 SAMPLES_PER_CHUNK = 8
 
 # ``monotonically_increasing_id`` keeps the position within a partition in its low 33 bits.
@@ -63,11 +61,14 @@ class Chunks:
     Chunk ``i`` holds the rows above cut ``i - 1``, up to and including cut ``i``. A row's chunk
     follows from its values alone, so it is the same in every pass and after every retry. The
     sample behind the cuts decides only how even the chunks are, never a result.
+
+    ``cuts`` is one row with their sorted array. As a subquery it stays out of the plan, which a
+    literal of thousands of keys would slow down.
     """
 
     order: tuple[str, ...]
-    key_type: T.StructType
-    cuts: tuple[str, ...]
+    cuts: DataFrame
+    cut_count: int
 
     @property
     def key(self) -> Column:
@@ -76,25 +77,26 @@ class Chunks:
 
     def cut(self, position: Column) -> Column:
         """The cut that closes the chunk at this position; null for the last chunk."""
-        return F.get(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), T.ArrayType(self.key_type), LOSSLESS), position)
+        return F.get(self.cuts.scalar(), position)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add the ``CHUNK`` column."""
         keyed = df.withColumn("_key", self.key)
-        return binary_search(keyed, CHUNK, len(self.cuts), lambda i: F.col("_key") > self.cut(i)).drop("_key")
+        return binary_search(keyed, CHUNK, self.cut_count, lambda i: F.col("_key") > self.cut(i)).drop("_key")
 
 
 def plan_chunks(df: DataFrame, order: Sequence[str]) -> Chunks:
     """Choose distinct cut points for the table from a sample of bounded size. Nulls sort first."""
+    spark, rows = df.sparkSession, df.count()
+    count = min(max(rows // ROWS_PER_CHUNK, CHUNKS_PER_CORE * spark.sparkContext.defaultParallelism), MAX_CHUNKS)
+    expected = count * SAMPLES_PER_CHUNK
     keys = df.select(F.struct(*map(column, order)).alias("key"))
-    rows = df.count()
-    count = min(max(rows // ROWS_PER_CHUNK, 2 * df.sparkSession.sparkContext.defaultParallelism), MAX_CHUNKS)
+    sample = keys.sample(fraction=min(1.0, expected / max(rows, 1)), seed=0).limit(2 * expected)
 
-    expected = count * SAMPLES_PER_CHUNK
-    drawn = keys.sample(fraction=min(1.0, expected / max(rows, 1)), seed=0).repartition(1).sortWithinPartitions("key")
-    sample = collect_bounded(drawn.select(F.to_json("key", LOSSLESS)), 2 * expected + 1000, "sampled keys")
-    cuts = dict.fromkeys(key for (key,) in sample[SAMPLES_PER_CHUNK - 1 :: SAMPLES_PER_CHUNK])
-    return Chunks(tuple(order), keys.schema["key"].dataType, tuple(cuts))
+    spaced = f"filter(sort_array(collect_list(key)), (cut, i) -> (i + 1) % {SAMPLES_PER_CHUNK} = 0) AS cuts"
+    chosen = sample.selectExpr(spaced).selectExpr("filter(cuts, (cut, i) -> NOT cut <=> get(cuts, i - 1)) AS cuts")
+    cuts = chosen.toArrow()
+    return Chunks(tuple(order), spark.createDataFrame(cuts, chosen.schema), len(cuts["cuts"][0]))
 
 
 def cumulative_counts(values: DataFrame, counts: dict[str, Column]) -> DataFrame:
