@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.missing import numeric_columns
@@ -121,7 +122,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     LOGGER.setLevel(logging.INFO)
     try:
         result = args.action(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (ValueError, OSError) as error:
+    except (ValueError, OSError, AnalysisException) as error:
         parser.exit(2, f"tablewright: error: {error}\n")
     if result is None:
         return

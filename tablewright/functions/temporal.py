@@ -37,7 +37,7 @@ def parse_moment(text: Column) -> Column:
     """
     text = F.trim(text)
     anchor = F.when(F.left(text, F.lit(3)).contains(":"), f"{ANCHOR_DATE} ").otherwise("")
-    as_written = F.concat(anchor, _year_first(F.rtrim(text, F.lit(" AaPpMm")))).try_cast("timestamp_ntz")
+    as_written = F.concat(anchor, _year_first(F.btrim(text, F.lit(" AaPpMm")))).try_cast("timestamp_ntz")
 
     suffix = F.lower(F.right(text, F.lit(2)))
     half_days = (suffix == "pm").cast("int") - text.rlike("(?:^|[ T])12:").cast("int")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs import datasets
+from tablewright.jobs.cleaning import fault_log_audit
 from tablewright.jobs.datasets import PARTICLE_FEATURES, PAYMENT_FEATURES, SENSORS
 from tablewright.operators.balance import smote, upsample
 from tablewright.operators.encode import class_counts, class_shares
@@ -70,10 +71,11 @@ def fault_dataset_build(spark: SparkSession, data_dir: str, output_dir: str | No
         spark, lambda: datasets.fault_label(spark, data_dir), lambda: number_rows(readings, ["reading_id"], "row")
     )
     dataset = label.transform(blank_at_random(numbered, ["row"], dict.fromkeys(blanked, 0.15), seed))
-    path = f"{datasets.output_folder(spark, output_dir, 'fault_dataset_build')}/dataset"
+    folder = datasets.output_folder(spark, output_dir, "fault_dataset_build")
     together(
         spark,
-        lambda: write_csv(dataset, path, [*identity, *SENSORS, "fault"]),
+        lambda: write_csv(dataset, f"{folder}/dataset", [*identity, *SENSORS, "fault"]),
+        lambda: write_csv(fault_log_audit(spark, data_dir), f"{folder}/unusable_intervals"),
         lambda: report("class shares", fault=class_shares(class_counts(dataset, "fault"))),
     )
     return dataset.select(*identity, "fault", *blanked, *(f"{name}_blanked" for name in blanked))

@@ -31,7 +31,10 @@ def image_square_resize(
     return resized.select("split", "file_name", "status", "out_name", *geometry, *levels)
 
 
-def image_tensors(spark: SparkSession, data_dir: str, size: int = 64, seed: int = 0) -> DataFrame:
+def image_tensors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 64, seed: int = 0
+) -> DataFrame:
     """Every labelled image as a gray tensor, plain and with a random shear, zoom and flip."""
     manifest, files = (datasets.table(spark, data_dir, name) for name in ("image_manifest", "media_files"))
-    return media.build_tensors(spark, manifest, files, size, seed)
+    folder = datasets.output_folder(spark, output_dir, "image_tensors")
+    return media.build_tensors(spark, manifest, files, folder, size, seed)

@@ -38,6 +38,7 @@ class Settings:
     Steps
         strategies: how gaps in numbers are filled. Each gives one variant of the dataset.
         one_hot: categories to expand into flags. The others are coded by their mean target.
+        unseen_code: the code of a category that train lacks, such as -1. By default it is null.
         binned, binning: columns to discretise, and how.
         outliers, iqr_factor: columns whose outliers drop a row, treated in this order.
         scaling: applied to every feature. None leaves them as they are.
@@ -73,6 +74,7 @@ class Settings:
 
     strategies: Names = ("median",)
     one_hot: Names = ()
+    unseen_code: int | None = None
     binned: Names = ()
     binning: str = "equalfrequency"
     outliers: Names = ()

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,21 @@ from tablewright.functions.expressions import column
 from tablewright.functions.json_text import json_document
 from tablewright.sources.folders import replaceable
 
-# Posts one bulk request body and returns the parsed response. It is called inside tasks.
-BulkSender = Callable[[str], dict]
-
 DOCUMENTS_PER_REQUEST = 2000
 
 
+@dataclass(frozen=True)
+class LiveIndex:
+    """How to reach a running search engine, with whatever client the caller uses.
+
+    ``recreate`` empties the index of the given name. ``send`` is called inside tasks; it posts one
+    bulk request body and returns the parsed response.
+    """
+
+    recreate: Callable[[str], object]
+    send: Callable[[str], dict]
+
+
 def index_name(name: str) -> str:
     """The name in lower case, as search engines require it."""
     if not re.fullmatch(r"[^\W_][\w.-]*", name):
@@ -46,7 +56,7 @@ def rebuild_bulk_folder(documents: DataFrame, root: str) -> None:
     documents.select(_bulk_entry()).write.mode("overwrite").text(replaceable(documents.sparkSession, root, "index"))
 
 
-def send_documents(documents: DataFrame, send: BulkSender) -> DataFrame:
+def send_documents(documents: DataFrame, send: Callable[[str], dict]) -> DataFrame:
     """Send the documents in bulk requests as the frame is computed, and add each one's ``refusal``.
 
     A refused document does not stop the others. A failed request fails its task, and Spark's

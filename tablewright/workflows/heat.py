@@ -8,7 +8,7 @@ from tablewright.reporting import report
 from tablewright.sources.csv_files import write_csv
 from tablewright.sources.folders import replaceable
 from tablewright.sources.heat_feed import FIELDS, UTC_OFFSET_HOURS, bad_lines, good_lines, parse_feed, read_feed
-from tablewright.sources.search_index import BulkSender, as_documents, rebuild_bulk_folder, send_documents
+from tablewright.sources.search_index import LiveIndex, as_documents, index_name, rebuild_bulk_folder, send_documents
 
 
 def export_feed(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
@@ -29,18 +29,20 @@ def load_index(
     source: DataFrame | str,
     index: str,
     output_dir: str,
-    send: BulkSender | None = None,
+    live: LiveIndex | None = None,
     utc_offset_hours: int = UTC_OFFSET_HOURS,
 ) -> DataFrame:
     """Rebuild the index with one document per good line, and return the lines with their documents.
 
-    ``<output_dir>/index`` holds the bulk requests; with ``send`` they also go to a live index.
+    ``<output_dir>/index`` holds the bulk requests; with ``live`` they also refill a running index.
     Bad lines and refused documents are counted in the report and listed in ``rejected``.
     """
+    index = index_name(index)
     parsed = materialize(parse_feed(spread(read_feed(spark, source)), utc_offset_hours))
     documents, rejected = as_documents(good_lines(parsed), index, ["file_name", "line_no"], FIELDS), bad_lines(parsed)
-    if send:
-        answered = materialize(send_documents(documents, send))
+    if live:
+        live.recreate(index)
+        answered = materialize(send_documents(documents, live.send))
         documents = answered.where("refusal IS NULL").drop("refusal")
         refused = answered.where("refusal IS NOT NULL")
         rejected = rejected.unionByName(
@@ -53,5 +55,5 @@ def load_index(
         lambda: rejected.write.mode("overwrite").json(replaceable(spark, output_dir, "rejected")),
         rejected.groupBy("problem").count().collect,
     )
-    report("index load", index=index.lower(), skipped=dict(skipped))
+    report("index load", index=index, skipped=dict(skipped))
     return documents

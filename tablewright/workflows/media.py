@@ -1,13 +1,14 @@
 """Cataloguing mixed files and preparing images, from a folder or a table of files."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.files import describe_files
 from tablewright.operators.images import augment, gray_tensors, square_resize
-from tablewright.plans.parallel import spread
+from tablewright.plans.parallel import spread, together
 from tablewright.reporting import report
 from tablewright.sources.file_tables import read_files
 from tablewright.sources.folders import replaceable
@@ -24,21 +25,31 @@ def catalog_files(spark: SparkSession, source: DataFrame | str, output_dir: str)
     return read_stored(spark, path, catalog.schema)
 
 
-def _process_listed(listed: DataFrame, files: DataFrame, process: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _process_listed(
+    listed: DataFrame, files: DataFrame, process: Callable[[DataFrame], DataFrame], output_dir: str
+) -> DataFrame:
     """Each listed row with its ``status``, and with what ``process`` makes of its image if that is ok.
 
-    An image is decoded once however often it is listed, and only the results are shuffled.
+    An image is decoded once however often it is listed, and only the results are shuffled. Absent
+    and unreadable files are counted in the report and named in ``<output_dir>/skipped``.
     """
     wanted = files.join(listed.select("file_name").distinct(), "file_name", "left_semi")
     results = process_images(wanted, process).withColumn("decoded", F.lit(True))
     status = F.when(F.col("decoded"), "ok").when(F.col("exists"), "unreadable").otherwise("absent")
-    joined = (
+    outcome = (
         listed.join(files.select("file_name", F.lit(True).alias("exists")), "file_name", "left")
         .select("*", image_id())
         .join(results, "image_id", "left")
+        .withColumn("status", status)
+        .drop("image_id", "exists", "decoded")
+    )
+    skipped = outcome.where("status != 'ok'").select(*listed.columns, "status")
+    counts, _ = together(
+        files.sparkSession,
+        outcome.groupBy("status").count().collect,
+        lambda: skipped.write.json(f"{output_dir}/skipped"),
     )
-    outcome = joined.withColumn("status", status).drop("image_id", "exists", "decoded")
-    report("images", **{"ok": 0, "absent": 0, "unreadable": 0} | dict(outcome.groupBy("status").count().collect()))
+    report("images", **{"ok": 0, "absent": 0, "unreadable": 0} | dict(counts))
     return outcome
 
 
@@ -51,7 +62,7 @@ def resize_images(
     Returns a row per listed image, absent and unreadable ones included.
     """
     listed = manifest.select("split", "file_name").distinct()
-    resized = _process_listed(listed, read_files(spark, source), lambda images: square_resize(images, size))
+    resized = _process_listed(listed, read_files(spark, source), partial(square_resize, size=size), output_dir)
     is_ok = F.col("status") == "ok"
     named = resized.withColumn("out_name", F.when(is_ok, F.regexp_replace("file_name", r"\.jpg\z", ".png")))
     stored = named.where(is_ok).select("split", "file_name", "out_name", "png")
@@ -60,10 +71,10 @@ def resize_images(
 
 
 def build_tensors(
-    spark: SparkSession, manifest: DataFrame, source: DataFrame | str, size: int = 64, seed: int = 0
+    spark: SparkSession, manifest: DataFrame, source: DataFrame | str, output_dir: str, size: int = 64, seed: int = 0
 ) -> DataFrame:
     """A gray tensor and an augmented one for each readable image that has a ``category``."""
     key = ["split", "file_name", "category"]
     listed = manifest.select(*key).where("category IS NOT NULL").distinct()
-    tensors = _process_listed(listed, read_files(spark, source), lambda images: gray_tensors(images, size))
+    tensors = _process_listed(listed, read_files(spark, source), partial(gray_tensors, size=size), output_dir)
     return augment(spread(tensors.where("status = 'ok'").select(*key, "pixels")), key, seed=seed)

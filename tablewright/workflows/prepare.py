@@ -20,7 +20,7 @@ from tablewright.operators.binning import BINNINGS, fit_fixed_bins
 from tablewright.operators.components import VectorElements, fit_vector_components
 from tablewright.operators.embedding import EmbedText
 from tablewright.operators.encode import fit_one_hot, fit_ordered_codes
-from tablewright.operators.impute import Fill, FillCategory, fit_fills
+from tablewright.operators.impute import Fill, FillCategory, FillConstant, fit_fills
 from tablewright.operators.outliers import Trim, fit_trim_in_turn
 from tablewright.operators.sampling import SPLIT
 from tablewright.operators.scale import fit_scale, fit_scale_per_group, fit_vector_scale
@@ -165,8 +165,11 @@ def _encode(labelled: Labelled, settings: Settings) -> tuple[Encoded, dict[str,
         lambda: fit_ordered_codes(train, ordinal, settings.target),
     )
 
-    coded = Recipe([name_gaps, flags, codes]).transform(table)
-    recipe = Recipe([labelled.expansion, *reducers, name_gaps, flags, codes])
+    coders = [name_gaps, flags, codes]
+    if settings.unseen_code is not None:
+        coders.append(FillConstant(dict.fromkeys(ordinal, settings.unseen_code)))
+    coded = Recipe(coders).transform(table)
+    recipe = Recipe([labelled.expansion, *reducers, *coders])
     labels = {name: name for name in plain_features(coded)} | flags.labels()
     elements = range(settings.embedding_size)
     embeddings = [VectorElements(name, [f"{name}_vec_{i}" for i in elements]) for name in settings.texts]

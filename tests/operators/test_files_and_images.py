@@ -90,9 +90,11 @@ def test_images_are_centred_on_a_transparent_square(spark, frame, files, tmp_pat
     np.testing.assert_array_equal(read_png(stored["../a.jpg.png"]), expected)
 
 
-def test_no_readable_image_gives_no_tensors(spark, frame, files, reports):
+def test_no_readable_image_gives_no_tensors(spark, frame, files, tmp_path, reports):
     manifest = frame("split string, file_name string, category int", [("train", "text", 1), ("train", "gone", 0)])
-    assert rows(build_tensors(spark, manifest, files({"text": b"hello"}))) == []
+    assert rows(build_tensors(spark, manifest, files({"text": b"hello"}), str(tmp_path))) == []
+    skipped = spark.read.json(f"{tmp_path}/skipped")
+    assert dict(rows(skipped, "file_name", "status")) == {"text": "unreadable", "gone": "absent"}
     assert reports["images"] == [{"ok": 0, "absent": 1, "unreadable": 1}]
 
 

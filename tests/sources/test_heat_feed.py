@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tablewright.sources.csv_documents import infer_columns
+from tablewright.sources.search_index import LiveIndex
 from tablewright.workflows.heat import export_feed, load_index
 from tests.helpers import read_csv_folder, rows
 
@@ -47,7 +48,9 @@ def test_refused_documents_are_reported_and_skipped(spark, feed_dir, tmp_path, r
         documents = map(json.loads, body.splitlines()[1::2])
         return {"items": [{"index": {"error": "too early"} if item["date"] < "2024" else {}} for item in documents]}
 
-    documents = load_index(spark, feed_dir, "Heat", str(tmp_path), send)
+    recreated = []
+    documents = load_index(spark, feed_dir, "Heat", str(tmp_path), LiveIndex(recreated.append, send))
+    assert recreated == ["heat"]
     expected = [("heat", "2024-01-01T00:00:00.000"), ("heat", "2024-01-01T02:00:00.000")]
     assert sorted(rows(documents, "index_name", "date")) == expected
     assert reports["index load"][0]["skipped"] == {"refused": 1, "unreadable date": 1, "wrong number of fields": 1}

@@ -74,6 +74,22 @@ def test_by_default_nothing_is_learned_from_test_rows(spark, frame):
     assert values(scaled.where("split = 'test'"), "x") == [0.5, 1.5]
 
 
+@pytest.mark.parametrize("unseen_code", [None, -1])
+def test_a_category_that_train_lacks(spark, frame, unseen_code):
+    table = frame("c string, y int, split string", [("a", 1, "train"), ("b", 0, "train"), ("new", 0, "test")])
+    settings = Settings("y", split_column="split", unseen_code=unseen_code)
+    assert values(prepare(spark, table, settings).variants["median"].imputed, "c") == [1, 0, unseen_code]
+
+
+def test_embeddings_are_scaled_per_split_and_new_rows_by_train(spark, frame):
+    cells = [(x, "w" * x, x % 2, split) for split, sizes in (("train", (0, 3)), ("test", (3, 6))) for x in sizes]
+    table = frame("x int, t string, y int, split string", cells)
+    encoding = {"texts": "t", "embedding_size": 2, "encoder": lambda: lambda texts: [[len(text), 4] for text in texts]}
+    variants = prepare(spark, table, Settings("y", split_column="split", scale_per_split=True, **encoding)).variants
+    assert sorted(rows(variants["median"].scaled, "x", "t_vec_0")) == [(0, 0), (0, 0), (1, 1), (1, 1)]
+    assert values(variants["median"].recipe.transform(table), "t_vec_0") == pytest.approx([0, 1, 1, 10 / 52**0.5])
+
+
 def test_a_table_without_a_key_is_split_exactly(spark, frame):
     table = frame("`x.y` int, y int", [(1, 0)] * 10 + [(2, 1)] * 10)
     imputed = prepare(spark, table, Settings("y", test_share=0.2)).variants["median"].imputed
