@@ -2,12 +2,13 @@
 
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import quoted, require_choice
+from tablewright.functions.expressions import quoted, require_choice, with_expressions
 from tablewright.models.boosted import fit_boosted
 from tablewright.models.knn import knn_classify
 from tablewright.models.logistic import MAX_NEWTON_PARAMETERS, fit_logistic
@@ -58,6 +59,19 @@ class Outcome:
         return {"n_train": self.n_train, "n_test": self.n_test, **scores}
 
 
+class _Placed(NamedTuple):
+    """A trial as positions among the cached columns."""
+
+    problem: Problem
+    test_mask: int
+
+
+class _Census(NamedTuple):
+    n_train: int
+    n_test: int
+    trainable: bool
+
+
 def run_trials(
     df: DataFrame, label: str, trials: Mapping[Hashable, Trial], model: str = "logistic"
 ) -> dict[Hashable, Outcome]:
@@ -75,61 +89,65 @@ def run_trials(
 
     with cached_blocks(df.where(f"{quoted(label)} IS NOT NULL"), list(positions)) as blocks:
         classes = list(class_counts(blocks.vectors.selectExpr("BIGINT(vector[0]) AS label"), "label")) or [0]
-        setups = [
-            (Problem.of([positions[sql] for sql in t.features], positions[t.train], classes, False), positions[t.test])
-            for t in trials.values()
-        ]
-        census = _census(blocks, setups, len(classes))
-        trainable = [i for i, (gaps, _, *sizes) in enumerate(census) if not gaps and np.count_nonzero(sizes) > 1]
-        chosen = [setups[i] for i in trainable]
-        if model == "logistic" and all(problem.size <= MAX_NEWTON_PARAMETERS for problem, _ in chosen):
+        placed = {}
+        for name, trial in trials.items():
+            features = [positions[sql] for sql in trial.features]
+            problem = Problem.of(features, positions[trial.train], classes, multinomial=False)
+            placed[name] = _Placed(problem, positions[trial.test])
+
+        census = dict(zip(placed, _take_census(blocks, list(placed.values()), len(classes))))
+        trainable = [name for name in placed if census[name].trainable]
+        chosen = [placed[name] for name in trainable]
+        if model == "logistic" and all(trial.problem.size <= MAX_NEWTON_PARAMETERS for trial in chosen):
             confusions = _score_together(blocks, chosen, classes)
         else:
-            confusions = for_each(df.sparkSession, lambda setup: _score_alone(blocks.vectors, *setup, model), chosen)
+            keyed, _ = number_rows(blocks.vectors, [F.xxhash64("vector"), "vector"], "id")
+            confusions = for_each(df.sparkSession, lambda trial: _score_alone(keyed, trial, model), chosen)
 
     scored = dict(zip(trainable, confusions))
-    return {name: Outcome(sum(census[i][2:]), census[i][1], scored.get(i)) for i, name in enumerate(trials)}
-
+    return {name: Outcome(rows.n_train, rows.n_test, scored.get(name)) for name, rows in census.items()}
 
-def _census(blocks: Blocks, setups: Sequence[tuple[Problem, int]], class_count: int) -> list[list[int]]:
-    """Per trial: its rows with gaps, its test rows, and then its training rows of each class."""
 
+def _take_census(blocks: Blocks, trials: Sequence[_Placed], class_count: int) -> list[_Census]:
     def count(block: np.ndarray) -> np.ndarray:
         counts, gaps = [], ~np.isfinite(block)
-        for problem, test_mask in setups:
+        for problem, test_mask in trials:
             train, test = block[:, problem.mask] == 1, block[:, test_mask] == 1
-            sizes = np.bincount(np.searchsorted(problem.classes, block[train, 0]), minlength=class_count)
-            counts += [(gaps[:, problem.features].any(axis=1) & (train | test)).sum(), test.sum(), *sizes]
+            incomplete = gaps[:, problem.features].any(axis=1) & (train | test)
+            class_sizes = np.bincount(np.searchsorted(problem.classes, block[train, 0]), minlength=class_count)
+            counts += [incomplete.sum(), test.sum(), *class_sizes]
         return np.array(counts, float)
 
-    return blocks.total(count, len(setups) * (class_count + 2)).astype(int).reshape(-1, class_count + 2).tolist()
+    totals = blocks.total(count, len(trials) * (class_count + 2)).astype(int).reshape(-1, class_count + 2)
+    return [
+        _Census(sum(class_sizes), n_test, not incomplete and np.count_nonzero(class_sizes) > 1)
+        for incomplete, n_test, *class_sizes in totals.tolist()
+    ]
 
 
-def _score_together(blocks: Blocks, setups: Sequence[tuple[Problem, int]], classes: list[int]) -> list[Confusion]:
-    if not setups:
+def _score_together(blocks: Blocks, trials: Sequence[_Placed], classes: list[int]) -> list[Confusion]:
+    if not trials:
         return []
-    fitted = minimize(blocks, [problem for problem, _ in setups])
+    fitted = minimize(blocks, [trial.problem for trial in trials])
     pairs = [(actual, predicted) for actual in classes for predicted in classes]
 
     def count(block: np.ndarray) -> np.ndarray:
         counts = []
-        for (problem, test_mask), weights in zip(setups, fitted):
+        for (problem, test_mask), weights in zip(trials, fitted):
             x, y = problem.examples(block, test_mask)
             counts.append(np.bincount(y * len(classes) + (x @ weights.T).argmax(axis=1), minlength=len(pairs)))
         return np.concatenate(counts)
 
-    matrices = blocks.total(count, len(setups) * len(pairs)).astype(int).reshape(len(setups), -1)
+    matrices = blocks.total(count, len(trials) * len(pairs)).astype(int).reshape(len(trials), -1)
     return [Confusion(dict(zip(pairs, matrix))) for matrix in matrices.tolist()]
 
 
-def _score_alone(vectors: DataFrame, problem: Problem, test_mask: int, model: str) -> Confusion:
-    features = [f"x{i}" for i in range(len(problem.features))]
-    if model != "logistic":
-        vectors, _ = number_rows(vectors, ["vector"], "id")
-    table = vectors.selectExpr(
-        "*", "BIGINT(vector[0]) AS label", *(f"vector[{i}] AS {name}" for i, name in zip(problem.features, features))
-    )
-    train, test = (table.where(F.col("vector")[mask] == 1).drop("vector") for mask in (problem.mask, test_mask))
+def _score_alone(vectors: DataFrame, trial: _Placed, model: str) -> Confusion:
+    """Score one trial with a model that cannot share its passes. The vectors have an ``id``."""
+    columns = {f"x{i}": f"vector[{position}]" for i, position in enumerate(trial.problem.features)}
+    table, features = with_expressions(vectors, columns | {"label": "BIGINT(vector[0])"}), list(columns)
+    train = table.where(f"vector[{trial.problem.mask}] = 1").drop("vector")
+    test = table.where(f"vector[{trial.test_mask}] = 1").drop("vector")
     if model == "knn":
         return count_confusion(knn_classify(train, test, "id", features, "label"), "label")
     if model == "boosted":

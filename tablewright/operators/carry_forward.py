@@ -34,6 +34,7 @@ def carry_forward(df: DataFrame, columns: Sequence[str], by: Sequence[str], orde
         name: f"IF(_apart IS NULL, last({quoted(name)}, true) OVER ({window}), {quoted(name)})" for name in columns
     }
 
+    # There are at most ``MAX_CHUNKS`` states, whatever the size of the table.
     takes_state = timed & F.expr(f"_of_series = _series AND _at_cut = {CHUNK} - IF(_on_cut, 0, 1)")
     joined = with_expressions(marked, within_chunk).join(F.broadcast(states), takes_state, "left")
     filled = {name: f"coalesce({quoted(name)}, _latest_{i})" for i, name in enumerate(columns)}

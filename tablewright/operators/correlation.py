@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.expressions import constant, quoted, series_name
 from tablewright.functions.missing import finite
 from tablewright.plans.blocks import blocks_of, vector_of
+from tablewright.plans.bounded import local_frame
 
 # A direction with less than this share of the largest variance is an exact linear dependence.
 SINGULAR_SHARE = 1e-13
+# A variance with at least this share of the mean square keeps eleven digits when taken from sums.
+PRECISE_SHARE = 1e-4
 
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -42,8 +45,33 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
 
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``correlations`` of every two of the columns."""
-    return correlations(df, list(combinations(columns, 2)))
+    """``correlations`` of every two of the columns.
+
+    Four matrix products give the sums of all pairs at once. Where subtracting those sums would
+    lose digits, as for a nearly constant column, the pair is measured again by ``correlations``.
+    """
+    size = len(columns)
+
+    def pairwise_sums(rows: np.ndarray) -> np.ndarray:
+        known = np.isfinite(rows).astype(float)
+        x = np.where(known, rows, 0.0)
+        return np.array([known.T @ known, x.T @ known, (x * x).T @ known, x.T @ x]).ravel()
+
+    blocks = blocks_of(df, [quoted(name) for name in columns])
+    n, sums, squares, products = blocks.total(pairwise_sums, 4 * size * size).reshape(4, size, size)
+    with np.errstate(all="ignore"):
+        scatter = squares - sums * sums / n
+        r = (products - sums * sums.T / n) / np.sqrt(scatter) / np.sqrt(scatter.T)
+    precise = scatter > PRECISE_SHARE * squares
+
+    settled, doubtful = [], []
+    for a, b in combinations(range(size), 2):
+        if precise[a, b] and precise[b, a]:
+            settled.append((columns[a], columns[b], int(n[a, b]), r[a, b].clip(-1, 1)))
+        elif n[a, b] > 1:
+            doubtful.append((columns[a], columns[b]))
+    result = local_frame(df.sparkSession, settled, "column_a string, column_b string, n bigint, r double")
+    return result.unionByName(correlations(df, doubtful)) if doubtful else result
 
 
 def top_correlated(df: DataFrame, columns: Sequence[str], target: str, k: int) -> dict[str, float]:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from tablewright.functions.expressions import number, require_choice, require_columns, total, with_expressions
 from tablewright.functions.missing import finite
-from tablewright.operators.profile import ranges
-from tablewright.plans.blocks import cached_blocks
+from tablewright.operators.profile import Range, ranges
+from tablewright.plans.blocks import Blocks, cached_blocks
 from tablewright.steps import Step
 
 # Each method's domain and formula, for the value x and the exponent p. The last two are from
@@ -100,34 +100,17 @@ def fit_exponents(df: DataFrame, wanted: Sequence[tuple[str, str]]) -> list[Shap
     for _, method in wanted:
         require_choice("fitted transform", method, _LOGARITHMS)
     shapes = {f"log{i}": Shape(name, method, None) for i, (name, method) in enumerate(wanted)}
-    logs = df.selectExpr(*(f"{_LOGARITHMS[s.method].format(x=finite(s.column))} AS {a}" for a, s in shapes.items()))
-    spreads = {alias: spread for alias, spread in ranges(logs, list(shapes)).items() if spread.deviation > 0}
-    if not spreads:
-        return list(shapes.values())
-
-    # Logarithms under a single power can be centred, which keeps the powers well within range.
-    # Yeo-Johnson uses a power lower by 2 for negative values, so mixed signs stay uncentred.
-    means = np.array([spread.mean for spread in spreads.values()])
-    drops = np.array([2.0 * (shapes[alias].method == "yeo_johnson") for alias in spreads])
-    mixed = (drops > 0) & np.array([spread.minimum < 0 <= spread.maximum for spread in spreads.values()])
-    centres = np.where(mixed, 0.0, means)
-    centre_drops = np.where(centres < 0, drops, 0.0)
-
-    low, high = np.full(len(spreads), -EXPONENT_LIMIT), np.full(len(spreads), EXPONENT_LIMIT)
-    with cached_blocks(logs, list(spreads)) as blocks:
-        for _ in range(GRID_PASSES):
-            grids = np.linspace(low, high, GRID_POINTS, axis=1)
-            sums = blocks.total(lambda rows: _power_sums(rows, grids, centres, drops), 3 * grids.size)
-            n, first, second = sums.reshape(3, *grids.shape)
-            with np.errstate(all="ignore"):
-                log_deviation = np.log(second / n - (first / n) ** 2) / 2
-                log_deviation += (grids - centre_drops[:, None]) * centres[:, None]
-                scores = (grids - 1) * means[:, None] - log_deviation
-            scores[~np.isfinite(scores)] = -np.inf
-            best, step = grids[np.arange(len(grids)), scores.argmax(axis=1)], (high - low) / (GRID_POINTS - 1)
-            low, high = np.maximum(best - step, -EXPONENT_LIMIT), np.minimum(best + step, EXPONENT_LIMIT)
-
-    exponents = {alias: _peak(grid, score) for alias, grid, score in zip(spreads, grids, scores)}
+    logarithms = {alias: _LOGARITHMS[shape.method].format(x=finite(shape.column)) for alias, shape in shapes.items()}
+    logs = with_expressions(df, logarithms, drop=df.columns)
+    likelihoods = {
+        alias: _Likelihood.of(spread, shapes[alias].method)
+        for alias, spread in ranges(logs, list(shapes)).items()
+        if spread.deviation > 0
+    }
+    exponents = {}
+    if likelihoods:
+        with cached_blocks(logs, list(likelihoods)) as blocks:
+            exponents = dict(zip(likelihoods, _maximise(blocks, list(likelihoods.values()))))
     return [shape._replace(exponent=exponents.get(alias)) for alias, shape in shapes.items()]
 
 
@@ -136,16 +119,55 @@ def fit_power_transform(df: DataFrame, columns: Sequence[str], method: str) -> R
     return Reshape({shape.column: shape for shape in fit_exponents(df, [(name, method) for name in columns])})
 
 
-def _power_sums(rows: np.ndarray, grids: np.ndarray, centres: np.ndarray, drops: np.ndarray) -> np.ndarray:
-    """Count, sum and sum of squares of each column's transformed values, for each exponent."""
-    sums = np.zeros((3, *grids.shape))
-    for i, logs in enumerate(rows.T):
+class _Likelihood(NamedTuple):
+    """One column's normal likelihood as a function of the exponent, in terms of its logarithms.
+
+    Yeo-Johnson lowers the power by ``negative_drop`` for negative values. Logarithms that all take
+    the same power are measured from their mean, which keeps the powers well within range.
+    """
+
+    mean: float
+    centre: float
+    negative_drop: float
+
+    @classmethod
+    def of(cls, logs: Range, method: str) -> "_Likelihood":
+        if method == "box_cox":
+            return cls(logs.mean, logs.mean, 0.0)
+        return cls(logs.mean, 0.0 if logs.minimum < 0 <= logs.maximum else logs.mean, 2.0)
+
+    def sums(self, logs: np.ndarray, grid: np.ndarray) -> np.ndarray:
+        """Count, sum and sum of squares of the transformed values, for each exponent of the grid."""
         values, counts = np.unique(logs[~np.isnan(logs)], return_counts=True)
-        powers, centred = grids[i][:, None] - drops[i] * (values < 0), values - centres[i]
+        powers, centred = grid[:, None] - self.negative_drop * (values < 0), values - self.centre
         with np.errstate(all="ignore"):
             transformed = np.where(powers == 0, centred, np.expm1(powers * centred) / powers)
-            sums[0, i], sums[1, i], sums[2, i] = counts.sum(), transformed @ counts, transformed**2 @ counts
-    return sums.ravel()
+            return np.array([np.full(len(grid), counts.sum()), transformed @ counts, transformed**2 @ counts])
+
+    def scores(self, sums: np.ndarray, grid: np.ndarray) -> np.ndarray:
+        """The log-likelihood per row from the table's ``sums``; minus infinity where they overflowed."""
+        n, first, second = sums
+        centring = (grid - self.negative_drop * (self.centre < 0)) * self.centre
+        with np.errstate(all="ignore"):
+            scores = (grid - 1) * self.mean - np.log(second / n - (first / n) ** 2) / 2 - centring
+        return np.where(np.isfinite(scores), scores, -np.inf)
+
+
+def _maximise(blocks: Blocks, likelihoods: Sequence[_Likelihood]) -> list[float]:
+    def score(grids: np.ndarray) -> np.ndarray:
+        def sums(rows: np.ndarray) -> np.ndarray:
+            return np.ravel([likelihood.sums(logs, grid) for likelihood, logs, grid in zip(likelihoods, rows.T, grids)])
+
+        totals = blocks.total(sums, 3 * grids.size).reshape(len(grids), 3, -1)
+        return np.array([likelihood.scores(*at) for likelihood, *at in zip(likelihoods, totals, grids)])
+
+    best, reach = np.zeros(len(likelihoods)), EXPONENT_LIMIT
+    for _ in range(GRID_PASSES):
+        low, high = np.clip([best - reach, best + reach], -EXPONENT_LIMIT, EXPONENT_LIMIT)
+        grids, reach = np.linspace(low, high, GRID_POINTS, axis=1, retstep=True)
+        scores = score(grids)
+        best = grids[np.arange(len(grids)), scores.argmax(axis=1)]
+    return [_peak(grid, own) for grid, own in zip(grids, scores)]
 
 
 def _peak(grid: np.ndarray, scores: np.ndarray) -> float:

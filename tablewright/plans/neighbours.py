@@ -24,14 +24,16 @@ from tablewright.plans.storage import materialize
 # The reach for searches that may miss a few percent of the true neighbours.
 APPROXIMATE_REACH = 0.5
 
-POINTS_PER_CELL = 2048
+POINTS_PER_CELL = 4096
 MAX_DEPTH = 15
 SAMPLES_PER_CELL = 16
 # A cell that turns out larger than this, or draws more queries, is searched by several tasks.
 POINTS_PER_SEARCH = 8192
-QUERIES_PER_SEARCH = 8192
-QUERIES_PER_PRODUCT = 256
-COMPARISONS_PER_TASK = (1 << 22, 1 << 32)
+QUERIES_PER_SEARCH = 16384
+QUERIES_PER_PRODUCT = 128
+QUERIES_PER_ROUTING = 512
+MIN_COMPARISONS_PER_TASK = 1 << 22
+MAX_COMPARISONS_PER_TASK = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -144,8 +146,8 @@ def _cell_sizes(located: DataFrame) -> dict[int, int]:
 def _visit_other_cells(queries: DataFrame, cells: _Cells, reach: float) -> DataFrame:
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, QUERIES_PER_PRODUCT):
-                part = batch.slice(start, QUERIES_PER_PRODUCT)
+            for start in range(0, batch.num_rows, QUERIES_PER_ROUTING):
+                part = batch.slice(start, QUERIES_PER_ROUTING)
                 radius = part["radius"].to_numpy().copy()
                 radius[np.isfinite(radius)] *= reach
                 rows, visited = cells.within(to_matrix(part["vector"]), radius)
@@ -176,9 +178,10 @@ def _search(queries: DataFrame, points: DataFrame, sizes: dict[int, int], k: int
         found = {name: offered[name].take(chosen) for name in ("id", *carry)}
         return pa.table({"query": asked["id"].take(rows), "distance": distances} | found)
 
-    tasks = _task_count(visits, sizes, queries.sparkSession.sparkContext.defaultParallelism)
-    block = ("cell", "query_block", "point_block")
-    query_blocks, point_blocks = blocks(visits, QUERIES_PER_SEARCH), blocks(sizes, POINTS_PER_SEARCH)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    tasks, block = _task_count(visits, sizes, cores), ("cell", "query_block", "point_block")
+    queries_per_block = min(max(sum(visits.values()) // tasks, QUERIES_PER_PRODUCT), QUERIES_PER_SEARCH)
+    query_blocks, point_blocks = blocks(visits, queries_per_block), blocks(sizes, POINTS_PER_SEARCH)
     fields = [T.StructField("query", queries.schema["id"].dataType), T.StructField("distance", T.DoubleType())]
     return (
         grouped(queries, "query_block", query_blocks, "point_block", point_blocks)
@@ -190,8 +193,7 @@ def _search(queries: DataFrame, points: DataFrame, sizes: dict[int, int], k: int
 def _task_count(visits: dict[int, int], sizes: dict[int, int], cores: int) -> int:
     """The work follows the number of comparisons, which Spark cannot tell from the bytes shuffled."""
     comparisons = sum(count * sizes.get(cell, 0) for cell, count in visits.items())
-    fewest, most = (comparisons // per_task + 1 for per_task in reversed(COMPARISONS_PER_TASK))
-    return max(fewest, min(most, 2 * cores))
+    return max(comparisons // MAX_COMPARISONS_PER_TASK, min(comparisons // MIN_COMPARISONS_PER_TASK, 2 * cores), 1)
 
 
 def _closest(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, ...]:

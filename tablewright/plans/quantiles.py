@@ -4,7 +4,8 @@ Spark's exact ``percentile`` gathers every distinct value of a column in one tas
 pass counts the values in logarithmic cells, and each further pass subdivides only the cells that
 hold a wanted rank. A rank is settled once it is the first or last of its cell, or the cell holds
 a single value. Every pass is one map-side aggregate over all columns, so heavy ties make it
-cheaper instead of skewed. Measured data takes two passes, and a trillion distinct values four.
+cheaper instead of skewed. Measured data takes two or three passes, and each further one
+narrows the search by a factor of hundreds to thousands.
 """
 
 import math

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.expressions import column, require_columns
 from tablewright.functions.missing import numeric_columns, present
 from tablewright.operators.dates import fit_date_features
-from tablewright.operators.encode import fit_label_codes
+from tablewright.operators.encode import Codes, fit_label_codes
 from tablewright.operators.impute import Blank
 from tablewright.operators.json_columns import ParseJson, fit_json_columns
 from tablewright.operators.profile import column_facts
@@ -31,14 +31,14 @@ class Labelled:
     """The labelled rows with a coded target and without the ``dropped`` sparse features.
 
     Gaps are still open. ``expansion`` leads from raw rows to these columns, and ``roles`` lists
-    the plain features, which excludes vectors and texts.
+    the plain features, which excludes vectors and texts. ``classes`` names the target's codes.
     """
 
     table: DataFrame
     expansion: Recipe
     roles: dict[str, str]
     dropped: list[str]
-    classes: list[str]
+    classes: list[str] | None
 
 
 def label_table(spark: SparkSession, source: Source, settings: Settings) -> Labelled:
@@ -53,12 +53,12 @@ def label_table(spark: SparkSession, source: Source, settings: Settings) -> Labe
     facts, codes = together(
         spark,
         lambda: column_facts(expanded, [*candidates, settings.target], settings.discrete_threshold),
-        lambda: fit_label_codes(expanded, settings.target),
+        lambda: fit_label_codes(expanded, settings.target) if settings.code_target else Codes({}),
     )
     limit = settings.null_threshold
     dropped = [name for name in candidates if limit is not None and facts[name].missing_ratio >= limit]
     roles = {name: facts[name].role for name in candidates if name not in (*dropped, *settings.declared)}
-    classes = codes.values[settings.target]
+    classes = codes.values.get(settings.target)
     report(
         "columns",
         **{role: list(roles.values()).count(role) for role in ("discrete", "continuous", "categorical")},
@@ -67,7 +67,7 @@ def label_table(spark: SparkSession, source: Source, settings: Settings) -> Labe
         classes=classes,
     )
     rows = expanded.where(f"{present(expanded, settings.target)} IS NOT NULL").drop(*dropped)
-    return Labelled(codes.transform(rows) if settings.code_target else rows, expansion, roles, dropped, classes)
+    return Labelled(codes.transform(rows), expansion, roles, dropped, classes)
 
 
 def tag_split(df: DataFrame, settings: Settings) -> DataFrame:

@@ -1,17 +1,21 @@
 """Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+import re
+
 import pytest
 
 from tablewright.jobs import all_jobs
 from tablewright.jobs.sql import statements
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, plan, run_sql
 
 JOBS, STATEMENTS = all_jobs(), statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_given_tables(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name]))
+    result = JOBS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|percentile", plan(result))
+    assert_same_rows(result.toArrow(), run_sql(data_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -1,10 +1,14 @@
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators.carry_forward import carry_forward
 from tablewright.operators.gaussian_fill import fit_gaussian_fill
 from tablewright.operators.impute import STRATEGIES, FillCategory, FillConstant, fit_fill, fit_fills, fit_mode
 from tablewright.plans import ordering
+from tablewright.plans.storage import materialize
 from tests.helpers import INF, NAN, pandas, rows, values
 
 
@@ -51,6 +55,15 @@ def test_carrying_forward_across_many_chunks(spark, monkeypatch, by):
     np.testing.assert_array_equal(result.sort_values(["time", "id"]), expected)
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("time", ["id", "7", "INT(NULL)"], ids=["one long series", "all copies", "no times"])
+def test_no_task_carries_a_whole_series(spark, time):
+    table = spark.range(8000, numPartitions=32).selectExpr("1 AS unit", f"{time} AS time", "DOUBLE(id % 2) AS x")
+    filled = carry_forward(materialize(table), ["x"], ["unit"], ["time"])
+    tasks = values(filled.withColumn("task", F.spark_partition_id()), "task")
+    assert max(Counter(tasks).values()) <= 8000 / 2
+
+
 def test_carrying_forward_without_any_timed_row(frame):
     assert values(carry_forward(frame("t int, x double", [(None, NAN)]), ["x"], [], ["t"]), "x") == [None]
 

@@ -7,12 +7,12 @@ import pytest
 from tablewright.jobs.backfills import stream_score_payments
 from tablewright.operators.impute import Fill
 from tablewright.sources.file_tables import stream_files
-from tablewright.sources.heat_feed import as_feed
+from tablewright.sources.heat_feed import as_feed, parse_feed
 from tablewright.streaming.apply import apply_to_stream
-from tablewright.streaming.heat import forward_lines, keep_current_lines
+from tablewright.streaming.heat import forward_lines, keep_current_lines, newest_lines
 from tablewright.streaming.job import replay
 from tablewright.streaming.readings import running_null_profile, store_once
-from tests.helpers import rows
+from tests.helpers import plan, rows
 
 SCHEMA = "id bigint, unit int, x double"
 DELIVERIES = [[(1, 1, 1.0), (1, 1, 1.0), (5, 1, None)], [], [(2, 2, None), (5, 1, None)], [(1, 1, 1.0), (9, 2, 9.0)]]
@@ -96,6 +96,11 @@ def test_the_newest_version_stays_even_if_a_swap_was_cut_short(deliver_files, tm
     ]
 
 
+def test_versions_of_a_hot_hour_are_thinned_before_the_shuffle(spark, small_data_dir):
+    lines = parse_feed(spark.read.parquet(f"{small_data_dir}/heat_feed_files.parquet"))
+    assert "row_number(), 1, Partial" in plan(newest_lines(lines))
+
+
 def test_a_backfill_resumes_without_refitting(spark, small_data_dir, tmp_path):
     first = sorted(rows(stream_score_payments(spark, small_data_dir, str(tmp_path))))
     saved = sorted((tmp_path / "model").rglob("*"))
