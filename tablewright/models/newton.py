@@ -79,20 +79,27 @@ class Problem:
 
 
 class _Descent:
-    """One problem's progress. A step that fails to lower the objective is halved."""
+    """One problem's progress. A step that fails to lower the objective is shortened.
+
+    A start that is worse than zero weights is given up instead, since it need not lie downhill.
+    """
 
     def __init__(self, problem: Problem, rows: float, start: np.ndarray, penalty: float = 1.0):
         self.penalty = np.tile([penalty] * len(problem.features) + [0.0], problem.shape[0])
         self.accepted, self.objective = np.zeros(problem.size), rows * math.log(len(problem.classes))
         self.hessian = np.diag(self.penalty)
         self.point, self.done = start, not (rows and problem.size)
+        self.at_start = True
 
     def advance(self, derivatives: np.ndarray) -> None:
         size = len(self.point)
         objective = derivatives[0] + self.penalty @ self.point**2 / 2
-        if not objective <= self.objective * (1 + 1e-12):
-            self.point = (self.point + self.accepted) / 2
+        if objective > self.objective * (1 + 1e-12) and (self.point != self.accepted).any():
+            # Far from the optimum the loss grows linearly, so its excess tells how far the step overshot.
+            kept = 0.0 if self.at_start else min(0.5, self.objective / objective)
+            self.point = self.accepted + (self.point - self.accepted) * kept
             return
+        self.at_start = False
         gradient = derivatives[1 : size + 1] + self.penalty * self.point
         self.hessian = derivatives[size + 1 :].reshape(size, size) + np.diag(self.penalty)
         step = _solve(self.hessian, gradient)
@@ -105,6 +112,17 @@ def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(matrix / np.outer(units, units), vector / units, rcond=1e-15)[0] / units
 
 
+def _fit_locally(problem: Problem, examples: Sequence[tuple[np.ndarray, np.ndarray]], penalty: float) -> _Descent:
+    """One task's own optimum. Rows of a single class, as in a table sorted by label, have none."""
+    descent = _Descent(problem, sum(len(y) for _, y in examples), np.zeros(problem.size), penalty)
+    classes = {label for _, y in examples for label in np.unique(y)}
+    for _ in range(WARM_START_STEPS):
+        if descent.done or len(classes) < 2:
+            break
+        descent.advance(sum(problem.derivatives(x, y, descent.point) for x, y in examples))
+    return descent
+
+
 def _warm_starts(blocks: Blocks, problems: Sequence[Problem]) -> list[_Descent]:
     """Begin at the curvature-weighted mean of the optima that the tasks find on their own rows.
 
@@ -123,10 +141,7 @@ def _warm_starts(blocks: Blocks, problems: Sequence[Problem]) -> list[_Descent]:
                 rows[i] += len(y)
         sums = []
         for problem, examples, count in zip(problems, held, rows):
-            descent = _Descent(problem, sum(len(y) for _, y in examples), np.zeros(problem.size), penalty)
-            for _ in range(WARM_START_STEPS):
-                if not descent.done:
-                    descent.advance(sum(problem.derivatives(x, y, descent.point) for x, y in examples))
+            descent = _fit_locally(problem, examples, penalty)
             sums += [[count], descent.hessian @ descent.point, descent.hessian.ravel()]
         return np.concatenate(sums)
 

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from tablewright.models import logistic
+from tablewright.jobs.datasets import PAYMENT_FEATURES
+from tablewright.models import logistic, newton
 from tablewright.models.boosted import fit_boosted
 from tablewright.models.importance import permutation_importance, tree_importance
 from tablewright.models.knn import knn_classify
@@ -39,9 +40,19 @@ def test_newton_and_lbfgs_reach_the_same_optimum(planted, monkeypatch, label, mu
     assert values(model.transform(planted), "prediction") == list(optimum.predict(table[FEATURES]))
 
 
-def test_partitions_that_each_hold_one_class(planted):
-    separated = fit_logistic(planted.repartition(7, "grade"), FEATURES, "grade")
-    np.testing.assert_allclose(separated.weights, fit_logistic(planted, FEATURES, "grade").weights, atol=1e-3)
+@pytest.mark.parametrize("label", ["y", "grade"])
+def test_a_table_partitioned_by_class_still_takes_few_passes(planted, monkeypatch, label):
+    monkeypatch.setattr(newton, "MAX_PASSES", 12)
+    separated = fit_logistic(planted.repartitionByRange(7, label, "id"), FEATURES, label)
+    np.testing.assert_allclose(separated.weights, fit_logistic(planted, FEATURES, label).weights, atol=1e-3)
+
+
+def test_a_misleading_warm_start_is_given_up(spark, large_data_dir, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 15)
+    payments = spark.read.parquet(f"{large_data_dir}/card_payments.parquet").dropna()
+    in_order = payments.repartitionByRange(16, "is_fraud", "v1")
+    first, second = (fit_logistic(layout, PAYMENT_FEATURES, "is_fraud") for layout in (payments, in_order))
+    np.testing.assert_allclose(first.weights, second.weights, atol=1e-4)
 
 
 @pytest.mark.parametrize("fit", [fit_logistic, fit_boosted])
