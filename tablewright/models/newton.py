@@ -14,8 +14,12 @@ import numpy as np
 from tablewright.plans.blocks import Blocks
 
 MAX_PASSES = 100
+# A descent ends when its next step promises less than this, or little more than the objective's noise.
+TOLERANCE = 1e-6
+NOISE = 1e-12
 WARM_START_ROWS = 50_000
 WARM_START_STEPS = 20
+MIN_LOCAL_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -79,7 +83,7 @@ class Problem:
 
 
 class _Descent:
-    """One problem's progress. A step that fails to lower the objective is shortened.
+    """One problem's progress. A step that fails to lower the objective is shortened, ever more sharply.
 
     A start that is worse than zero weights is given up instead, since it need not lie downhill.
     """
@@ -89,22 +93,21 @@ class _Descent:
         self.accepted, self.objective = np.zeros(problem.size), rows * math.log(len(problem.classes))
         self.hessian = np.diag(self.penalty)
         self.point, self.done = start, not (rows and problem.size)
-        self.at_start = True
+        self.kept_on_failure = 0.0
 
     def advance(self, derivatives: np.ndarray) -> None:
         size = len(self.point)
         objective = derivatives[0] + self.penalty @ self.point**2 / 2
-        if objective > self.objective * (1 + 1e-12) and (self.point != self.accepted).any():
-            # Far from the optimum the loss grows linearly, so its excess tells how far the step overshot.
-            kept = 0.0 if self.at_start else min(0.5, self.objective / objective)
-            self.point = self.accepted + (self.point - self.accepted) * kept
+        if objective > self.objective * (1 + NOISE) and (self.point != self.accepted).any():
+            self.point = self.accepted + (self.point - self.accepted) * self.kept_on_failure
+            self.kept_on_failure /= 2
             return
-        self.at_start = False
         gradient = derivatives[1 : size + 1] + self.penalty * self.point
         self.hessian = derivatives[size + 1 :].reshape(size, size) + np.diag(self.penalty)
         step = _solve(self.hessian, gradient)
         self.accepted, self.objective, self.point = self.point, objective, self.point - step
-        self.done = gradient @ step < 1e-3 + 1e-11 * objective
+        self.done = gradient @ step < TOLERANCE + 10 * NOISE * objective
+        self.kept_on_failure = 0.5
 
 
 def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
@@ -128,7 +131,8 @@ def _warm_starts(blocks: Blocks, problems: Sequence[Problem]) -> list[_Descent]:
 
     This only saves passes. The descent that follows uses every row.
     """
-    penalty = 1 / (blocks.partitions or 1)
+    # The tasks share the penalty, but each keeps enough to stay finite where its rows are separable.
+    penalty = max(1 / (blocks.partitions or 1), MIN_LOCAL_PENALTY)
 
     def local_optima(task_blocks: Iterator[np.ndarray]) -> np.ndarray:
         held = [[] for _ in problems]
