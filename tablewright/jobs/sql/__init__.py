@@ -3,7 +3,12 @@
 from importlib.resources import files
 
 
+def statement(job: str) -> str:
+    """One job's SQL, over views named after the tables."""
+    return files(__name__).joinpath(f"{job}.sql").read_text(encoding="utf-8")
+
+
 def statements() -> dict[str, str]:
-    """The SQL of each job that has one, over views named after the tables."""
-    found = sorted((path for path in files(__name__).iterdir() if path.name.endswith(".sql")), key=str)
-    return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in found}
+    """The SQL of each job that has one."""
+    jobs = sorted(path.name.removesuffix(".sql") for path in files(__name__).iterdir() if path.name.endswith(".sql"))
+    return {job: statement(job) for job in jobs}

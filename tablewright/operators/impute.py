@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from tablewright.steps import Step
 
 STRATEGIES = ("mean", "median", "max", "min")
 MISSING_CATEGORY = "Missing"
+# Spark numbers grouping sets by the bits of a long.
+MAX_GROUPING_SETS = 63
 
 
 @dataclass(eq=False)
@@ -111,7 +114,10 @@ def fit_mode(df: DataFrame, columns: Sequence[str]) -> FillConstant:
 
     Values are counted by grouping, because Spark's ``mode`` holds them all in one task.
     """
-    names = [quoted(name) for name in columns]
-    counts = blank_missing(df, columns).groupingSets([[name] for name in names], *names).agg(F.expr("count(*) AS _n"))
-    winners = [f"STRING(min(IF({name} IS NULL, NULL, struct(-_n, {name} AS value))).value)" for name in names]
-    return FillConstant(dict(zip(columns, counts.selectExpr(*winners).first())))
+    modes = {}
+    for batch in batched(columns, MAX_GROUPING_SETS):
+        names = [quoted(name) for name in batch]
+        grouped = blank_missing(df, batch).groupingSets([[name] for name in names], *names)
+        winners = [f"STRING(min(IF({name} IS NULL, NULL, struct(-_n, {name} AS value))).value)" for name in names]
+        modes.update(zip(batch, grouped.agg(F.expr("count(*) AS _n")).selectExpr(*winners).first()))
+    return FillConstant(modes)

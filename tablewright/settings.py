@@ -142,8 +142,8 @@ class Settings:
                 raise ValueError(message)
 
     def _check_columns(self) -> None:
-        treated = {*self.one_hot, *self.binned, *self.outliers}
-        uses = Counter([*self.passengers, *self.declared, *self.remove, *treated])
+        treated = {*self.binned, *self.outliers}
+        uses = Counter([*self.passengers, *self.declared, *self.remove, *self.one_hot, *treated])
         if conflicts := sorted(name for name, count in uses.items() if count > 1):
             raise ValueError(f"the columns {conflicts} have conflicting roles")
 

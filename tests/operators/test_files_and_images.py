@@ -90,6 +90,15 @@ def test_images_are_centred_on_a_transparent_square(spark, frame, files, tmp_pat
     np.testing.assert_array_equal(read_png(stored["../a.jpg.png"]), expected)
 
 
+@pytest.mark.parametrize("interlaced", [False, True])
+def test_gray_with_alpha_keeps_every_pixel(spark, frame, files, tmp_path, interlaced):
+    samples = RGB[:, :3, :2] | 1
+    manifest = frame("split string, file_name string", [("test", "a")])
+    resize_images(spark, manifest, files({"a": png(samples, interlaced)}), str(tmp_path), size=256)
+    (stored,) = values(spark.read.parquet(f"{tmp_path}/images"), "png")
+    np.testing.assert_array_equal(read_png(stored)[125:130, 126:129], samples[..., [0, 0, 0, 1]])
+
+
 def test_no_readable_image_gives_no_tensors(spark, frame, files, tmp_path, reports):
     manifest = frame("split string, file_name string, category int", [("train", "text", 1), ("train", "gone", 0)])
     assert rows(build_tensors(spark, manifest, files({"text": b"hello"}), str(tmp_path))) == []

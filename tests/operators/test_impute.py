@@ -32,6 +32,11 @@ def test_modes_break_ties_in_the_column_s_own_order(frame):
     assert rows(fit_mode(table, table.columns).transform(table))[-1] == (2, "", None)
 
 
+def test_modes_of_a_wide_table(spark):
+    table = spark.range(3).selectExpr(*(f"{i} + id % 2 AS c{i}" for i in range(70)))
+    assert fit_mode(table, table.columns).values == {f"c{i}": str(i) for i in range(70)}
+
+
 def test_constants_keep_the_column_s_type(frame):
     table = frame("n int, x double, t string", [(None, INF, None)])
     filled = FillCategory(["t"]).transform(FillConstant({"n": 0, "x": 0}).transform(table))

@@ -8,13 +8,14 @@ import numpy as np
 COLOUR_TYPES = {1: 0, 2: 4, 3: 2, 4: 6}
 
 
-def png(samples: np.ndarray) -> bytes:
+def png(samples: np.ndarray, interlaced: bool = False) -> bytes:
     """A file of rows by columns by channels, 8 or 16 bits deep, each row filtered against its left."""
     height, width, channels = samples.shape
-    stored = samples.astype(samples.dtype.newbyteorder(">")).view(np.uint8)
-    differences = np.diff(stored, axis=1, prepend=np.zeros_like(stored[:, :1]))
-    header = struct.pack(">IIBBBBB", width, height, 8 * samples.itemsize, COLOUR_TYPES[channels], 0, 0, 0)
-    scanlines = b"".join(b"\1" + row.tobytes() for row in differences)
+    a = samples.astype(samples.dtype.newbyteorder(">")).view(np.uint8)
+    passes = [a[::8, ::8], a[::8, 4::8], a[4::8, ::4], a[::4, 2::4], a[2::4, ::2], a[::2, 1::2], a[1::2]]
+    lines = [row for part in (passes if interlaced else [a]) for row in part if row.size]
+    scanlines = b"".join(b"\1" + np.diff(row, axis=0, prepend=np.uint8(0)).tobytes() for row in lines)
+    header = struct.pack(">IIBBBBB", width, height, 8 * samples.itemsize, COLOUR_TYPES[channels], 0, 0, interlaced)
     chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(scanlines), b"IEND"]
     return b"\x89PNG\r\n\x1a\n" + b"".join((len(c) - 4).to_bytes(4) + c + zlib.crc32(c).to_bytes(4) for c in chunks)
 

@@ -109,6 +109,17 @@ def test_a_backfill_resumes_without_refitting(spark, small_data_dir, tmp_path):
     assert sorted((tmp_path / "model").rglob("*")) == saved
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    job = store_once(replay(spark.range(10), str(tmp_path)), "id", Fill({}), str(tmp_path))
+    query = job.start("0 seconds")
+    try:
+        spark.range(5, 20, numPartitions=1).write.mode("append").parquet(f"{tmp_path}/arrivals")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(rows(job.stored())) == [(i,) for i in range(20)]
+
+
 def test_a_table_is_replayed_in_several_batches(spark, tmp_path):
     stream = replay(spark.range(100), str(tmp_path), batches=3)
     assert store_once(stream, "id", Fill({}), str(tmp_path)).catch_up().count() == 100

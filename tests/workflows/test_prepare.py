@@ -41,6 +41,7 @@ def raw(spark):
         ({"null_threshold": 80}, "null_threshold"),
         ({"dates": "x", "json": "x"}, "conflicting roles"),
         ({"one_hot": "y"}, "conflicting roles"),
+        ({"one_hot": "x", "outliers": "x"}, "conflicting roles"),
         ({"null_treshold": 0.5}, "unknown setting"),
     ],
 )
