@@ -31,7 +31,7 @@ def heat_index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     """Keep one current document per site and hour while heat-demand files are resent and revised."""
     folder = datasets.output_folder(spark, output_dir, "heat_index_upsert")
     files = replay(datasets.table(spark, data_dir, "heat_feed_files"), folder)
-    return keep_current_lines(files, folder, period="month").catch_up().select("site_id", *FIELDS, "file_name")
+    return keep_current_lines(files, folder, period="week").catch_up().select("site_id", *FIELDS, "file_name")
 
 
 def stream_prepare_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -16,8 +16,7 @@ from tablewright.sources.search_index import document_id
 from tablewright.sources.tables import read_stored
 from tablewright.streaming.job import StreamJob
 
-# How many leading characters of an ISO time name its day or its month.
-PERIODS = {"day": 10, "month": 7}
+PERIODS = ("day", "week", "month")
 MAX_PERIODS_PER_BATCH = 100_000
 
 
@@ -68,7 +67,9 @@ def keep_current_lines(
     """
     require_choice("period", period, PERIODS)
     table, pending = (replaceable(files.sparkSession, folder, name) for name in ("table", "pending"))
-    parsed = parse_feed(files, utc_offset_hours).withColumn("period", F.substring("date", 1, PERIODS[period]))
+    day = F.col("date").try_cast("date")
+    first_day = day if period == "day" else F.trunc(day, period)
+    parsed = parse_feed(files, utc_offset_hours).withColumn("period", first_day.cast("string"))
     schema = good_lines(parsed).schema
 
     def upsert(lines: DataFrame, batch_id: int) -> None:
