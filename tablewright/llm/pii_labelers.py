@@ -23,6 +23,8 @@ GIVEN_NAMES = _any_of(
 STREET_WORDS = _any_of("Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Way")
 IMPERSONAL_WORDS = _any_of("Airport Bank Company Foundation Hotel Inc Institute License Ltd Museum Prize University")
 TITLES = _any_of("Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Sr Sra")
+CARD_CUES = "amex card carte credit debit karte mastercard tarjeta visa"
+PHONE_CUES = "call fax mobile phone tel telefon telephone"
 
 
 class Kind(NamedTuple):
@@ -61,21 +63,29 @@ KINDS = {
         typical=r"^(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})$",
         listed=r"^(?:3[47]|4|5[1-5]|6011|65)(?:[ -]?[0-9]){12,15}$",
         unreal=r"^97[89](?:-?[0-9]){10}$|^(?:(?:19|20)[0-9]{2}[ -]?)++$",
-        cues="amex card carte credit debit karte mastercard tarjeta visa",
+        cues=CARD_CUES,
     ),
     "phone": Kind(
         r"\+[0-9][ ().0-9-]+[0-9]",
         typical=r"^\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]){5,10}$",
         listed=r"^\+(?:1|33|34|44|49)[ (.-]",
         unreal=r"^\+[0-9]++\.[0-9]++$",
-        cues="call fax mobile phone tel telefon telephone",
+        cues=PHONE_CUES,
+    ),
+    # A card number that stands next to other digits, with which the base pattern runs it together.
+    "card_like": Kind(
+        r"[0-9](?<![0-9]{2})[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
+        typical=r"^[0-9-]++$",
+        listed=r"^(?:4|5[1-5]|6011|65)",
+        unreal=r"^(?:(?:19|20)[0-9]{2}[ -]?)++$",
+        cues=CARD_CUES,
     ),
     "local_phone": Kind(
         r"(?:\([0-9]{3}\) ?|[0-9](?<![0-9]{2})[0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
         typical=r"^\(|^[0-9]{3}([.-])[0-9]{3}\1",
         listed=r"^\(?(?:202|212|213|305|312|415|617|713)",
         unreal=r"^\(?8(?:00|33|44|55|66|77|88)",
-        cues="call fax mobile phone tel telefon telephone",
+        cues=PHONE_CUES,
     ),
     "national_id": Kind(
         r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])",
