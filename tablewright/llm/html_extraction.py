@@ -36,7 +36,7 @@ KIND_PRIORS = {
     "link tag": 0.3,
     "other tag": 0.1,
 }
-ZONE_ODDS = {"article": 4.0, "unmarked": 1.0, "outside": 0.001}
+ZONE_ODDS = {"article": 30.0, "unmarked": 1.0, "outside": 0.001}
 
 
 def _training_tokens(page: str, content: str | None) -> Iterator[tuple[str, str, int, bool]]:
@@ -52,11 +52,17 @@ def _training_tokens(page: str, content: str | None) -> Iterator[tuple[str, str,
         agreement = [token.words * (1 if " ".join(token.text.split()) in wanted else -1) for token in tokens]
         visible = [score if token.zone != "furniture" else 0 for score, token in zip(agreement, tokens)]
         inside = [at for at in range(*best_region(visible)) if visible[at]]
-    for at, token in enumerate(tokens if inside else ()):
-        is_content = inside[0] <= at <= inside[-1] and token.zone != "furniture"
+    if not inside:
+        return
+    # The tags of the first and last block belong to the content; those of the container around them do not.
+    borders = [at for at, token in enumerate(tokens) if token.words or token.kind in ("other tag", "list tag")]
+    before = max((at for at in borders if at < inside[0]), default=-1)
+    after = min((at for at in borders if at > inside[-1]), default=len(tokens))
+    for at, token in enumerate(tokens):
+        is_content = before < at < after and token.zone != "furniture"
         count = 1 if token.kind.endswith("tag") else token.words
         if token.zone in ("article", "outside"):
-            yield token.zone, token.kind, count, is_content
+            yield token.zone, token.kind, count, token.zone == "article" if content is None else is_content
         if token.zone != "furniture" or token.kind.endswith(("tag", "link")):
             yield "unmarked", token.kind, count, is_content
 
