@@ -4,18 +4,20 @@ Patterns propose candidate spans and the labelers of ``pii_labelers`` vote on th
 whole corpus, ``label_model`` estimates each labeler's reliability and trains the classifier that decides.
 """
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import column, number, weighted_sum
-from tablewright.llm import label_model, pii_labelers
-from tablewright.llm.frames import attach, bind, keyed_texts, text_of, unused_name
-from tablewright.llm.pii_labelers import KINDS
+from tablewright.functions.expressions import column
+from tablewright.llm import label_model
+from tablewright.llm.frames import bind, text_of
+from tablewright.llm.pii_labelers import KINDS, KINDS_WITHOUT_DIGITS, LABELERS, TRAITS, Candidate
 from tablewright.plans.bounded import collect_bounded
-from tablewright.plans.storage import materialize
 from tablewright.reporting import report
 
 CONTEXT_CHARS = 40
@@ -25,79 +27,111 @@ MIN_CARD_DIGITS = 13
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Logistic weights on a candidate's votes and traits, with the labelers' estimated reliabilities."""
+    """Logistic ``weights`` on a candidate's votes and then its traits, with an intercept for each kind."""
 
     reliabilities: dict[str, float]
-    weights: dict[str, float]
-    intercept: float
-
-    def probability(self) -> Column:
-        """That a row of ``candidate_spans`` is personal data."""
-        log_odds = f"{weighted_sum(list(self.weights), list(self.weights.values()))} + {number(self.intercept)}"
-        return 1 / (1 + F.exp(-F.expr(log_odds)))
-
-
-def candidate_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per match of each kind's pattern, with its offsets, whether it is ``base``, its votes and traits."""
-
-    def matches_of(name: str, pattern: str) -> Column:
-        def with_gaps(values: Column) -> Column:
-            def match(gaps: Column, value: Column, at: Column) -> Column:
-                step = F.concat(gaps[at], value)
-                fields = {
-                    "kind": F.lit(name),
-                    "number": at,
-                    "value": value,
-                    "chars": F.length(step),
-                    "bytes": F.octet_length(step),
-                    "before": F.right(gaps[at], F.lit(CONTEXT_CHARS)),
-                    "after": F.left(gaps[at + 1], F.lit(CONTEXT_CHARS)),
-                }
-                return F.struct(*(field.alias(label) for label, field in fields.items()))
-
-            split = F.when(F.size(values) > 0, F.split("text", pattern))
-            return bind(split, lambda gaps: F.transform(values, lambda value, at: match(gaps, value, at)))
-
-        searched = F.when(F.col("text").contains("@"), F.col("text")).otherwise("") if name == "email" else "text"
-        return bind(F.regexp_extract_all(searched, F.lit(pattern), 0), with_gaps)
-
-    every_kind = F.concat(*(matches_of(name, kind.pattern) for name, kind in KINDS.items()))
-    matches = keyed_texts(docs, key, text).select("doc", "digest", F.inline_outer(every_kind))
-    distinct = matches.where(F.coalesce("number", F.lit(-1)) >= 0).distinct()
-
-    so_far = Window.partitionBy("doc", "digest", "kind").orderBy("number")
-    ended = distinct.withColumns({"end": F.sum("chars").over(so_far), "byte_end": F.sum("bytes").over(so_far)})
-    worthwhile = ended.where((F.col("kind") != "card") | (F.length(pii_labelers.digits()) >= MIN_CARD_DIGITS))
-    described = {
-        "start": F.col("end") - F.length("value"),
-        "byte_start": F.col("byte_end") - F.octet_length("value"),
-        "base": pii_labelers.is_base(),
-    }
-    judged = worthwhile.withColumns(described | pii_labelers.votes() | pii_labelers.traits())
-    return judged.drop("number", "value", "chars", "bytes", "before", "after")
-
-
-def fit_span_classifier(candidates: DataFrame) -> SpanClassifier:
-    """Learn from all ``candidate_spans``. Only the count of each pattern of votes and traits is collected."""
-    labelers, traits = list(pii_labelers.votes()), list(pii_labelers.traits())
-    possible = len(KINDS) << len(labelers) + len(traits) - len(KINDS)
-    rows = sorted(collect_bounded(candidates.groupBy(*labelers, *traits).count(), possible, "patterns of votes"))
-    table = np.array(rows, float).reshape(len(rows), len(labelers) + len(traits) + 1)
-    features, counts = np.column_stack([table[:, :-1], np.ones(len(rows))]), table[:, -1]
-
-    reliabilities, beliefs = label_model.estimate_reliabilities(table[:, : len(labelers)], counts)
-    assumed = [label_model.PRIOR_RELIABILITY] * len(labelers) + [0.5] * len(traits) + [label_model.BASE_RATE]
-    *weights, intercept = label_model.fit_soft_logistic(features, beliefs, counts, label_model.logit(np.array(assumed)))
-    reliable = report("labeler_reliabilities", **dict(zip(labelers, reliabilities.tolist())))
-    return SpanClassifier(reliable, dict(zip([*labelers, *traits], map(float, weights))), float(intercept))
+    weights: list[float]
+    intercepts: list[float]
+
+    def probability(self, candidate: Column) -> Column:
+        """That one of the ``candidate_spans`` is personal data."""
+        terms = F.zip_with(candidate["features"], F.lit(self.weights), lambda value, weight: value * weight)
+        log_odds = F.aggregate(terms, F.lit(self.intercepts)[candidate["rank"]], lambda total, term: total + term)
+        return 1 / (1 + F.exp(-log_odds))
+
+    def spans(self, text: Column) -> Column:
+        """The text's spans of personal data, as ``find_personal_data`` describes them."""
+
+        def judged(candidate: Column) -> Column:
+            return candidate.withField("probability", self.probability(candidate))
+
+        def outermost(spans: Column) -> Column:
+            def stays(reach: Column, span: Column, at: Column) -> Column:
+                return span["base"] | (span["end"] > F.coalesce(F.get(reach, at - 1), F.lit(0)))
+
+            reaches = _running(spans["end"], F.greatest)
+            return bind(reaches, lambda reach: F.filter(spans, lambda span, at: stays(reach, span, at)))
+
+        scored = F.transform(candidate_spans(text), judged)
+        accepted = F.filter(scored, lambda span: span["base"] | (span["probability"] > 0.5))
+        widest_first = _sorted_by(accepted, lambda span: (span["start"], -span["end"], ~span["base"], span["rank"]))
+        ordered = _sorted_by(bind(widest_first, outermost), lambda span: (span["start"], span["rank"]))
+        return F.transform(ordered, lambda span: span.dropFields("rank", "features"))
+
+
+def _sorted_by(items: Column, key: Callable[[Column], tuple[Column, ...]]) -> Column:
+    return F.sort_array(F.transform(items, lambda item: F.struct(*key(item), item.alias("item"))))["item"]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of an array of counts. Each pass doubles the stretch that an element covers."""
+
+    def widen(so_far: Column, level: Column) -> Column:
+        stride = F.pow(2, level).cast("int")
+        return F.transform(so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - stride), F.lit(0))))
+
+    return bind(values, lambda all_: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(all_) + 1))), all_, widen))
+
+
+def _candidates_of(kind: str, values: Column, gaps: Column) -> Column:
+    """The matches of one kind, placed by the lengths of the ``gaps`` of text around them."""
+
+    def describe(ends: Column, value: Column, at: Column) -> Column:
+        context = F.right(gaps[at], F.lit(CONTEXT_CHARS)), F.left(gaps[at + 1], F.lit(CONTEXT_CHARS))
+        candidate = Candidate(kind, value, *context)
+        fields = {
+            "kind": F.lit(kind),
+            "start": ends[0][at] - F.length(value),
+            "end": ends[0][at],
+            "byte_start": ends[1][at] - F.octet_length(value),
+            "byte_end": ends[1][at],
+            "base": candidate.is_base(),
+            "rank": F.lit(list(KINDS).index(kind)),
+            "features": F.concat(candidate.votes(), candidate.traits()),
+        }
+        described = F.struct(*(field.alias(name) for name, field in fields.items()))
+        return F.when(F.length(candidate.digits) >= MIN_CARD_DIGITS, described) if kind == "card" else described
+
+    def ends_by(measure: Callable[[Column], Column]) -> Column:
+        return _running(F.transform(values, lambda value, at: measure(gaps[at]) + measure(value)), operator.add)
+
+    both_ends = F.array(ends_by(F.length), ends_by(F.octet_length))
+    return bind(both_ends, lambda ends: F.transform(values, lambda value, at: describe(ends, value, at)))
+
+
+def candidate_spans(text: Column) -> Column:
+    """Every match of each kind's pattern: its offsets, whether it is ``base``, and its votes and traits."""
+
+    def matches(kind: str, has_digit: Column) -> Column:
+        def placed(values: Column) -> Column:
+            return F.when(F.size(values) > 0, bind(F.split(text, pattern), partial(_candidates_of, kind, values)))
+
+        pattern = KINDS[kind].pattern
+        possible = text.contains("@") if kind == "email" else has_digit | (kind in KINDS_WITHOUT_DIGITS)
+        return F.when(possible, bind(F.regexp_extract_all(text, F.lit(pattern), 0), placed))
+
+    by_kind = bind(text.rlike("[0-9]"), lambda has_digit: F.array(*(matches(kind, has_digit) for kind in KINDS)))
+    return F.array_compact(F.flatten(F.array_compact(by_kind)))
+
+
+def fit_span_classifier(docs: DataFrame, text: str = "text") -> SpanClassifier:
+    """Learn from the candidates in all texts. Only the count of each pattern of votes and traits is collected."""
+    # For a plain ``inline`` Spark adds a filter on the list's size, which would search the text again.
+    candidates = docs.select(F.inline_outer(candidate_spans(text_of(text)))).where("rank IS NOT NULL")
+    width = len(LABELERS) + len(TRAITS)
+    patterns = sorted(collect_bounded(candidates.groupBy("features", "rank").count(), len(KINDS) << width, "patterns"))
+    table = np.array([[*features, rank, count] for features, rank, count in patterns], int).reshape(-1, width + 2)
+    features, counts = np.column_stack([table[:, :width], np.eye(len(KINDS))[table[:, width]]]), table[:, -1]
+
+    reliabilities, beliefs = label_model.estimate_reliabilities(table[:, : len(LABELERS)], counts)
+    assumed = np.repeat([label_model.PRIOR_RELIABILITY, 0.5, label_model.BASE_RATE], [*map(len, (LABELERS, TRAITS, KINDS))])
+    fitted = label_model.fit_soft_logistic(features, beliefs, counts, label_model.logit(assumed)).tolist()
+    reliable = report("labeler reliabilities", **dict(zip(LABELERS, reliabilities.tolist())))
+    return SpanClassifier(reliable, fitted[:width], fitted[width:])
 
 
 def find_personal_data(
-    docs: DataFrame,
-    key: str = "doc_id",
-    text: str = "text",
-    output: str = "spans",
-    classifier: SpanClassifier | None = None,
+    docs: DataFrame, text: str = "text", output: str = "spans", classifier: SpanClassifier | None = None
 ) -> DataFrame:
     """Add each whole text's spans of personal data, ordered by start and then as in ``KINDS``.
 
@@ -106,45 +140,29 @@ def find_personal_data(
     or phone number that passes its check. Base spans always stay. Others stay if the classifier, by default
     fitted on these documents, accepts them and they lie in no other span.
 
-    A null or empty text has no spans. Null and repeated ids change nothing, and repeated rows are counted once
-    in fitting. The texts are scanned once for candidates, and what is stored of those holds no text.
+    Every row is judged on its own, so no text is shuffled and ids do not matter. A null or empty text has no
+    spans, and repeated rows count again in fitting.
     """
-    candidates = materialize(candidate_spans(docs, key, text))
-    classifier = classifier or fit_span_classifier(candidates)
-    accepted = candidates.withColumn("probability", classifier.probability()).where("base OR probability > 0.5")
+    return docs.withColumn(output, (classifier or fit_span_classifier(docs, text)).spans(text_of(text)))
 
-    rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-    widest_first = Window.partitionBy("doc", "digest").orderBy("start", F.desc("end"), F.desc("base"), rank)
-    reach = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-    outermost = accepted.withColumn("reach", reach).where("base OR end > coalesce(reach, 0)")
-    span = F.struct("kind", "start", "end", "byte_start", "byte_end", "base", "probability")
-    ordered = F.sort_array(F.collect_list(F.struct("start", rank.alias("rank"), span.alias("span"))))
-    per_text = outermost.groupBy("doc", "digest").agg(ordered["span"].alias("found"))
 
-    marked, found = attach(docs, key, text, per_text)
-    return marked.withColumn(output, F.coalesce(found, F.array())).drop(found)
-
-
-def mask_personal_data(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", classifier: SpanClassifier | None = None
-) -> DataFrame:
+def mask_personal_data(docs: DataFrame, text: str = "text", classifier: SpanClassifier | None = None) -> DataFrame:
     """Replace every span of ``find_personal_data`` by its kind, such as ``[EMAIL]``. Other texts stay as they are."""
-    name = unused_name(docs, "_spans")
-    spans = F.col(name)
+    data = text_of(text).cast("binary")
 
-    def masked(data: Column) -> Column:
-        def gap(start: Column, end: Column) -> Column:
-            return data.substr((start + 1).cast("int"), (end - start).cast("int")).cast("string")
+    def gap(start: Column, end: Column) -> Column:
+        return data.substr(start + 1, end - start).cast("string")
 
-        def around(ends: Column) -> Column:
-            # With the ends sorted on their own, text is uncovered exactly from one end to the next start.
-            def up_to(span: Column, at: Column) -> Column:
-                label = F.concat(gap(ends[at], span["byte_start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
-                return F.when(ends[at] <= span["byte_start"], label)
+    def around(spans: Column, ends: Column) -> Column:
+        # With the ends sorted on their own, text is uncovered exactly from one end to the next start.
+        def up_to(span: Column, at: Column) -> Column:
+            label = F.concat(gap(ends[at], span["byte_start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(ends[at] <= span["byte_start"], label)
 
-            return F.concat(F.array_join(F.transform(spans, up_to), ""), gap(F.element_at(ends, -1), F.length(data)))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), gap(F.element_at(ends, -1), F.length(data)))
 
-        return bind(F.array_prepend(F.sort_array(spans["byte_end"]), F.lit(0).cast("long")), around)
+    def masked(spans: Column) -> Column:
+        ends = F.array_prepend(F.sort_array(spans["byte_end"]), 0)
+        return F.when(F.size(spans) > 0, bind(ends, partial(around, spans))).otherwise(column(text))
 
-    rewritten = F.when(F.size(spans) > 0, bind(text_of(text).cast("binary"), masked)).otherwise(column(text))
-    return find_personal_data(docs, key, text, name, classifier).withColumn(text, rewritten).drop(name)
+    return docs.withColumn(text, bind((classifier or fit_span_classifier(docs, text)).spans(text_of(text)), masked))

@@ -1,7 +1,7 @@
 """The kinds of personal data, and the labelers that vote on a candidate span of each.
 
-A labeler sees the columns ``kind``, ``value``, and the text just ``before`` and ``after`` it. It votes 1 for
-personal data, -1 against, or 0 to abstain. None has to be right often; its reliability is learned.
+A labeler votes 1 for personal data, -1 against, or 0 to abstain. None has to be right often, since its
+reliability is learned.
 """
 
 from typing import NamedTuple
@@ -124,76 +124,73 @@ KINDS = {
     ),
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
+KINDS_WITHOUT_DIGITS = ("email", "secret", "name")
 # Words that announce a number or code that belongs to a thing.
 COUNTER_CUES = "build commit doi invoice isbn order release serial sku tracking version"
 
-
-def by_kind(values: dict[str, Column], otherwise) -> Column:
-    """The value that belongs to the candidate's kind."""
-    chosen = F
-    for kind, value in values.items():
-        chosen = chosen.when(F.col("kind") == kind, value)
-    return chosen.otherwise(otherwise)
-
-
-def digits() -> Column:
-    """The candidate's digits alone."""
-    return F.regexp_replace("value", "[^0-9]", "")
-
-
-def _passes_luhn() -> Column:
+SUPPORTING = ("valid", "typical", "listed", "announced")
+OPPOSING = ("monotonous", "unreal", "counter_cue", "embedded")
+LABELERS = (*SUPPORTING, *OPPOSING)
+TRAITS = ("few_digits", "many_digits", "separated", "after_colon")
+
+
+class Candidate(NamedTuple):
+    """A match of one kind's pattern, with the text just before and after it."""
+
+    kind: str
+    value: Column
+    before: Column
+    after: Column
+
+    @property
+    def digits(self) -> Column:
+        return F.regexp_replace(self.value, "[^0-9]", "")
+
+    def is_base(self) -> Column:
+        """Whether it is of a base kind and passes that kind's check."""
+        match self.kind:
+            case "ip":
+                return self.value.rlike(r"^(?:(?=[0-9])0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?(?:\.|$)){4}$")
+            case "card":
+                return F.when(F.length(self.digits).between(14, 19), _passes_luhn(self.value)).otherwise(False)
+            case "phone":
+                return F.length(self.digits).between(10, 15)
+        return F.lit(self.kind == "email")
+
+    def votes(self) -> Column:
+        """The votes of the ``LABELERS``: three by regular expression, two by gazetteer and three by context."""
+        kind = KINDS[self.kind]
+        fires = {
+            "valid": self.is_base(),
+            "typical": self.value.rlike(kind.typical),
+            "monotonous": self.digits.rlike(r"^(.)\1{6,}+$|^0?123456789"),
+            "listed": self.value.rlike(kind.listed),
+            "unreal": self.value.rlike(kind.unreal),
+            "announced": self._follows(kind.cues),
+            "counter_cue": self._follows(COUNTER_CUES),
+            "embedded": self.before.rlike(r"(?:[\p{L}0-9_]|[0-9][.,])\z")
+            | self.after.rlike(r"^(?:[\p{L}0-9_]|[.,][0-9])"),
+        }
+        return F.array(*(fires[name].cast("int") * (1 if name in SUPPORTING else -1) for name in LABELERS))
+
+    def traits(self) -> Column:
+        """The ``TRAITS``, which let the final classifier judge where the labelers abstain."""
+        found = {
+            "few_digits": F.length(self.digits).between(1, 6),
+            "many_digits": F.length(self.digits) > 19,
+            "separated": self.value.rlike("[ -]"),
+            "after_colon": self.before.rlike(r": ?\z"),
+        }
+        return F.array(*(found[name].cast("int") for name in TRAITS))
+
+    def _follows(self, words: str) -> Column:
+        return self.before.rlike(rf"(?i)\b{_any_of(words)}\b(?:\W++\w++){{0,2}}\W*+$")
+
+
+def _passes_luhn(value: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         product = digit.cast("int") * (place % 2 + 1)
         return F.when(product > 9, product - 9).otherwise(product)
 
-    terms = F.transform(F.regexp_extract_all(F.reverse("value"), F.lit("[0-9]"), 0), weighted)
+    terms = F.transform(F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), 0), weighted)
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
-
-
-def is_base() -> Column:
-    """Whether the candidate is of a base kind and passes that kind's check."""
-    checks = {
-        "email": F.lit(True),
-        "ip": F.col("value").rlike(r"^(?:(?=[0-9])0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?(?:\.|$)){4}$"),
-        "card": F.when(F.length(digits()).between(14, 19), _passes_luhn()).otherwise(False),
-        "phone": F.length(digits()).between(10, 15),
-    }
-    return by_kind(checks, False)
-
-
-def votes() -> dict[str, Column]:
-    """Every labeler's vote: three by regular expression, two by gazetteer and three by context."""
-    value, before, after = F.col("value"), F.col("before"), F.col("after")
-
-    def matches(field: str) -> Column:
-        return by_kind({name: value.rlike(getattr(kind, field)) for name, kind in KINDS.items()}, False)
-
-    def announced(words: str) -> Column:
-        return before.rlike(rf"(?i)\b{_any_of(words)}\b(?:\W++\w++){{0,2}}\W*+$")
-
-    supporting = {
-        "valid": is_base(),
-        "typical": matches("typical"),
-        "listed": matches("listed"),
-        "announced": by_kind({name: announced(kind.cues) for name, kind in KINDS.items()}, False),
-    }
-    opposing = {
-        "monotonous": digits().rlike(r"^(.)\1{6,}+$|^0?123456789"),
-        "unreal": matches("unreal"),
-        "counter_cue": announced(COUNTER_CUES),
-        "embedded": before.rlike(r"(?:[\p{L}0-9_]|[0-9][.,])\z") | after.rlike(r"^(?:[\p{L}0-9_]|[.,][0-9])"),
-    }
-    return {name: vote.cast("int") for name, vote in supporting.items()} | {
-        name: -vote.cast("int") for name, vote in opposing.items()
-    }
-
-
-def traits() -> dict[str, Column]:
-    """What the final classifier sees besides the votes, so that it can judge where the labelers abstain."""
-    found = {f"is_{kind}": F.col("kind") == kind for kind in KINDS} | {
-        "few_digits": F.length(digits()).between(1, 6),
-        "many_digits": F.length(digits()) > 19,
-        "separated": F.col("value").rlike("[ -]"),
-        "after_colon": F.col("before").rlike(r": ?\z"),
-    }
-    return {name: trait.cast("int") for name, trait in found.items()}

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tablewright.llm import jobs, label_model
-from tablewright.llm.pii import candidate_spans, find_personal_data, mask_personal_data
+from tablewright.llm.pii import find_personal_data, mask_personal_data
 from tests.helpers import plan, rows
 from tests.llm.samples import ODD_TEXTS, prose
 
@@ -78,7 +78,7 @@ def test_masking_follows_the_votes(documents):
     table = documents(list(cases))
     masked = mask_personal_data(table)
     assert masked.columns == table.columns and sorted(rows(masked, "doc_id", "text")) == list(enumerate(cases.values()))
-    assert not re.search("Python|Arrow|Pandas", plan(masked) + plan(candidate_spans(table)))
+    assert not re.search("Python|Arrow|Pandas|Exchange", plan(mask_personal_data(table.coalesce(1))))
 
 
 def test_an_empty_table(documents):
