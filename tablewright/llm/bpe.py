@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from tablewright.functions.expressions import column
 from tablewright.llm.arrays import binary_column, even_slices, flat_bytes, offsets_of, ranges
-from tablewright.llm.frames import map_values, text_of
-from tablewright.llm.tokens import TEXT_SLICE_BYTES, TOKEN, Encoder, WordCache, join_runs
+from tablewright.llm.frames import map_values
+from tablewright.llm.tokens import TOKEN, Encoder, cached_ids, join_runs
 
 # The split pattern of the public byte-level vocabularies. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -145,8 +145,7 @@ def bpe_encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    shared = docs.sparkSession.sparkContext.broadcast((_vocabulary(ranks), byte_ids, *PairTable.build(ranks)))
-    ids = map_values(text_of(text), lambda: WordCache(_word_encoder(*shared.value)), "binary", TEXT_SLICE_BYTES)
+    ids = cached_ids(docs, text, _word_encoder, _vocabulary(ranks), byte_ids, *PairTable.build(ranks))
     return docs.withColumn(output, ids)
 
 

@@ -11,14 +11,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tablewright.llm.arrays import binary_column, flat_bytes, offsets_of
 from tablewright.llm.frames import map_values, text_of
 
 TOKEN = np.dtype("<u4")
-CACHE_BYTES = 32 << 20
+CACHE_BYTES = 24 << 20
+ENTRY_BYTES = 8
 TEXT_SLICE_BYTES = 4 << 20
 WORDS_PER_CALL = 256
 
@@ -39,13 +40,16 @@ def join_runs(values: pa.Array, offsets: np.ndarray) -> pa.Array:
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words with their leading space. Also returns the offsets of the texts among them.
 
-    The byte-level split pattern always ends a match between a visible character and white space, and
-    before the space that precedes a visible character. Cutting there changes no token.
+    The byte-level split pattern always ends a match between a visible character and white space, between
+    a letter and a mark or digit, and before the space that precedes a visible character. Cutting at such
+    places, where both sides are ASCII, changes no token.
     """
     data, offsets = flat_bytes(texts)
     visible, space = (data > 0x20) & (data < 0x7F), data == 0x20
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & (space[1:] | (data[1:] == 0x0A))
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    cuts[1:-1] |= letter[:-1] & visible[1:] & ~letter[1:]
     cuts[:-2] |= space[:-1] & visible[1:]
     cuts[offsets] = True
     starts = np.flatnonzero(cuts)
@@ -53,11 +57,15 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordCache:
-    """Encodes texts through an encoder of words, which only sees words that it has not seen lately."""
+    """Encodes texts through an encoder of words, which only sees words that it has not seen lately.
+
+    A full cache keeps the words that came again since it was last full, up to half its size.
+    """
 
     def __init__(self, encode_words: Encoder):
         self.encode_words = encode_words
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.reused = np.zeros(0, bool)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, offsets = split_words(texts)
@@ -69,6 +77,7 @@ class WordCache:
         places = np.full(len(distinct), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         unknown = np.flatnonzero(places < 0)
+        self.reused = np.append(self.reused | (wanted_as >= 0), np.zeros(len(unknown), bool))
         if len(unknown):
             places[unknown] = len(self.words) + np.arange(len(unknown))
             fresh = distinct.take(unknown)
@@ -76,10 +85,27 @@ class WordCache:
             self.ids = pa.concat_arrays([self.ids, self.encode_words(fresh)])
         ids = self.ids.take(places)
         if self.words.nbytes + self.ids.nbytes > CACHE_BYTES:
-            self.words, self.ids = distinct, ids
+            sizes = pc.add(pc.binary_length(self.words), pc.binary_length(self.ids)).to_numpy() + ENTRY_BYTES
+            kept = np.flatnonzero(self.reused & (np.cumsum(sizes * self.reused) <= CACHE_BYTES // 2))
+            self.words, self.ids, self.reused = self.words.take(kept), self.ids.take(kept), np.zeros(len(kept), bool)
         return ids
 
 
+def cached_ids(docs: DataFrame, text: str, make_encoder: Callable[..., Encoder], *vocabulary) -> Column:
+    """Each text's ids by the encoder of words ``make_encoder(*vocabulary)``.
+
+    The vocabulary is broadcast. A worker keeps its ``WordCache`` with its copy, so that it serves later tasks too.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    def start() -> WordCache:
+        if "cache" not in shared.value:
+            shared.value["cache"] = WordCache(make_encoder(*shared.value["vocabulary"]))
+        return shared.value["cache"]
+
+    return map_values(text_of(text), start, "binary", TEXT_SLICE_BYTES)
+
+
 def _word_encoder(definition: str, token_bytes: np.ndarray) -> Encoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
@@ -112,7 +138,4 @@ def tokenize(docs: DataFrame, tokenizer_path: str, text: str = "text", output: s
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer.to_str(), token_bytes))
-    ids = map_values(text_of(text), lambda: WordCache(_word_encoder(*shared.value)), "binary", TEXT_SLICE_BYTES)
-    return docs.withColumn(output, ids)
+    return docs.withColumn(output, cached_ids(docs, text, _word_encoder, tokenizer.to_str(), token_bytes))
