@@ -66,7 +66,8 @@ def attach(docs: DataFrame, key: str, text: str, findings: DataFrame) -> tuple[D
     doc, digest, found = (unused_name(docs, name) for name in ("_doc", "_digest", "_found"))
     own_doc, own_digest = row_key(key, text)
     findings = findings.select("doc", "digest", "found").toDF(doc, digest, found)
-    joined = docs.join(findings, (own_doc == F.col(doc)) & (own_digest == F.col(digest)), "left")
+    # Findings grow with the corpus, and Spark's estimate of their size is too rough to broadcast by.
+    joined = docs.join(findings.hint("merge"), (own_doc == F.col(doc)) & (own_digest == F.col(digest)), "left")
     return joined.drop(doc, digest), found
 
 

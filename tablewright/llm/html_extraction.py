@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import column
 from tablewright.llm.frames import map_values, text_of
-from tablewright.llm.html_tokens import Token, page_tokens
+from tablewright.llm.html_tokens import page_tokens
 
 Weights = dict[tuple[str, str], float]
 
