@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import column
@@ -79,3 +79,8 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def shuffle_partitions(df: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let the executors drop the shuffle files of finished jobs, which Spark does only after a garbage collection."""
+    spark._jvm.System.gc()

@@ -25,13 +25,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.functions.expressions import column
 from tablewright.llm.components import connected_components, spanning_edges
-from tablewright.llm.frames import text_of, unused_name
+from tablewright.llm.frames import release_shuffles, text_of, unused_name
 from tablewright.llm.set_relations import Relatives, derive_overlaps, is_similar, prefix_length, probe_list
 from tablewright.llm.shingles import ordered_sets
 from tablewright.plans.storage import materialize
 
-PART_SETS = 512
-PART_BYTES = 4 << 20
+PART_SETS = 256
+PART_TOKENS = 1 << 19
+TYPICAL_FIRST = ("own", "doc", "row")
 LIST_ENTRIES = 1024
 ROWS_PER_BATCH = 10_000
 PART_SCHEMA = """
@@ -57,7 +58,8 @@ def jaccard_join(
         raise ValueError("words must be at least 1, and the threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(column(key).cast("long").alias("doc"), text_of(text).alias("text"))
-    sets = materialize(ordered_sets(texts, words, threshold))
+    sets = materialize(ordered_sets(texts, words, threshold).withColumn("row", F.monotonically_increasing_id()))
+    release_shuffles(docs.sparkSession)
     parts = materialize(_relate(sets.dropna(subset=["doc", "family"]), exact))
 
     within = parts.where(_is_connected("group")).select(F.col("leader.doc").alias("a"), F.explode("members.doc"))
@@ -74,7 +76,7 @@ def drop_near_duplicates(
     first = unused_name(docs, "_first")
     classes = jaccard_join(docs, words, threshold, key, text)
     firsts = classes.where("doc_id = component_id").select(F.col("doc_id").alias(first))
-    kept = docs.join(firsts, column(key) == F.col(first), "left_semi").dropDuplicates([key])
+    kept = docs.join(firsts.hint("merge"), column(key) == F.col(first), "left_semi").dropDuplicates([key])
     return kept.union(docs.where(column(key).isNull()))
 
 
@@ -98,23 +100,23 @@ def _relate(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets as rows of ``PART_SCHEMA``. A large family is dealt over many parts with the same leader."""
     schema = to_arrow_schema(T.StructType.fromDDL(PART_SCHEMA))
 
-    def relate(heads: pa.Table, relatives: pa.Table) -> pa.Table:
-        (head,) = heads.to_pylist()
-        leading = np.sort(_tokens(head["leader"]["tokens"]))
-        leader, members, entries = head["leader"] | {"tokens": leading.tobytes()}, ([], []), ({}, {})
-        for row in relatives.to_pylist():
+    def relate(key: tuple, relatives: pa.Table) -> pa.Table:
+        rows = relatives.sort_by([(name, "ascending") for name in TYPICAL_FIRST]).to_pylist()
+        leading, members, entries = np.sort(_tokens(rows[0]["tokens"])), ([], []), ({}, {})
+        for row in rows:
             tokens, size = _tokens(row["tokens"]), row["size"]
             changes = np.setxor1d(tokens, leading, assume_unique=True)
-            linked = is_similar((len(tokens) + len(leading) - len(changes)) // 2, size, leader["size"], threshold)
+            overlap = (len(tokens) + len(leading) - len(changes)) // 2
+            linked = row is rows[0] or is_similar(overlap, size, rows[0]["size"], threshold)
             members[linked].append((row["doc"], size, changes.tobytes()))
             earliest = entries[linked]
             for position, token in zip(range(row["own"], prefix_length(size, threshold)), tokens.tolist()):
                 earliest[token, size] = min(position, earliest.get((token, size), position))
         groups = [
             {
-                "group": head["family"] + linked,
-                "part": head["part"],
-                "leader": leader,
+                "group": key[0].as_py() + linked,
+                "part": key[1].as_py(),
+                "leader": (rows[0]["doc"], rows[0]["size"], leading.tobytes()),
                 "members": members[linked],
                 "entries": [(*entry, position) for entry, position in entries[linked].items()],
             }
@@ -123,14 +125,12 @@ def _relate(sets: DataFrame, threshold: Fraction) -> DataFrame:
         ]
         return pa.Table.from_pylist(groups, schema)
 
-    needed = F.greatest(F.count("*") / PART_SETS, F.sum(F.length("tokens")) / PART_BYTES)
-    leader = F.min_by(F.struct("doc", "size", "tokens"), F.struct("own", "doc"))
-    families = materialize(sets.groupBy("family").agg(leader.alias("leader"), F.ceil(needed).alias("parts")))
-    heads = families.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    large = families.where("parts > 1").select("family", "parts")
-    part = F.pmod(F.xxhash64("doc"), F.coalesce("parts", F.lit(1)))
-    dealt = sets.join(large, "family", "left").withColumn("part", part).drop("parts")
-    return heads.groupBy("family", "part").cogroup(dealt.groupBy("family", "part")).applyInArrow(relate, PART_SCHEMA)
+    needed = F.ceil(F.greatest(F.count("*") / PART_SETS, F.sum(F.col("size") - F.col("own")) / PART_TOKENS))
+    families = sets.groupBy("family").agg(F.min(F.struct(*TYPICAL_FIRST))["row"].alias("first"), needed.alias("parts"))
+    own_part = F.array(F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1))))
+    its_parts = F.when(F.col("row") == F.col("first"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own_part)
+    dealt = sets.join(materialize(families.where("parts > 1")), "family", "left").withColumn("part", F.explode(its_parts))
+    return dealt.groupBy("family", "part").applyInArrow(relate, PART_SCHEMA)
 
 
 def _candidates(parts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -193,7 +193,8 @@ def _verify(parts: DataFrame, candidates: DataFrame, threshold: Fraction) -> Dat
     def with_both(pairs: DataFrame, by_group: DataFrame) -> DataFrame:
         return pairs.join(by_group.toDF("left", "one"), "left").join(by_group.toDF("right", "other"), "right")
 
-    leaders = materialize(parts.groupBy("group").agg(F.first("leader").alias("leader")))
+    both_groups = F.explode(F.array("group", F.col("group") - 1))
+    leaders = parts.where(_is_connected("group") & (F.col("part") == 0)).select(both_groups, "leader")
     paired = with_both(candidates, leaders).selectExpr("left", "right", "one.doc AS a", "other.doc AS b", "one", "other")
     compared = materialize(paired.mapInArrow(compare_leaders, "left long, right long, a long, b long, similar boolean"))
     unsettled = compared.where(~(F.col("similar") & _is_connected("left") & _is_connected("right")))
