@@ -8,7 +8,7 @@ Only names and numbers are put into that text; strings from the data go through
 import json
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ def constant(value, data_type: str | T.DataType) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, even where a lambda refers to it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def total(terms: Sequence[str]) -> str:
     """The sum of the terms, nested evenly so that the expression tree stays shallow."""
     if len(terms) < 2:

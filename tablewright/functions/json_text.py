@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import quoted
+from tablewright.functions.expressions import bind, quoted
 from tablewright.functions.missing import present
 
 # Spark's defaults omit nulls and cut times to milliseconds.
@@ -37,8 +37,11 @@ def json_members(text: Column) -> Column:
     ``kind`` is bigint, double, boolean, string or nested. The last value of a repeated key counts,
     and JSON nulls are left out. Anything but exactly one valid object gives null.
     """
-    # ``from_json`` ignores what follows the first value, so the text is parsed inside a list.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string,string>>", _STRICT)
+    # ``from_json`` ignores what follows the first value, so the text is parsed inside a list. That ends with
+    # the text's own digest, which a text that closes the list by itself cannot supply.
+    end_mark = F.sha1(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), end_mark, F.lit('"}]'))
+    listed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
     # Values arrive as text, where 1 and "1" look alike. A second reading with a mark at the start
     # of every string tells them apart.
     marked = F.from_json(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>", _STRICT)
@@ -62,4 +65,8 @@ def json_members(text: Column) -> Column:
         current = F.when(F.size(F.array_distinct(keys)) == size, members).otherwise(last_of_each)
         return F.filter(current, lambda item: item["text"].isNotNull())
 
-    return F.when(F.size(listed) == 2, F.get(F.transform(F.slice(listed, 1, 1), current_members), 0))
+    def if_whole(objects: Column) -> Column:
+        is_whole = (F.size(objects) == 2) & (F.try_element_at(F.get(objects, 1), F.lit("end")) == end_mark)
+        return F.when(is_whole, current_members(objects[0]))
+
+    return bind(listed, if_whole)

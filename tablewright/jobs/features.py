@@ -38,14 +38,22 @@ def radix_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Expand the loans' JSON details. Writes ``wide``, a typed column per key, and returns the long form."""
+    """Expand the loans' JSON details. Returns the long form.
+
+    Also writes a typed column per key, in keyed tables ``wide/columns_<n>`` of a thousand columns at most.
+    """
     loans = datasets.loans(spark, data_dir).selectExpr("application_id", "details", "details IS NOT NULL AS given")
     parsed = materialize(ParseJson(["details"]).transform(spread(loans)))
     wide = f"{datasets.output_folder(spark, output_dir, 'flatten_json')}/wide"
+
+    def write_wide() -> None:
+        for number, group in enumerate(fit_json_columns(parsed, "details").in_groups()):
+            group.transform(parsed.drop("given")).write.parquet(f"{wide}/columns_{number}")
+
     return together(
         spark,
         lambda: json_cells(parsed, "details", ["application_id"]),
-        lambda: fit_json_columns(parsed, "details").transform(parsed.drop("given")).write.parquet(wide),
+        write_wide,
         lambda: report("json", unparsed=parsed.where("given AND details IS NULL").count()),
     )[0]
 

@@ -58,7 +58,7 @@ class CodeTable(Step):
         return [self.name]
 
     def apply(self, df):
-        codes = self.table.selectExpr(f"value AS {quoted(self.name)}", "code AS _code")
+        codes = self.table.selectExpr(f"value AS {quoted(self.name)}", "INT(code) AS _code")
         as_text = df.withColumn(self.name, column(self.name).cast("string"))
         return with_expressions(lookup(as_text, codes, [self.name], small=self.small), {self.name: "_code"}, ["_code"])
 

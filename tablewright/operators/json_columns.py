@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import column, constant, distinct_names, quoted, with_expressions
 from tablewright.functions.json_text import json_members
+from tablewright.plans.bounded import collect_bounded
 from tablewright.plans.lookup import lookup
+from tablewright.reporting import report
 from tablewright.steps import Step
 
-MAX_KEY_COLUMNS = 2000
+MAX_KEYS = 1_000_000
+COLUMNS_PER_GROUP = 1000
 
 
 @dataclass(eq=False)
@@ -29,16 +32,12 @@ class ParseJson(Step):
 
 @dataclass(eq=False)
 class JsonColumns(Step):
-    """Replaces a parsed column by one typed column per learned key.
-
-    If the table had too many keys to give each a column, the rarer ones stay in the map ``rest``.
-    """
+    """Replaces a parsed column by one typed column per learned key."""
 
     name: str
     keys: list[str]
     types: list[str]
     outputs: list[str]
-    rest: str | None = None
 
     def inputs(self):
         return [self.name]
@@ -46,11 +45,14 @@ class JsonColumns(Step):
     def apply(self, df):
         keys = constant(self.keys, "array<string>")
         mapped = df.withColumn(self.name, F.map_from_arrays(column(self.name)["key"], column(self.name)["text"]))
-        found = {"_texts": F.transform(keys, lambda key: F.try_element_at(column(self.name), key))}
-        if self.rest:
-            found[self.rest] = F.map_filter(column(self.name), lambda key, _: ~F.array_contains(keys, key))
+        found = mapped.withColumn("_texts", F.transform(keys, lambda key: F.try_element_at(column(self.name), key)))
         typed = {output: f"try_cast(_texts[{i}] AS {self.types[i]})" for i, output in enumerate(self.outputs)}
-        return with_expressions(mapped.withColumns(found), typed, drop=[self.name, "_texts"])
+        return with_expressions(found, typed, drop=[self.name, "_texts"])
+
+    def in_groups(self, size: int = COLUMNS_PER_GROUP) -> list["JsonColumns"]:
+        """The same columns as steps of at most ``size`` each, for storing as tables that share a row key."""
+        parts = [slice(start, start + size) for start in range(0, max(len(self.keys), 1), size)]
+        return [JsonColumns(self.name, self.keys[part], self.types[part], self.outputs[part]) for part in parts]
 
 
 def key_types(parsed: DataFrame, name: str) -> DataFrame:
@@ -70,15 +72,17 @@ def key_types(parsed: DataFrame, name: str) -> DataFrame:
     )
 
 
-def fit_json_columns(
-    parsed: DataFrame, name: str, min_values: int = 1, max_columns: int = MAX_KEY_COLUMNS
-) -> JsonColumns:
-    """Discover the keys in all rows. Each becomes ``<name>_<key>``, made distinct where only case differs."""
-    keys = key_types(parsed, name).where(F.col("n") >= min_values)
-    commonest = keys.orderBy(F.desc("n"), "key").limit(max_columns + 1).collect()
-    types = dict(sorted((row.key, row.column_type) for row in commonest[:max_columns]))
-    *outputs, rest = distinct_names([f"{name}_{key}" for key in [*types, "rest"]], parsed.columns)
-    return JsonColumns(name, list(types), list(types.values()), outputs, rest if len(commonest) > max_columns else None)
+def fit_json_columns(parsed: DataFrame, name: str, min_values: int = 1) -> JsonColumns:
+    """Discover the keys in all rows. Each becomes ``<name>_<key>``, made distinct where only case differs.
+
+    Keys with fewer than ``min_values`` values get no column, and their number is reported.
+    """
+    wanted = F.when(F.col("n") >= min_values, F.struct("key", "column_type"))
+    found = dict(collect_bounded(key_types(parsed, name).groupBy(wanted).count(), MAX_KEYS, f"keys in {name}"))
+    report("json keys", column=name, too_rare=found.pop(None, 0), columns=len(found))
+    types = dict(sorted(found))
+    outputs = distinct_names([f"{name}_{key}" for key in types], parsed.columns)
+    return JsonColumns(name, list(types), list(types.values()), outputs)
 
 
 def json_cells(parsed: DataFrame, name: str, keep: Sequence[str]) -> DataFrame:

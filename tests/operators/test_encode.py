@@ -30,7 +30,8 @@ def test_ordered_codes_as_literal_broadcast_and_shuffled(frame, monkeypatch, lit
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     train = frame("c string, y int", [("a", 1), ("a", 1), ("b", 0), ("c", 0), ("c", 1), ("Z", 1), ("late", None)])
     table = frame("i int, c string", list(enumerate(["b", "c", "Z", "a", "late", None])))
-    assert values(fit_ordered_codes(train, ["c"], "y").transform(table).orderBy("i"), "c") == [0, 1, 2, 3, None, None]
+    coded = fit_ordered_codes(train, ["c"], "y").transform(table)
+    assert values(coded.orderBy("i"), "c") == [0, 1, 2, 3, None, None] and dict(coded.dtypes)["c"] == "int"
 
 
 def test_means_are_compared_beyond_the_precision_of_doubles(frame):
