@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.jobs import datasets
 from tablewright.jobs.datasets import PARTICLE_FEATURES, PAYMENT_FEATURES, SENSORS, WINE_FEATURES
 from tablewright.models import importance, knn, metrics
+from tablewright.models.boosted import Boosting
 from tablewright.models.logistic import fit_logistic
 from tablewright.operators.encode import class_counts
 from tablewright.operators.sampling import IS_TEST, IS_TRAIN, split_rows
@@ -53,10 +54,11 @@ def _split_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows(materialize(datasets.marked_readings(spark, data_dir)), ["reading_id"], 0.3, stratify="y")
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_trees(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Detect compressor faults with boosted trees, and report whether that reaches ``F1_GOAL``."""
     readings = _split_readings(spark, data_dir)
-    scored = training.train_with_medians(readings, ["reading_id"], SENSORS, "y", "boosted").transform(readings)
+    model = training.train_with_medians(readings, ["reading_id"], SENSORS, "y", "boosted", boosting=boosting)
+    scored = model.transform(readings)
     training.report_test_scores(scored, "y", F1_GOAL)
     return scored.select("reading_id", "y", "split", "prediction")
 
@@ -75,8 +77,9 @@ def best_model_export(
     return scored.select("reading_id", "y", "split", "kept", "probability", "prediction")
 
 
-def _graded_test_wines(wines: DataFrame, kind: str) -> DataFrame:
-    scored = training.train_with_medians(wines, ["sample_id"], WINE_FEATURES, "quality", kind).transform(wines)
+def _graded_test_wines(wines: DataFrame, kind: str, boosting: Boosting = Boosting()) -> DataFrame:
+    model = training.train_with_medians(wines, ["sample_id"], WINE_FEATURES, "quality", kind, boosting=boosting)
+    scored = model.transform(wines)
     together(
         wines.sparkSession,
         lambda: report("rows per class", quality=class_counts(wines, "quality")),
@@ -85,9 +88,9 @@ def _graded_test_wines(wines: DataFrame, kind: str) -> DataFrame:
     return scored.where(IS_TEST).selectExpr("sample_id", "INT(quality) AS quality", "INT(prediction) AS prediction")
 
 
-def boosted_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_multiclass(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """The quality of every test wine as boosted trees predict it."""
-    return _graded_test_wines(datasets.wines(spark, data_dir), "boosted")
+    return _graded_test_wines(datasets.wines(spark, data_dir), "boosted", boosting)
 
 
 def wine_quality_classifier(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
@@ -142,25 +145,27 @@ def approx_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return voted.select("sample_id", "quality", "neighbour_ids", "distances", "prediction")
 
 
-def _signal_trees(events: DataFrame) -> tuple[Recipe, int]:
+def _signal_trees(events: DataFrame, boosting: Boosting) -> tuple[Recipe, int]:
     return together(
         events.sparkSession,
-        lambda: training.train_with_medians(events, ["event_id"], PARTICLE_FEATURES, "is_signal", "boosted"),
+        lambda: training.train_with_medians(
+            events, ["event_id"], PARTICLE_FEATURES, "is_signal", "boosted", boosting=boosting
+        ),
         events.where(IS_TRAIN).count,
     )
 
 
-def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_importance(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """The particle features ranked by how much boosted trees gain from splitting on them."""
-    recipe, n_train = _signal_trees(datasets.classified_particles(spark, data_dir))
+    recipe, n_train = _signal_trees(datasets.classified_particles(spark, data_dir), boosting)
     ranked = importance.tree_importance(spark, recipe.steps[-1]).withColumn("n_train", F.lit(n_train).cast("bigint"))
     return ranked.select("feature", "n_train", "raw_share", "importance", "place")
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """The particle features ranked by the test accuracy that boosted trees lose when one is shuffled."""
     events = datasets.classified_particles(spark, data_dir)
-    recipe, n_train = _signal_trees(events)
+    recipe, n_train = _signal_trees(events, boosting)
     fill, trees = recipe.steps
     ranked = importance.permutation_importance(trees, fill.transform(events.where(IS_TEST)), ["event_id"], "is_signal")
     ranked = ranked.withColumn("n_train", F.lit(n_train).cast("bigint"))

@@ -16,13 +16,23 @@ from tablewright.functions.randomness import lot
 from tablewright.operators.encode import class_counts
 from tablewright.plans.blocks import vector_of
 from tablewright.plans.parallel import for_each
-from tablewright.plans.storage import cached
+from tablewright.plans.storage import cached, shared_folder
 from tablewright.steps import Step
 
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
+@dataclass(frozen=True)
+class Boosting:
+    """How many trees to grow and how. Every level of every tree is a pass over the cached rows."""
+
+    trees: int = 32
+    depth: int = 4
+    learning_rate: float = 0.3
+    seed: int = 0
+
+
 def _with_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add MLlib's ``_features`` vector, and whether it is ``_complete``."""
     values = vector_of([f"coalesce({double(name)}, DOUBLE('nan'))" for name in features])
@@ -65,26 +75,20 @@ class Boosted(Step):
 
 
 def fit_boosted(
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    key: Sequence[str] = (),
-    trees: int = 16,
-    depth: int = 4,
-    learning_rate: float = 0.5,
-    seed: int = 0,
+    df: DataFrame, features: Sequence[str], label: str, key: Sequence[str] = (), boosting: Boosting = Boosting()
 ) -> Boosted:
     """Fit on the complete, labelled rows.
 
-    Every tree level is a pass over the rows, so the defaults take few, large steps. MLlib picks
-    its split candidates by position, so rows are first laid out by a hash of their ``key``, or
-    else of their values; the model is then the same however the table was ordered or partitioned.
+    MLlib picks its split candidates by position, so rows are first laid out by a hash of their ``key``,
+    or else of their values; the model is then the same however the table was ordered or partitioned.
     """
     spark = df.sparkSession
+    # MLlib cuts the growing lineage with checkpoints, but only if the session has a folder for them.
+    shared_folder(spark)
     labelled = df.where(column(label).isNotNull())
     count = labelled.count()
     busy = min(math.ceil(count / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    row_lot = lot(key or features, seed, "layout")
+    row_lot = lot(key or features, boosting.seed, "layout")
     laid_out = (
         _with_features(labelled, features)
         .selectExpr(f"{row_lot} AS lot", "_features", "_complete", f"{quoted(label)} AS class")
@@ -99,8 +103,8 @@ def fit_boosted(
             raise ValueError(f"there are no complete rows with a {label} to learn from")
 
         def against_the_rest(position: int) -> GBTClassificationModel:
-            learner = GBTClassifier(featuresCol="_features", maxIter=trees, maxDepth=depth, stepSize=learning_rate)
-            learner.setParams(minInstancesPerNode=5, maxBins=64, checkpointInterval=-1, seed=seed)
+            learner = GBTClassifier(featuresCol="_features", maxIter=boosting.trees, maxDepth=boosting.depth)
+            learner.setParams(stepSize=boosting.learning_rate, minInstancesPerNode=5, maxBins=64, seed=boosting.seed)
             model = learner.fit(examples.withColumn("label", (F.col("class") == classes[position]).cast("double")))
             return model.setPredictionCol("").setProbabilityCol("").setRawPredictionCol(f"_margin_{position}")
 

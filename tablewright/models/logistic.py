@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import column, double, quoted, weighted_sum
 from tablewright.functions.missing import is_finite
-from tablewright.models.newton import Problem, minimize
+from tablewright.models.newton import WARM_START_ROWS, Problem, minimize
 from tablewright.operators.encode import class_counts
 from tablewright.plans.blocks import cached_blocks, vector_of
 from tablewright.steps import Step
 
 # Beyond this many parameters a Hessian per pass costs more than L-BFGS's further passes.
 MAX_NEWTON_PARAMETERS = 512
+MAX_LBFGS_PASSES = 1000
 
 
 @dataclass(eq=False)
@@ -59,11 +60,17 @@ class Logistic(Step):
 
 
 def fit_logistic(
-    df: DataFrame, features: Sequence[str], label: str, classes: Sequence | None = None, multinomial: bool = False
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    classes: Sequence | None = None,
+    multinomial: bool = False,
+    warm_start_rows: int = WARM_START_ROWS,
 ) -> Logistic:
     """Fit on the complete rows that have one of the ``classes``, by default all that occur.
 
-    Two classes share one weight vector unless ``multinomial``; more always have one each.
+    Two classes share one weight vector unless ``multinomial``; more always have one each. The fit
+    reaches the optimum or raises ``ArithmeticError``. For ``warm_start_rows``, see ``newton.minimize``.
     """
     classes = list(class_counts(df, label) if classes is None else classes)
     if not classes:
@@ -75,7 +82,7 @@ def fit_logistic(
         weights = _fit_with_lbfgs(examples, values, len(classes), multinomial)
     else:
         with cached_blocks(examples, ["_class", "1", *values]) as blocks:
-            (weights,) = minimize(blocks, [problem])
+            (weights,) = minimize(blocks, [problem], warm_start_rows)
     return Logistic(list(features), classes, weights.tolist())
 
 
@@ -86,8 +93,10 @@ def _fit_with_lbfgs(examples: DataFrame, values: Sequence[str], class_count: int
         family="multinomial" if multinomial or class_count > 2 else "binomial",
         regParam=1 / max(rows.count(), 1),
         standardization=False,
-        maxIter=1000,
+        maxIter=MAX_LBFGS_PASSES,
         tol=1e-10,
     ).fit(rows.withColumn("features", array_to_vector("features")))
+    if model.summary.totalIterations >= MAX_LBFGS_PASSES:
+        raise ArithmeticError(f"logistic regression did not converge in {MAX_LBFGS_PASSES} passes")
     fitted = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
     return np.pad(fitted, ((class_count - len(fitted), 0), (0, 0)))

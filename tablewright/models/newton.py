@@ -7,7 +7,7 @@ of all the models, and a handful of passes reaches the optimum whatever the feat
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -27,13 +27,14 @@ class Problem:
     """One regression on the columns of a block, whose first column is the label.
 
     ``mask`` is the column that is 1 on training rows. A row's class scores are ``basis`` times the
-    free parameters times its features, followed by 1 for the intercept.
+    free parameters times its features less their ``centre``, followed by 1 for the intercept.
     """
 
     features: list[int]
     mask: int
     classes: np.ndarray
     basis: np.ndarray
+    centre: np.ndarray | float = 0.0
 
     @classmethod
     def of(cls, features: Sequence[int], mask: int, classes: Sequence[float], multinomial: bool) -> "Problem":
@@ -58,17 +59,19 @@ class Problem:
         """The features and class positions of the block's complete rows under the mask."""
         rows = block[block[:, self.mask if mask is None else mask] == 1]
         x = np.ones((len(rows), len(self.features) + 1))
-        x[:, :-1] = rows[:, self.features]
+        x[:, :-1] = rows[:, self.features] - self.centre
         complete = np.isfinite(x).all(axis=1)
         return x[complete], np.searchsorted(self.classes, rows[complete, 0])
 
     def weights(self, parameters: np.ndarray) -> np.ndarray:
-        """One row of feature weights and an intercept per class."""
-        return self.basis @ parameters.reshape(self.shape)
+        """One row of feature weights and an intercept per class, for the features as they are."""
+        weights = self.basis @ parameters.reshape(self.shape)
+        weights[:, -1] -= (weights[:, :-1] * self.centre).sum(axis=1)
+        return weights
 
     def derivatives(self, x: np.ndarray, y: np.ndarray, parameters: np.ndarray) -> np.ndarray:
         """The summed log-loss, its gradient and its Hessian, in one flat array."""
-        scores, rows = self.weights(parameters) @ x.T, np.arange(len(x))
+        scores, rows = self.basis @ parameters.reshape(self.shape) @ x.T, np.arange(len(x))
         scores -= scores.max(axis=0)
         chances = np.exp(scores)
         totals = chances.sum(axis=0)
@@ -126,7 +129,21 @@ def _fit_locally(problem: Problem, examples: Sequence[tuple[np.ndarray, np.ndarr
     return descent
 
 
-def _warm_starts(blocks: Blocks, problems: Sequence[Problem]) -> list[_Descent]:
+def _centred(blocks: Blocks, problems: Sequence[Problem]) -> list[Problem]:
+    """The problems about their features' means, where a feature far from zero is not mistaken for the intercept.
+
+    The intercept is not penalised, so the optimum stays the same.
+    """
+
+    def sums(block: np.ndarray) -> np.ndarray:
+        return np.concatenate([problem.examples(block)[0].sum(axis=0) for problem in problems])
+
+    ends = np.cumsum([problem.shape[1] for problem in problems])
+    totals = np.split(blocks.total(sums, int(ends[-1])), ends[:-1])
+    return [replace(problem, centre=total[:-1] / max(total[-1], 1)) for problem, total in zip(problems, totals)]
+
+
+def _warm_starts(blocks: Blocks, problems: Sequence[Problem], rows_per_task: int) -> list[_Descent]:
     """Begin at the curvature-weighted mean of the optima that the tasks find on their own rows.
 
     This only saves passes. The descent that follows uses every row.
@@ -140,7 +157,7 @@ def _warm_starts(blocks: Blocks, problems: Sequence[Problem]) -> list[_Descent]:
         for block in task_blocks:
             for i, problem in enumerate(problems):
                 x, y = problem.examples(block)
-                if rows[i] < WARM_START_ROWS:
+                if rows[i] < rows_per_task:
                     held[i].append((x, y))
                 rows[i] += len(y)
         sums = []
@@ -162,9 +179,16 @@ def _per_problem(total, summarize, problems: Sequence[Problem]) -> list[np.ndarr
     return np.split(total(summarize, int(ends[-1])), ends[:-1])
 
 
-def minimize(blocks: Blocks, problems: Sequence[Problem]) -> list[np.ndarray]:
-    """Each problem's ``weights`` at the minimum of summed log-loss plus half the squared weights."""
-    descents = _warm_starts(blocks, problems) if problems else []
+def minimize(blocks: Blocks, problems: Sequence[Problem], warm_start_rows: int = WARM_START_ROWS) -> list[np.ndarray]:
+    """Each problem's ``weights`` at the minimum of summed log-loss plus half the squared weights.
+
+    Each task holds about ``warm_start_rows`` of its rows to suggest a starting point; 0 starts from zero
+    weights. That changes the number of passes, and not the optimum.
+    """
+    if not problems:
+        return []
+    problems = _centred(blocks, problems)
+    descents = _warm_starts(blocks, problems, warm_start_rows)
     for _ in range(MAX_PASSES):
         active = [i for i, descent in enumerate(descents) if not descent.done]
         if not active:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import quoted, require_choice, with_expressions
-from tablewright.models.boosted import fit_boosted
+from tablewright.models.boosted import Boosting, fit_boosted
 from tablewright.models.knn import knn_classify
 from tablewright.models.logistic import MAX_NEWTON_PARAMETERS, fit_logistic
 from tablewright.models.metrics import Confusion, count_confusion
@@ -73,7 +73,11 @@ class _Census(NamedTuple):
 
 
 def run_trials(
-    df: DataFrame, label: str, trials: Mapping[Hashable, Trial], model: str = "logistic"
+    df: DataFrame,
+    label: str,
+    trials: Mapping[Hashable, Trial],
+    model: str = "logistic",
+    boosting: Boosting = Boosting(),
 ) -> dict[Hashable, Outcome]:
     """Train and test a classifier for each trial. The label holds integer codes.
 
@@ -102,7 +106,7 @@ def run_trials(
             confusions = _score_together(blocks, chosen, classes)
         else:
             keyed, _ = number_rows(blocks.vectors, [F.xxhash64("vector"), "vector"], "id")
-            confusions = for_each(df.sparkSession, lambda trial: _score_alone(keyed, trial, model), chosen)
+            confusions = for_each(df.sparkSession, lambda trial: _score_alone(keyed, trial, model, boosting), chosen)
 
     scored = dict(zip(trainable, confusions))
     return {name: Outcome(rows.n_train, rows.n_test, scored.get(name)) for name, rows in census.items()}
@@ -142,7 +146,7 @@ def _score_together(blocks: Blocks, trials: Sequence[_Placed], classes: list[int
     return [Confusion(dict(zip(pairs, matrix))) for matrix in matrices.tolist()]
 
 
-def _score_alone(vectors: DataFrame, trial: _Placed, model: str) -> Confusion:
+def _score_alone(vectors: DataFrame, trial: _Placed, model: str, boosting: Boosting) -> Confusion:
     """Score one trial with a model that cannot share its passes. The vectors have an ``id``."""
     columns = {f"x{i}": f"vector[{position}]" for i, position in enumerate(trial.problem.features)}
     table, features = with_expressions(vectors, columns | {"label": "BIGINT(vector[0])"}), list(columns)
@@ -151,5 +155,5 @@ def _score_alone(vectors: DataFrame, trial: _Placed, model: str) -> Confusion:
     if model == "knn":
         return count_confusion(knn_classify(train, test, "id", features, "label"), "label")
     if model == "boosted":
-        return count_confusion(fit_boosted(train, features, "label", ["id"]).transform(test), "label")
+        return count_confusion(fit_boosted(train, features, "label", ["id"], boosting).transform(test), "label")
     return count_confusion(fit_logistic(train, features, "label").transform(test), "label")

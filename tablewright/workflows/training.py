@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import column, quoted, require_choice
-from tablewright.models.boosted import Boosted, fit_boosted
+from tablewright.models.boosted import Boosted, Boosting, fit_boosted
 from tablewright.models.logistic import Logistic, fit_logistic
 from tablewright.models.metrics import count_confusion
 from tablewright.operators.impute import Fill, fit_fill
@@ -27,24 +27,35 @@ CLASSIFIERS = ("binary", "multinomial", "boosted")
 
 
 def fit_classifier(
-    train: DataFrame, key: Sequence[str], features: Sequence[str], label: str, kind: str
+    train: DataFrame,
+    key: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    kind: str,
+    boosting: Boosting = Boosting(),
 ) -> Logistic | Boosted:
     """Fit a logistic regression for a 0/1 label (``binary``) or for any classes, or boosted trees."""
     require_choice("classifier", kind, CLASSIFIERS)
     if kind == "boosted":
-        return fit_boosted(train, features, label, key)
+        return fit_boosted(train, features, label, key, boosting)
     if kind == "binary":
         return fit_logistic(train, features, label, classes=[0, 1])
     return fit_logistic(train, features, label, multinomial=True)
 
 
 def train_with_medians(
-    df: DataFrame, key: Sequence[str], features: Sequence[str], label: str, kind: str, then: Sequence[Step] = ()
+    df: DataFrame,
+    key: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    kind: str,
+    then: Sequence[Step] = (),
+    boosting: Boosting = Boosting(),
 ) -> Recipe:
     """Learn median fills and a classifier from the labelled train rows, with ``then`` in between."""
     train = df.where(IS_TRAIN).where(column(label).isin(0, 1) if kind == "binary" else column(label).isNotNull())
     steps = [fit_fill(train, features, default=0.0), *then]
-    return Recipe([*steps, fit_classifier(Recipe(steps).transform(train), key, features, label, kind)])
+    return Recipe([*steps, fit_classifier(Recipe(steps).transform(train), key, features, label, kind, boosting)])
 
 
 def report_test_scores(scored: DataFrame, label: str, f1_goal: float | None = None) -> dict:
@@ -60,7 +71,8 @@ def prepare_and_train(spark: SparkSession, source: Source, settings: Settings, k
     variant, features = preparation.variants[settings.strategies[0]], list(preparation.features)
     # A feature that had no values to learn from is null throughout and must not disqualify rows.
     table = Fill({name: 0.0 for name, fill in variant.fill.values.items() if fill is None}).transform(variant.scaled)
-    scored = fit_classifier(table.where(LEARNS), settings.key, features, settings.target, kind).transform(table)
+    model = fit_classifier(table.where(LEARNS), settings.key, features, settings.target, kind, settings.boosting)
+    scored = model.transform(table)
     report_test_scores(scored, settings.target)
     return scored
 

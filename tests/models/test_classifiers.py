@@ -3,7 +3,7 @@ import pytest
 
 from tablewright.jobs.datasets import PAYMENT_FEATURES
 from tablewright.models import logistic, newton
-from tablewright.models.boosted import fit_boosted
+from tablewright.models.boosted import Boosting, fit_boosted
 from tablewright.models.importance import permutation_importance, tree_importance
 from tablewright.models.knn import knn_classify
 from tablewright.models.logistic import fit_logistic
@@ -40,6 +40,29 @@ def test_newton_and_lbfgs_reach_the_same_optimum(planted, monkeypatch, label, mu
     assert values(model.transform(planted), "prediction") == list(optimum.predict(table[FEATURES]))
 
 
+@pytest.mark.parametrize("newton_limit", [logistic.MAX_NEWTON_PARAMETERS, 0])
+def test_a_feature_far_from_zero_keeps_its_weight(planted, monkeypatch, newton_limit):
+    expected = fit_logistic(planted, ["signal"], "y", warm_start_rows=0).weights[1][0]
+    monkeypatch.setattr(logistic, "MAX_NEWTON_PARAMETERS", newton_limit)
+    for offset in (0, 1e7, 1e9):
+        shifted = planted.selectExpr(f"signal + {offset}D AS signal", "y")
+        assert fit_logistic(shifted, ["signal"], "y").weights[1][0] == pytest.approx(expected, abs=1e-3)
+
+
+def test_trials_far_from_zero_score_alike(planted):
+    outcomes = run_trials(planted, "y", {offset: Trial([f"signal + {offset}D"]) for offset in (0, 1e7, 1e9)})
+    assert outcomes[0].scores() == outcomes[1e7].scores() == outcomes[1e9].scores() and outcomes[0].scores()[0] > 0.85
+
+
+@pytest.mark.parametrize("newton_limit", [logistic.MAX_NEWTON_PARAMETERS, 0])
+def test_a_fit_that_does_not_converge_fails(planted, monkeypatch, newton_limit):
+    monkeypatch.setattr(logistic, "MAX_NEWTON_PARAMETERS", newton_limit)
+    monkeypatch.setattr(logistic, "MAX_LBFGS_PASSES", 1)
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_logistic(planted, FEATURES, "y")
+
+
 @pytest.mark.parametrize("label", ["y", "grade"])
 def test_a_table_partitioned_by_class_still_takes_few_passes(planted, monkeypatch, label):
     monkeypatch.setattr(newton, "MAX_PASSES", 12)
@@ -65,8 +88,8 @@ def test_one_class_no_class_and_incomplete_rows(frame, fit):
 
 def test_boosting_is_the_same_however_the_rows_are_laid_out(spark, planted):
     layouts = (planted, planted.repartition(3, "noise").sortWithinPartitions("signal"))
-    first, second = (fit_boosted(layout, FEATURES, "grade", ["id"], trees=3) for layout in layouts)
-    assert first.gain_shares() == second.gain_shares()
+    first, second = (fit_boosted(layout, FEATURES, "grade", ["id"], Boosting(trees=3)) for layout in layouts)
+    assert first.gain_shares() == second.gain_shares() and first.models[0].getNumTrees == 3
     assert count_confusion(first.transform(planted), "grade").accuracy > 0.93
     assert values(tree_importance(spark, first), "feature") == FEATURES and first.gain_shares()["same"] == 0
 
