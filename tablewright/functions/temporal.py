@@ -4,6 +4,7 @@ Everything here is zone-less, so results do not depend on the session's time zon
 """
 
 import datetime
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,19 @@ _TIME_24 = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
 _TIME_12 = r"(?:0?[1-9]|1[0-2]):[0-5]\d(?::[0-5]\d)? ?[AaPp][Mm]"
 _TIME = rf"(?:{_TIME_24}|{_TIME_12})"
 
+# The fields of a declared pattern, with the ASCII digits that each takes.
+_PATTERN_FIELDS = {
+    "yyyy": _YEAR,
+    "MM": r"\d\d",
+    "M": r"\d\d?",
+    "dd": r"\d\d",
+    "d": r"\d\d?",
+    "HH": r"[01]\d|2[0-3]",
+    "H": r"[01]?\d|2[0-3]",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+}
+
 
 def _year_first(text: Column) -> Column:
     """The text with its leading date in the order and with the dashes that Spark's casts expect."""
@@ -45,6 +59,26 @@ def parse_moment(text: Column) -> Column:
     return F.when(text.rlike(rf"^(?:{_DATE}(?:[ T]{_TIME})?|{_TIME})\z"), as_written + correction)
 
 
+def parse_declared(text: Column, pattern: str) -> Column:
+    """The real time that the trimmed text spells in exactly this pattern; otherwise null.
+
+    A pattern is made of yyyy, MM, M, dd, d, HH, H, mm and ss, where a lone letter takes one or two digits.
+    ``T`` and anything that is no ASCII letter stand for themselves. What it lacks is taken from midnight on
+    ``ANCHOR_DATE``.
+    """
+    parts = [match[0] for match in re.finditer(r"([A-SU-Za-z])\1*|[^']", pattern)]
+    letters = [part[0] for part in parts if re.match("[A-SU-Za-z]", part)]
+    if len(set(letters)) != len(letters) or len(letters) != sum(part in _PATTERN_FIELDS for part in parts):
+        raise ValueError(f"the date pattern {pattern!r} may use each of {list(_PATTERN_FIELDS)} once")
+    form = "".join(
+        f"(?<{part[0]}>{_PATTERN_FIELDS[part]})" if part in _PATTERN_FIELDS else re.escape(part) for part in parts
+    )
+    fields = {"y": ANCHOR_DATE.year, "M": 1, "d": 1, "H": 0, "m": 0, "s": 0} | {name: f"${{{name}}}" for name in letters}
+    text, whole = F.trim(text), rf"^{form}\z"
+    rewritten = F.regexp_replace(text, whole, "{y}-{M}-{d} {H}:{m}:{s}".format(**fields))
+    return F.when(text.rlike(whole), rewritten.try_cast("timestamp_ntz"))
+
+
 def parse_timestamp(text: Column) -> Column:
     """A real time written exactly yyyy-MM-dd HH:mm:ss; otherwise null."""
     well_formed = text.rlike(rf"^{_YEAR}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z")

@@ -1,7 +1,7 @@
 """Expanding dates and times into calendar and time-of-day features."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tablewright.functions.expressions import (
     require_columns,
     with_expressions,
 )
-from tablewright.functions.temporal import ANCHOR_DATE, parse_moment
+from tablewright.functions.temporal import ANCHOR_DATE, parse_declared, parse_moment
 from tablewright.operators.profile import for_every_column
 from tablewright.steps import Step
 
@@ -34,9 +34,9 @@ FEATURES = {
 DEFAULT_FEATURES = ("year", "month", "day", "dayofweek")
 
 
-def _moment(name: str, pattern: str | None = None, strict: bool = False) -> Column:
+def _moment(name: str, patterns: Sequence[str] = (), strict: bool = False) -> Column:
     text = column(name).cast("string")
-    moment = parse_moment(F.try_to_timestamp(text, F.lit(pattern)).cast("string") if pattern else text)
+    moment = F.coalesce(*(parse_declared(text, pattern) for pattern in patterns)) if patterns else parse_moment(text)
     if not strict:
         return moment
     failure = F.raise_error(F.concat(F.lit(f"{name} holds an unreadable date or time: "), text))
@@ -47,14 +47,14 @@ def _moment(name: str, pattern: str | None = None, strict: bool = False) -> Colu
 class DateFeatures(Step):
     """Adds ``<column>_<feature>`` for each column's ``FEATURES``. Monday is 0 and weeks are ISO weeks.
 
-    Columns may be typed, or text in the forms of ``parse_moment`` or in one Spark ``pattern``.
+    Columns may be typed, or text in the forms of ``parse_moment`` or in their declared ``patterns``.
     Unreadable text gives nulls, or an error if ``strict``.
     """
 
     features: dict[str, list[str]]
     strict: bool = False
     drop_original: bool = True
-    pattern: str | None = None
+    patterns: dict[str, list[str]] = field(default_factory=dict)
 
     def __post_init__(self):
         super().__post_init__()
@@ -67,7 +67,9 @@ class DateFeatures(Step):
 
     def apply(self, df):
         aliases = {name: f"_moment_{i}" for i, name in enumerate(self.features)}
-        parsed = df.withColumns({alias: _moment(name, self.pattern, self.strict) for name, alias in aliases.items()})
+        parsed = df.withColumns(
+            {alias: _moment(name, self.patterns.get(name, ()), self.strict) for name, alias in aliases.items()}
+        )
         derived = {
             f"{name}_{feature}": FEATURES[feature].format(m=aliases[name])
             for name, wanted in self.features.items()
@@ -76,11 +78,11 @@ class DateFeatures(Step):
         return with_expressions(parsed, derived, drop=[*aliases.values(), *(aliases if self.drop_original else ())])
 
 
-def temporal_kinds(df: DataFrame, columns: Sequence[str], pattern: str | None = None) -> DataFrame:
+def temporal_kinds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Whether each column holds a ``date``, a ``time`` of day or ``both``, and how much is readable."""
     require_columns(df, columns)
     texts = as_series(df, [f"STRING({quoted(name)})" for name in columns])
-    parsed = texts.select("series", "value", _moment("value", pattern).alias("moment"))
+    parsed = texts.select("series", "value", _moment("value").alias("moment"))
     kind = f"""CASE WHEN bool_and(moment = CAST(DATE(moment) AS TIMESTAMP_NTZ)) THEN 'date'
                     WHEN bool_and(DATE(moment) = DATE'{ANCHOR_DATE}') THEN 'time'
                     WHEN count(moment) > 0 THEN 'both' END AS kind"""
@@ -99,13 +101,19 @@ def fit_date_features(
     features: Sequence[str] = DEFAULT_FEATURES,
     strict: bool = False,
     drop_original: bool = True,
-    pattern: str | None = None,
+    patterns: Mapping[str, Sequence[str]] | None = None,
 ) -> DateFeatures:
-    """Choose the features that suit each column: none of the clock for dates, only it for times."""
+    """Choose the features that suit each column: none of the clock for dates, only it for times.
+
+    A column with declared ``patterns`` is judged by those, and any other by its values.
+    """
     for feature in features:
         require_choice("date feature", feature, FEATURES)
     suited = {"date": [feature for feature in features if feature != TIME_OF_DAY], "time": [TIME_OF_DAY]}
-    kinds = temporal_kinds(df, columns, pattern).collect() if columns else []
-    return DateFeatures(
-        {row.column_name: suited.get(row.kind, list(features)) for row in kinds}, strict, drop_original, pattern
-    )
+    declared = {name: list(forms) for name, forms in (patterns or {}).items() if forms}
+    letters = {name: "".join(forms) for name, forms in declared.items()}
+    kinds = {name: "date" if "H" not in used else "both" if "M" in used else "time" for name, used in letters.items()}
+    if others := [name for name in columns if name not in declared]:
+        kinds |= dict(temporal_kinds(df, others).select("column_name", "kind").collect())
+    chosen = {name: suited.get(kinds[name], list(features)) for name in columns}
+    return DateFeatures(chosen, strict, drop_original, declared)

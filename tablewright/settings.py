@@ -2,9 +2,10 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, field, fields, replace
 
 from tablewright.functions.expressions import require_choice
+from tablewright.models.boosted import Boosting
 from tablewright.operators.binning import BINNINGS
 from tablewright.operators.dates import FEATURES
 from tablewright.operators.embedding import EMBEDDING_SIZE, EncoderFactory
@@ -13,6 +14,7 @@ from tablewright.operators.outliers import IQR_FACTOR
 from tablewright.operators.scale import SCALINGS
 
 Names = Sequence[str]
+SEARCH_MODELS = ("logistic", "boosted")
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,8 @@ class Settings:
         json, radix, mixed, dates, vectors, texts: columns to expand into plain features.
         mixed_slice: the characters of a mixed code that form its category.
         date_features: the calendar parts to derive. strict_dates: fail on unreadable text.
+        date_patterns: for a date column, the forms that it is written in, such as ``yyyyMMdd``; see
+            ``parse_declared``. Without any, the common forms of ``parse_moment`` are read.
         pca_components: how many components replace a vector.
         encoder, embedding_size: how texts are embedded; see ``EmbedText``.
 
@@ -48,6 +52,11 @@ class Settings:
         With neither, every row is tagged ``full``. Fills and codes are learned from train.
         trim_on_all: learn bins and outlier bounds from both splits instead of from train.
         scale_per_split: scale each split by its own rows instead of by train.
+
+    Models
+        models: what ``search_variants`` trains on every trial, from ``logistic`` and ``boosted``.
+        baseline_models: what it also trains on each variant as it is.
+        boosting: the fields of ``Boosting``, wherever trees are grown.
     """
 
     target: str
@@ -65,6 +74,7 @@ class Settings:
     mixed_slice: tuple[int, int] = (0, 1)
     dates: Names = ()
     date_features: Names = ("year", "month", "day", "time_seconds")
+    date_patterns: Mapping[str, Sequence[str]] = field(default_factory=dict)
     strict_dates: bool = False
     vectors: Names = ()
     pca_components: int = 3
@@ -88,6 +98,10 @@ class Settings:
     trim_on_all: bool = False
     scale_per_split: bool = False
 
+    models: Names = ("logistic",)
+    baseline_models: Names = ()
+    boosting: Boosting = Boosting()
+
     def __post_init__(self):
         for item in fields(self):
             if item.type is Names:
@@ -96,6 +110,11 @@ class Settings:
         if len(targets) != 1:
             raise ValueError(f"exactly one target column is required, not {list(targets)}")
         object.__setattr__(self, "target", targets[0])
+        patterns = {name: [forms] if isinstance(forms, str) else list(forms) for name, forms in self.date_patterns.items()}
+        object.__setattr__(self, "date_patterns", patterns)
+        object.__setattr__(self, "dates", _names([*self.dates, *patterns]))
+        if isinstance(self.boosting, Mapping):
+            object.__setattr__(self, "boosting", Boosting(**self.boosting))
         self._check_methods()
         self._check_columns()
 
@@ -126,6 +145,8 @@ class Settings:
             require_choice("imputation strategy", strategy, STRATEGIES)
         for feature in self.date_features:
             require_choice("date feature", feature, FEATURES)
+        for model in (*self.models, *self.baseline_models):
+            require_choice("model", model, SEARCH_MODELS)
         require_choice("binning", self.binning, BINNINGS)
         require_choice("scaling", self.scaling, (*SCALINGS, None))
         rules = {

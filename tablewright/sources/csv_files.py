@@ -1,9 +1,10 @@
 """Headed CSV datasets."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.delimited import CELL_TYPES, MISSING_TOKENS, cell_type
@@ -23,12 +24,14 @@ class CsvFiles:
     """A CSV file, or a folder of them with the same header.
 
     ``multiline`` allows line breaks inside quotes, at the price of one task per file. Unless it is
-    given, one more pass finds out whether a line leaves a quote open.
+    given, one more pass finds out whether a line ends inside a quoted cell. The columns ``as_text``
+    stay text even if they hold only digits.
     """
 
     path: str
     delimiter: str = ","
     multiline: bool | None = None
+    as_text: Sequence[str] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows, with missing-value tokens as null and each column's type inferred from all cells.
@@ -37,17 +40,24 @@ class CsvFiles:
         """
         multiline = self.multiline
         if multiline is None:
-            multiline = not spark.read.text(self.path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+            multiline = not spark.read.text(self.path).where(_ends_inside_quotes(self.delimiter)).isEmpty()
         reader = spark.read.options(**DIALECT, sep=self.delimiter, multiLine=multiline)
-        return _typed(reader.csv(self.path, enforceSchema=False, mode="FAILFAST"))
+        return _typed(reader.csv(self.path, enforceSchema=False, mode="FAILFAST"), self.as_text)
 
 
-def _typed(raw: DataFrame) -> DataFrame:
+def _ends_inside_quotes(delimiter: str) -> Column:
+    """Only a quote at the start of a cell opens one; any other, such as an inch mark, is data."""
+    separator, opened = re.escape(delimiter), '"(?:[^"]++|"")*+'
+    cell = f'(?:{opened}"|(?!"))(?:(?!{separator}).)*+'
+    return F.col("value").contains('"') & F.col("value").rlike(rf"(?s)^(?:{cell}{separator})*+{opened}\z")
+
+
+def _typed(raw: DataFrame, as_text: Sequence[str]) -> DataFrame:
     cells = {name: quoted(name) for name, kind in raw.dtypes if kind == "string"}
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
     text = with_expressions(raw, {name: f"IF({cell} IN ({tokens}), NULL, {cell})" for name, cell in cells.items()})
 
-    value = F.col("value")
+    cells, value = {name: cell for name, cell in cells.items() if name not in as_text}, F.col("value")
     needed = F.when(value.rlike(_INFINITY), CELL_TYPES.index("double")).otherwise(cell_type(value))
     widest = dict(as_series(text, cells.values()).dropna().groupBy("series").agg(F.max(needed)).collect())
     types = [CELL_TYPES[widest[i]] if i in widest else "double" for i in range(len(cells))]

@@ -1,6 +1,8 @@
 """One way to name the input of a job, wherever it is stored."""
 
 import datetime
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +18,20 @@ from tablewright.sources.sql_tables import SqlTable
 Source = DataFrame | CsvFiles | SqlTable | str
 
 
-def read_table(spark: SparkSession, source: Source) -> DataFrame:
-    """The rows of a source. A plain path is comma-separated CSV if its files say so, else Parquet."""
+def read_table(spark: SparkSession, source: Source, as_text: Sequence[str] = ()) -> DataFrame:
+    """The rows of a source. A plain path is comma-separated CSV if its files say so, else Parquet.
+
+    In CSV, no type is inferred for the columns ``as_text``.
+    """
     if isinstance(source, DataFrame):
         return source
-    if not isinstance(source, str):
-        return source.read(spark)
-    if source.lower().endswith(".csv") or holds(spark, source, "*.csv"):
-        return CsvFiles(source).read(spark)
-    return spark.read.parquet(source)
+    if isinstance(source, str):
+        if not (source.lower().endswith(".csv") or holds(spark, source, "*.csv")):
+            return spark.read.parquet(source)
+        source = CsvFiles(source)
+    if isinstance(source, CsvFiles):
+        source = replace(source, as_text=(*source.as_text, *as_text))
+    return source.read(spark)
 
 
 def read_date_range(

@@ -15,7 +15,6 @@ from tablewright.operators.profile import column_facts
 from tablewright.operators.rows import select_features
 from tablewright.operators.sampling import SPLIT, split_rows
 from tablewright.operators.text_columns import RadixToInteger, SplitMixed
-from tablewright.plans.bounded import SizeLimitError
 from tablewright.plans.ordering import number_rows
 from tablewright.plans.parallel import spread, together
 from tablewright.plans.storage import materialize
@@ -43,7 +42,7 @@ class Labelled:
 
 def label_table(spark: SparkSession, source: Source, settings: Settings) -> Labelled:
     """Expand declared columns, drop sparse features and unlabelled rows, and code the target."""
-    raw = read_table(spark, source)
+    raw = read_table(spark, source, as_text=settings.dates)
     required = [*settings.passengers, *settings.declared]
     require_columns(raw, required)
     keep = [*settings.keep, *required] if settings.keep else None
@@ -101,11 +100,11 @@ def _expand(df: DataFrame, settings: Settings) -> tuple[Recipe, DataFrame]:
     df, parse = spread(df), ParseJson(list(settings.json))
     dates, objects = together(
         df.sparkSession,
-        lambda: fit_date_features(df, settings.dates, settings.date_features, settings.strict_dates),
+        lambda: fit_date_features(
+            df, settings.dates, settings.date_features, settings.strict_dates, patterns=settings.date_patterns
+        ),
         lambda: [fit_json_columns(parse.transform(df), name, fewest) for name in settings.json],
     )
-    if crowded := [step.name for step in objects if step.rest]:
-        raise SizeLimitError(f"the JSON columns {crowded} have too many keys to become features")
     # JSON and dates are costly to parse, so the later passes read them from a stored table.
     expansion = Recipe([*steps, dates, parse, *objects])
     return expansion, materialize(expansion.transform(df))

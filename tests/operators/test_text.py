@@ -1,6 +1,7 @@
 """Parsing text columns. The malformed values are made up for the tests."""
 
 import datetime
+import json
 
 import numpy as np
 import pytest
@@ -70,7 +71,7 @@ def test_the_kind_of_a_column_chooses_its_features(frame):
 
 def test_date_options_and_errors(frame):
     table = frame("d string", ["31.12.2023", None])
-    by_pattern = DateFeatures({"d": ["day"]}, strict=True, drop_original=False, pattern="dd.MM.yyyy")
+    by_pattern = DateFeatures({"d": ["day"]}, strict=True, drop_original=False, patterns={"d": ["dd.MM.yyyy"]})
     assert rows(by_pattern.transform(table)) == [("31.12.2023", 31), (None, None)]
     with pytest.raises(PySparkException, match="unreadable date or time: 31.12.2023"):
         DateFeatures({"d": ["day"]}, strict=True).transform(table).collect()
@@ -83,11 +84,12 @@ def test_date_options_and_errors(frame):
 def test_json_keys_become_typed_columns(frame):
     objects = ['{"a": 1, "A": true, "b.c": "1", "n": 1}', '{"a": 2, "n": 2.0, "o": {"p": [1]}, "z": null}', "{}"]
     broken = ["{bad", '{"a": 1} x', '{"a": 1}, {"a": 2}', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}', "", "7", None]
+    broken += ['{"a":1},{"b":2}]', '{"a":1},null] junk', '{"a":1},{"end":""}]']
     parsed = ParseJson(["j"]).transform(frame("j string", objects + broken))
     wide = fit_json_columns(parsed, "j").transform(parsed)
     assert wide.columns == ["j_A", "j_a__2", "j_b.c", "j_n", "j_o"]
     assert [kind for _, kind in wide.dtypes] == ["boolean", "bigint", "string", "double", "string"]
-    assert rows(wide) == [(True, 1, "1", 1.0, None), (None, 2, None, 2.0, '{"p":[1]}'), *[(None,) * 5] * 10]
+    assert rows(wide) == [(True, 1, "1", 1.0, None), (None, 2, None, 2.0, '{"p":[1]}'), *[(None,) * 5] * 13]
     assert parsed.where("j IS NULL").count() == len(broken)
 
 
@@ -102,10 +104,23 @@ def test_json_members_keep_their_kind(frame):
     ]
 
 
-def test_json_keys_beyond_the_column_limit_stay_in_a_map(frame):
-    parsed = ParseJson(["j"]).transform(frame("j string", ['{"a": 1, "b": "%s"}' % ("x" * 100_000), '{"a": 2}']))
-    wide = fit_json_columns(parsed, "j", max_columns=1).transform(parsed)
-    assert rows(wide, "j_a", "j_rest") == [(1, [("b", "x" * 100_000)]), (2, [])]
+def test_each_of_thousands_of_json_keys_gets_a_typed_column(frame, reports):
+    members = {f"k{i:04}": i for i in range(2500)}
+    parsed = ParseJson(["j"]).transform(frame("j string", [json.dumps(members), '{"k0000": 7}']))
+    tables = [group.transform(parsed) for group in fit_json_columns(parsed, "j").in_groups()]
+    assert [field for table in tables for field in table.dtypes] == [(f"j_{key}", "bigint") for key in members]
+    assert [cell for table in tables for cell in rows(table)[0]] == list(members.values())
+    assert fit_json_columns(parsed, "j", min_values=2).keys == ["k0000"]
+    assert reports["json keys"][-1] == {"column": "j", "too_rare": 2499, "columns": 1}
+
+
+def test_declared_date_patterns_must_match_wholly(frame):
+    readable = {" 20240229 ": (2024, 29, 0), "1.5.0001": (1, 5, 0), "2024.03.10 02:30": (2024, 10, 9000)}
+    others = ["20230229", "00000101", "2024015", "2024.3.10 02:30", "2024.03.10 24:00", "２0240229", "20240229\n", None]
+    step = DateFeatures({"d": ["year", "day", "time_seconds"]}, patterns={"d": ["yyyyMMdd", "M.d.yyyy", "yyyy.MM.dd HH:mm"]})
+    assert rows(step.transform(frame("d string", [*readable, *others]))) == [*readable.values(), *[(None,) * 3] * 8]
+    with pytest.raises(ValueError, match="date pattern"):
+        DateFeatures({"d": ["day"]}, patterns={"d": ["dd MMM yy"]}).transform(frame("d string", []))
 
 
 def test_only_well_formed_vectors_of_the_usual_length_count(frame):

@@ -3,6 +3,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from tablewright.plans.parallel import partition_count
 from tablewright.sources.csv_files import KOREAN_WINDOWS, CsvFiles, write_csv, write_summary_csv
 from tablewright.sources.sql_tables import SqlTable
 from tablewright.sources.stages import find_variants, read_variant, write_stage
@@ -24,6 +25,12 @@ def test_csv_text_survives_writing_and_reading(spark, frame, tmp_path):
     assert sorted(rows(read_table(spark, f"{tmp_path}/table"))) == cells
 
 
+def test_a_stray_quote_leaves_a_file_splittable(spark, tmp_path):
+    (tmp_path / "table.csv").write_text("id,size\n" + '1,5" disk\n2,"a ""b"", c"\n' * 400_000)
+    table = read_table(spark, str(tmp_path))
+    assert partition_count(table) > 1 and sorted(rows(table.distinct())) == [(1, '5" disk'), (2, 'a "b", c')]
+
+
 def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
