@@ -5,6 +5,7 @@ sink then holds. Run again with the same ``output_dir``, a job resumes where it
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.jobs import datasets
 from tablewright.jobs.datasets import PAYMENT_FEATURES, SENSORS
@@ -31,7 +32,7 @@ def heat_index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     """Keep one current document per site and hour while heat-demand files are resent and revised."""
     folder = datasets.output_folder(spark, output_dir, "heat_index_upsert")
     files = replay(datasets.table(spark, data_dir, "heat_feed_files"), folder)
-    return keep_current_lines(files, folder, period="week").catch_up().select("site_id", *FIELDS, "file_name")
+    return keep_current_lines(files, folder).catch_up().select("site_id", *FIELDS, "file_name")
 
 
 def stream_prepare_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,11 +66,12 @@ def stream_score_payments(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_fault_label(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label arriving readings from the fault log, storing each once however often it is resent."""
     folder = datasets.output_folder(spark, output_dir, "stream_fault_label")
-    readings = datasets.readings(spark, data_dir).select("reading_id", "unit_id", "read_at")
+    readings = datasets.readings(spark, data_dir).select("reading_id", "unit_id", "read_at", "received_at")
     arrivals, label = together(
         spark, lambda: replay(readings, folder), lambda: datasets.fault_label(spark, data_dir)
     )
-    return store_once(arrivals, "reading_id", label, folder).catch_up()
+    week_of_first_arrival = F.expr("unix_date(DATE(received_at)) div 7")
+    return store_once(arrivals, "reading_id", week_of_first_arrival, label, folder).catch_up().drop("received_at")
 
 
 def stream_null_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ BROADCAST_BYTES = 32 << 20
 ROW_OVERHEAD_BYTES = 64
 ROWS_PER_SALT = 2_000_000
 MAX_HOT_KEYS = 100_000
+STREAM_SALTS = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -31,6 +32,7 @@ def lookup(
 
     A table that ``fits_broadcast`` is broadcast; pass ``small`` if that is already known.
     Otherwise both sides are shuffled, and each hot key is salted in proportion to its rows.
+    The keys of a stream cannot be counted beforehand, so there all get ``STREAM_SALTS``.
     """
     own_names = [f"_lookup_{i}" for i in range(len(on))]
     table = table.withColumnsRenamed(dict(zip(on, own_names)))
@@ -41,8 +43,17 @@ def lookup(
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), matches, "left").drop(*own_names)
     if rows.isStreaming:
-        return rows.join(table, matches, "left").drop(*own_names)
+        rows = rows.withColumn("_salt", F.spark_partition_id() % STREAM_SALTS)
+        table = table.withColumn("_lookup_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+    else:
+        rows, table = _salt_hot_keys(rows, table, on, own_names)
+    joined = rows.join(table, matches & F.expr("_salt = _lookup_salt"), "left")
+    return joined.drop(*own_names, "_salt", "_lookup_salt")
+
 
+def _salt_hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], own_names: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     # Hot keys are listed by their hash, so the list has a fixed size whatever the keys hold.
     types = dict(rows.dtypes)
     own_keys = [f"try_cast({own} AS {types[key]})" for key, own in zip(on, own_names)]
@@ -55,6 +66,4 @@ def lookup(
         return side.join(F.broadcast(hot), "_key_hash", "left").selectExpr("*", salt).drop("_key_hash", "_salts")
 
     rows = salted(rows, "spark_partition_id() % coalesce(_salts, 1) AS _salt")
-    table = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _lookup_salt")
-    joined = rows.join(table, matches & F.expr("_salt = _lookup_salt"), "left")
-    return joined.drop(*own_names, "_salt", "_lookup_salt")
+    return rows, salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _lookup_salt")

@@ -1,5 +1,8 @@
 """Folders on whatever file system the session uses."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyarrow import fs
@@ -25,6 +28,18 @@ def create_for_this_run(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+@contextmanager
+def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder of a random name, which is removed with its content when the block ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    create_for_this_run(spark, path)
+    try:
+        yield path
+    finally:
+        system, location = _open(spark, path)
+        system.delete(location, True)
+
+
 def replaceable(spark: SparkSession, root: str, name: str) -> str:
     """The path ``<root>/<name>`` for a dataset that a rerun writes again.
 
@@ -42,6 +57,24 @@ def replaceable(spark: SparkSession, root: str, name: str) -> str:
     return path
 
 
+def require_unused(spark: SparkSession, root: str, *names: str) -> None:
+    """Fail before any work is done if one of a job's outputs is there already."""
+    if taken := [name for name in names if exists(spark, f"{root}/{name}")]:
+        raise FileExistsError(f"{root} already holds {taken}; choose another output folder")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finished writing the dataset."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def complete_versions(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The rising numbers of the completely written datasets ``<path>/<name>=<number>``."""
+    system, marks = _open(spark, f"{path}/{name}=*/_SUCCESS")
+    folders = [mark.getPath().getParent().getName() for mark in system.globStatus(marks) or ()]
+    return sorted(int(folder.removeprefix(f"{name}=")) for folder in folders)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of the path, with its scheme."""
     system, location = _open(spark, path)

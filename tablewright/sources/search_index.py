@@ -51,9 +51,10 @@ def _bulk_entry() -> Column:
     return F.concat_ws("\n", action, "document")
 
 
-def rebuild_bulk_folder(documents: DataFrame, root: str) -> None:
-    """Recreate ``<root>/index`` with an action line and a document line per row."""
-    documents.select(_bulk_entry()).write.mode("overwrite").text(replaceable(documents.sparkSession, root, "index"))
+def rebuild_bulk_folder(documents: DataFrame, root: str, index: str) -> None:
+    """Recreate ``<root>/index/<index>`` with an action line and a document line per row."""
+    indexes = replaceable(documents.sparkSession, root, "index")
+    documents.select(_bulk_entry()).write.mode("overwrite").text(f"{indexes}/{index_name(index)}")
 
 
 def send_documents(documents: DataFrame, send: Callable[[str], dict]) -> DataFrame:

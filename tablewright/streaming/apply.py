@@ -5,17 +5,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.expressions import select
-from tablewright.sources.folders import exists
+from tablewright.sources.folders import exists, is_complete
 from tablewright.sources.tables import read_stored
 from tablewright.steps import Step
 from tablewright.streaming.job import StreamJob
 
 
 def fit_once(spark: SparkSession, fit: Callable[[], Step], step_dir: str) -> str:
-    """Fit and save a step unless it is saved already, so that a resumed stream keeps its model."""
-    if not exists(spark, step_dir):
-        fit().save(step_dir)
-    return step_dir
+    """Fit and save a step unless it is saved already, so that a resumed stream keeps its model.
+
+    Returns where it is. A save that was cut short is left alone, and the next one goes beside it.
+    """
+    path, attempt = step_dir, 1
+    while not is_complete(spark, f"{path}/metadata"):
+        if not exists(spark, path):
+            fit().save(path)
+            break
+        attempt += 1
+        path = f"{step_dir}-{attempt}"
+    return path
 
 
 def apply_to_stream(rows: DataFrame, step_dir: str, columns: Sequence[str], folder: str) -> StreamJob:

@@ -2,22 +2,21 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.functions.expressions import require_choice
 from tablewright.functions.json_text import LOSSLESS
-from tablewright.plans.bounded import collect_bounded
+from tablewright.plans.bounded import collect_bounded, local_frame
 from tablewright.plans.storage import cached
-from tablewright.sources.folders import exists, replaceable
+from tablewright.sources.folders import complete_versions, is_complete, replaceable, subfolders
 from tablewright.sources.heat_feed import UTC_OFFSET_HOURS, bad_lines, good_lines, parse_feed
 from tablewright.sources.search_index import document_id
 from tablewright.sources.tables import read_stored
 from tablewright.streaming.job import StreamJob
 
-PERIODS = ("day", "week", "month")
-MAX_PERIODS_PER_BATCH = 100_000
+SITE_BUCKETS = 8
+MAX_SHARDS_PER_COMPACTION = 100_000
 
 
 def _for_good_lines(parsed: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -56,36 +55,51 @@ def newest_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("age", F.row_number().over(versions)).where("age = 1").drop("age")
 
 
-def keep_current_lines(
-    files: DataFrame, folder: str, period: str = "day", utc_offset_hours: int = UTC_OFFSET_HOURS
-) -> StreamJob:
-    """Upsert each batch into ``<folder>/table``, which holds the ``newest_lines`` so far.
+def keep_current_lines(files: DataFrame, folder: str, utc_offset_hours: int = UTC_OFFSET_HOURS) -> StreamJob:
+    """Upsert each batch into a table in the folder that reads as the ``newest_lines`` so far.
 
-    The table is partitioned by ``period``, and a batch rewrites only the periods that it touches;
-    choose about the span of one batch. The merged periods are completed in ``<folder>/pending``
-    before they replace the stored ones, so a stop at any point loses nothing.
+    A batch writes its own winners to ``<folder>/table/batch=<n>`` and reads nothing, so its cost follows
+    what it holds, and a replay changes nothing. Versions are resolved on reading. Run
+    ``compact_current_lines`` now and then to keep that cheap.
     """
-    require_choice("period", period, PERIODS)
-    table, pending = (replaceable(files.sparkSession, folder, name) for name in ("table", "pending"))
-    day = F.col("date").try_cast("date")
-    first_day = day if period == "day" else F.trunc(day, period)
-    parsed = parse_feed(files, utc_offset_hours).withColumn("period", first_day.cast("string"))
+    spark, table = files.sparkSession, replaceable(files.sparkSession, folder, "table")
+    parsed = parse_feed(files, utc_offset_hours)
     schema = good_lines(parsed).schema
 
     def upsert(lines: DataFrame, batch_id: int) -> None:
-        spark, merged = lines.sparkSession, f"{pending}/batch={batch_id}"
-        if not (exists(spark, merged) and exists(spark, f"{pending}/_SUCCESS")):
-            touched = collect_bounded(lines.select("period").distinct(), MAX_PERIODS_PER_BATCH, "periods in a batch")
-            if not touched:
-                return
-            current = read_stored(spark, table, schema).where(F.col("period").isin([row.period for row in touched]))
-            winners = newest_lines(current.unionByName(lines)).hint("rebalance", "period")
-            writer = winners.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
-            writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(pending)
-        writer = spark.read.schema(schema).parquet(merged).write.partitionBy("period")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(table)
+        if not is_complete(spark, path := f"{table}/batch={batch_id}"):
+            newest_lines(lines).write.mode("overwrite").parquet(path)
 
     def stored() -> DataFrame:
-        return read_stored(files.sparkSession, table, schema).drop("period")
+        shards, batches = _current_files(spark, folder)
+        paths = [*shards.values(), *batches.values()]
+        return newest_lines(spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema))
 
     return StreamJob(_for_good_lines(parsed, folder, upsert), folder, stored)
+
+
+def _current_files(spark: SparkSession, folder: str) -> tuple[dict[str, str], dict[int, str]]:
+    """The latest compacted version of each shard, and the batches that came after the last compaction."""
+    compactions = complete_versions(spark, f"{folder}/compacted", "upto")
+    roots = [f"{folder}/compacted/upto={upto}" for upto in compactions]
+    shards = {name.removeprefix("shard="): f"{root}/{name}" for root in roots for name in subfolders(spark, root)}
+    pending = [n for n in complete_versions(spark, f"{folder}/table", "batch") if n > max(compactions, default=-1)]
+    return shards, {number: f"{folder}/table/batch={number}" for number in pending}
+
+
+def compact_current_lines(spark: SparkSession, folder: str) -> None:
+    """Fold the batches of ``keep_current_lines`` into shards by day and site bucket.
+
+    Only the shards that those batches touch get a new version. Nothing is changed in place, so this
+    may run beside the stream and its readers, and may be cut short at any point.
+    """
+    shards, batches = _current_files(spark, folder)
+    if not batches:
+        return
+    shard = F.concat_ws("_", F.substring_index("date", "T", 1), F.pmod(F.hash("site_id"), F.lit(SITE_BUCKETS)))
+    arrived = spark.read.parquet(*batches.values())
+    touched = collect_bounded(arrived.select(shard).distinct(), MAX_SHARDS_PER_COMPACTION, "shards to compact")
+    paths = [*batches.values(), *(shards[name] for (name,) in touched if name in shards)]
+    winners = newest_lines(spark.read.schema(arrived.schema).parquet(*paths)).withColumn("shard", shard)
+    version = f"{replaceable(spark, folder, 'compacted')}/upto={max(batches)}"
+    winners.hint("rebalance", "shard").write.save(version, "parquet", "overwrite", "shard", partitionOverwriteMode="static")

@@ -2,38 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.expressions import column
 from tablewright.operators.profile import null_profile
+from tablewright.plans.bounded import collect_bounded, local_frame
 from tablewright.plans.storage import cached
-from tablewright.sources.folders import replaceable
+from tablewright.reporting import report
+from tablewright.sources.folders import complete_versions, exists, is_complete, replaceable
 from tablewright.sources.tables import read_stored
 from tablewright.steps import Step
 from tablewright.streaming.job import StreamJob
 
+MAX_PARTS_PER_BATCH = 100_000
 
-def store_once(rows: DataFrame, key: str, step: Step, folder: str) -> StreamJob:
+
+def store_once(rows: DataFrame, key: str, part: Column, step: Step, folder: str) -> StreamJob:
     """Apply a step to each new row and store it. A row whose key is stored already adds nothing.
 
     A copy may come any time later, so no watermark could ever release a key from streaming state.
-    The stored table serves as that memory instead: a batch reads only its key column, and only
-    where Parquet's statistics overlap the batch's own keys.
+    The stored table serves as that memory instead. It is partitioned by ``part``, an integer on which
+    all copies agree, such as the day of their first arrival. A batch reads the keys of only those parts
+    that its own rows fall in, so its cost does not grow with the history. A replayed batch finds
+    whatever its first attempt stored, and appends the rest.
     """
     spark, table = rows.sparkSession, replaceable(rows.sparkSession, folder, "table")
     schema = step.transform(rows).schema
-    by_batch = T.StructType([schema[key], T.StructField("batch", T.LongType())])
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        with cached(arrived) as batch:
-            lowest, highest = batch.agg(F.min(column(key)), F.max(column(key))).first()
-            # A replayed batch must not be compared with what its own first attempt left behind.
-            earlier = read_stored(batch.sparkSession, table, by_batch).where(F.col("batch") < batch_id)
-            known = earlier.where(column(key).between(lowest, highest))
-            fresh = batch.dropDuplicates([key]).join(known, key, "left_anti")
-            step.transform(fresh).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        with cached(arrived.withColumn("part", F.coalesce(part.cast("long"), F.lit(0)))) as batch:
+            touched = collect_bounded(batch.select("part").distinct(), MAX_PARTS_PER_BATCH, "parts in a batch")
+            paths = [path for row in touched if exists(spark, path := f"{table}/part={row.part}")]
+            fresh = batch.dropDuplicates([key])
+            if paths:
+                known = batch.sparkSession.read.schema(T.StructType([schema[key]])).parquet(*paths)
+                fresh = fresh.join(known, key, "left_anti")
+            step.transform(fresh).hint("rebalance", "part").write.partitionBy("part").mode("append").parquet(table)
+            report("stored batch", batch=batch_id, parts_read=len(paths))
 
     return StreamJob(rows.writeStream.foreachBatch(store), folder, lambda: read_stored(spark, table, schema))
 
@@ -41,13 +47,22 @@ def store_once(rows: DataFrame, key: str, step: Step, folder: str) -> StreamJob:
 def running_null_profile(
     rows: DataFrame, columns: Sequence[str], sparse_ratio: float, by: Sequence[str], folder: str
 ) -> StreamJob:
-    """Keep ``<folder>/profile`` equal to the ``null_profile`` of all rows so far.
+    """Write the ``null_profile`` of all rows so far to ``<folder>/profile/batch=<n>`` after each batch.
 
-    The state is one row of counts per group. Spark versions it with the batch, so a replay
-    counts nothing twice.
+    Readers take the latest complete version, so they never see a partial one. The state is one row of
+    counts per group. Spark versions it with the batch, so a replay counts nothing twice.
     """
-    path = replaceable(rows.sparkSession, folder, "profile")
+    spark, path = rows.sparkSession, replaceable(rows.sparkSession, folder, "profile")
     profile = null_profile(rows, columns, sparse_ratio, by)
-    writer = profile.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda current, _: current.write.mode("overwrite").parquet(path))
-    return StreamJob(writer, folder, lambda: read_stored(rows.sparkSession, path, profile.schema))
+
+    def publish(current: DataFrame, batch_id: int) -> None:
+        # A replay must still compute its batch, or Spark would not commit the state.
+        version = f"{path}/batch={batch_id}"
+        current.write.save(version, "noop" if is_complete(spark, version) else "parquet", "overwrite")
+
+    def latest() -> DataFrame:
+        if versions := complete_versions(spark, path, "batch"):
+            return read_stored(spark, f"{path}/batch={versions[-1]}", profile.schema)
+        return local_frame(spark, [], profile.schema)
+
+    return StreamJob(profile.writeStream.outputMode("complete").foreachBatch(publish), folder, latest)

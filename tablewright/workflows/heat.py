@@ -6,13 +6,14 @@ from tablewright.plans.parallel import spread, together
 from tablewright.plans.storage import materialize
 from tablewright.reporting import report
 from tablewright.sources.csv_files import write_csv
-from tablewright.sources.folders import replaceable
+from tablewright.sources.folders import replaceable, require_unused
 from tablewright.sources.heat_feed import FIELDS, UTC_OFFSET_HOURS, bad_lines, good_lines, parse_feed, read_feed
 from tablewright.sources.search_index import LiveIndex, as_documents, index_name, rebuild_bulk_folder, send_documents
 
 
 def export_feed(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
     """Stack the good lines, in local time, into ``export`` and the bad ones into ``rejected``."""
+    require_unused(spark, output_dir, "export", "rejected")
     parsed = materialize(parse_feed(spread(read_feed(spark, source)), utc_offset_hours=0))
     *_, rejected = together(
         spark,
@@ -34,8 +35,8 @@ def load_index(
 ) -> DataFrame:
     """Rebuild the index with one document per good line, and return the lines with their documents.
 
-    ``<output_dir>/index`` holds the bulk requests; with ``live`` they also refill a running index.
-    Bad lines and refused documents are counted in the report and listed in ``rejected``.
+    ``<output_dir>/index/<index>`` holds the bulk requests; with ``live`` they also refill a running index.
+    Bad lines and refused documents are counted in the report and listed in ``rejected/<index>``.
     """
     index = index_name(index)
     parsed = materialize(parse_feed(spread(read_feed(spark, source)), utc_offset_hours))
@@ -51,8 +52,8 @@ def load_index(
         )
     *_, skipped = together(
         spark,
-        lambda: rebuild_bulk_folder(documents, output_dir),
-        lambda: rejected.write.mode("overwrite").json(replaceable(spark, output_dir, "rejected")),
+        lambda: rebuild_bulk_folder(documents, output_dir, index),
+        lambda: rejected.write.mode("overwrite").json(f"{replaceable(spark, output_dir, 'rejected')}/{index}"),
         rejected.groupBy("problem").count().collect,
     )
     report("index load", index=index, skipped=dict(skipped))

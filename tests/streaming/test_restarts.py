@@ -1,15 +1,18 @@
 """Streams are stopped, resumed and made to repeat a batch, and must end with the right content."""
 
+import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.jobs.backfills import stream_score_payments
+from tablewright.operators.encode import CodeTable
 from tablewright.operators.impute import Fill
 from tablewright.sources.file_tables import stream_files
 from tablewright.sources.heat_feed import as_feed, parse_feed
-from tablewright.streaming.apply import apply_to_stream
-from tablewright.streaming.heat import forward_lines, keep_current_lines, newest_lines
+from tablewright.streaming.apply import apply_to_stream, fit_once
+from tablewright.streaming.heat import compact_current_lines, forward_lines, keep_current_lines, newest_lines
 from tablewright.streaming.job import replay
 from tablewright.streaming.readings import running_null_profile, store_once
 from tests.helpers import plan, rows
@@ -71,7 +74,7 @@ def test_a_saved_step_is_applied_to_every_row_once(deliver_rows, tmp_path):
 
 
 def test_a_resent_row_adds_nothing(deliver_rows):
-    stored = deliver_rows(lambda stream, folder: store_once(stream, "id", Fill({"x": 0.0}), folder))
+    stored = deliver_rows(lambda stream, folder: store_once(stream, "id", F.col("unit"), Fill({"x": 0.0}), folder))
     assert sorted(rows(stored)) == [(1, 1, 1), (2, 2, 0), (5, 1, 0), (9, 2, 9)]
 
 
@@ -86,14 +89,45 @@ def test_every_line_is_forwarded_once(deliver_files):
     assert sorted(rows(stored, "file_name", "line_no")) == sorted(expected)
 
 
-def test_the_newest_version_stays_even_if_a_swap_was_cut_short(deliver_files, tmp_path):
-    job = deliver_files(keep_current_lines)
-    for path in (tmp_path / "table" / "period=2024-01-01").iterdir():
-        path.unlink()
-    assert sorted(rows(job.catch_up(), "date", "heat_demand_hour_mean", "file_name")) == [
-        ("2024-01-01T01:00:00.000", 2, "heat_5_1_1.csv"),
-        ("2024-01-02T01:00:00.000", None, "heat_1_1_4.csv"),
-    ]
+def test_the_newest_version_stays_through_compactions_and_cut_writes(spark, deliver_files, tmp_path):
+    def compact_and_resume(files, folder):
+        compact_current_lines(spark, folder)
+        return keep_current_lines(files, folder)
+
+    job = deliver_files(compact_and_resume)
+    expected = [("2024-01-01T01:00:00.000", 2, "heat_5_1_1.csv"), ("2024-01-02T01:00:00.000", None, "heat_1_1_4.csv")]
+    (max((tmp_path / "table").glob("batch=*")) / "_SUCCESS").unlink()
+    (tmp_path / "compacted" / "upto=99" / "shard=2024-01-01_0").mkdir(parents=True)
+    assert sorted(rows(job.catch_up(), "date", "heat_demand_hour_mean", "file_name")) == expected
+    compact_current_lines(spark, str(tmp_path))
+    assert sorted(rows(job.stored(), "date", "heat_demand_hour_mean", "file_name")) == expected
+    assert all("/compacted/" in path for path in job.stored().inputFiles())
+    written = [spark.read.parquet(str(path)).count() for path in sorted((tmp_path / "table").glob("batch=*"))]
+    assert written == [2, 0, 1, 2]
+
+
+def test_a_batch_with_late_rows_reads_no_more_as_the_history_grows(spark, tmp_path, reports):
+    (tmp_path / "in").mkdir()
+    for batch in range(20):
+        path = tmp_path / "in" / f"{batch}.json"
+        path.write_text("".join(f'{{"id": {key}}}\n' for key in [0, *range(10 * batch, 10 * batch + 10)]))
+        os.utime(path, (path.stat().st_mtime + batch,) * 2)
+    stream = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).json(f"{tmp_path}/in")
+    assert store_once(stream, "id", F.expr("id div 10"), Fill({}), str(tmp_path)).catch_up().count() == 200
+    assert [facts["parts_read"] for facts in reports["stored batch"]] == [0] + [1] * 19
+
+
+def test_a_half_saved_step_is_fitted_again_once(spark, tmp_path):
+    (tmp_path / "step" / "metadata").mkdir(parents=True)
+    saved = fit_once(spark, lambda: Fill({"x": 7.0}), f"{tmp_path}/step")
+    assert Fill.load(saved).values == {"x": 7.0} and fit_once(spark, pytest.fail, f"{tmp_path}/step") == saved
+
+
+def test_a_large_code_table_is_applied_to_a_stream(spark, frame, tmp_path):
+    CodeTable("id", frame("value string, code long", [("1", 5)]), small=False).save(f"{tmp_path}/step")
+    stream = replay(spark.range(60).selectExpr("id % 2 AS id"), str(tmp_path))
+    stored = rows(apply_to_stream(stream, f"{tmp_path}/step", ["id"], str(tmp_path)).catch_up())
+    assert stored.count((5,)) == stored.count((None,)) == 30
 
 
 def test_versions_of_a_hot_hour_are_thinned_before_the_shuffle(spark, small_data_dir):
@@ -110,7 +144,7 @@ def test_a_backfill_resumes_without_refitting(spark, small_data_dir, tmp_path):
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
-    job = store_once(replay(spark.range(10), str(tmp_path)), "id", Fill({}), str(tmp_path))
+    job = store_once(replay(spark.range(10), str(tmp_path)), "id", F.expr("id div 4"), Fill({}), str(tmp_path))
     query = job.start("0 seconds")
     try:
         spark.range(5, 20, numPartitions=1).write.mode("append").parquet(f"{tmp_path}/arrivals")
@@ -122,5 +156,5 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
 
 def test_a_table_is_replayed_in_several_batches(spark, tmp_path):
     stream = replay(spark.range(100), str(tmp_path), batches=3)
-    assert store_once(stream, "id", Fill({}), str(tmp_path)).catch_up().count() == 100
-    assert len(list((tmp_path / "table").glob("batch=*"))) == 3
+    assert store_once(stream, "id", F.expr("id div 50"), Fill({}), str(tmp_path)).catch_up().count() == 100
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 3
