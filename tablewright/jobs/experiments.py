@@ -11,7 +11,7 @@ from tablewright.jobs.datasets import PARTICLE_FEATURES, PAYMENT_FEATURES, SENSO
 from tablewright.operators.balance import smote, upsample
 from tablewright.operators.encode import class_counts, class_shares
 from tablewright.operators.impute import fit_fill
-from tablewright.operators.rows import regular_time
+from tablewright.operators.rows import regular_time, tell_copies_apart
 from tablewright.operators.sampling import blank_at_random, flip_labels, split_rows
 from tablewright.plans.neighbours import APPROXIMATE_REACH
 from tablewright.plans.ordering import number_rows
@@ -66,11 +66,11 @@ def fault_dataset_build(spark: SparkSession, data_dir: str, output_dir: str | No
     blanked = ["tp2", "tp3", "h1", "reservoirs"]
     identity = ["reading_id", "unit_id", "read_at"]
     readings = datasets.readings(spark, data_dir).selectExpr(*identity, *SENSORS)
-    # Resent copies are drawn one by one, so each row needs a number of its own.
-    label, (numbered, _) = together(
-        spark, lambda: datasets.fault_label(spark, data_dir), lambda: number_rows(readings, ["reading_id"], "row")
+    # Resent copies are drawn one by one, so each needs a number of its own.
+    label, numbered = together(
+        spark, lambda: datasets.fault_label(spark, data_dir), lambda: tell_copies_apart(readings, "reading_id", "copy")
     )
-    dataset = label.transform(blank_at_random(numbered, ["row"], dict.fromkeys(blanked, 0.15), seed))
+    dataset = label.transform(blank_at_random(numbered, ["reading_id", "copy"], dict.fromkeys(blanked, 0.15), seed))
     folder = datasets.output_folder(spark, output_dir, "fault_dataset_build")
     together(
         spark,

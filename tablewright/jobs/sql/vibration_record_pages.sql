@@ -1,7 +1,11 @@
+WITH paged AS (
+    SELECT *, (row_number() OVER (PARTITION BY channel_name ORDER BY record_id) - 1) // 10000 AS page
+    FROM vibration_readings
+    WHERE channel_name IS NOT NULL
+)
 SELECT channel_name,
-       floor(record_id / 10000)::BIGINT AS page,
+       page,
        count(*) AS n_records,
        list(struct_pack(record_id, measured_at, velocity, rpm, remark) ORDER BY record_id) AS records
-FROM vibration_readings
-WHERE channel_name IS NOT NULL
+FROM paged
 GROUP BY channel_name, page

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.expressions import column, quoted
 from tablewright.functions.temporal import parse_month_first
 from tablewright.plans.lookup import fits_broadcast, lookup
+from tablewright.plans.parallel import together
 from tablewright.plans.storage import materialize
 from tablewright.steps import Step
 
+DAYS_PER_ERA = 1024
+
 
 def parse_intervals(log: DataFrame, start: str, end: str) -> DataFrame:
     """Add ``start`` and ``end`` from month-first text, and the ``problem`` that makes a row unusable."""
@@ -31,7 +34,8 @@ class IntervalLabel(Step):
     """Adds ``output``: 1 where ``time`` lies in an interval with the row's ``key``, otherwise 0.
 
     ``pieces`` are disjoint and never cross midnight. That makes the range join an equi-join on key
-    and day in which a row finds at most one piece, so rows are not multiplied.
+    and day in which a row finds at most one piece, so rows are not multiplied. Stretches of
+    ``DAYS_PER_ERA`` days that an interval covers wholly are listed once in ``eras`` instead, if there are any.
     """
 
     key: list[str]
@@ -39,6 +43,8 @@ class IntervalLabel(Step):
     output: str
     pieces: DataFrame
     small: bool
+    eras: DataFrame | None = None
+    eras_small: bool = True
 
     def inputs(self):
         return [*self.key, self.time]
@@ -47,15 +53,26 @@ class IntervalLabel(Step):
         dated = df.withColumn("_day", column(self.time).cast("date"))
         inside = column(self.time).between(F.col("_from"), F.col("_to"))
         joined = lookup(dated, self.pieces, [*self.key, "_day"], inside, self.small)
-        return joined.withColumn(self.output, F.col("_from").isNotNull().cast("int")).drop("_day", "_from", "_to")
+        hit = F.col("_from").isNotNull()
+        if self.eras is not None:
+            with_era = joined.withColumn("_era", F.floor(F.unix_date("_day") / DAYS_PER_ERA))
+            joined = lookup(with_era, self.eras, [*self.key, "_era"], small=self.eras_small)
+            hit |= F.col("_whole").isNotNull()
+        return joined.withColumn(self.output, hit.cast("int")).drop("_day", "_from", "_to", "_era", "_whole")
 
 
 def fit_interval_label(intervals: DataFrame, key: Sequence[str], time: str, output: str) -> IntervalLabel:
     """Index the closed intervals from ``start`` to ``end``. Incomplete and reversed ones match nothing."""
     keys = [quoted(name) for name in key]
-    by_day = intervals.where("start <= `end`").selectExpr(
-        *keys, "start", "`end`", "explode(sequence(unix_date(DATE(start)), unix_date(DATE(`end`)))) AS _day"
+    first, last = (F.unix_date(F.col(name).cast("date")) for name in ("start", "end"))
+    era_start, era_end = ((F.col("_era") * DAYS_PER_ERA + day).cast("int") for day in (0, DAYS_PER_ERA - 1))
+    by_era = (
+        intervals.where("start <= `end`")
+        .withColumn("_era", F.explode(F.sequence(F.floor(first / DAYS_PER_ERA), F.floor(last / DAYS_PER_ERA))))
+        .withColumn("_whole", (first < era_start) & (era_end < last))
     )
+    days = F.sequence(F.greatest(first, era_start), F.least(last, era_end))
+    by_day = by_era.where("NOT _whole").select(*keys, "start", "end", F.explode(days).alias("_day"))
     midnight = F.date_from_unix_date("_day").cast(intervals.schema["start"].dataType)
     clipped = by_day.groupBy(
         *keys, F.date_from_unix_date("_day").alias("_day"), F.greatest("start", midnight).alias("_from")
@@ -70,5 +87,14 @@ def fit_interval_label(intervals: DataFrame, key: Sequence[str], time: str, outp
         .groupBy(*keys, "_day", "_piece")
         .agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
     )
-    pieces = materialize(pieces.drop("_piece"))
-    return IntervalLabel(list(key), time, output, pieces, fits_broadcast(pieces))
+
+    def stored(table: DataFrame) -> tuple[DataFrame, bool]:
+        return (table := materialize(table)), fits_broadcast(table)
+
+    eras = by_era.where("_whole").select(*keys, "_era", "_whole")
+    by_days, by_eras = together(
+        intervals.sparkSession,
+        lambda: stored(pieces.drop("_piece")),
+        lambda: () if eras.isEmpty() else stored(eras.distinct()),
+    )
+    return IntervalLabel(list(key), time, output, *by_days, *by_eras)

@@ -19,7 +19,9 @@ from tablewright.functions.expressions import (
     series_name,
 )
 from tablewright.functions.missing import is_finite, numeric_columns
-from tablewright.plans.ordering import CHUNK, plan_chunks
+from tablewright.plans.lookup import lookup
+from tablewright.plans.ordering import CHUNK, number_rows, plan_chunks
+from tablewright.plans.storage import materialize
 
 
 def select_features(
@@ -58,6 +60,17 @@ def align_by_key(frames: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     return reduce(lambda aligned, frame: aligned.join(frame, list(key), "full"), frames)
 
 
+def tell_copies_apart(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a repeatable number that differs between rows with the same key.
+
+    Copies are found on the key column alone, and only they are sorted.
+    """
+    repeated = materialize(df.groupBy(column(key)).agg(F.count("*").alias("_copies")).where("_copies > 1"))
+    counted = lookup(df, repeated, [key])
+    copies, _ = number_rows(counted.where("_copies IS NOT NULL"), [key], name)
+    return counted.where("_copies IS NULL").withColumn(name, F.lit(0)).unionByName(copies).drop("_copies")
+
+
 def regular_time(position: str, start: datetime.datetime, step: datetime.timedelta) -> Column:
     """The zone-less time ``start + position * step``, for rows numbered by ``number_rows``."""
     return F.lit(start.isoformat()).cast("timestamp_ntz") + F.lit(step) * column(position)
@@ -101,16 +114,16 @@ def nest_records(df: DataFrame, by: str, order: str, page_size: int | None = Non
     """One row per non-null key, with its other columns as ``records`` sorted by a unique ``order``.
 
     A key's list is a single value and so has to fit in one task. Where a key can be large, give
-    ``page_size`` and an integer ``order``: each list is then divided into ``page`` rows that cover
-    that many values of ``order`` each, and no record is lost.
+    ``page_size``: each list is then divided into rows numbered by ``page`` from 0, all full but the last.
     """
     record = F.struct(*(column(name) for name in df.columns if name != by))
-    groups = [column(by)]
+    rows, groups = df.where(column(by).isNotNull()), [column(by)]
     if page_size:
-        groups.append(F.expr(f"({quoted(order)} - pmod({quoted(order)}, {page_size})) div {page_size} AS page"))
+        numbered, _ = number_rows(rows, [by, order], "_row")
+        rows = lookup(numbered, materialize(numbered.groupBy(column(by)).agg(F.min("_row").alias("_first"))), [by])
+        groups.append(F.expr(f"(_row - _first) div {page_size} AS page"))
     ordered = F.sort_array(F.collect_list(F.struct(column(order), record.alias("record"))))
-    grouped = df.where(column(by).isNotNull()).groupBy(*groups)
-    return grouped.agg(F.count("*").alias("n_records"), ordered["record"].alias("records"))
+    return rows.groupBy(*groups).agg(F.count("*").alias("n_records"), ordered["record"].alias("records"))
 
 
 def compare_by_key(left: DataFrame, right: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:

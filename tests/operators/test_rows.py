@@ -46,7 +46,12 @@ def test_pages_of_records_add_up_to_the_whole_list(frame):
     table = frame("id int, name string", [(i, "a") for i in (5, -1, 3, 0, 2)] + [(7, None)])
     assert rows(ops.nest_records(table, "name", "id").select("records.id")) == [([-1, 0, 2, 3, 5],)]
     paged = ops.nest_records(table, "name", "id", page_size=3).select("page", "records.id")
-    assert sorted(rows(paged)) == [(-1, [-1]), (0, [0, 2]), (1, [3, 5])]
+    assert sorted(rows(paged)) == [(0, [-1, 0, 2]), (1, [3, 5])]
+
+
+def test_copies_are_told_apart(frame):
+    numbered = rows(ops.tell_copies_apart(frame("id int", [1, 2, 2, 3, 2, 4, 4]), "id", "copy"))
+    assert len(set(numbered)) == 7 and sorted(key for key, _ in numbered) == [1, 2, 2, 2, 3, 4, 4]
 
 
 def test_two_nulls_compare_equal(frame):
@@ -74,3 +79,13 @@ def test_interval_labels_equal_a_scan_of_the_log(frame, monkeypatch, broadcast_b
     assert len(result) == len(readings)
     for unit, time, hit in result:
         assert hit == any(time and (not key or unit == owner) and start <= time <= end for owner, start, end in log)
+
+
+def test_an_open_ended_interval_stays_small(frame):
+    start, end = datetime(2024, 3, 5, 12), datetime(9999, 12, 31)
+    label = fit_interval_label(frame("unit int, start timestamp_ntz, end timestamp_ntz", [(1, start, end)] * 50), ["unit"], "t", "hit")
+    assert label.pieces.count() + label.eras.count() < 5000 and label.small
+    times = [start + timedelta(days=n, hours=-1) for n in range(3000)] + [datetime(5000, 1, 1), end, end + timedelta(hours=1)]
+    readings = [(unit, time) for unit in (1, 2) for time in times]
+    expected = [(unit, time, unit == 1 and start <= time <= end) for unit, time in readings]
+    assert sorted(rows(label.transform(frame("unit int, t timestamp_ntz", readings)))) == expected
