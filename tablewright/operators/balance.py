@@ -91,8 +91,8 @@ def smote(
     points = growing.selectExpr(f"{quoted(key)} AS id", f"{vector_of([quoted(name) for name in features])} AS vector")
     members, _ = number_rows(points, ["id"], "_member")
     # One neighbour more is asked for, because a member normally finds itself.
-    found = nearest_neighbours(members, members.drop("_member"), SMOTE_NEIGHBOURS + 1, reach, carry=["vector"])
-    others = f"slice(filter(neighbours, other -> other.id != id), 1, {SMOTE_NEIGHBOURS}) AS others"
+    found = nearest_neighbours(members, members.drop("_member"), SMOTE_NEIGHBOURS + 1, reach)
+    others = f"slice(filter(neighbours.id, other -> other != id), 1, {SMOTE_NEIGHBOURS}) AS others"
     neighbourhoods = materialize(members.join(found.selectExpr("id", others), "id"))
 
     pairs = _draw_members(neighbourhoods, size, count, seed).selectExpr(
@@ -102,7 +102,8 @@ def smote(
         f"others[INT(pmod({lot(['_draw'], seed, 'neighbour')}, size(others)))] AS other",
         f"{uniform(['_draw'], seed, 'gap')} AS gap",
     )
-    between = [f"vector[{i}] + gap * (other.vector[{i}] - vector[{i}])" for i in range(len(features))]
-    synthetic = pairs.selectExpr("synthetic_no", "id", "other.id", "gap", *between)
+    pairs = lookup(pairs, members.selectExpr("id AS other", "vector AS towards"), ["other"])
+    between = [f"vector[{i}] + gap * (towards[{i}] - vector[{i}])" for i in range(len(features))]
+    synthetic = pairs.selectExpr("synthetic_no", "id", "other", "gap", *between)
     synthetic = synthetic.toDF("synthetic_no", key, "neighbour_id", "gap", *features)
     return Oversampled(df, synthetic.withColumn(label, F.lit(minority).cast(df.schema[label].dataType)), count)

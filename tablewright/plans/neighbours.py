@@ -1,13 +1,15 @@
 """A nearest-neighbour join that compares each query only with the points around it.
 
 Space is cut into cells of a few thousand points. A query first searches its own cell, which
-bounds the distance to its k-th neighbour, and then only those other cells that lie within that
-distance. Each search is a matrix product in one task, and only the k best of it leave the task.
+bounds the distance to its k-th neighbour. It then visits the other cells in rounds, nearest first, and
+skips those whose points' bounding box lies beyond the bound so far. The task that searches a cell
+prunes again by the boxes of small leaves, and only the ids and distances of its k best leave it.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +19,26 @@ from pyspark.sql import types as T
 
 from tablewright.functions.expressions import constant
 from tablewright.functions.randomness import uniform
-from tablewright.plans.blocks import to_matrix
+from tablewright.plans.blocks import to_matrix, vector_of
 from tablewright.plans.bounded import collect_bounded
+from tablewright.plans.parallel import for_each
 from tablewright.plans.storage import materialize
 
 # The reach for searches that may miss a few percent of the true neighbours.
 APPROXIMATE_REACH = 0.5
 
 POINTS_PER_CELL = 4096
+MIN_DEPTH = 2
 MAX_DEPTH = 15
+# A query's other cells, counted from the nearest, at which each round begins.
+ROUND_STARTS = (0, 7, 63)
 SAMPLES_PER_CELL = 16
 # A cell that turns out larger than this, or draws more queries, is searched by several tasks.
 POINTS_PER_SEARCH = 8192
 QUERIES_PER_SEARCH = 16384
-QUERIES_PER_PRODUCT = 128
-QUERIES_PER_ROUTING = 512
+MIN_QUERIES_PER_SEARCH = 128
+POINTS_PER_LEAF = 128
+VISITS_PER_ROUTING = 1 << 17
 MIN_COMPARISONS_PER_TASK = 1 << 22
 MAX_COMPARISONS_PER_TASK = 1 << 32
 
@@ -94,6 +101,29 @@ class _Cells:
         return rows[len(vectors) :], node[len(vectors) :] - (1 << self.depth)
 
 
+@dataclass(frozen=True)
+class _Boxes:
+    """How many points each cell holds, and their least and greatest coordinates."""
+
+    sizes: dict[int, int]
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def around(cls, located: DataFrame, cell_count: int, dimensions: int) -> "_Boxes":
+        corners = [F.expr(vector_of([f"{end}(vector[{i}])" for i in range(dimensions)])) for end in ("min", "max")]
+        boxes = cls({}, np.full((cell_count, dimensions), np.inf), np.full((cell_count, dimensions), np.inf))
+        for cell, size, low, high in collect_bounded(located.groupBy("cell").agg(F.count("*"), *corners), cell_count, "cells"):
+            boxes.sizes[cell], boxes.low[cell], boxes.high[cell] = size, low, high
+        return boxes
+
+
+def _distances_to_box(vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each vector, a distance that no point in the box undercuts, even after rounding."""
+    outside = vectors - np.clip(vectors, low, high)
+    return np.sqrt(np.einsum("ij,ij->i", outside, outside)) * (1 - 1e-9)
+
+
 def nearest_neighbours(
     queries: DataFrame, points: DataFrame, k: int, reach: float = 1.0, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -114,44 +144,58 @@ def nearest_neighbours(
     points = materialize(numbered.where(F.col("copy") <= k).drop("digest", "copy"))
     queries = queries.selectExpr("id", "vector", "DOUBLE('inf') AS radius")
 
-    count = points.count()
-    if count <= POINTS_PER_CELL:
-        located = points.withColumn("cell", F.lit(0))
-        return _best(_search(queries.withColumn("cell", F.lit(0)), located, {0: count}, k, carry), k)
-
-    cells = _plan_cells(points, count)
+    cells, dimensions = _plan_cells(points)
     home = F.arrow_udf(lambda vectors: pa.array(cells.home(to_matrix(vectors)), pa.int32()), "int")
-    located, queries = (materialize(side.withColumn("cell", home("vector"))) for side in (points, queries))
-    sizes = _cell_sizes(located)
-    nearby = materialize(_best(_search(queries, located, sizes, k, carry), k))
-
-    bounds = nearby.selectExpr("id", f"get(neighbours, {k - 1}).distance AS bound")
-    bounded = queries.join(bounds, "id", "left").selectExpr("id", "vector", "coalesce(bound, radius) AS radius")
-    further = _search(_visit_other_cells(materialize(bounded), cells, reach), located, sizes, k, carry)
-    return _best(nearby.selectExpr("id AS query", "inline(neighbours)").unionByName(further), k)
-
-
-def _plan_cells(points: DataFrame, count: int) -> _Cells:
-    depth = min(math.ceil(math.log2(count / POINTS_PER_CELL)), MAX_DEPTH)
+    located, queries = for_each(
+        points.sparkSession, lambda side: materialize(side.withColumn("cell", home("vector"))), (points, queries)
+    )
+    cell_count = 1 << cells.depth
+    boxes = _Boxes.around(located, cell_count, dimensions)
+
+    best = _best(_search(queries, located, boxes.sizes, k, carry), k)
+    for start, stop in pairwise([*(start for start in ROUND_STARTS if start < cell_count - 1), cell_count]):
+        best = materialize(best)
+        bounds = best.selectExpr("id", f"get(neighbours, {k - 1}).distance AS bound")
+        bounded = queries.join(bounds, "id", "left").withColumn("radius", F.coalesce("bound", "radius"))
+        queries = materialize(bounded.selectExpr("id", "vector", "radius", "first" if start else "radius AS first"))
+        visits = _visit_other_cells(queries, cells, boxes, reach, range(start, stop))
+        further = _search(visits, located, boxes.sizes, k, carry)
+        best = _best(best.selectExpr("id AS query", "inline(neighbours)").unionByName(further), k)
+    return best
+
+
+def _plan_cells(points: DataFrame) -> tuple[_Cells, int]:
+    """The cells, and the number of dimensions."""
+    count = max(points.count(), 1)
+    depth = min(max(math.ceil(math.log2(count / POINTS_PER_CELL)), MIN_DEPTH), MAX_DEPTH)
     expected = SAMPLES_PER_CELL << max(depth, 4)
     drawn = points.where(f"{uniform(['id'], 0, 'cells')} < {expected / count}D").select("vector")
-    sample = sorted(row.vector for row in collect_bounded(drawn, 2 * expected, "sampled points"))
-    return _Cells.dividing(np.array(sample), depth)
+    sample = np.array(sorted(row.vector for row in collect_bounded(drawn, 2 * expected, "sampled points")))
+    return _Cells.dividing(sample, depth if sample.size else 0), sample.shape[-1]
 
 
 def _cell_sizes(located: DataFrame) -> dict[int, int]:
     return dict(collect_bounded(located.groupBy("cell").count(), 1 << MAX_DEPTH, "cells"))
 
 
-def _visit_other_cells(queries: DataFrame, cells: _Cells, reach: float) -> DataFrame:
+def _visit_other_cells(queries: DataFrame, cells: _Cells, boxes: _Boxes, reach: float, turns: range) -> DataFrame:
+    """Each query once for every cell whose turn has come and which can still hold a nearer point.
+
+    The turns go by distance among the cells within reach of the ``first`` bound, so all rounds agree on them.
+    """
+    step = max(VISITS_PER_ROUTING >> cells.depth, 1)
+
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, QUERIES_PER_ROUTING):
-                part = batch.slice(start, QUERIES_PER_ROUTING)
-                radius = part["radius"].to_numpy().copy()
-                radius[np.isfinite(radius)] *= reach
-                rows, visited = cells.within(to_matrix(part["vector"]), radius)
-                yield part.take(rows).append_column("cell", pa.array(visited, pa.int32()))
+        for part in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
+            vectors, first = to_matrix(part["vector"]), part["first"].to_numpy().copy()
+            first[np.isfinite(first)] *= reach
+            rows, visited = cells.within(vectors, first)
+            gaps = _distances_to_box(vectors[rows], boxes.low[visited], boxes.high[visited])
+            order = np.lexsort((visited, gaps, rows))
+            turn = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+            due = order[(turn >= turns.start) & (turn < turns.stop)]
+            due = due[gaps[due] <= part["radius"].to_numpy()[rows[due]]]
+            yield part.take(rows[due]).append_column("cell", pa.array(visited[due], pa.int32()))
 
     return queries.mapInArrow(visits, T.StructType([*queries.schema, T.StructField("cell", T.IntegerType())]))
 
@@ -180,7 +224,7 @@ def _search(queries: DataFrame, points: DataFrame, sizes: dict[int, int], k: int
 
     cores = queries.sparkSession.sparkContext.defaultParallelism
     tasks, block = _task_count(visits, sizes, cores), ("cell", "query_block", "point_block")
-    queries_per_block = min(max(sum(visits.values()) // tasks, QUERIES_PER_PRODUCT), QUERIES_PER_SEARCH)
+    queries_per_block = min(max(sum(visits.values()) // tasks, MIN_QUERIES_PER_SEARCH), QUERIES_PER_SEARCH)
     query_blocks, point_blocks = blocks(visits, queries_per_block), blocks(sizes, POINTS_PER_SEARCH)
     fields = [T.StructField("query", queries.schema["id"].dataType), T.StructField("distance", T.DoubleType())]
     return (
@@ -199,29 +243,52 @@ def _task_count(visits: dict[int, int], sizes: dict[int, int], cores: int) -> in
 def _closest(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Positions of queries, positions of their k nearest points, and the distances between them.
 
-    The matrix product is fast but inexact, so it only shortlists, with a margin for its error.
+    Each query searches its nearest leaf first, and then only the leaves within the radius that this leaves.
     """
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if len(points) and len(queries):
-        centre = points.mean(axis=0)
-        centred = points - centre
-        norms = (centred**2).sum(axis=1)
-        last = min(k, len(points)) - 1
-        for start in range(0, len(queries), QUERIES_PER_PRODUCT):
-            part = queries[start : start + QUERIES_PER_PRODUCT] - centre
-            own_norms = (part**2).sum(axis=1)
-            rough = (-2 * part) @ centred.T
-            rough += norms
-            limit = radius[start : start + len(part)] ** 2 - own_norms
-            unbounded = np.isinf(limit)
-            limit[unbounded] = np.partition(rough[unbounded], last, axis=1)[:, last]
-            rows, chosen = np.nonzero(rough <= (limit + 1e-12 * (own_norms + np.abs(limit)))[:, None])
-            rows += start
-            distances = np.sqrt(((queries[rows] - points[chosen]) ** 2).sum(axis=1))
-            order = np.lexsort((chosen, distances, rows))
-            order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            found.append((rows[order], chosen[order], distances[order]))
-    return tuple(np.concatenate(part) for part in zip(*found))
+        leaves, radius = list(_leaves(points, np.arange(len(points)))), radius.copy()
+        boxes = ((points[leaf].min(axis=0), points[leaf].max(axis=0)) for leaf in leaves)
+        gaps = np.array([_distances_to_box(queries, *box) for box in boxes])
+        is_nearest = gaps.argmin(axis=0) == np.arange(len(leaves))[:, None]
+        for is_due in (is_nearest, ~is_nearest):
+            for leaf, gap, due in zip(leaves, gaps, is_due):
+                asking = np.flatnonzero(due & (gap <= radius))
+                rows, chosen, distances = _search_leaf(queries[asking], radius[asking], points[leaf], k)
+                found.append((asking[rows], leaf[chosen], distances))
+                last = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
+                radius[asking[rows[last]]] = distances[last]
+    return _keep_nearest(*map(np.concatenate, zip(*found)), k)
+
+
+def _leaves(points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
+    """The members in compact groups, each in its original order, from halving along the widest axis."""
+    if len(members) <= POINTS_PER_LEAF or not points.shape[1]:
+        yield np.sort(members)
+        return
+    ordered = members[points[members, points[members].var(axis=0).argmax()].argsort()]
+    for half in np.array_split(ordered, 2):
+        yield from _leaves(points, half)
+
+
+def _search_leaf(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The matrix product is fast but inexact, so it only shortlists, with a margin for its error."""
+    centre = points.mean(axis=0)
+    asked, offered = queries - centre, points - centre
+    norms, own_norms = (offered**2).sum(axis=1), (asked**2).sum(axis=1)
+    rough = (-2 * asked) @ offered.T
+    rough += norms
+    limit, last = radius**2 - own_norms, min(k, len(points)) - 1
+    unbounded = np.isinf(limit)
+    limit[unbounded] = np.partition(rough[unbounded], last, axis=1)[:, last]
+    rows, chosen = np.nonzero(rough <= (limit + 1e-12 * (own_norms + np.abs(limit)))[:, None])
+    return _keep_nearest(rows, chosen, np.sqrt(((queries[rows] - points[chosen]) ** 2).sum(axis=1)), k)
+
+
+def _keep_nearest(rows: np.ndarray, chosen: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    order = np.lexsort((chosen, distances, rows))
+    order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
+    return rows[order], chosen[order], distances[order]
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:

@@ -122,13 +122,16 @@ def test_exact_neighbours_vote(spark, data_dir, wines, graded, wine_neighbours):
     np.testing.assert_allclose(result.farthest_distance, distances[:, -1], atol=1e-12)
 
 
-def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir, wine_neighbours):
-    result = pandas(classifiers.approx_knn_classify(spark, data_dir), "sample_id")
-    x, _, distances = wine_neighbours
+def test_approximate_neighbours_are_mostly_the_true_ones(spark, large_data_dir):
+    result = pandas(classifiers.approx_knn_classify(spark, large_data_dir), "sample_id")
+    wines = load(large_data_dir, "wine_samples")
+    graded = (wines.split == "train") & wines.quality.notna()
+    x = min_max(median_filled(finite(wines, WINE_FEATURES), graded), graded)
+    _, distances = nearest(x[wines.split == "test"], x[graded], 3)
     listed, ids = np.stack(result.distances), np.stack(result.neighbour_ids)
     offsets = x.loc[ids.ravel()].to_numpy() - x.loc[result.index.repeat(3)].to_numpy()
     np.testing.assert_allclose(listed.ravel(), np.linalg.norm(offsets, axis=1), atol=1e-12)
-    assert (listed <= distances[:, -1:] + 1e-12).mean() >= 0.95 and all(len(set(row)) == 3 for row in ids)
+    assert 0.95 <= (listed <= distances[:, -1:] + 1e-12).mean() < 1 and all(len(set(row)) == 3 for row in ids)
 
 
 @pytest.mark.parametrize("job", [classifiers.tree_importance, classifiers.permutation_importance])

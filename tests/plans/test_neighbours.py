@@ -33,6 +33,7 @@ def small_cells(monkeypatch):
     monkeypatch.setattr(neighbours, "POINTS_PER_CELL", 40)
     monkeypatch.setattr(neighbours, "POINTS_PER_SEARCH", 25)
     monkeypatch.setattr(neighbours, "QUERIES_PER_SEARCH", 100)
+    monkeypatch.setattr(neighbours, "POINTS_PER_LEAF", 8)
 
 
 @pytest.mark.parametrize("cloud", CLOUDS)
