@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.jobs import datasets
 from tablewright.jobs.datasets import LOAN_ROLES, PARTICLE_FEATURES, PAYMENT_FEATURES, SENSORS, SPARSE_RATIO, UNDEFINED
 from tablewright.operators.impute import STRATEGIES
-from tablewright.operators.rows import stack_tagged
+from tablewright.plans.parallel import spread
 from tablewright.settings import Settings
 from tablewright.workflows.exports import export_labelled, export_train_test
 from tablewright.workflows.prepare import apply_saved, prepare
@@ -74,7 +74,7 @@ def auto_preprocess_train_test(spark: SparkSession, data_dir: str, output_dir: s
 
 def imputation_variants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare the sensor readings under each imputation strategy, and return all scaled variants."""
-    readings = datasets.readings(spark, data_dir)
+    readings = spread(datasets.readings(spark, data_dir))
     settings = Settings(
         target="y",
         code_target=False,
@@ -85,8 +85,7 @@ def imputation_variants(spark: SparkSession, data_dir: str, output_dir: str | No
         outliers=["oil_temperature"],
     )
     preparation = prepare(spark, readings, settings, datasets.output_folder(spark, output_dir, "imputation_variants"))
-    scaled = stack_tagged({strategy: variant.scaled for strategy, variant in preparation.variants.items()}, "strategy")
-    return datasets.with_dropped(scaled, readings, ["strategy", "reading_id", *SENSORS, "y"])
+    return datasets.with_dropped(preparation.stacked("scaled"), readings, ["strategy", "reading_id", *SENSORS, "y"])
 
 
 def label_encode_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

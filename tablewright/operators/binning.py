@@ -1,7 +1,7 @@
 """Discretising numbers: equal width, equal frequency, or by dropping digits."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -36,8 +36,16 @@ class Bins(Step):
     def inputs(self):
         return self.edges
 
+    def renamed(self, names: Mapping[str, str]) -> "Bins":
+        """The bins of the listed columns alone, under their new names."""
+        return Bins({new: self.edges[old] for old, new in names.items()})
+
+    def expressions(self) -> dict[str, str]:
+        """Each binned column in SQL."""
+        return {name: _edges_below(name, edges) for name, edges in self.edges.items()}
+
     def apply(self, df):
-        return with_expressions(df, {name: _edges_below(name, edges) for name, edges in self.edges.items()})
+        return with_expressions(df, self.expressions())
 
 
 @dataclass(eq=False)
@@ -50,13 +58,22 @@ class FixedBins(Step):
     def inputs(self):
         return [*self.tens, *self.shifts]
 
-    def apply(self, df):
+    def renamed(self, names: Mapping[str, str]) -> "FixedBins":
+        """The bins of the listed columns alone, under their new names."""
+        tens = [new for old, new in names.items() if old in self.tens]
+        return FixedBins(tens, {new: self.shifts[old] for old, new in names.items() if old in self.shifts})
+
+    def expressions(self) -> dict[str, str]:
+        """Each binned column in SQL."""
         binned = {name: f"(try_cast({quoted(name)} AS BIGINT) div 10) * 10" for name in self.tens}
         for name, shifts in self.shifts.items():
             # One step at a time: multiplying by a power of ten at once can end in another integer.
             shifted = f"aggregate(array_repeat(10D, {shifts}), {finite(name)}, (product, ten) -> product * ten)"
             binned[name] = f"try_cast(nullif({shifted}, {number(2**63)}) AS BIGINT)"
-        return with_expressions(df, binned)
+        return binned
+
+    def apply(self, df):
+        return with_expressions(df, self.expressions())
 
 
 def fit_equal_width(df: DataFrame, columns: Sequence[str], bins: int = 10) -> Bins:

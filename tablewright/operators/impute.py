@@ -43,12 +43,15 @@ class Fill(Step):
     def inputs(self):
         return self.values
 
-    def apply(self, df):
-        filled = {
+    def expressions(self) -> dict[str, str]:
+        """Each filled column in SQL."""
+        return {
             name: f"IF({is_finite(double(name))}, {double(name)}, {number(value)})"
             for name, value in self.values.items()
         }
-        return with_expressions(df, filled)
+
+    def apply(self, df):
+        return with_expressions(df, self.expressions())
 
 
 @dataclass(eq=False)

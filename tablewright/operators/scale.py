@@ -64,6 +64,12 @@ class ScalePerGroup(Step):
         own = [i for i, name in enumerate(self.groups) if name == group]
         return type(self)(self.columns, None, [group], [self.offsets[i] for i in own], [self.spreads[i] for i in own])
 
+    def regrouped(self, by: str, names: Mapping[str, str]) -> Self:
+        """The scales of the listed groups alone, under their new names in the column ``by``."""
+        own = [i for i, name in enumerate(self.groups) if name in names]
+        groups = [names[self.groups[i]] for i in own]
+        return type(self)(self.columns, by, groups, [self.offsets[i] for i in own], [self.spreads[i] for i in own])
+
     @staticmethod
     def _formula(value: str, position: int | str) -> str:
         return f"try_divide({value} - get(_offsets, {position}), get(_divisors, {position}))"

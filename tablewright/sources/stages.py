@@ -1,6 +1,6 @@
 """Variants of a dataset, stored as ``<root>/<stage>/strategy=<name>``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +16,18 @@ FORMATS = ("csv", "parquet")
 
 def write_stage(variants: Mapping[str, DataFrame], root: str, stage: str, file_format: str = "csv") -> None:
     """Write one stage of every strategy in one job. It replaces the stage of an earlier run."""
+    write_stacked(stack_tagged(variants, STRATEGY), list(variants), root, stage, file_format)
+
+
+def write_stacked(stacked: DataFrame, strategies: Sequence[str], root: str, stage: str, file_format: str) -> None:
+    """``write_stage`` for variants that are already one table with a ``strategy`` column."""
     require_choice("format", file_format, FORMATS)
-    stacked = stack_tagged(variants, STRATEGY)
     path = replaceable(stacked.sparkSession, root, stage)
     stacked.write.save(path, file_format, "overwrite", STRATEGY, partitionOverwriteMode="static", **DIALECT)
     # A partitioned write leaves no trace of a variant without rows.
-    for strategy, variant in variants.items():
+    for strategy in strategies:
         if not exists(stacked.sparkSession, f"{path}/{STRATEGY}={strategy}"):
-            variant.limit(0).write.save(f"{path}/{STRATEGY}={strategy}", file_format, **DIALECT)
+            stacked.drop(STRATEGY).limit(0).write.save(f"{path}/{STRATEGY}={strategy}", file_format, **DIALECT)
 
 
 def find_variants(spark: SparkSession, root: str) -> list[tuple[str, str]]:

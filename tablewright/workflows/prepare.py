@@ -5,7 +5,7 @@
 3. Reduce vectors, embed texts and code categories, learning from train.
 4. For each imputation strategy: fill (``imputed``), bin and trim (``trimmed``), scale (``scaled``).
 
-Fitting is aggregation. Each stage is a lazy projection and filter of the table, so writing it
+Fitting is aggregation, in passes that all strategies share. Each stage is one scan of the table, which
 needs no shuffle unless a category has too many values to broadcast their codes.
 """
 
@@ -16,20 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import require_choice, require_columns, select
-from tablewright.operators.binning import BINNINGS, fit_fixed_bins
 from tablewright.operators.components import VectorElements, fit_vector_components
+from tablewright.operators.dates import DateFeatures
 from tablewright.operators.embedding import EmbedText
 from tablewright.operators.encode import fit_one_hot, fit_ordered_codes
 from tablewright.operators.impute import Fill, FillCategory, FillConstant, fit_fills
-from tablewright.operators.outliers import Trim, fit_trim_in_turn
+from tablewright.operators.outliers import Trim
 from tablewright.operators.sampling import SPLIT
-from tablewright.operators.scale import fit_scale, fit_scale_per_group, fit_vector_scale
+from tablewright.operators.scale import ScalePerGroup, fit_scale_per_group, fit_vector_scale
 from tablewright.plans.parallel import for_each, together
 from tablewright.plans.storage import materialize
 from tablewright.settings import Settings
-from tablewright.sources.stages import write_stage
+from tablewright.sources.stages import STRATEGY, write_stacked, write_stage
 from tablewright.sources.tables import Source, read_table
 from tablewright.steps import Recipe, Step
+from tablewright.workflows import strategies
 from tablewright.workflows.labelling import Labelled, label_table, tag_split
 
 STAGES = ("imputed", "trimmed", "scaled")
@@ -105,12 +106,17 @@ class Preparation:
     labelled: Labelled
     encoded: Encoded
     variants: dict[str, Variant]
+    stages: dict[str, DataFrame]
 
     @property
     def features(self) -> dict[str, str]:
         """Every feature column with its label."""
         return self.encoded.features
 
+    def stacked(self, stage: str) -> DataFrame:
+        """One of the ``STAGES`` for all variants, told apart by ``strategy``, from a single scan."""
+        return self.encoded.laid_out(self.stages[stage], STRATEGY)
+
     def write(self, root: str, stages: Sequence[str] = STAGES, file_format: str = "csv") -> None:
         """Write any of the ``STAGES`` or the unfilled ``draft``, replacing those of an earlier run."""
         for stage in stages:
@@ -118,10 +124,9 @@ class Preparation:
 
         def write(stage: str) -> None:
             if stage == "draft":
-                frames = {"none": self.encoded.laid_out(self.encoded.table)}
+                write_stage({"none": self.encoded.laid_out(self.encoded.table)}, root, stage, file_format)
             else:
-                frames = {strategy: getattr(variant, stage) for strategy, variant in self.variants.items()}
-            write_stage(frames, root, stage, file_format)
+                write_stacked(self.stacked(stage), list(self.variants), root, stage, file_format)
 
         for_each(self.encoded.table.sparkSession, write, stages)
 
@@ -130,8 +135,7 @@ def prepare(spark: SparkSession, source: Source, settings: Settings, output_dir:
     """Prepare a dataset. With ``output_dir``, also write every stage of every variant as CSV."""
     labelled = label_table(spark, source, settings)
     encoded, fills = _encode(labelled, settings.without(labelled.dropped))
-    variants = for_each(spark, lambda fill: _fit_variant(encoded, fill), fills.values())
-    preparation = Preparation(labelled, encoded, dict(zip(fills, variants)))
+    preparation = Preparation(labelled, encoded, *_fit_variants(encoded, fills))
     if output_dir:
         preparation.write(output_dir)
     return preparation
@@ -139,7 +143,14 @@ def prepare(spark: SparkSession, source: Source, settings: Settings, output_dir:
 
 def apply_saved(spark: SparkSession, step_dir: str, source: Source) -> DataFrame:
     """Load a saved recipe or model and apply it as it is. Fails if the table lacks a learned column."""
-    return Step.read().session(spark).load(step_dir).transform(read_table(spark, source))
+    step = Step.read().session(spark).load(step_dir)
+    return step.transform(read_table(spark, source, as_text=_date_columns(step)))
+
+
+def _date_columns(step: Step) -> list[str]:
+    if isinstance(step, Recipe):
+        return [name for inner in step.steps for name in _date_columns(inner)]
+    return list(step.inputs()) if isinstance(step, DateFeatures) else []
 
 
 def _encode(labelled: Labelled, settings: Settings) -> tuple[Encoded, dict[str, Fill]]:
@@ -176,29 +187,35 @@ def _encode(labelled: Labelled, settings: Settings) -> tuple[Encoded, dict[str,
     return Encoded(coded, recipe, labels, embeddings, settings), fills
 
 
-def _fit_variant(encoded: Encoded, fill: Fill) -> Variant:
-    settings, imputed = encoded.settings, fill.transform(encoded.table)
-    learning = imputed if settings.trim_on_all else imputed.where(LEARNS)
-    if settings.binning == "equalfixed":
-        bins = fit_fixed_bins(learning, settings.binned, types=encoded.table.schema)
-    else:
-        bins = BINNINGS[settings.binning](learning, settings.binned)
-    trim = fit_trim_in_turn(bins.transform(learning), settings.outliers, settings.iqr_factor)
-    return Variant(encoded, fill, bins, trim, *_fit_scales(encoded, trim.transform(bins.transform(imputed))))
+def _fit_variants(encoded: Encoded, fills: dict[str, Fill]) -> tuple[dict[str, Variant], dict[str, DataFrame]]:
+    """Each strategy's variant, and each of the ``STAGES`` for all of them at once."""
+    settings, names = encoded.settings, list(fills)
+    imputed = strategies.fill_each(encoded.table, fills)
+    learning = "true" if settings.trim_on_all else LEARNS
+    bins = strategies.fit_bins_each(imputed.where(learning), names, settings.binned, settings.binning, encoded.table.schema)
+    binned = strategies.apply_each(imputed, bins)
+    trims = strategies.fit_trims_each(binned.where(learning), names, settings.outliers, settings.iqr_factor)
+    trimmed = strategies.trim_each(binned, trims)
 
+    per_split = bool(settings.scale_per_split and (settings.test_share or settings.split_column))
+    grouped = trimmed.withColumn("_scope", F.concat(STRATEGY, F.lit("/"), SPLIT if per_split else F.lit("train")))
+    scales = _fit_scales(encoded, grouped if per_split else grouped.where(LEARNS), "_scope")
 
-def _fit_scales(encoded: Encoded, trimmed: DataFrame) -> tuple[Recipe, Recipe]:
-    """The scale for the dataset itself, and the one for rows that arrive later."""
-    settings, numbers = encoded.settings, list(encoded.numbers)
-    if settings.scaling is None:
-        return Recipe(), Recipe()
+    def variant(name: str) -> Variant:
+        def splits(scale: ScalePerGroup) -> dict[str, str]:
+            return {scope: scope.partition("/")[2] for scope in scale.groups if scope.startswith(f"{name}/")}
 
-    def vector_scales(rows: DataFrame, by: str | None = None) -> list[Step]:
-        return [fit_vector_scale(rows, name, settings.embedding_size, settings.scaling, by) for name in settings.texts]
+        by_train = Recipe([scale.of_group(f"{name}/train") for scale in scales])
+        own = Recipe([scale.regrouped(SPLIT, splits(scale)) for scale in scales]) if per_split else by_train
+        return Variant(encoded, fills[name], bins[name], trims[name], own, by_train)
 
-    if settings.scale_per_split and (settings.test_share or settings.split_column):
-        scales = [fit_scale_per_group(trimmed, numbers, SPLIT, settings.scaling), *vector_scales(trimmed, SPLIT)]
-        return Recipe(scales), Recipe([scale.of_group("train") for scale in scales])
-    train = trimmed.where(LEARNS)
-    scale = Recipe([fit_scale(train, numbers, settings.scaling), *vector_scales(train)])
-    return scale, scale
+    stages = imputed, trimmed, Recipe(scales).transform(grouped)
+    return {name: variant(name) for name in names}, dict(zip(STAGES, stages))
+
+
+def _fit_scales(encoded: Encoded, rows: DataFrame, by: str) -> list[ScalePerGroup]:
+    settings = encoded.settings
+    if settings.scaling is None:
+        return []
+    vectors = [fit_vector_scale(rows, name, settings.embedding_size, settings.scaling, by) for name in settings.texts]
+    return [fit_scale_per_group(rows, list(encoded.numbers), by, settings.scaling), *vectors]

@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from tablewright.models.boosted import fit_boosted
+from tablewright.models.boosted import Boosting, fit_boosted
 from tablewright.operators import encode
 from tablewright.operators.gaussian_fill import fit_gaussian_fill
 from tablewright.operators.impute import fit_fill
@@ -142,7 +142,7 @@ def test_steps_work_in_an_mllib_pipeline(raw, tmp_path):
         Learn(fit_gaussian_fill, features),
         Learn(fit_fill, ["sparse"], "max"),
         Learn(fit_power_transform, ["count"], "yeo_johnson"),
-        Learn(fit_boosted, features, "the.class", trees=2),
+        Learn(fit_boosted, features, "the.class", boosting=Boosting(trees=2)),
     ]
     model = Pipeline(stages=stages).fit(raw)
     model.save(f"{tmp_path}/model")
@@ -158,3 +158,34 @@ def test_written_csv_stages_can_be_scored(spark, raw, tmp_path):
         ("scaled", "max", "ok", 40, 18),
         ("scaled", "min", "ok", 40, 18),
     ]
+
+
+def test_passes_do_not_grow_with_the_strategies(spark, raw):
+    def jobs_for(strategies: str) -> int:
+        spark.sparkContext.setJobGroup(strategies, "")
+        try:
+            prepare(spark, raw, Settings("the.class", key="id", strategies=strategies, binned="count", outliers="a size"))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(strategies))
+
+    assert 0 < jobs_for("mean, median, max, min") <= jobs_for("mean, median") + 3
+
+
+@pytest.mark.parametrize("binning", ["equalfrequency", "equalfixed"])
+def test_strategies_prepared_together_equal_those_prepared_alone(spark, raw, binning):
+    options = {"binned": "count", "binning": binning, "outliers": "a size, count", "test_share": 0.3, "scale_per_split": True}
+    together = prepare(spark, raw, Settings("the.class", key="id", strategies="max, min", **options))
+    for name in ("max", "min"):
+        alone = prepare(spark, raw, Settings("the.class", key="id", strategies=name, **options)).variants[name].scaled
+        stacked = together.stacked("scaled").where(f"strategy = '{name}'").drop("strategy")
+        assert sorted(rows(stacked)) == sorted(rows(together.variants[name].scaled)) == sorted(rows(alone))
+
+
+def test_a_declared_date_of_digits_in_a_csv_stays_a_date(spark, tmp_path):
+    (tmp_path / "table.csv").write_text("id,due,y\n1,05012024,a\n2,,b\n3,09032020,a\n")
+    settings = Settings.from_mapping({"target": "y", "key": "id", "date_patterns": {"due": "ddMMyyyy"}})
+    variant = prepare(spark, f"{tmp_path}/table.csv", settings).variants["median"]
+    assert sorted(rows(variant.imputed, "id", "due_year", "due_day")) == [(1, 2024, 5), (2, 2022, 7), (3, 2020, 9)]
+    variant.recipe.save(f"{tmp_path}/recipe")
+    assert values(apply_saved(spark, f"{tmp_path}/recipe", f"{tmp_path}/table.csv"), "due_day") == [0, 0.5, 1]
