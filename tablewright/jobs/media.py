@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs import datasets
 from tablewright.operators.files import describe_images
+from tablewright.sources.file_tables import read_files
 from tablewright.workflows import media
 
 
@@ -15,9 +16,17 @@ def file_catalog(
     return media.catalog_files(spark, source, datasets.output_folder(spark, output_dir, "file_catalog"))
 
 
-def image_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_metadata_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """One record per file, from the table or the folder ``files_dir``, with its image or audio properties."""
+    source = files_dir or datasets.table(spark, data_dir, "media_files")
+    return media.catalog_metadata(spark, source, datasets.output_folder(spark, output_dir, "file_metadata_catalog"))
+
+
+def image_metadata(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """The format, size and colour mode of every file that is an image, whatever it is called."""
-    return describe_images(datasets.table(spark, data_dir, "media_files"))
+    return describe_images(read_files(spark, files_dir or datasets.table(spark, data_dir, "media_files")))
 
 
 def image_square_resize(

@@ -1,25 +1,14 @@
 """Describing a collection of files: a table of ``file_name``, ``created_at`` and ``file_bytes``."""
 
-import struct
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.file_content import file_type, image_format
+from tablewright.functions.media_headers import audio_header, image_header
 from tablewright.functions.temporal import to_second
 
 BYTES_PER_MB = 1 << 20
 
-# Colour modes by PNG colour type and by number of JPEG components.
-_PNG_MODES = {0: "L", 2: "RGB", 3: "P", 4: "LA", 6: "RGBA"}
-_JPEG_MODES = {1: "L", 3: "RGB", 4: "CMYK"}
-# The JPEG markers that start a frame, and those that have no length field.
-_JPEG_FRAMES = set(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
-_JPEG_BARE = {0x01, *range(0xD0, 0xD9)}
-
-_HEADER = pa.struct([("width", pa.int32()), ("height", pa.int32()), ("colour_mode", pa.string())])
-
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Each file's content type, size and creation time."""
@@ -33,51 +22,22 @@ def describe_files(files: DataFrame) -> DataFrame:
     )
 
 
-def describe_images(files: DataFrame) -> DataFrame:
-    """Format, size and colour mode of each image as its header states them; null if that is broken."""
+def describe_media(files: DataFrame) -> DataFrame:
+    """One record per file: its type and size, with what the header of an image or of audio states."""
+    content = F.col("file_bytes")
+    described = files.select(
+        "file_name",
+        file_type(content).alias("file_type"),
+        F.length(content).cast("bigint").alias("size_bytes"),
+        "created_at",
+        image_format(content).alias("image_format"),
+        image_header(content).alias("image"),
+        audio_header(content).alias("audio"),
+    )
+    return described.select("*", "image.*", "audio.*").drop("image", "audio")
 
-    @F.arrow_udf("width int, height int, colour_mode string")
-    def headers(formats: pa.Array, contents: pa.Array) -> pa.Array:
-        return pa.array([_header(kind.as_py(), data.as_py()) for kind, data in zip(formats, contents)], _HEADER)
 
+def describe_images(files: DataFrame) -> DataFrame:
+    """Format, size and colour mode of each image as its header states them; null if that is broken."""
     images = files.withColumn("image_format", image_format(F.col("file_bytes"))).where("image_format IS NOT NULL")
-    described = images.withColumn("header", headers("image_format", "file_bytes"))
-    return described.select("file_name", "image_format", "header.*")
-
-
-def _header(kind: str, data: bytes) -> tuple[int, int, str] | None:
-    try:
-        width, height, mode = {"PNG": _png, "JPEG": _jpeg, "GIF": _gif, "BMP": _bmp}[kind](data)
-    except (struct.error, LookupError, ValueError):
-        return None
-    return (width, height, mode) if 0 < width < 2**31 and 0 < height < 2**31 else None
-
-
-def _png(data: bytes) -> tuple[int, int, str]:
-    chunk, width, height, _, colour_type = struct.unpack_from(">4sIIBB", data, 12)
-    if chunk != b"IHDR":
-        raise ValueError("no image header")
-    return width, height, _PNG_MODES[colour_type]
-
-
-def _gif(data: bytes) -> tuple[int, int, str]:
-    return *struct.unpack_from("<HH", data, 6), "P"
-
-
-def _bmp(data: bytes) -> tuple[int, int, str]:
-    (header_size,) = struct.unpack_from("<I", data, 14)
-    width, height, _, bits = struct.unpack_from("<HHHH" if header_size == 12 else "<iiHH", data, 18)
-    if header_size not in (12, 40, 52, 56, 64, 108, 124) or bits not in (1, 2, 4, 8, 16, 24, 32):
-        raise ValueError("unknown header")
-    has_alpha_mask = header_size in (56, 108, 124) and bits in (16, 32) and struct.unpack_from("<I", data, 66)[0]
-    return width, abs(height), "P" if bits <= 8 else "RGBA" if has_alpha_mask else "RGB"
-
-
-def _jpeg(data: bytes) -> tuple[int, int, str]:
-    at = 2
-    while data[at] == 0xFF and (marker := data[at + 1]) not in (0xD9, 0xDA):
-        if marker in _JPEG_FRAMES:
-            height, width, components = struct.unpack_from(">HHB", data, at + 5)
-            return width, height, _JPEG_MODES[components]
-        at += 1 if marker == 0xFF else 2 if marker in _JPEG_BARE else 2 + struct.unpack_from(">H", data, at + 2)[0]
-    raise ValueError("no frame header")
+    return images.withColumn("header", image_header(F.col("file_bytes"))).select("file_name", "image_format", "header.*")

@@ -1,12 +1,15 @@
 """A folder of arbitrary files as a table of ``file_name``, ``created_at`` and ``file_bytes``."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.plans.bounded import local_frame
+from tablewright.plans.storage import materialize
 from tablewright.sources.folders import in_task, qualified
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -26,22 +29,35 @@ def read_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     root = qualified(spark, source)
+    empty = _named(_empty_files(spark, root).withColumn("content", F.lit(b"")), root)
+    return read_filled_files(spark, root).unionByName(empty)
 
-    def empty_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = in_task(root)
-        pending = [folder]
-        while pending:
-            listed = system.get_file_info(fs.FileSelector(pending.pop()))
-            visible = [entry for entry in listed if not entry.base_name.startswith(("_", "."))]
-            pending += [entry.path for entry in visible if entry.type == fs.FileType.Directory]
-            if empty := [entry for entry in visible if entry.size == 0]:
-                paths = [root + entry.path.removeprefix(folder) for entry in empty]
-                yield pa.record_batch({"path": paths, "modificationTime": [entry.mtime for entry in empty]})
-
-    # Spark's file sources skip empty files, so those are listed separately.
-    filled = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    empty = spark.range(1, numPartitions=1).mapInArrow(empty_files, "path string, modificationTime timestamp")
-    return _named(filled, root).unionByName(_named(empty.withColumn("content", F.lit(b"")), root))
+
+def read_filled_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's own sources see, which skip empty ones."""
+    root = qualified(spark, folder)
+    return _named(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root)
+
+
+def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """Walk the tree level by level, with the folders of a level spread over the cluster."""
+
+    def look_into(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = in_task(root)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            listed = system.get_file_info(fs.FileSelector(top + path.removeprefix(root)))
+            if found := [entry for entry in listed if not entry.size and not entry.base_name.startswith(("_", "."))]:
+                paths = [root + entry.path.removeprefix(top) for entry in found]
+                times = pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC"))
+                folders = [entry.type == fs.FileType.Directory for entry in found]
+                yield pa.record_batch({"path": paths, "modificationTime": times, "is_folder": folders})
+
+    levels, folders = [], local_frame(spark, [(root,)], "path string")
+    while count := folders.count():
+        dealt = folders.repartition(min(count, 4 * spark.sparkContext.defaultParallelism))
+        levels.append(materialize(dealt.mapInArrow(look_into, "path string, modificationTime timestamp, is_folder boolean")))
+        folders = levels[-1].where("is_folder").select("path")
+    return reduce(DataFrame.union, levels).where("NOT is_folder")
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:

@@ -1,57 +1,87 @@
-"""Decoding images that a table holds as bytes.
+"""Decoding images that lie in a folder, or that a table holds as bytes.
 
-Spark decodes PNG, JPEG, GIF and BMP in the JVM, but only from files. The tasks therefore write
-their images to the shared folder, from where the image source reads them.
+Spark decodes PNG, JPEG, GIF and BMP in the JVM, but only from files. A folder is therefore read in place,
+while the tasks first write a table's images to the shared folder.
 """
 
-from collections import defaultdict
+import math
 from collections.abc import Callable, Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.file_content import has_image_ending
-from tablewright.plans.storage import scratch_folder
-from tablewright.sources.folders import in_task, qualified
-from tablewright.sources.png import widen_gray
+from tablewright.functions.file_content import has_image_ending, image_format
+from tablewright.plans.storage import materialize, scratch_folder
+from tablewright.sources.file_tables import read_filled_files
+from tablewright.sources.folders import in_task, qualified, temporary_subfolder
+from tablewright.sources.png import ALWAYS_WIDENED, PLAIN_GRAY, widen_gray
 
 IMAGES_PER_TASK = 500
 IMAGES_PER_LISTING = 2_000_000
 
+Process = Callable[[DataFrame], DataFrame]
 
-def image_id() -> Column:
-    """A digest of ``file_name``. Names from the data are never used as paths."""
-    return F.sha2("file_name", 256).alias("image_id")
 
+def image_id(name: Column | str = "file_name") -> Column:
+    """A digest of the file's name. Names from the data are never used as paths."""
+    return F.sha2(name, 256).alias("image_id")
 
-def process_images(files: DataFrame, process: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """What ``process`` makes of the ``image_id`` and decoded ``image`` of every complete image.
 
-    Decoded pixels go straight from the decoder to ``process``; only its results are stored.
+def _decoded(spark: SparkSession, folder: str, count: int) -> DataFrame:
+    images = spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True).load(folder)
+    # Spark reckons every file at 4 MB or more, which would start a task per few small images.
+    return images.coalesce(max(count // IMAGES_PER_TASK, spark.sparkContext.defaultParallelism))
+
+
+def _waves(files: DataFrame, at_most: int) -> list[DataFrame]:
+    """The files in parts that fit in one listing. Several are stored apart, so that none rescans the others."""
+    count = math.ceil(at_most / IMAGES_PER_LISTING)
+    if count <= 1:
+        return [files]
+    path, dealt = scratch_folder(files.sparkSession), files.withColumn("wave", F.spark_partition_id() % count)
+    dealt.write.partitionBy("wave").mode("append").parquet(path)
+    stored = files.sparkSession.read.schema(dealt.schema).parquet(path)
+    return [stored.where(F.col("wave") == wave) for wave in range(count)]
+
+
+def process_images(files: DataFrame, process: Process) -> DataFrame:
+    """What ``process`` makes of the ``image_id`` and decoded ``image`` of every complete image in a table.
+
+    Decoded pixels go straight from the decoder to ``process``; only its results are stored. Spark holds the
+    listing of one read in memory, so a large collection goes in waves, whose files are removed in turn.
     """
     spark = files.sparkSession
     root, results = qualified(spark, scratch_folder(spark)), scratch_folder(spark)
-    counts = _put_down(files.where(has_image_ending(F.col("file_bytes"))), root)
-
-    # Spark holds the listing of one read in memory, so a large collection is read in waves.
-    waves = defaultdict(list)
-    for folder, reached in zip(counts, accumulate(counts.values())):
-        waves[reached // IMAGES_PER_LISTING].append(folder)
-    for folders in waves.values() or [[root]]:
-        decoded = spark.read.format("image").option("dropInvalid", True).load(folders)
-        # Spark reckons every file at 4 MB or more, which would start a task per few small images.
-        tasks = sum(counts.get(folder, 0) for folder in folders) // IMAGES_PER_TASK
-        images = decoded.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
-        processed = process(images.select(F.substring_index("image.origin", "/", -1).alias("image_id"), "image"))
-        processed.write.mode("append").parquet(results)
+    for wave in _waves(files.where(has_image_ending(F.col("file_bytes"))), files.count()):
+        with temporary_subfolder(spark, root) as folder:
+            count = _put_down(wave, folder)
+            own_id = F.substring_index("image.origin", "/", -1).alias("image_id")
+            processed = process(_decoded(spark, folder, count).select(own_id, "image"))
+            processed.write.mode("append").parquet(results)
     return spark.read.schema(processed.schema).parquet(results)
 
 
-def _put_down(files: DataFrame, root: str) -> dict[str, int]:
-    """Write each task's files into a folder of its own, and return how many each folder holds."""
+def process_image_folder(spark: SparkSession, folder: str, process: Process) -> DataFrame:
+    """``process_images`` for the files in and below a folder. Only the PNGs that need ``widen_gray`` are copied."""
+    root, files, content = qualified(spark, folder), read_filled_files(spark, folder), F.col("file_bytes")
+    layout = F.substring(content, 25, 2)
+    is_unusual = layout.isin(*ALWAYS_WIDENED) | ((layout == PLAIN_GRAY) & F.contains(content, F.lit(b"tRNS")))
+    is_widened = (image_format(content) == "PNG") & is_unusual
+    complete = materialize(files.where(has_image_ending(content)).select(image_id(), is_widened.alias("widened")))
+
+    # The image source gives each file as an escaped URI.
+    path = F.regexp_replace(F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
+    named = _decoded(spark, root, complete.count()).select(image_id(F.substr(path, F.lit(len(root) + 2))), "image")
+    results = materialize(process(named)).join(complete.where("NOT widened"), "image_id", "left_semi")
+    if complete.where("widened").isEmpty():
+        return results
+    return results.unionByName(process_images(files.where(is_widened), process))
+
+
+def _put_down(files: DataFrame, root: str) -> int:
+    """Write each task's files into a folder of its own, and return how many there are."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, count = f"{root}/{TaskContext.get().partitionId()}", 0
@@ -62,7 +92,7 @@ def _put_down(files: DataFrame, root: str) -> dict[str, int]:
             for name, content in zip(batch["image_id"], batch["file_bytes"]):
                 with system.open_output_stream(f"{folder}/{name}") as file:
                     file.write(widen_gray(content.as_py()))
-        yield pa.record_batch({"folder": [own], "count": [count]})
+        yield pa.record_batch({"count": [count]})
 
-    written = files.select(image_id(), "file_bytes").mapInArrow(write, "folder string, count bigint")
-    return dict(written.where("count > 0").collect())
+    written = files.select(image_id(), "file_bytes").mapInArrow(write, "count bigint")
+    return written.agg(F.sum("count")).first()[0] or 0

@@ -7,14 +7,19 @@ import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 GRAY, RGB, GRAY_ALPHA, RGBA = 0, 2, 4, 6
+# Bit depth and colour type, as they follow each other in the header.
+ALWAYS_WIDENED = (bytes([8, GRAY_ALPHA]), bytes([16, GRAY_ALPHA]), bytes([16, GRAY]))
+PLAIN_GRAY = bytes([8, GRAY])
 
 # First column, first row, column step and row step of the seven passes of an interlaced image.
 _ADAM7 = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
 
 
-def _assemble(width: int, height: int, depth: int, colour: int, interlaced: int, scanlines: bytes) -> bytes:
+def _assemble(
+    width: int, height: int, depth: int, colour: int, interlaced: int, scanlines: bytes, *ancillary: bytes
+) -> bytes:
     header = struct.pack(">4sIIBBBBB", b"IHDR", width, height, depth, colour, 0, 0, interlaced)
-    chunks = (header, b"IDAT" + zlib.compress(scanlines, 3), b"IEND")
+    chunks = (header, *ancillary, b"IDAT" + zlib.compress(scanlines, 3), b"IEND")
     return SIGNATURE + b"".join(struct.pack(">I", len(c) - 4) + c + struct.pack(">I", zlib.crc32(c)) for c in chunks)
 
 
@@ -25,18 +30,20 @@ def encode_rgba(pixels: np.ndarray) -> bytes:
 
 
 def widen_gray(data: bytes) -> bytes:
-    """Restate a gray PNG that has alpha or 16 bits as a colour one; any other file stays as it is.
+    """Restate a gray PNG that has transparency or 16 bits as a colour one; any other file stays as it is.
 
     Spark's image source drops the alpha of a gray image and keeps only the low byte of a deep one.
     PNG filters treat each channel alone, so repeating the gray bytes needs no decoding.
     """
-    if not data.startswith(SIGNATURE) or tuple(data[24:26]) not in ((8, GRAY_ALPHA), (16, GRAY_ALPHA), (16, GRAY)):
+    layout = data[24:26]
+    if not data.startswith(SIGNATURE) or not (layout in ALWAYS_WIDENED or layout == PLAIN_GRAY and b"tRNS" in data):
         return data
     try:
         width, height, depth, colour, _, _, interlaced = struct.unpack_from(">IIBBBBB", data, 16)
-        at, packed = len(SIGNATURE), []
+        at, packed, transparency = len(SIGNATURE), [], []
         while (chunk := struct.unpack_from(">I4s", data, at))[1] != b"IEND":
             packed += [data[at + 8 : at + 8 + chunk[0]]] * (chunk[1] == b"IDAT")
+            transparency += [b"tRNS" + data[at + 8 : at + 10] * 3] * (chunk == (2, b"tRNS") and colour == GRAY)
             at += chunk[0] + 12
         stream, widened = np.frombuffer(zlib.decompress(b"".join(packed)), np.uint8), []
         channels = [0, 0, 0, 1] if colour == GRAY_ALPHA else [0, 0, 0]
@@ -49,4 +56,4 @@ def widen_gray(data: bytes) -> bytes:
                 widened.append(np.hstack([lines[:, :1], samples]).tobytes())
     except (struct.error, zlib.error, ValueError):
         return data
-    return _assemble(width, height, depth, colour + RGB, interlaced, b"".join(widened))
+    return _assemble(width, height, depth, colour + RGB, interlaced, b"".join(widened), *transparency)

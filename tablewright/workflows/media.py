@@ -1,18 +1,23 @@
 """Cataloguing mixed files and preparing images, from a folder or a table of files."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.files import describe_files
+from tablewright.models.centroids import fit_centroids
+from tablewright.operators.encode import position_in
+from tablewright.operators.files import describe_files, describe_media
 from tablewright.operators.images import augment, gray_tensors, square_resize
+from tablewright.operators.rows import stack_tagged
+from tablewright.operators.sampling import IS_TRAIN, SPLIT
 from tablewright.plans.parallel import spread, together
+from tablewright.plans.storage import materialize
 from tablewright.reporting import report
-from tablewright.sources.file_tables import read_files
-from tablewright.sources.folders import replaceable
-from tablewright.sources.image_files import image_id, process_images
+from tablewright.sources.file_tables import read_files, read_filled_files
+from tablewright.sources.folders import replaceable, require_unused
+from tablewright.sources.image_files import Process, image_id, process_image_folder, process_images
 from tablewright.sources.tables import read_stored
 
 
@@ -25,21 +30,30 @@ def catalog_files(spark: SparkSession, source: DataFrame | str, output_dir: str)
     return read_stored(spark, path, catalog.schema)
 
 
-def _process_listed(
-    listed: DataFrame, files: DataFrame, process: Callable[[DataFrame], DataFrame], output_dir: str
-) -> DataFrame:
+def catalog_metadata(spark: SparkSession, source: DataFrame | str, output_dir: str) -> DataFrame:
+    """Write one ``describe_media`` record per file to the new table ``<output_dir>/metadata``, and return it."""
+    require_unused(spark, output_dir, "metadata")
+    records = describe_media(read_files(spark, source))
+    records.write.parquet(f"{output_dir}/metadata")
+    return read_stored(spark, f"{output_dir}/metadata", records.schema)
+
+
+def _process_listed(listed: DataFrame, source: DataFrame | str, process: Process, output_dir: str) -> DataFrame:
     """Each listed row with its ``status``, and with what ``process`` makes of its image if that is ok.
 
     An image is decoded once however often it is listed, and only the results are shuffled. Absent
     and unreadable files are counted in the report and named in ``<output_dir>/skipped``.
     """
-    wanted = files.join(listed.select("file_name").distinct(), "file_name", "left_semi")
-    results = process_images(wanted, process).withColumn("decoded", F.lit(True))
+    files = read_files(listed.sparkSession, source)
+    if isinstance(source, str):
+        results = process_image_folder(listed.sparkSession, source, process)
+    else:
+        results = process_images(files.join(listed.select("file_name").distinct(), "file_name", "left_semi"), process)
     status = F.when(F.col("decoded"), "ok").when(F.col("exists"), "unreadable").otherwise("absent")
     outcome = (
         listed.join(files.select("file_name", F.lit(True).alias("exists")), "file_name", "left")
         .select("*", image_id())
-        .join(results, "image_id", "left")
+        .join(results.withColumn("decoded", F.lit(True)), "image_id", "left")
         .withColumn("status", status)
         .drop("image_id", "exists", "decoded")
     )
@@ -62,7 +76,7 @@ def resize_images(
     Returns a row per listed image, absent and unreadable ones included.
     """
     listed = manifest.select("split", "file_name").distinct()
-    resized = _process_listed(listed, read_files(spark, source), partial(square_resize, size=size), output_dir)
+    resized = _process_listed(listed, source, partial(square_resize, size=size), output_dir)
     is_ok = F.col("status") == "ok"
     named = resized.withColumn("out_name", F.when(is_ok, F.regexp_replace("file_name", r"\.jpg\z", ".png")))
     stored = named.where(is_ok).select("split", "file_name", "out_name", "png")
@@ -76,5 +90,45 @@ def build_tensors(
     """A gray tensor and an augmented one for each readable image that has a ``category``."""
     key = ["split", "file_name", "category"]
     listed = manifest.select(*key).where("category IS NOT NULL").distinct()
-    tensors = _process_listed(listed, read_files(spark, source), partial(gray_tensors, size=size), output_dir)
+    tensors = _process_listed(listed, source, partial(gray_tensors, size=size), output_dir)
     return augment(spread(tensors.where("status = 'ok'").select(*key, "pixels")), key, seed=seed)
+
+
+def classify_image_folders(
+    spark: SparkSession, train_dir: str, test_dir: str, classes: Sequence[str], size: int = 64, seed: int = 0
+) -> DataFrame:
+    """Learn from the images in ``<train_dir>/<class>``, and predict those and the ones in ``<test_dir>/<class>``.
+
+    An image's ``label`` is the position of its folder's name in ``classes``. Other folders, and files that are
+    no complete image, are left out. The classifier takes the nearest class mean of the gray tensors, and sees
+    each train image both as it is and with a random shear, zoom and flip. Both accuracies are reported.
+    """
+
+    def tensors(folder: str) -> DataFrame:
+        names = read_filled_files(spark, folder).select(image_id(), F.col("file_name").alias("path"))
+        return names.join(process_image_folder(spark, folder, partial(gray_tensors, size=size)), "image_id")
+
+    return _classify(stack_tagged({"train": tensors(train_dir), "test": tensors(test_dir)}, SPLIT), classes, size, seed)
+
+
+def classify_image_files(files: DataFrame, classes: Sequence[str], size: int = 64, seed: int = 0) -> DataFrame:
+    """``classify_image_folders`` for a table of files named ``train/<class>/...`` and ``test/<class>/...``."""
+    split, path = (F.regexp_extract("file_name", r"(?s)^(train|test)/(.*)", group) for group in (1, 2))
+    inside = files.where(F.substring_index(path, "/", 1).isin(*classes))
+    names = inside.select(image_id(), split.alias(SPLIT), path.alias("path"))
+    return _classify(names.join(process_images(inside, partial(gray_tensors, size=size)), "image_id"), classes, size, seed)
+
+
+def _classify(tensors: DataFrame, classes: Sequence[str], size: int, seed: int) -> DataFrame:
+    folder, name = (F.regexp_extract("path", r"(?s)^([^/]*)/(.*)", group) for group in (1, 2))
+    named = tensors.select(SPLIT, folder.alias("class_name"), name.alias("file_name"), "pixels")
+    labelled = named.withColumn("label", position_in(classes, "class_name")).where("label IS NOT NULL")
+    train = augment(labelled.where(IS_TRAIN), ["class_name", "file_name"], seed=seed)
+    examples = train.select("label", F.explode(F.array("pixels", "augmented")).alias("pixels"))
+    model = fit_centroids(examples, "pixels", size**2, "label", len(classes))
+
+    mean_gray = F.aggregate("pixels", F.lit(0.0), lambda total, level: total + level) / size**2
+    columns = SPLIT, "class_name", "file_name", "label", mean_gray.alias("mean_gray"), "prediction"
+    scored = materialize(model.transform(labelled).select(*columns))
+    report("image accuracy", **dict(scored.groupBy(SPLIT).agg(F.expr("avg(INT(prediction = label))")).collect()))
+    return scored

@@ -1,5 +1,7 @@
+import io
 import json
 import math
+import wave
 
 import numpy as np
 import pandas as pd
@@ -9,16 +11,18 @@ from tablewright.jobs import media, transfers
 from tablewright.jobs.sql import statements
 from tablewright.sources.heat_feed import FIELDS
 from tests.helpers import assert_same_rows, load, pandas, run_sql
-from tests.pictures import read_png
+from tests.pictures import read_png, read_with_java
 
 
-def test_index_holds_one_document_per_good_line(spark, data_dir, tmp_path):
+def test_index_holds_one_document_per_good_line(spark, data_dir, small_data_dir, tmp_path):
     for _ in range(2):
         result = transfers.heat_index_load(spark, data_dir, str(tmp_path)).toArrow()
+    transfers.heat_index_load(spark, small_data_dir, str(tmp_path), index="another")
     columns = ["file_name", "line_no", *FIELDS]
     assert_same_rows(result.select(columns), run_sql(data_dir, statements()["heat_stream_ingest"]).select(columns))
 
-    lines = [json.loads(line) for path in (tmp_path / "index").glob("*.txt") for line in path.read_text().splitlines()]
+    paths = (tmp_path / "index" / "heat_demand_stat_hour").glob("*.txt")
+    lines = [json.loads(line) for path in paths for line in path.read_text().splitlines()]
     stored = {action["index"]["_id"]: document for action, document in zip(lines[::2], lines[1::2])}
     assert len(lines) == 2 * len(stored) == 2 * len(result) and lines[0]["index"]["_index"] == "heat_demand_stat_hour"
     for row in result.to_pylist():
@@ -59,6 +63,19 @@ def test_catalog(spark, data_dir):
     assert (result.created == files.created_at.dt.strftime("%Y-%m-%d %H:%M:%S")).all()
 
 
+def test_metadata_records(spark, large_data_dir, tmp_path):
+    result = pandas(media.file_metadata_catalog(spark, large_data_dir, str(tmp_path)), "file_name")
+    files = load(large_data_dir, "media_files")
+    assert (result.file_type == files.file_bytes.map(content_type)).all() and (result.created_at == files.created_at).all()
+    assert (result.image_format.notna() == (result.file_type == "image")).all()
+    assert result.sample_rate[result.file_type != "audio"].isna().all()
+    assert result.sample_rate[result.file_type == "audio"].notna().mean() > 0.9
+    for name, data in files.file_bytes[files.file_bytes.map(lambda data: data[8:12] == b"WAVE")].items():
+        with wave.open(io.BytesIO(data)) as sound:
+            assert (result.sample_rate[name], result.channels[name]) == (sound.getframerate(), sound.getnchannels())
+    assert len(pd.read_parquet(tmp_path / "metadata")) == len(files)
+
+
 def test_resized_images_agree_with_headers_and_pixels(spark, data_dir, tmp_path):
     result = pandas(media.image_square_resize(spark, data_dir, str(tmp_path)), "file_name")
     files, manifest = load(data_dir, "media_files").file_bytes, load(data_dir, "image_manifest")
@@ -70,8 +87,8 @@ def test_resized_images_agree_with_headers_and_pixels(spark, data_dir, tmp_path)
     assert set(ok.image_format) == {"PNG", "JPEG", "GIF", "BMP"}
     assert (ok.side == ok[["width", "height"]].max(axis=1).clip(lower=256)).all()
     assert (ok.pad_left == (ok.side - ok.width) // 2).all() and (ok.pad_top == (ok.side - ok.height) // 2).all()
-    for name, row in ok[ok.image_format == "PNG"].iterrows():
-        rgba = read_png(files[name]).astype(float)
+    for name, row in ok.iterrows():
+        rgba = (read_png(files[name]) if row.image_format == "PNG" else read_with_java(spark, files[name])).astype(float)
         rgba[..., :3] *= rgba[..., 3:] / 255
         levels = [row.mean_red, row.mean_green, row.mean_blue, row.mean_alpha]
         np.testing.assert_allclose(levels, rgba.sum(axis=(0, 1)) / row.side**2, atol=1e-3)

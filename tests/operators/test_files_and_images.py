@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from tablewright.operators.files import describe_files, describe_images
+from tablewright.operators.files import describe_files, describe_images, describe_media
 from tablewright.operators.images import augment
 from tablewright.sources import image_files
-from tablewright.workflows.media import build_tensors, catalog_files, resize_images
+from tablewright.workflows.media import build_tensors, catalog_files, classify_image_folders, resize_images
 from tests.helpers import pandas, rows, values
 from tests.pictures import bmp, png, read_png
 
@@ -53,6 +53,46 @@ def test_headers_survive_damaged_pixels_but_not_a_cut(files):
     ]
 
 
+def test_audio_headers(files):
+    sound = b"RIFF\0\0\0\0WAVELIST\5\0\0\0fmt x\0fmt \x10\0\0\0\1\0\2\0\x22\x56\0\0"
+    tag = b"ID3\4\0\0\0\0\1\2" + bytes(130)
+    expected = {sound: (22050, 2), tag + b"\xff\xfb\x94\xc0": (48000, 1), tag + b"\xff\xe3\x18\x00": (8000, 2)}
+    broken = [sound[:-1], sound[:16] + b"\xff" * 4 + sound[20:], tag + b"\xff\xfb\x9c\xc0", tag + b"\xff\xfb", b"ID3"]
+    described = describe_media(files({str(i): data for i, data in enumerate([*expected, *broken])}))
+    assert rows(described, "sample_rate", "channels") == [*expected.values(), *[(None, None)] * 5]
+
+
+def test_a_transparent_gray_level_stays_transparent(spark, frame, files, tmp_path):
+    levels = np.repeat(np.array([10, 200], np.uint8), 128 * 256).reshape(256, 256, 1)
+    manifest = frame("split string, file_name string", [("test", "a")])
+    result = resize_images(spark, manifest, files({"a": png(levels, False, b"tRNS\0\x0a")}), str(tmp_path))
+    assert rows(result, "mean_alpha", "mean_red") == [pytest.approx((127.5, 100), abs=0.01)]
+
+
+def test_images_in_class_folders_are_classified_in_place(spark, tmp_path, reports):
+    dark, light = RGB // 4, 255 - RGB // 4
+    contents = {
+        "tr ain/dark/a+b %20한.txt": png(dark),
+        "tr ain/light/deeper/b": bmp(light),
+        "tr ain/light/cut": png(light)[:-12],
+        "tr ain/other/c": png(light),
+        "test/light/gray and alpha": png(light[..., :2]),
+        "test/dark/misfiled": png(light),
+        "test/dark/text": b"hello",
+    }
+    for name, data in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(data)
+    result = classify_image_folders(spark, f"{tmp_path}/tr ain", f"{tmp_path}/test", ["light", "dark"], size=8)
+    assert sorted(rows(result, "split", "file_name", "label", "prediction")) == [
+        ("test", "gray and alpha", 0, 0),
+        ("test", "misfiled", 1, 0),
+        ("train", "a+b %20한.txt", 1, 1),
+        ("train", "deeper/b", 0, 0),
+    ]
+    assert reports["image accuracy"] == [{"train": 1, "test": 0.5}]
+
+
 def test_a_folder_is_catalogued_with_its_empty_files(spark, tmp_path):
     (tmp_path / "in box" / "inner").mkdir(parents=True)
     for name, data in {"한 글%20.txt": png(RGB), "inner/empty": b"", "large": b"x" * 2**18}.items():

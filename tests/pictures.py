@@ -8,7 +8,7 @@ import numpy as np
 COLOUR_TYPES = {1: 0, 2: 4, 3: 2, 4: 6}
 
 
-def png(samples: np.ndarray, interlaced: bool = False) -> bytes:
+def png(samples: np.ndarray, interlaced: bool = False, *ancillary: bytes) -> bytes:
     """A file of rows by columns by channels, 8 or 16 bits deep, each row filtered against its left."""
     height, width, channels = samples.shape
     a = samples.astype(samples.dtype.newbyteorder(">")).view(np.uint8)
@@ -16,7 +16,7 @@ def png(samples: np.ndarray, interlaced: bool = False) -> bytes:
     lines = [row for part in (passes if interlaced else [a]) for row in part if row.size]
     scanlines = b"".join(b"\1" + np.diff(row, axis=0, prepend=np.uint8(0)).tobytes() for row in lines)
     header = struct.pack(">IIBBBBB", width, height, 8 * samples.itemsize, COLOUR_TYPES[channels], 0, 0, interlaced)
-    chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(scanlines), b"IEND"]
+    chunks = [b"IHDR" + header, *ancillary, b"IDAT" + zlib.compress(scanlines), b"IEND"]
     return b"\x89PNG\r\n\x1a\n" + b"".join((len(c) - 4).to_bytes(4) + c + zlib.crc32(c).to_bytes(4) for c in chunks)
 
 
@@ -48,3 +48,14 @@ def read_png(data: bytes) -> np.ndarray:
         samples = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[..., 0]]
     opaque = np.dstack([samples, np.full((height, width), 255)])
     return opaque[..., [0, 0, 0, 1] if samples.shape[2] < 3 else [0, 1, 2, 3]]
+
+
+def read_with_java(spark, data: bytes) -> np.ndarray:
+    """The RGBA pixels of a JPEG, GIF or BMP file, from Java's decoder without Spark's image source."""
+    java = spark._jvm
+    image = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(data))
+    if image.getType() in (java.java.awt.image.BufferedImage.TYPE_BYTE_INDEXED, java.java.awt.image.BufferedImage.TYPE_BYTE_BINARY):
+        image = image.getColorModel().convertToIntDiscrete(image.getRaster(), True)
+    restated = java.java.io.ByteArrayOutputStream()
+    java.javax.imageio.ImageIO.write(image, "png", restated)
+    return read_png(bytes(restated.toByteArray()))
