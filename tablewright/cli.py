@@ -12,28 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.missing import numeric_columns
 from tablewright.jobs import all_jobs
+from tablewright.models.boosted import Boosting
 from tablewright.models.trials import MODELS
 from tablewright.operators.distribution import shape_profile
 from tablewright.operators.profile import column_roles, null_profile
 from tablewright.reporting import LOGGER
 from tablewright.session import build_session
-from tablewright.settings import Settings
+from tablewright.settings import SEARCH_MODELS, Settings
 from tablewright.sources.csv_files import CsvFiles
-from tablewright.sources.tables import read_table
-from tablewright.workflows.media import catalog_files
+from tablewright.sources.tables import Source, read_table
+from tablewright.workflows.media import catalog_files, catalog_metadata, classify_image_folders
 from tablewright.workflows.prepare import apply_saved, prepare
 from tablewright.workflows.search import score_variants
+from tablewright.workflows.variant_search import search_variants
 
 PREVIEW_ROWS = 50
 
 
-def _table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_table(spark, CsvFiles(args.table, args.delimiter) if args.delimiter else args.table)
+def _source(args: argparse.Namespace) -> Source:
+    return CsvFiles(args.table, args.delimiter) if args.delimiter else args.table
+
+
+def _boosting(args: argparse.Namespace) -> Boosting:
+    return Boosting(args.trees, args.depth, args.learning_rate)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show each column's gaps, role and shape, as a start for writing settings."""
-    table = _table(spark, args)
+    table = read_table(spark, _source(args))
     shapes = shape_profile(table, numeric_columns(table)).selectExpr("feature AS column_name", "skewness", "kurtosis")
     gaps = null_profile(table, table.columns, Settings.null_threshold).select("column_name", "missing_ratio")
     roles = column_roles(table, table.columns).drop("n_in_role")
@@ -43,7 +49,7 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Prepare a labelled table, and write every stage of every variant as CSV."""
     settings = Settings.from_mapping(json.loads(Path(args.settings).read_text(encoding="utf-8")))
-    preparation = prepare(spark, _table(spark, args), settings, args.output_dir)
+    preparation = prepare(spark, _source(args), settings, args.output_dir)
     if args.save_recipes:
         for strategy, variant in preparation.variants.items():
             variant.recipe.save(f"{args.save_recipes}/{strategy}")
@@ -51,25 +57,40 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rank the variants that prepare wrote by a classifier's F1 on their test rows."""
-    return score_variants(spark, args.stage_dir, args.target, args.key, args.model)
+    return score_variants(spark, args.stage_dir, args.target, args.key, args.model, _boosting(args))
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rank models, logarithms and outlier removals over the variants of a stage with a 0/1 target."""
+    models = {"models": args.models, "baseline_models": args.baseline_models, "boosting": _boosting(args)}
+    leaderboard = search_variants(spark, args.stage_dir, Settings(args.target, key=args.key, **models), args.stage)
+    if args.export:
+        leaderboard.export_winner(args.export, args.recipes)
+    return leaderboard.table()
 
 
 def _apply(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply a saved recipe or model to new rows."""
-    return apply_saved(spark, args.saved_dir, _table(spark, args))
+    return apply_saved(spark, args.saved_dir, _source(args))
 
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Catalogue a folder of files by content type, size and time."""
-    return catalog_files(spark, args.folder, args.output_dir)
+    return (catalog_metadata if args.headers else catalog_files)(spark, args.folder, args.output_dir)
+
+
+def _images(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train a classifier on images that lie in one folder per class, and score the train and test images."""
+    return classify_image_folders(spark, args.train_dir, args.test_dir, args.classes, args.size)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made jobs."""
     job = all_jobs()[args.job]
-    if args.output_dir and "output_dir" not in inspect.signature(job).parameters:
+    accepted, options = inspect.signature(job).parameters, {"output_dir": args.output_dir, "boosting": _boosting(args)}
+    if args.output_dir and "output_dir" not in accepted:
         raise ValueError(f"{args.job} writes no datasets; use --save for its result")
-    return job(spark, args.data_dir, **({"output_dir": args.output_dir} if args.output_dir else {}))
+    return job(spark, args.data_dir, **{name: value for name, value in options.items() if name in accepted})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -78,6 +99,14 @@ def _parser() -> argparse.ArgumentParser:
     reads.add_argument("--delimiter", help="read CSV with this delimiter")
     returns = argparse.ArgumentParser(add_help=False)
     returns.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing its start")
+    boosts = argparse.ArgumentParser(add_help=False)
+    boosts.add_argument("--trees", type=int, default=Boosting.trees, help="how many trees a boosted model grows")
+    boosts.add_argument("--depth", type=int, default=Boosting.depth)
+    boosts.add_argument("--learning-rate", type=float, default=Boosting.learning_rate)
+    staged = argparse.ArgumentParser(add_help=False)
+    staged.add_argument("stage_dir", help="the folder that prepare wrote")
+    staged.add_argument("--target", required=True)
+    staged.add_argument("--key", nargs="+", default=[])
 
     parser = argparse.ArgumentParser(prog="tablewright", description="Prepare labelled tables on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -96,19 +125,29 @@ def _parser() -> argparse.ArgumentParser:
     preparing.add_argument("output_dir")
     preparing.add_argument("--save-recipes", metavar="FOLDER", help="save each strategy's recipe, for apply")
 
-    scoring = command(_score, returns)
-    scoring.add_argument("stage_dir")
-    scoring.add_argument("--target", required=True)
-    scoring.add_argument("--key", nargs="+", default=[])
-    scoring.add_argument("--model", choices=MODELS, default="logistic")
+    command(_score, staged, boosts, returns).add_argument("--model", choices=MODELS, default="logistic")
+
+    searching = command(_search, staged, boosts, returns)
+    searching.add_argument("--stage", default="scaled")
+    searching.add_argument("--models", nargs="+", choices=SEARCH_MODELS, default=["logistic"], help="for every trial")
+    searching.add_argument("--baseline-models", nargs="+", choices=SEARCH_MODELS, default=[], help="for plain variants")
+    searching.add_argument("--export", metavar="FOLDER", help="save the winner with its train and test sets")
+    searching.add_argument("--recipes", metavar="FOLDER", help="from --save-recipes, so that the winner scores raw rows")
 
     command(_apply, reads, returns).add_argument("saved_dir")
 
     cataloguing = command(_catalog, returns)
     cataloguing.add_argument("folder")
     cataloguing.add_argument("output_dir")
+    cataloguing.add_argument("--headers", action="store_true", help="include the properties of images and audio")
+
+    classifying = command(_images, returns)
+    classifying.add_argument("train_dir")
+    classifying.add_argument("test_dir")
+    classifying.add_argument("--classes", nargs="+", required=True, help="the folder names, in the order of their labels")
+    classifying.add_argument("--size", type=int, default=64, help="the side of the gray tensors")
 
-    running = command(_run, returns)
+    running = command(_run, boosts, returns)
     running.add_argument("job", choices=all_jobs(), metavar="job", help="one of: %(choices)s")
     running.add_argument("data_dir", help="the folder that holds <table>.parquet")
     running.add_argument("--output-dir", help="where the job writes its datasets and models")

@@ -1,28 +1,36 @@
 """Comparing ways of preparing a table, mostly by the classifiers that they yield."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs import datasets
 from tablewright.jobs.datasets import ANALOG_SENSORS, PARTICLE_FEATURES, PAYMENT_FEATURES
+from tablewright.models.boosted import Boosting
 from tablewright.operators.impute import STRATEGIES, fit_fills
 from tablewright.operators.outliers import fit_trim
 from tablewright.operators.reshape import Shape
 from tablewright.operators.rows import compare_by_key
+from tablewright.operators.sampling import IS_TEST
 from tablewright.plans.parallel import for_each
 from tablewright.settings import Settings
 from tablewright.sources.csv_files import KOREAN_WINDOWS, write_summary_csv
+from tablewright.sources.folders import require_unused
 from tablewright.sources.stages import read_variant, write_stage
-from tablewright.workflows import search
+from tablewright.workflows import search, variant_search
 from tablewright.workflows.diagnostics import compare_fills
 from tablewright.workflows.prepare import prepare
+from tablewright.workflows.training import score_with_saved_model
 
 
 def score_variants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the particle events unfilled, filled in each way and scaled, then rank what was saved.
 
-    The ranking is also written to ``scores``, encoded for spreadsheets on Korean Windows.
+    The ranking is also written to ``scores``, encoded for spreadsheets on Korean Windows. A folder
+    that already holds one is refused.
     """
     folder = datasets.output_folder(spark, output_dir, "score_variants")
+    require_unused(spark, folder, "scores")
     settings = Settings(
         target="is_signal",
         code_target=False,
@@ -67,6 +75,39 @@ def transform_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.transform_search(datasets.classified_particles(spark, data_dir), PARTICLE_FEATURES, "is_signal")
 
 
+def variant_model_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models: Sequence[str] = ("logistic",),
+    baseline_models: Sequence[str] = ("boosted",),
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
+    """Rank models, logarithms and outlier removals over every imputation variant of the particle events.
+
+    The winner is saved with its preparation and its train and test sets, then loaded to write ``predictions``
+    for the raw test events. ``models`` run on every trial, and ``baseline_models`` on each plain variant.
+    """
+    folder = datasets.output_folder(spark, output_dir, "variant_model_search")
+    require_unused(spark, folder, *variant_search.EXPORTED, "predictions")
+    settings = Settings(
+        target="is_signal",
+        key=["event_id"],
+        keep=PARTICLE_FEATURES,
+        sentinel=datasets.UNDEFINED,
+        strategies=STRATEGIES,
+        models=models,
+        baseline_models=baseline_models,
+        boosting=boosting,
+    )
+    variant_search.save_scaled_variants(datasets.classified_particles(spark, data_dir), settings, folder)
+    leaderboard = variant_search.search_variants(spark, folder, settings)
+    if leaderboard.export_winner(folder, f"{folder}/recipes"):
+        raw = datasets.table(spark, data_dir, "particle_events").where(f"{IS_TEST} AND event_class IN ('s', 'b')")
+        score_with_saved_model(spark, f"{folder}/model", raw, settings.key, folder)
+    return leaderboard.table()
+
+
 def vif_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing the most collinear particle features does to the scores."""
     return search.vif_ablation(datasets.classified_particles(spark, data_dir), PARTICLE_FEATURES, "is_signal")
@@ -84,10 +125,12 @@ def preparation_step_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.step_scores(payments, "payment_id", PAYMENT_FEATURES, "is_fraud", power)
 
 
-def fraud_before_after_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_before_after_scores(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Logistic and boosted fraud scores before and after a log of the amount and trimming v14."""
     payments = datasets.settled_payments(spark, data_dir)
-    return search.before_after_scores(payments, PAYMENT_FEATURES, "is_fraud", datasets.LOG_AMOUNT, "v14")
+    return search.before_after_scores(
+        payments, PAYMENT_FEATURES, "is_fraud", datasets.LOG_AMOUNT, "v14", boosting=boosting
+    )
 
 
 def variant_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

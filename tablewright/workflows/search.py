@@ -3,6 +3,7 @@
 Unless stated otherwise they take a table with a ``split`` column and a 0/1 label.
 """
 
+import math
 from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import quoted
 from tablewright.functions.missing import numeric_columns
+from tablewright.models.boosted import Boosting
 from tablewright.models.trials import SCORE_COLUMNS, Outcome, Trial, run_trials
 from tablewright.operators.balance import smote
 from tablewright.operators.components import fit_components
@@ -29,7 +31,7 @@ from tablewright.sources.stages import find_variants, read_variant
 UNUSED = "none"
 
 
-def _places(outcomes: Mapping[Hashable, Outcome], digits: int) -> dict:
+def places_by_f1(outcomes: Mapping[Hashable, Outcome], digits: int) -> dict:
     """The trainable trials' places from 1, by falling F1 as it is shown, then by name."""
     trained = [name for name, outcome in outcomes.items() if outcome.confusion]
     ranked = sorted(trained, key=lambda name: (-outcomes[name].scores(digits)[0], name))
@@ -37,7 +39,12 @@ def _places(outcomes: Mapping[Hashable, Outcome], digits: int) -> dict:
 
 
 def score_variants(
-    spark: SparkSession, root: str, label: str, key: Sequence[str] = (), model: str = "logistic"
+    spark: SparkSession,
+    root: str,
+    label: str,
+    key: Sequence[str] = (),
+    model: str = "logistic",
+    boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Score and rank whatever variants the stage folders hold, each on its own test rows.
 
@@ -55,8 +62,8 @@ def score_variants(
         own = f"_variant = '{i}'"
         trials[names[i]] = Trial.on(features, train=f"{own} AND {IS_TRAIN}", test=f"{own} AND {IS_TEST}")
 
-    outcomes = run_trials(stack_tagged(tables, "_variant"), label, trials, model)
-    places = _places(outcomes, 2)
+    outcomes = run_trials(stack_tagged(tables, "_variant"), label, trials, model, boosting)
+    places = places_by_f1(outcomes, 2)
     rows = []
     for name in [*places, *(name for name in names if name not in places)]:
         outcome = outcomes[name]
@@ -67,18 +74,18 @@ def score_variants(
     return local_frame(spark, rows, schema)
 
 
-def transform_search(
-    df: DataFrame, features: Sequence[str], label: str, candidates: int = 3, model: str = "logistic"
-) -> DataFrame:
-    """Try logarithms of the most skewed features, alone and with outlier removal on the most telling.
+def log_and_trim_options(
+    table: DataFrame, features: Sequence[str], label: str, candidates: int = 3
+) -> tuple[DataFrame, dict[tuple[str, str], Trial], dict[tuple[str, str], Trim]]:
+    """The baseline, ln(1+x) of each most skewed feature, and each of those with a most telling one trimmed.
 
-    Features are median-filled and min-max scaled first. Outliers are removed only from the
-    positive train rows, so every trial faces the same test rows.
+    Returns the table with the logarithms added, the trials on it by (log column, trim column), and for each
+    the trimming that follows the logarithm. Outliers are removed only from the positive train rows, so every
+    trial faces the same test rows.
     """
-    table = fit_median_minmax(df, features, 0.0).transform(df)
     train, positives = table.where(IS_TRAIN), f"{IS_TRAIN} AND {quoted(label)} = 1"
     skewed, telling = together(
-        df.sparkSession,
+        table.sparkSession,
         lambda: top_skewed(train, features, candidates, skip_constant=True),
         lambda: top_correlated(train, features, label, candidates),
     )
@@ -86,16 +93,27 @@ def transform_search(
     table = table.selectExpr("*", *(f"{Shape(name, 'log1p').expression()} AS {alias}" for name, alias in logs.items()))
     bounds = fit_trim(table, [*telling, *(logs[name] for name in telling if name in logs)], among=positives).bounds
 
-    trials = {(UNUSED, UNUSED): Trial.on(features), ("combined", UNUSED): Trial.on(features, logs)}
+    trials, trims = {(UNUSED, UNUSED): Trial.on(features)}, {}
     for logged, alias in logs.items():
         trials[logged, UNUSED] = Trial.on(features, {logged: alias})
         for trimmed in telling:
             seen_as = alias if trimmed == logged else trimmed
-            keeps = Trim({seen_as: bounds[seen_as]}, positives).keeps()
+            limits = bounds.get(seen_as, [-math.inf, math.inf])
+            keeps, trims[logged, trimmed] = Trim({seen_as: limits}, positives).keeps(), Trim({trimmed: limits}, positives)
             trials[logged, trimmed] = Trial.on(features, {logged: alias}, train=f"{IS_TRAIN} AND {keeps}")
+    return table, trials, {name: trims.get(name, Trim({})) for name in trials}
 
+
+def transform_search(
+    df: DataFrame, features: Sequence[str], label: str, candidates: int = 3, model: str = "logistic"
+) -> DataFrame:
+    """Rank ``log_and_trim_options``, and all their logarithms combined, on median-filled, min-max scaled features."""
+    scaled = fit_median_minmax(df, features, 0.0).transform(df)
+    table, options, _ = log_and_trim_options(scaled, features, label, candidates)
+    logs = {name: Shape(name, "log1p").expression() for name, _ in options if name != UNUSED}
+    trials = {**options, ("combined", UNUSED): Trial.on(features, logs)}
     outcomes = run_trials(table, label, trials, model)
-    places = _places(outcomes, 3)
+    places = places_by_f1(outcomes, 3)
     report("leaderboard", f1={":".join(name): outcomes[name].scores(3)[0] for name in places})
     return local_frame(
         df.sparkSession,
@@ -114,7 +132,7 @@ def pca_sweep(
     components = fit_components(standard, features, max(sizes))
     trials = {size: Trial.on(components.outputs[:size]) for size in sizes}
     outcomes = run_trials(components.transform(standard), label, trials, model)
-    places = _places(outcomes, 3)
+    places = places_by_f1(outcomes, 3)
     return local_frame(
         df.sparkSession,
         [(size, sum(components.shares[:size]), *outcomes[size].scores(3), places.get(size)) for size in sizes],
@@ -176,6 +194,7 @@ def before_after_scores(
     reshape: Shape,
     trim_column: str,
     models: Sequence[str] = ("logistic", "boosted"),
+    boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Score each model before and after one transform and outlier removal in the positive train rows."""
     filled = fit_fill(df.where(IS_TRAIN), features, default=0.0).transform(df)
@@ -184,7 +203,7 @@ def before_after_scores(
         "before": Trial.on(features),
         "after": Trial.on(features, {reshape.column: reshape.expression()}, train=f"{IS_TRAIN} AND {trim.keeps()}"),
     }
-    results = for_each(df.sparkSession, lambda model: run_trials(filled, label, trials, model), models)
+    results = for_each(df.sparkSession, lambda model: run_trials(filled, label, trials, model, boosting), models)
     rows = []
     for model, outcomes in zip(models, results):
         for preparation, outcome in outcomes.items():

@@ -12,8 +12,9 @@ from tests.brute_force import (
     median_filled,
     min_max,
     outside,
+    scores,
 )
-from tests.helpers import pandas, read_csv_folder
+from tests.helpers import load, pandas, read_csv_folder
 
 
 def assert_scores(row, expected: dict, digits: int = 3):
@@ -34,6 +35,8 @@ def test_saved_variants_are_ranked(spark, data_dir, classified, tmp_path, report
     assert list(result.dropna().sort_values("f1", ascending=False, kind="stable").place) == list(range(1, 9))
     assert list(read_csv_folder(tmp_path / "scores", encoding="cp949").place[:8]) == list(range(1, 9))
     assert sum("confusion" in facts for facts in reports["variant"]) == 8
+    with pytest.raises(FileExistsError):
+        comparisons.score_variants(spark, data_dir, str(tmp_path))
 
 
 def test_three_class_scores_follow_from_the_written_stages(spark, data_dir, tmp_path):
@@ -109,17 +112,42 @@ def test_single_preparation_steps(spark, data_dir, settled):
         assert_scores(trimmed, held_out_scores(x, y, train & inside, ~train & inside))
     oversampled = result.loc["oversampled"]
     assert (oversampled.n_train, oversampled.n_test) == (2 * (y[train] == 0).sum(), (~train).sum())
-    assert oversampled.accuracy > 0.9
+    assert oversampled.accuracy > 0.9 and oversampled.f1 > 0.4 and oversampled.f1_macro > 0.65
 
 
-def test_fraud_scores_before_and_after(spark, data_dir, settled):
-    result = pandas(comparisons.fraud_before_after_scores(spark, data_dir), ["preparation", "model"])
+def test_fraud_scores_before_and_after(spark, large_data_dir):
+    result = pandas(comparisons.fraud_before_after_scores(spark, large_data_dir), ["preparation", "model"])
+    settled = load(large_data_dir, "card_payments").query("is_fraud in (0, 1)")
     y, train = settled.is_fraud, settled.split == "train"
     x = median_filled(finite(settled, PAYMENT_FEATURES), train)
     after = x.assign(amount=np.log1p(x.amount.clip(lower=0))), train & ~((y == 1) & outside(x.v14, train & (y == 1)))
     for preparation, (table, rows) in {"before": (x, train), "after": after}.items():
         assert_scores(result.loc[preparation, "logistic"], held_out_scores(table, y, rows, ~train))
-        assert (result.n_train[preparation] == rows.sum()).all()
+        assert (result.n_train[preparation] == rows.sum()).all() and y[rows].sum() >= 500
         assert result.accuracy[preparation, "boosted"] > 1 - y[~train].mean()
-        if y[rows].sum() >= 500:
-            assert result.f1[preparation, "boosted"] >= result.f1[preparation, "logistic"] - 0.15
+        assert result.f1[preparation, "boosted"] >= result.f1[preparation, "logistic"] - 0.15
+
+
+def test_the_search_over_variants_and_its_saved_winner(spark, data_dir, classified, tmp_path):
+    key = ["strategy", "model", "log_column", "trim_column"]
+    result = pandas(comparisons.variant_model_search(spark, data_dir, str(tmp_path)), key)
+    raw, y, train = finite(classified, PARTICLE_FEATURES, -999), classified.y, classified.split == "train"
+    for strategy in ("mean", "median", "max", "min"):
+        x = min_max(raw.fillna(raw.agg(strategy)))
+        skewed, telling = x[train].skew().abs().nlargest(3).index, x[train].corrwith(y[train]).abs().nlargest(3).index
+        logistic = result.loc[strategy, "logistic"]
+        assert set(logistic.index) == {("none", "none"), *((a, b) for a in skewed for b in ["none", *telling])}
+        assert list(result.loc[strategy, "boosted"].index) == [("none", "none")]
+        for (logged, trimmed), row in logistic.iterrows():
+            trial = x if logged == "none" else x.assign(**{logged: np.log1p(x[logged])})
+            rows = train if trimmed == "none" else train & ~((y == 1) & outside(trial[trimmed], train & (y == 1)))
+            assert_scores(row, held_out_scores(trial, y, rows, ~train) | {"n_train": rows.sum()})
+    assert list(result.sort_values("f1", ascending=False, kind="stable").place) == list(range(1, 57))
+
+    winner = result[result.place == 1].iloc[0]
+    predicted = read_csv_folder(tmp_path / "predictions").set_index("event_id").prediction.sort_index()
+    assert scores(y[~train], predicted)["f1"] == pytest.approx(winner.f1, abs=0.02)
+    sizes = [len(read_csv_folder(tmp_path / f"{split}_{part}")) for split in ("train", "test") for part in ("features", "targets")]
+    assert sizes == [winner.n_train] * 2 + [(~train).sum()] * 2
+    with pytest.raises(FileExistsError):
+        comparisons.variant_model_search(spark, data_dir, str(tmp_path))

@@ -20,6 +20,21 @@ def test_profile_prepare_score_and_apply(spark, small_data_dir, tmp_path, capsys
     assert spark.read.parquet(f"{tmp_path}/new").where("alcohol < 2").count() == spark.read.parquet(wines).count()
 
 
+def test_the_winner_of_a_search_scores_raw_rows(spark, small_data_dir, tmp_path):
+    payments, settings = f"{small_data_dir}/card_payments.parquet", tmp_path / "settings.json"
+    options = {"keep": "v14, amount", "split_column": "split", "strategies": "mean, max"}
+    settings.write_text(json.dumps({"target": "is_fraud", "key": "payment_id", **options}))
+    main(["prepare", payments, str(settings), f"{tmp_path}/out", "--save-recipes", f"{tmp_path}/recipes"])
+    spark.read.parquet(payments).where("is_fraud = 0").write.parquet(f"{tmp_path}/out/scaled/strategy=one_class")
+
+    search = ["search", f"{tmp_path}/out", "--target", "is_fraud", "--key", "payment_id", "--save", f"{tmp_path}/board"]
+    main([*search, "--models", "boosted", "--trees", "1", "--recipes", f"{tmp_path}/recipes", "--export", f"{tmp_path}/best"])
+    placed = spark.read.parquet(f"{tmp_path}/board").groupBy("strategy", "model").agg({"place": "count"})
+    assert sorted(rows(placed)) == [("max", "boosted", 7), ("mean", "boosted", 7), ("one_class", "boosted", 0)]
+    main(["apply", payments, f"{tmp_path}/best/model", "--save", f"{tmp_path}/scored"])
+    assert spark.read.parquet(f"{tmp_path}/scored").where("prediction IS NULL").isEmpty()
+
+
 def test_a_job_runs_by_name(spark, small_data_dir, capsys):
     main(["run", "binary_metrics", small_data_dir])
     assert "precision" in capsys.readouterr().out
