@@ -2,8 +2,8 @@
 
 A text is cut wherever a rolling hash of a few bytes is small enough, and each chunk gives one character.
 The cuts follow the content, so an edit changes only the characters of the chunks that it touches.
-A fingerprint reads ``size:signature:coarser``: chunks average ``size`` bytes in the first signature and
-twice that in the second, which lets texts of somewhat different lengths be compared.
+A fingerprint is a block size and three signatures, joined by colons. Chunks average that many bytes in the
+first signature and twice as many in each next one, so a text can be compared with its own half.
 """
 
 import string
@@ -21,6 +21,7 @@ from tablewright.llm.frames import bind, map_values, text_of
 ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 CONTEXT_BYTES = 7
 MAX_CHUNKS = 96
+SIGNATURES = 3
 _LARGEST_HASH = (1 << 64) - 1
 
 
@@ -33,7 +34,7 @@ def fingerprint_bytes(data: bytes, max_chunks: int = MAX_CHUNKS) -> str:
     """The fingerprint at the smallest block size, a power of two, that gives at most ``max_chunks`` chunks.
 
     A context cuts only where it first occurs, so a repetitive text neither floods the signature nor has
-    its end left out.
+    its end left out. Its block size thus follows its distinct content rather than its length.
     """
     hashes = window_hashes(data, CONTEXT_BYTES)
     level = (len(data) // (4 * max_chunks)).bit_length()
@@ -45,8 +46,8 @@ def fingerprint_bytes(data: bytes, max_chunks: int = MAX_CHUNKS) -> str:
         level -= 1
     if len(contexts) >= max_chunks:
         level = 65 - int(contexts[max_chunks - 1]).bit_length()
-    fine, coarse = (_signature(data, triggers[first[contexts <= _LARGEST_HASH >> at]]) for at in (level, level + 1))
-    return f"{1 << level}:{fine}:{coarse}"
+    cuts = (triggers[first[contexts <= _LARGEST_HASH >> at]] for at in range(level, level + SIGNATURES))
+    return ":".join([str(1 << level), *(_signature(data, some) for some in cuts)])
 
 
 def add_fingerprints(
@@ -55,7 +56,7 @@ def add_fingerprints(
     """Add the fingerprint of each whole text's UTF-8 bytes, without a shuffle.
 
     It depends on the text alone, so equal texts and repeated rows get equal ones. A null or empty text
-    gets ``1::``. A very long text gets longer chunks, not a longer fingerprint.
+    gets ``1:::``. A very long text gets longer chunks, not a longer fingerprint.
     """
     if max_chunks < 2:
         raise ValueError("max_chunks must be at least 2")
@@ -78,9 +79,8 @@ def likeness(left: Column, right: Column) -> Column:
 
     def compare(both: Column) -> Column:
         a, b = both[0], both[1]
-        ratio = a[0].cast("double") / b[0].cast("double")
-        same_size = F.when(ratio == 1, closeness(a[1], b[1]))
-        neighbouring = same_size.when(ratio == 2, closeness(a[1], b[2])).when(ratio == 0.5, closeness(a[2], b[1]))
-        return neighbouring.when(ratio.isNotNull(), 0.0)
+        doublings = F.round(F.log2(a[0].cast("double") / b[0].cast("double"))).cast("int")
+        own, other = (side[1 + F.greatest(steps, F.lit(0))] for side, steps in ((a, -doublings), (b, doublings)))
+        return F.when(F.abs(doublings) < SIGNATURES, closeness(own, other)).when(doublings.isNotNull(), 0.0)
 
     return bind(F.array(F.split(left, ":"), F.split(right, ":")), compare)

@@ -21,10 +21,16 @@ def test_likeness_falls_with_the_share_that_was_changed(frame):
     assert touched.min() > 0.75 and 0.45 < halved.mean() < 0.6 and unrelated.max() < 0.2 < halved.min()
 
 
-def test_block_sizes_must_be_equal_or_neighbours(frame):
-    pairs = [("4:abcd:xy", "4:abzd:q"), ("4:abcd:xy", "8:xz:q"), ("4:ab:ab", "16:ab:ab"), ("1::", "1::"), ("1::", None)]
-    result = frame("a string, b string", pairs).select(likeness(F.col("a"), F.col("b")).alias("near"))
-    assert values(result, "near") == [0.75, 0.5, 0.0, 1.0, None]
+def test_block_sizes_must_be_compatible(frame):
+    others = {"4:abzd:q:q": 0.75, "8:xz:q:q": 0.5, "1:q:q:abcd": 1.0, "32:w:w:w": 0.0, None: None}
+    result = frame("b string", list(others)).select(likeness(F.lit("4:abcd:xy:w"), F.col("b")).alias("near"))
+    assert values(result, "near") == list(others.values())
+    assert likenesses(frame, [(None, "")]) == [1]
+
+
+def test_a_text_resembles_its_first_half(frame):
+    texts = [prose(seed, 100 + seed) for seed in range(300)]
+    assert likenesses(frame, [(text, text[: len(text) // 2]) for text in texts]).min() > 0.2
 
 
 def test_the_end_of_a_long_or_repetitive_text_counts():
@@ -37,5 +43,5 @@ def test_odd_rows(documents):
     result = add_fingerprints(documents([(None, text) for text in ODD_TEXTS * 2]))
     found = values(result, "fingerprint")
     assert found[: len(ODD_TEXTS)] == found[len(ODD_TEXTS) :] and len(set(found)) == len(ODD_TEXTS) - 1
-    assert found[:2] == ["1::", "1::"] and "Exchange" not in plan(result)
+    assert found[:2] == ["1:::", "1:::"] and "Exchange" not in plan(result)
     assert rows(add_fingerprints(documents([]))) == []
