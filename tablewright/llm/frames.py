@@ -71,11 +71,6 @@ def attach(docs: DataFrame, key: str, text: str, findings: DataFrame) -> tuple[D
     return joined.drop(doc, digest), found
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once per row, even where a lambda refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def shuffle_partitions(df: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -116,7 +116,9 @@ def best_region(scores: Sequence[float]) -> tuple[int, int]:
 def main_text(page: str, weights: Weights) -> str:
     """The words of the best region, single-spaced. Furniture within it, such as an advert, is left out."""
     tokens = [token for token in page_tokens(page) if token.zone != "furniture" or token.text == " "]
-    scores = [weights.get((zone, kind), 0.0) * (1 if kind.endswith("tag") else words) for _, words, kind, zone in tokens]
+    scores = [
+        weights.get((zone, kind), 0.0) * (1 if kind.endswith("tag") else words) for _, words, kind, zone in tokens
+    ]
     return " ".join("".join(token.text for token in tokens[slice(*best_region(scores))]).split())
 
 

@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 # HTML's element names, by how they affect the text.
@@ -17,7 +17,15 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = frozenset("blockquote br p pre".split())
 LISTS = frozenset("dd dl dt li ol table tbody td th thead tr ul".split())
 SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
-FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
+FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+KINDS = {
+    **dict.fromkeys(INLINE, "inline"),
+    **dict.fromkeys(HEADINGS, "heading"),
+    **dict.fromkeys(PARAGRAPHS, "paragraph"),
+    **dict.fromkeys(LISTS, "list"),
+    "a": "link",
+}
+MAX_WRAPPERS = 4
 
 # The words by which ids, classes and roles commonly name the parts of a page around its article.
 FURNITURE_WORDS = frozenset(
@@ -39,14 +47,18 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element(NamedTuple):
-    """An open element. ``article`` numbers the article or main element around it, and is 0 outside any."""
+    """An open element. ``article`` and ``furniture`` number the element of that sort around it, or are 0."""
 
     name: str
     kind: str = "other"
     article: int = 0
-    furniture: bool = False
+    furniture: int = 0
     in_header: bool = False
-    in_form: bool = False
+
+    @property
+    def is_left_out(self) -> bool:
+        """Of a header, only the headings within an article count."""
+        return bool(self.furniture) or self.in_header and not (self.article and self.kind == "heading")
 
 
 class Token(NamedTuple):
@@ -79,12 +91,6 @@ def _scan(page: str) -> Iterator[tuple[str, str, str]]:
         yield "", "", page[at:]
 
 
-def _kind(name: str) -> str:
-    if name in INLINE:
-        return "link" if name == "a" else "inline"
-    return "heading" if name in HEADINGS else "paragraph" if name in PARAGRAPHS else "list" if name in LISTS else "other"
-
-
 def _names(attributes: str) -> set[str]:
     values = _DESCRIBING.sub("", " ".join(map("".join, _NAMING.findall(attributes))))
     return set(map(str.lower, _NAME_WORDS.findall(values)))
@@ -94,25 +100,21 @@ def _is_hidden(attributes: str) -> bool:
     return bool(_HIDDEN.search(attributes)) or "hidden" in _QUOTED.sub("", attributes).replace("=", " =").split()
 
 
-def _enter(parent: Element, name: str, attributes: str, number: int) -> Element:
-    names = _names(attributes) if attributes and name not in ("html", "body") else set()
-    furniture = name in FURNITURE or not FURNITURE_WORDS.isdisjoint(names) or bool(attributes and _is_hidden(attributes))
+def _enter(parent: Element, name: str, attributes: str, number: int, is_wrapper: bool) -> Element:
     if name == "main":
         return Element(name, article=number)
+    names = _names(attributes) if attributes and name not in ("html", "body") else set()
+    is_furniture = name in FURNITURE or not FURNITURE_WORDS.isdisjoint(names) or attributes and _is_hidden(attributes)
+    furniture = parent.furniture or (number if is_furniture and not is_wrapper else 0)
     if name == "article":
-        return Element(name, article=number, furniture=furniture or parent.furniture)
-    kind = _kind(name)
-    return Element(
-        name,
-        parent.kind if kind == "inline" or parent.kind == "heading" else kind,
-        parent.article,
-        furniture or parent.furniture,
-        parent.in_header or name == "header" or "header" in names,
-        parent.in_form or name == "form",
-    )
-
-
-def _walk(page: str) -> Iterator[tuple[str, int, str, Element]]:
+        return Element(name, article=number, furniture=furniture)
+    kind = KINDS.get(name, "other")
+    if kind == "inline" or parent.kind == "heading":
+        kind = parent.kind
+    return Element(name, kind, parent.article, furniture, parent.in_header or name == "header" or "header" in names)
+
+
+def _walk(page: str, wrappers: set[int]) -> Iterator[tuple[str, int, str, Element]]:
     """Each token's text, words and kind, with its element. Unclosed and stray tags are tolerated."""
     stack, open_names = [Element("")], Counter()
 
@@ -132,35 +134,51 @@ def _walk(page: str) -> Iterator[tuple[str, int, str, Element]]:
         if open_names[name] and (slash or name in SELF_ENDING and name in ("p", element.name)):
             element = close(name)
         if not slash:
-            element = _enter(stack[-1], name, rest, number)
+            element = _enter(stack[-1], name, rest, number, number in wrappers)
             if name not in VOID and not (rest.endswith("/") and name != "a"):
                 stack.append(element)
                 open_names[name] += 1
-        yield "" if name in INLINE else " ", 0, f"{_kind(name)} tag", element
+        yield "" if name in INLINE else " ", 0, f"{KINDS.get(name, 'other')} tag", element
+
+
+def _measure(parts: Iterable[tuple[int, int, Element]]) -> tuple[Counter, set[int]]:
+    """From each token's part of the page, words and element: the words per part, and the parts with a top heading."""
+    sizes, titled = Counter(), set()
+    for part, words, element in parts:
+        sizes[part] += words
+        if element.name == "h1":
+            titled.add(part)
+    return sizes, titled
+
+
+def _walk_past_wrappers(page: str) -> list[tuple[str, int, str, Element]]:
+    """What looks like furniture but holds the top heading and most of the words only wraps the page."""
+    wrappers = set()
+    while True:
+        walked = list(_walk(page, wrappers))
+        sizes, titled = _measure((element.furniture, words, element) for _, words, _, element in walked)
+        found = {part for part in titled if part and 2 * sizes[part] > sizes.total()}
+        if not found or len(wrappers) == MAX_WRAPPERS:
+            return walked
+        wrappers |= found
 
 
 def page_tokens(page: str) -> list[Token]:
     """The tokens of a whole page. Scripts, styles, comments and the title leave none.
 
-    The article is the article or main element with the most words, if it has the page's top heading or
-    a quarter of its words; a lesser one is a teaser. Of a header in the article, only headings count.
+    The article is the largest article or main element with a top heading, or else the largest that has a
+    quarter of the page's words; a lesser one is a teaser.
     """
+    walked = _walk_past_wrappers(page)
+    shown = ((element.article, words, element) for _, words, _, element in walked if not element.is_left_out)
+    sizes, titled = _measure(shown)
+    least = sizes.total() / 4
+    marked = [part for part, size in sizes.items() if part and size and (part in titled or size >= least)]
+    article = max(marked, key=lambda part: (part in titled, sizes[part]), default=None)
 
-    def is_furniture(element: Element) -> bool:
-        return element.furniture or element.in_form or element.in_header and not (element.article and element.kind == "heading")
+    def zone(element: Element) -> str:
+        if element.is_left_out:
+            return "furniture"
+        return "unmarked" if article is None else "article" if element.article == article else "outside"
 
-    walked = [(*token, is_furniture(token[-1])) for token in _walk(page)]
-    sizes, titled = Counter(), set()
-    for _, words, _, element, furniture in walked:
-        if not furniture:
-            sizes[element.article] += words
-            if element.name == "h1":
-                titled.add(element.article)
-    least = sizes.total() / 4
-    marked = [number for number, size in sizes.items() if number and size and (number in titled or size >= least)]
-    article = max(marked, key=lambda number: (sizes[number] >= least / 4 and number in titled, sizes[number]), default=None)
-    other = "unmarked" if article is None else "outside"
-    return [
-        Token(text, words, kind, "furniture" if furniture else "article" if element.article == article else other)
-        for text, words, kind, element, furniture in walked
-    ]
+    return [Token(text, words, kind, zone(element)) for text, words, kind, element in walked]

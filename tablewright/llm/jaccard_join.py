@@ -89,7 +89,7 @@ def _tokens(packed: bytes) -> np.ndarray:
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for start in range(0, len(batch), 16) for row in batch.slice(start, 16).to_pylist())
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
 
 
 def _pair_batches(pairs: Iterable[tuple[int, int]], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +129,8 @@ def _relate(sets: DataFrame, threshold: Fraction) -> DataFrame:
     families = sets.groupBy("family").agg(F.min(F.struct(*TYPICAL_FIRST))["row"].alias("first"), needed.alias("parts"))
     own_part = F.array(F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1))))
     its_parts = F.when(F.col("row") == F.col("first"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own_part)
-    dealt = sets.join(materialize(families.where("parts > 1")), "family", "left").withColumn("part", F.explode(its_parts))
+    large = materialize(families.where("parts > 1"))
+    dealt = sets.join(large, "family", "left").withColumn("part", F.explode(its_parts))
     return dealt.groupBy("family", "part").applyInArrow(relate, PART_SCHEMA)
 
 
@@ -195,7 +196,9 @@ def _verify(parts: DataFrame, candidates: DataFrame, threshold: Fraction) -> Dat
 
     both_groups = F.explode(F.array("group", F.col("group") - 1))
     leaders = parts.where(_is_connected("group") & (F.col("part") == 0)).select(both_groups, "leader")
-    paired = with_both(candidates, leaders).selectExpr("left", "right", "one.doc AS a", "other.doc AS b", "one", "other")
+    paired = with_both(candidates, leaders).selectExpr(
+        "left", "right", "one.doc AS a", "other.doc AS b", "one", "other"
+    )
     compared = materialize(paired.mapInArrow(compare_leaders, "left long, right long, a long, b long, similar boolean"))
     unsettled = compared.where(~(F.col("similar") & _is_connected("left") & _is_connected("right")))
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import column
@@ -50,7 +50,9 @@ class LanguageIdentifier:
         """
         state = self.languages, self.models, self.usual, self.tolerance, self.symbols
         shared = docs.sparkSession.sparkContext.broadcast(state)
-        fields = {"lang_pred": "string", "score": "double", "bits": "double", "n_symbols": "long", "rejected": "boolean"}
+        fields = {
+            "lang_pred": "string", "score": "double", "bits": "double", "n_symbols": "long", "rejected": "boolean"
+        }
 
         def judge(texts: pa.Array) -> pa.Array:
             return pa.StructArray.from_arrays(_judge(texts, *shared.value), list(fields))
@@ -118,7 +120,8 @@ def _count_grams(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
         for lang, calibrates, texts in zip(*groups.select([*keys[:2], "text_list"]).columns):
             for grams, _ in text_grams(texts.values, shared.value):
                 grams, counts = arrays.count_values(grams.view(np.int64))
-                yield pa.table([pa.repeat(lang, len(grams)), pa.repeat(calibrates, len(grams)), grams, counts], [*keys, "n"])
+                labels = pa.repeat(lang, len(grams)), pa.repeat(calibrates, len(grams))
+                yield pa.table([*labels, grams, counts], [*keys, "n"])
 
     def added_up(tables: list[pa.Table]) -> list[pa.RecordBatch]:
         sums = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("n", "sum")])
@@ -143,7 +146,7 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     """Each language's n-grams down to the lowest band of counts that fits in its share of ``max_grams``."""
     languages = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "languages")
     # The hash splits a band, so that the many n-grams seen once need not go all together.
-    band: Column = F.floor(4 * F.log2("n")) * 8 + F.pmod(F.xxhash64("gram"), F.lit(8))
+    band = F.floor(4 * F.log2("n")) * 8 + F.pmod(F.xxhash64("gram"), F.lit(8))
     sizes = counts.groupBy("lang", band.alias("band")).count()
     so_far = sizes.withColumn("kept", F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band"))))
     fitting = so_far.where(F.col("kept") * len(languages) <= max_grams)
@@ -153,7 +156,8 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
 
 def _calibrate(judged: DataFrame, false_rejections: float) -> dict[str, tuple[float, float]]:
     """Per language, the median cross-entropy of its rightly judged texts and a high quantile of their excess."""
-    right = materialize(judged.select("lang", "lang_pred", "bits", "n_symbols")).where("lang = lang_pred AND n_symbols > 0")
+    stored = materialize(judged.select("lang", "lang_pred", "bits", "n_symbols"))
+    right = stored.where("lang = lang_pred AND n_symbols > 0")
     medians = right.groupBy("lang").agg(F.percentile_approx("bits", 0.5).alias("usual"))
     excess = (F.col("bits") - F.col("usual")) / F.sqrt(1 + SHORT_TEXT / F.col("n_symbols"))
     per_language = right.join(F.broadcast(medians), "lang").groupBy("lang", "usual")

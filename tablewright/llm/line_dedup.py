@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tablewright.functions.expressions import bind
 from tablewright.llm.arrays import byte_slices
-from tablewright.llm.frames import attach, bind, keyed_texts, shuffle_partitions, text_of
+from tablewright.llm.frames import attach, keyed_texts, shuffle_partitions, text_of
 from tablewright.plans.storage import materialize, scratch_folder
-from tablewright.sources.folders import exists, subfolders
+from tablewright.sources.folders import exists, is_complete, subfolders
 
 RUNS_PER_LEVEL = 3
 
@@ -51,7 +52,7 @@ class LineIndex:
         names = subfolders(spark, self.folder) if exists(spark, self.folder) else []
         matches = filter(None, (re.fullmatch(r"run-(\d+)-(\d+)-(\d+)-(\d+)\.\w+", name) for name in names))
         written = ((Run(*map(int, match.groups())), f"{self.folder}/{match[0]}") for match in matches)
-        self.paths = {run: path for run, path in written if exists(spark, f"{path}/_SUCCESS")}
+        self.paths = {run: path for run, path in written if is_complete(spark, path)}
 
     @property
     def runs(self) -> list[Run]:

@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import column
+from tablewright.functions.expressions import bind, column
 from tablewright.llm import label_model
-from tablewright.llm.frames import bind, text_of
+from tablewright.llm.frames import text_of
 from tablewright.llm.pii_labelers import KINDS, KINDS_WITHOUT_DIGITS, LABELERS, TRAITS, Candidate
 from tablewright.plans.bounded import collect_bounded
 from tablewright.reporting import report
@@ -124,7 +124,8 @@ def fit_span_classifier(docs: DataFrame, text: str = "text") -> SpanClassifier:
     features, counts = np.column_stack([table[:, :width], np.eye(len(KINDS))[table[:, width]]]), table[:, -1]
 
     reliabilities, beliefs = label_model.estimate_reliabilities(table[:, : len(LABELERS)], counts)
-    assumed = np.repeat([label_model.PRIOR_RELIABILITY, 0.5, label_model.BASE_RATE], [*map(len, (LABELERS, TRAITS, KINDS))])
+    sizes = len(LABELERS), len(TRAITS), len(KINDS)
+    assumed = np.repeat([label_model.PRIOR_RELIABILITY, 0.5, label_model.BASE_RATE], sizes)
     fitted = label_model.fit_soft_logistic(features, beliefs, counts, label_model.logit(assumed)).tolist()
     reliable = report("labeler reliabilities", **dict(zip(LABELERS, reliabilities.tolist())))
     return SpanClassifier(reliable, fitted[:width], fitted[width:])

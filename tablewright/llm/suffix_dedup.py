@@ -14,12 +14,14 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from tablewright.functions.expressions import bind
 from tablewright.llm import arrays
-from tablewright.llm.frames import attach, bind, keyed_texts, row_key, text_of
+from tablewright.llm.frames import attach, keyed_texts, row_key, text_of
 from tablewright.llm.suffix_sort import common_prefix, equal_windows, find_anchors, lead_bytes, padded_rows
 from tablewright.plans.storage import materialize
 
@@ -77,7 +79,8 @@ def _anchors(texts: DataFrame, window: int) -> DataFrame:
             if (context := data[start:end]) == previous:
                 found[-1][4] = end
             else:
-                found.append([number, position, start, end, end, xxh3_64_intdigest(data[position : position + lead]) >> 1])
+                leading = xxh3_64_intdigest(data[position : position + lead]) >> 1
+                found.append([number, position, start, end, end, leading])
             previous = context
         return found
 
@@ -103,8 +106,8 @@ def _sort_keys(suffixes: list[bytes], docs: np.ndarray, positions: np.ndarray, w
     return np.hstack([padded, origins.view(np.uint8).reshape(-1, 8)]).view(f"S{window + 8}").ravel()
 
 
-def _splitters(anchors: DataFrame, ranges: int, window: int):
-    """A broadcast of fewer than ``ranges`` sorted keys. The sample decides only how even the buckets are."""
+def _splitters(anchors: DataFrame, ranges: int, window: int) -> Broadcast:
+    """Fewer than ``ranges`` sorted keys. The sample decides only how even the buckets are."""
     stored = anchors.where(F.col("sample").isNotNull()).select("sample", "doc", "position")
     sample = stored.orderBy(F.xxhash64("doc", "position")).limit(ranges * SAMPLES_PER_RANGE).toArrow()
     keys = _sort_keys(sample["sample"].to_pylist(), sample["doc"].to_numpy(), sample["position"].to_numpy(), window)
@@ -112,7 +115,9 @@ def _splitters(anchors: DataFrame, ranges: int, window: int):
     return anchors.sparkSession.sparkContext.broadcast(np.sort(keys)[step::step].copy())
 
 
-def _suffixes(docs: DataFrame, key: str, text: str, anchors: DataFrame, splitters, shards: int, window: int) -> DataFrame:
+def _suffixes(
+    docs: DataFrame, key: str, text: str, anchors: DataFrame, splitters: Broadcast, shards: int, window: int
+) -> DataFrame:
     """Each anchor with its ``bucket`` and, as ``context``, the bytes of all its windows.
 
     More buckets than ``MAX_RANGES`` come from dividing every range into shards by the hash of the lead.
@@ -139,11 +144,12 @@ def _suffixes(docs: DataFrame, key: str, text: str, anchors: DataFrame, splitter
     marked, found = attach(docs, key, text, per_text)
     # A filter on the anchors would make this an inner join, which could not share the texts' shuffle.
     data = F.when(F.col(found).isNotNull(), text_of(text).cast("binary"))
-    wanted = marked.select(*row_key(key, text), data, F.coalesce(found, F.array())).toDF("doc", "digest", "data", "found")
-    return wanted.mapInArrow(run, "bucket long, doc long, digest long, position int, before int, context binary")
+    wanted = marked.select(*row_key(key, text), data, F.coalesce(found, F.array()))
+    schema = "bucket long, doc long, digest long, position int, before int, context binary"
+    return wanted.toDF("doc", "digest", "data", "found").mapInArrow(run, schema)
 
 
-def _repeated_spans(suffixes: DataFrame, splitters, buckets: int, window: int) -> DataFrame:
+def _repeated_spans(suffixes: DataFrame, splitters: Broadcast, buckets: int, window: int) -> DataFrame:
     """Rows of ``SPANS`` that together cover every repeated window."""
 
     def sort_bucket(key: tuple, rows: pa.Table) -> pa.Table:
@@ -173,7 +179,9 @@ def _repeated_spans(suffixes: DataFrame, splitters, buckets: int, window: int) -
         _, classes, counts = np.unique(windows["hash"], return_inverse=True, return_counts=True)
         again = windows[counts[classes] > 1]
         within = received.select(["doc", "digest", "start", "end"]).drop_null()
-        return pa.concat_tables([within, _span_table(again["doc"], again["digest"], again["start"], again["start"] + window)])
+        return pa.concat_tables(
+            [within, _span_table(again["doc"], again["digest"], again["start"], again["start"] + window)]
+        )
 
     found = suffixes.groupBy("bucket").applyInArrow(sort_bucket, f"{SPANS}, address long, parcel binary")
     address = F.coalesce("address", F.pmod(F.xxhash64("doc", "start"), F.lit(buckets)))

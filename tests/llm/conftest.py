@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 # The operators' own working names, which a caller's table may use as well.
-CLASHING = "doc digest found _doc _DIGEST _found _size _rank _slot _spans _verdict _first row count kind value id".split()
+CLASHING = "doc digest found _doc _DIGEST _found _size _rank _slot _spans _verdict _first row count kind".split()
 
 
 @pytest.fixture

@@ -13,7 +13,8 @@ from tests.helpers import load, rows, values
 from tests.llm.samples import prose
 
 FIRST, SECOND, ASIDE = prose(1, 60), prose(2, 40), prose(3, 70)
-STORY = f"<h1>Fish &amp; chips</h1><p>{FIRST}<p>Un<b>broken</b>\n <a href='/x?a>b'>link</a>&#33;<div class=ad-slot>Buy now</div><p>{SECOND}</p><p>End.</p>"
+STORY = f"<h1>Fish &amp; chips</h1><p>{FIRST}<p>Un<b>broken</b>\n <a href='/x?a>b'>link</a>&#33;"
+STORY += f"<div class=ad-slot>Buy now</div><p>{SECOND}</p><p>End.</p>"
 TEXT = f"Fish & chips {FIRST} Unbroken link! {SECOND} End."
 LINKS = "<ul>" + "<li><a href=/>Home page</a>" * 6 + "</ul>"
 
@@ -45,11 +46,15 @@ def test_held_out_pages_stripped_of_all_telling_markup(weights, large_data_dir):
 @pytest.mark.parametrize(
     "page",
     [
-        f"<title>Site</title><script>x='<p>{ASIDE}'</script><header><h1>Site</h1></header><ARTICLE>{STORY}</ARTICLE><aside>{ASIDE}",
+        f"<title>Site</title><script>x='<p>{ASIDE}'</script><header><h1>Site</h1></header>"
+        f"<ARTICLE>{STORY}</ARTICLE><aside>{ASIDE}",
         f"<body class='has-sidebar'><div>{LINKS}</div><div>{STORY}</div><div id=userComments><p>{ASIDE}</div>",
         f"<div>{ASIDE}</div><main><article>{STORY}<form><p>Your name</form></article><div><p>{ASIDE}</div></main>",
-        f"<form><nav>{LINKS}</nav><main>{STORY}<section class=comments><article>{ASIDE}</article></section></main></form>",
-        f"<div role=dialog><p>{ASIDE}</div><!-- <p>{ASIDE} --><table><tr><td>{LINKS}<td>{STORY}<p hidden>{ASIDE}<td>{LINKS}",
+        f"<form><nav>{LINKS}</nav><main>{STORY}"
+        f"<section class=comments><article>{ASIDE}</article></section></main></form>",
+        f"<div role=dialog><p>{ASIDE}</div><!-- <p>{ASIDE} -->"
+        f"<table><tr><td>{LINKS}<td>{STORY}<p hidden>{ASIDE}<td>{LINKS}",
+        f"<form><div class=content-sidebar-wrap><article>{STORY}</article><div class=sidebar>{ASIDE}</div></div>",
         f"<div class='layout with-sidebar'>{STORY}</div>{LINKS}<article><a href=/next>Read this next</a></article>",
     ],
 )

@@ -45,7 +45,9 @@ def test_the_job_equals_brute_force(spark, data_dir, corpus):
 
 
 @pytest.mark.parametrize("width, percent", [(4, 85), (1, 60)])
-def test_copies_around_the_threshold_in_split_families_and_lists(documents, monkeypatch, many_partitions, width, percent):
+def test_copies_around_the_threshold_in_split_families_and_lists(
+    documents, monkeypatch, many_partitions, width, percent
+):
     monkeypatch.setattr(join, "PART_SETS", 16)
     monkeypatch.setattr(join, "LIST_ENTRIES", 8)
     texts = [edited(prose(seed % 3, 90), seed, seed % 7) for seed in range(400)] + [prose(0, 90)] * 60
@@ -59,7 +61,9 @@ def test_copies_around_the_threshold_in_split_families_and_lists(documents, monk
 
 
 def test_odd_ids_and_a_pair_exactly_on_the_threshold(documents):
-    table = documents([(5, "a b c d"), (5, "a b c d"), (-3, "a b c d e"), (None, "a b c d"), (8, None), (8, None), (9, "")])
+    table = documents(
+        [(5, "a b c d"), (5, "a b c d"), (-3, "a b c d e"), (None, "a b c d"), (8, None), (8, None), (9, "")]
+    )
     expected = [(5, 4, -3), (5, 4, -3), (-3, 5, -3), (None, 4, None), (8, 0, 8), (8, 0, 8), (9, 0, 9)]
     assert Counter(rows(join.jaccard_join(table, 1, 0.8))) == Counter(expected)
     kept = join.drop_near_duplicates(table, 1, 0.8)

@@ -52,12 +52,18 @@ def test_lower_orders_count_contexts_and_not_occurrences():
 
 
 def test_odd_rows_ties_and_empty_tables(frame, documents):
-    labelled = frame("text string, lang string", [("aaa", "y"), ("aaa", "x"), ("bbb", "z"), ("bbb", "z"), (None, "n"), ("ccc", None)])
+    labelled = frame(
+        "text string, lang string", [("aaa", "y"), ("aaa", "x"), ("bbb", "z"), ("bbb", "z"), (None, "n"), ("ccc", None)]
+    )
     table = documents([(None, None), (1, ""), (1, "12 !"), (2, "AAA"), (3, "bb")])
     undetermined = [("und", True, "own")] * 3
     judged = fit_language_identifier(labelled).transform(table)
-    assert rows(judged, "lang_pred", "rejected", "_verdict") == [*undetermined, ("x", False, "own"), ("z", False, "own")]
+    assert rows(judged, "lang_pred", "rejected", "_verdict") == [
+        *undetermined, ("x", False, "own"), ("z", False, "own")
+    ]
     assert values(judged, "score")[:4] == pytest.approx([0, 0, 0, 0.5], abs=1e-3)
     untaught = fit_language_identifier(labelled.limit(0))
-    assert rows(untaught.transform(table), "lang_pred", "rejected", "doc") == [*undetermined, *[("und", False, "own")] * 2]
+    assert rows(untaught.transform(table), "lang_pred", "rejected", "doc") == [
+        *undetermined, *[("und", False, "own")] * 2
+    ]
     assert rows(untaught.transform(table.limit(0))) == []

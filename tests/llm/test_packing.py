@@ -63,7 +63,9 @@ def test_odd_rows_come_back_whole_from_the_sequences(documents, many_partitions)
 def test_a_plan_places_every_piece_once(counts):
     layout = plan_packing(counts, 50)
     placed = {
-        (slot.length, rank): (slot.first_sequence + at // slot.copies, slot.first_offset + at % slot.copies * slot.length)
+        (slot.length, rank): (
+            slot.first_sequence + at // slot.copies, slot.first_offset + at % slot.copies * slot.length
+        )
         for slot in layout.slots
         for at, rank in enumerate(range(slot.first_rank, slot.end_rank))
     }

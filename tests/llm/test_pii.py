@@ -92,5 +92,8 @@ def test_reliabilities_are_recovered_and_the_classifier_beats_the_majority():
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     estimated, beliefs = label_model.estimate_reliabilities(patterns, counts)
     assert estimated == pytest.approx(true, abs=0.02)
-    *weights, intercept = label_model.fit_soft_logistic(np.c_[patterns, np.ones(len(counts))], beliefs, counts, np.zeros(6))
-    assert np.mean((votes @ weights + intercept > 0) == (real > 0)) > np.mean((votes.sum(axis=1) > 0) == (real > 0)) + 0.03
+    *weights, intercept = label_model.fit_soft_logistic(
+        np.c_[patterns, np.ones(len(counts))], beliefs, counts, np.zeros(6)
+    )
+    by_majority = np.mean((votes.sum(axis=1) > 0) == (real > 0))
+    assert np.mean((votes @ weights + intercept > 0) == (real > 0)) > by_majority + 0.03

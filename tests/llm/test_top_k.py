@@ -27,14 +27,17 @@ def test_the_job_equals_brute_force(spark, large_data_dir):
 def test_many_blocks_with_ties_and_a_hot_vector(frame, scale):
     vectors = np.random.default_rng(1).integers(-scale, scale, (900, 4))
     vectors[::3] = scale
-    table = frame("vec_id long, embedding array<long>, id int", [(at, row, 0) for at, row in enumerate(vectors.tolist())])
+    table = frame(
+        "vec_id long, embedding array<long>, id int", [(at, row, 0) for at, row in enumerate(vectors.tolist())]
+    )
     found = top_k_search(table.where("vec_id % 2 = 0"), table, k=7, block_cells=1000)
     assert sorted(rows(found)) == brute_force(np.arange(900), vectors, range(0, 900, 2), 7)
 
 
 def test_clustered_data_is_pruned_without_losing_a_result():
     random = np.random.default_rng(2)
-    vectors = (random.normal(0, 1000, (40, 8))[random.integers(40, size=8000)] + random.normal(0, 20, (8000, 8))).astype(int)
+    centres = random.normal(0, 1000, (40, 8))[random.integers(40, size=8000)]
+    vectors = (centres + random.normal(0, 20, (8000, 8))).astype(int)
     ids, asking = np.arange(8000), np.arange(0, 8000, 4)
     tree = CoverTree(ids, vectors)
     search = DualTreeSearch(CoverTree(asking, vectors[asking]), tree, 5, exclude_own=True)
@@ -46,7 +49,11 @@ def test_clustered_data_is_pruned_without_losing_a_result():
 
 
 def test_odd_rows(frame):
-    odd = [(1, [1.0, 2.0]), (2, None), (3, [NAN, 1.0]), (4, [None, 1.0]), (5, [-INF]), (None, [9.0]), (6, [3.0]), (7, [])]
+    odd = [
+        (1, [1.0, 2.0]), (2, None), (3, [NAN, 1.0]), (4, [None, 1.0]), (5, [-INF]), (None, [9.0]), (6, [3.0]), (7, [])
+    ]
     table = frame("vec_id long, embedding array<float>", [*odd, (6, [3.0]), (1, [1.0, 2.0])])
-    assert sorted(rows(top_k_search(table.where("vec_id < 6"), table))) == [(1, 1, 6, 3.0), (1, 2, 6, 3.0), (1, 3, 7, 0.0)]
+    assert sorted(rows(top_k_search(table.where("vec_id < 6"), table))) == [
+        (1, 1, 6, 3.0), (1, 2, 6, 3.0), (1, 3, 7, 0.0)
+    ]
     assert rows(top_k_search(table.limit(0), table)) == rows(top_k_search(table, table.limit(0))) == []
