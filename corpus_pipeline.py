@@ -39,10 +39,12 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     One that loses no line, such as a null or empty one, is unchanged.
     """
-    cleaned = dedup_lines(_set_aside(docs).withColumn("row", F.col("row").withField("text", F.col("text").isNull())))
+    # The row keeps only whether its text was null, so that the text is not shuffled twice.
+    bare = F.col("row").withField("text", F.col("text").isNull())
+    cleaned = dedup_lines(_set_aside(docs).withColumn("row", bare))
     remaining = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
-    row = F.col("row").withField("text", F.when(~F.col("row.text"), F.col("text")))
-    return _recounted(remaining.select(row.alias("row")).select("row.*"))
+    restored = F.col("row").withField("text", F.when(~F.col("row.text"), F.col("text")))
+    return _recounted(remaining.select(restored.alias("row")).select("row.*"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
