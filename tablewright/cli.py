@@ -132,7 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     searching.add_argument("--models", nargs="+", choices=SEARCH_MODELS, default=["logistic"], help="for every trial")
     searching.add_argument("--baseline-models", nargs="+", choices=SEARCH_MODELS, default=[], help="for plain variants")
     searching.add_argument("--export", metavar="FOLDER", help="save the winner with its train and test sets")
-    searching.add_argument("--recipes", metavar="FOLDER", help="from --save-recipes, so that the winner scores raw rows")
+    searching.add_argument(
+        "--recipes", metavar="FOLDER", help="from --save-recipes, so that the winner scores raw rows"
+    )
 
     command(_apply, reads, returns).add_argument("saved_dir")
 
@@ -144,7 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     classifying = command(_images, returns)
     classifying.add_argument("train_dir")
     classifying.add_argument("test_dir")
-    classifying.add_argument("--classes", nargs="+", required=True, help="the folder names, in the order of their labels")
+    classifying.add_argument(
+        "--classes", nargs="+", required=True, help="the folder names, in the order of their labels"
+    )
     classifying.add_argument("--size", type=int, default=64, help="the side of the gray tensors")
 
     running = command(_run, boosts, returns)

@@ -87,7 +87,9 @@ def _jpeg(data: Column) -> Column:
         return at + fixed.when(has_length, 2 + _big_endian(data, at + 2, 2))
 
     def frame(at: Column) -> Column:
-        mode = F.when(_big_endian(data, at, 2).isin(_JPEG_FRAMES), _translated(_big_endian(data, at + 9, 1), _JPEG_MODES))
+        mode = F.when(
+            _big_endian(data, at, 2).isin(_JPEG_FRAMES), _translated(_big_endian(data, at + 9, 1), _JPEG_MODES)
+        )
         return _picture(_big_endian(data, at + 7, 2), _big_endian(data, at + 5, 2), mode)
 
     markers = F.regexp_count(F.decode(data, "ISO-8859-1"), F.lit("\xff"))
@@ -103,7 +105,9 @@ def image_header(data: Column) -> Column:
         return F.when(sized & header["colour_mode"].isNotNull(), narrowed)
 
     readers = {"PNG": _png, "JPEG": _jpeg, "GIF": _gif, "BMP": _bmp}
-    return bind(F.coalesce(*(F.when(image_format(data) == name, read(data)) for name, read in readers.items())), checked)
+    return bind(
+        F.coalesce(*(F.when(image_format(data) == name, read(data)) for name, read in readers.items())), checked
+    )
 
 
 def _sound(rate: Column, channels: Column) -> Column:

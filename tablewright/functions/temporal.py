@@ -73,7 +73,8 @@ def parse_declared(text: Column, pattern: str) -> Column:
     form = "".join(
         f"(?<{part[0]}>{_PATTERN_FIELDS[part]})" if part in _PATTERN_FIELDS else re.escape(part) for part in parts
     )
-    fields = {"y": ANCHOR_DATE.year, "M": 1, "d": 1, "H": 0, "m": 0, "s": 0} | {name: f"${{{name}}}" for name in letters}
+    fields = {"y": ANCHOR_DATE.year, "M": 1, "d": 1, "H": 0, "m": 0, "s": 0}
+    fields |= {name: f"${{{name}}}" for name in letters}
     text, whole = F.trim(text), rf"^{form}\z"
     rewritten = F.regexp_replace(text, whole, "{y}-{M}-{d} {H}:{m}:{s}".format(**fields))
     return F.when(text.rlike(whole), rewritten.try_cast("timestamp_ntz"))

@@ -40,4 +40,6 @@ def describe_media(files: DataFrame) -> DataFrame:
 def describe_images(files: DataFrame) -> DataFrame:
     """Format, size and colour mode of each image as its header states them; null if that is broken."""
     images = files.withColumn("image_format", image_format(F.col("file_bytes"))).where("image_format IS NOT NULL")
-    return images.withColumn("header", image_header(F.col("file_bytes"))).select("file_name", "image_format", "header.*")
+    return images.withColumn("header", image_header(F.col("file_bytes"))).select(
+        "file_name", "image_format", "header.*"
+    )

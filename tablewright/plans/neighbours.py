@@ -113,7 +113,8 @@ class _Boxes:
     def around(cls, located: DataFrame, cell_count: int, dimensions: int) -> "_Boxes":
         corners = [F.expr(vector_of([f"{end}(vector[{i}])" for i in range(dimensions)])) for end in ("min", "max")]
         boxes = cls({}, np.full((cell_count, dimensions), np.inf), np.full((cell_count, dimensions), np.inf))
-        for cell, size, low, high in collect_bounded(located.groupBy("cell").agg(F.count("*"), *corners), cell_count, "cells"):
+        measured = located.groupBy("cell").agg(F.count("*"), *corners)
+        for cell, size, low, high in collect_bounded(measured, cell_count, "cells"):
             boxes.sizes[cell], boxes.low[cell], boxes.high[cell] = size, low, high
         return boxes
 

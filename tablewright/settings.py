@@ -110,7 +110,9 @@ class Settings:
         if len(targets) != 1:
             raise ValueError(f"exactly one target column is required, not {list(targets)}")
         object.__setattr__(self, "target", targets[0])
-        patterns = {name: [forms] if isinstance(forms, str) else list(forms) for name, forms in self.date_patterns.items()}
+        patterns = {
+            name: [forms] if isinstance(forms, str) else list(forms) for name, forms in self.date_patterns.items()
+        }
         object.__setattr__(self, "date_patterns", patterns)
         object.__setattr__(self, "dates", _names([*self.dates, *patterns]))
         if isinstance(self.boosting, Mapping):

@@ -55,7 +55,9 @@ def _empty_files(spark: SparkSession, root: str) -> DataFrame:
     levels, folders = [], local_frame(spark, [(root,)], "path string")
     while count := folders.count():
         dealt = folders.repartition(min(count, 4 * spark.sparkContext.defaultParallelism))
-        levels.append(materialize(dealt.mapInArrow(look_into, "path string, modificationTime timestamp, is_folder boolean")))
+        levels.append(
+            materialize(dealt.mapInArrow(look_into, "path string, modificationTime timestamp, is_folder boolean"))
+        )
         folders = levels[-1].where("is_folder").select("path")
     return reduce(DataFrame.union, levels).where("NOT is_folder")
 

@@ -102,4 +102,6 @@ def compact_current_lines(spark: SparkSession, folder: str) -> None:
     paths = [*batches.values(), *(shards[name] for (name,) in touched if name in shards)]
     winners = newest_lines(spark.read.schema(arrived.schema).parquet(*paths)).withColumn("shard", shard)
     version = f"{replaceable(spark, folder, 'compacted')}/upto={max(batches)}"
-    winners.hint("rebalance", "shard").write.save(version, "parquet", "overwrite", "shard", partitionOverwriteMode="static")
+    winners.hint("rebalance", "shard").write.save(
+        version, "parquet", "overwrite", "shard", partitionOverwriteMode="static"
+    )

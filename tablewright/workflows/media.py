@@ -116,7 +116,9 @@ def classify_image_files(files: DataFrame, classes: Sequence[str], size: int = 6
     split, path = (F.regexp_extract("file_name", r"(?s)^(train|test)/(.*)", group) for group in (1, 2))
     inside = files.where(F.substring_index(path, "/", 1).isin(*classes))
     names = inside.select(image_id(), split.alias(SPLIT), path.alias("path"))
-    return _classify(names.join(process_images(inside, partial(gray_tensors, size=size)), "image_id"), classes, size, seed)
+    return _classify(
+        names.join(process_images(inside, partial(gray_tensors, size=size)), "image_id"), classes, size, seed
+    )
 
 
 def _classify(tensors: DataFrame, classes: Sequence[str], size: int, seed: int) -> DataFrame:

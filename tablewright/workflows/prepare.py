@@ -192,7 +192,9 @@ def _fit_variants(encoded: Encoded, fills: dict[str, Fill]) -> tuple[dict[str, V
     settings, names = encoded.settings, list(fills)
     imputed = strategies.fill_each(encoded.table, fills)
     learning = "true" if settings.trim_on_all else LEARNS
-    bins = strategies.fit_bins_each(imputed.where(learning), names, settings.binned, settings.binning, encoded.table.schema)
+    bins = strategies.fit_bins_each(
+        imputed.where(learning), names, settings.binned, settings.binning, encoded.table.schema
+    )
     binned = strategies.apply_each(imputed, bins)
     trims = strategies.fit_trims_each(binned.where(learning), names, settings.outliers, settings.iqr_factor)
     trimmed = strategies.trim_each(binned, trims)

@@ -99,7 +99,8 @@ def log_and_trim_options(
         for trimmed in telling:
             seen_as = alias if trimmed == logged else trimmed
             limits = bounds.get(seen_as, [-math.inf, math.inf])
-            keeps, trims[logged, trimmed] = Trim({seen_as: limits}, positives).keeps(), Trim({trimmed: limits}, positives)
+            keeps = Trim({seen_as: limits}, positives).keeps()
+            trims[logged, trimmed] = Trim({trimmed: limits}, positives)
             trials[logged, trimmed] = Trial.on(features, {logged: alias}, train=f"{IS_TRAIN} AND {keeps}")
     return table, trials, {name: trims.get(name, Trim({})) for name in trials}
 

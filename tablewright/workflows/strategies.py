@@ -44,7 +44,9 @@ def trim_each(stacked: DataFrame, trims: Mapping[str, Trim]) -> DataFrame:
 def _apart(stacked: DataFrame, strategies: Sequence[str], columns: Sequence[str]) -> tuple[DataFrame, dict]:
     """A column for each strategy and named column, and per strategy what each of its own stands for."""
     names = {strategy: {f"{strategy}_{i}": name for i, name in enumerate(columns)} for strategy in strategies}
-    own = [f"IF({STRATEGY} = '{s}', {quoted(name)}, NULL) AS {alias}" for s in names for alias, name in names[s].items()]
+    own = [
+        f"IF({STRATEGY} = '{s}', {quoted(name)}, NULL) AS {alias}" for s in names for alias, name in names[s].items()
+    ]
     return stacked.selectExpr(*own), names
 
 
@@ -61,7 +63,9 @@ def fit_bins_each(
     return {strategy: bins.renamed(own) for strategy, own in names.items()}
 
 
-def fit_trims_each(stacked: DataFrame, strategies: Sequence[str], columns: Sequence[str], factor: float) -> dict[str, Trim]:
+def fit_trims_each(
+    stacked: DataFrame, strategies: Sequence[str], columns: Sequence[str], factor: float
+) -> dict[str, Trim]:
     """Each strategy's ``fit_trim_in_turn``."""
     trims = {strategy: Trim({}) for strategy in strategies}
     for name in columns:

@@ -104,7 +104,9 @@ def save_scaled_variants(df: DataFrame, settings: Settings, root: str) -> None:
     require_unused(spark, root, "scaled", "recipes")
     blank = Blank(features, settings.sentinel)
     rows = blank.transform(df)
-    fills, scale = together(spark, lambda: fit_fills(rows, features, settings.strategies), lambda: fit_scale(rows, features))
+    fills, scale = together(
+        spark, lambda: fit_fills(rows, features, settings.strategies), lambda: fit_scale(rows, features)
+    )
 
     def recipe(fill: Fill) -> Recipe:
         known = Fill({name: value for name, value in fill.values.items() if value is not None})

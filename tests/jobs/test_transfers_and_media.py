@@ -66,7 +66,8 @@ def test_catalog(spark, data_dir):
 def test_metadata_records(spark, large_data_dir, tmp_path):
     result = pandas(media.file_metadata_catalog(spark, large_data_dir, str(tmp_path)), "file_name")
     files = load(large_data_dir, "media_files")
-    assert (result.file_type == files.file_bytes.map(content_type)).all() and (result.created_at == files.created_at).all()
+    assert (result.file_type == files.file_bytes.map(content_type)).all()
+    assert (result.created_at == files.created_at).all()
     assert (result.image_format.notna() == (result.file_type == "image")).all()
     assert result.sample_rate[result.file_type != "audio"].isna().all()
     assert result.sample_rate[result.file_type == "audio"].notna().mean() > 0.9
@@ -88,7 +89,7 @@ def test_resized_images_agree_with_headers_and_pixels(spark, data_dir, tmp_path)
     assert (ok.side == ok[["width", "height"]].max(axis=1).clip(lower=256)).all()
     assert (ok.pad_left == (ok.side - ok.width) // 2).all() and (ok.pad_top == (ok.side - ok.height) // 2).all()
     for name, row in ok.iterrows():
-        rgba = (read_png(files[name]) if row.image_format == "PNG" else read_with_java(spark, files[name])).astype(float)
+        rgba = 1.0 * (read_png(files[name]) if row.image_format == "PNG" else read_with_java(spark, files[name]))
         rgba[..., :3] *= rgba[..., 3:] / 255
         levels = [row.mean_red, row.mean_green, row.mean_blue, row.mean_alpha]
         np.testing.assert_allclose(levels, rgba.sum(axis=(0, 1)) / row.side**2, atol=1e-3)

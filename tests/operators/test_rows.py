@@ -83,9 +83,13 @@ def test_interval_labels_equal_a_scan_of_the_log(frame, monkeypatch, broadcast_b
 
 def test_an_open_ended_interval_stays_small(frame):
     start, end = datetime(2024, 3, 5, 12), datetime(9999, 12, 31)
-    label = fit_interval_label(frame("unit int, start timestamp_ntz, end timestamp_ntz", [(1, start, end)] * 50), ["unit"], "t", "hit")
+    label = fit_interval_label(
+        frame("unit int, start timestamp_ntz, end timestamp_ntz", [(1, start, end)] * 50), ["unit"], "t", "hit"
+    )
     assert label.pieces.count() + label.eras.count() < 5000 and label.small
-    times = [start + timedelta(days=n, hours=-1) for n in range(3000)] + [datetime(5000, 1, 1), end, end + timedelta(hours=1)]
+    times = [start + timedelta(days=n, hours=-1) for n in range(3000)] + [
+        datetime(5000, 1, 1), end, end + timedelta(hours=1)
+    ]
     readings = [(unit, time) for unit in (1, 2) for time in times]
     expected = [(unit, time, unit == 1 and start <= time <= end) for unit, time in readings]
     assert sorted(rows(label.transform(frame("unit int, t timestamp_ntz", readings)))) == expected

@@ -117,7 +117,9 @@ def test_each_of_thousands_of_json_keys_gets_a_typed_column(frame, reports):
 def test_declared_date_patterns_must_match_wholly(frame):
     readable = {" 20240229 ": (2024, 29, 0), "1.5.0001": (1, 5, 0), "2024.03.10 02:30": (2024, 10, 9000)}
     others = ["20230229", "00000101", "2024015", "2024.3.10 02:30", "2024.03.10 24:00", "２0240229", "20240229\n", None]
-    step = DateFeatures({"d": ["year", "day", "time_seconds"]}, patterns={"d": ["yyyyMMdd", "M.d.yyyy", "yyyy.MM.dd HH:mm"]})
+    step = DateFeatures(
+        {"d": ["year", "day", "time_seconds"]}, patterns={"d": ["yyyyMMdd", "M.d.yyyy", "yyyy.MM.dd HH:mm"]}
+    )
     assert rows(step.transform(frame("d string", [*readable, *others]))) == [*readable.values(), *[(None,) * 3] * 8]
     with pytest.raises(ValueError, match="date pattern"):
         DateFeatures({"d": ["day"]}, patterns={"d": ["dd MMM yy"]}).transform(frame("d string", []))

@@ -54,7 +54,8 @@ def read_with_java(spark, data: bytes) -> np.ndarray:
     """The RGBA pixels of a JPEG, GIF or BMP file, from Java's decoder without Spark's image source."""
     java = spark._jvm
     image = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(data))
-    if image.getType() in (java.java.awt.image.BufferedImage.TYPE_BYTE_INDEXED, java.java.awt.image.BufferedImage.TYPE_BYTE_BINARY):
+    kinds = java.java.awt.image.BufferedImage
+    if image.getType() in (kinds.TYPE_BYTE_INDEXED, kinds.TYPE_BYTE_BINARY):
         image = image.getColorModel().convertToIntDiscrete(image.getRaster(), True)
     restated = java.java.io.ByteArrayOutputStream()
     java.javax.imageio.ImageIO.write(image, "png", restated)

@@ -164,7 +164,9 @@ def test_passes_do_not_grow_with_the_strategies(spark, raw):
     def jobs_for(strategies: str) -> int:
         spark.sparkContext.setJobGroup(strategies, "")
         try:
-            prepare(spark, raw, Settings("the.class", key="id", strategies=strategies, binned="count", outliers="a size"))
+            prepare(
+                spark, raw, Settings("the.class", key="id", strategies=strategies, binned="count", outliers="a size")
+            )
         finally:
             spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(strategies))
@@ -174,7 +176,9 @@ def test_passes_do_not_grow_with_the_strategies(spark, raw):
 
 @pytest.mark.parametrize("binning", ["equalfrequency", "equalfixed"])
 def test_strategies_prepared_together_equal_those_prepared_alone(spark, raw, binning):
-    options = {"binned": "count", "binning": binning, "outliers": "a size, count", "test_share": 0.3, "scale_per_split": True}
+    options = {
+        "binned": "count", "binning": binning, "outliers": "a size, count", "test_share": 0.3, "scale_per_split": True
+    }
     together = prepare(spark, raw, Settings("the.class", key="id", strategies="max, min", **options))
     for name in ("max", "min"):
         alone = prepare(spark, raw, Settings("the.class", key="id", strategies=name, **options)).variants[name].scaled
