@@ -8,6 +8,7 @@ through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.frames import use_small_batches
 from tablewright.llm.jaccard_join import drop_near_duplicates
 from tablewright.llm.language_id import fit_language_identifier
 from tablewright.llm.line_dedup import dedup_lines
@@ -31,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document without a label is judged like any other.
     """
+    use_small_batches(spark)
     return fit_language_identifier(docs).transform(_set_aside(docs)).where(~F.col("rejected")).select("row.*")
 
 
@@ -39,6 +41,7 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     One that loses no line, such as a null or empty one, is unchanged.
     """
+    use_small_batches(spark)
     # The row keeps only whether its text was null, so that the text is not shuffled twice.
     bare = F.col("row").withField("text", F.col("text").isNull())
     cleaned = dedup_lines(_set_aside(docs).withColumn("row", bare))
@@ -52,6 +55,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Documents without words or without an id belong to no group and stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, words=5, threshold=0.8)
 
 
@@ -65,6 +69,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end token alone.
     """
+    use_small_batches(spark)
     return pack(cut_pieces(tokenize(docs, tokenizer_file("byte_bpe_50k.json"))))
 
 

@@ -1,5 +1,7 @@
 """NumPy views of Arrow columns, and the ragged-array idioms that the tasks share."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +11,17 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 
 
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Arrow and NumPy use separate allocators, which both hold on to it. A worker that serves one operator after
+    another would otherwise grow to the sum of their peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items whose sizes add up to at most ``limit``; a larger item goes alone."""
     ends, start = np.cumsum(sizes), 0

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import column
-from tablewright.llm.arrays import SLICE_BYTES, byte_slices
+from tablewright.llm.arrays import SLICE_BYTES, byte_slices, release_memory
 
 NO_ID = -(1 << 63)
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_values(
@@ -24,9 +25,11 @@ def map_values(
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
+            release_memory()
             function = function or start()
             for part in byte_slices(batch, slice_bytes):
                 yield function(batch[part])
+        release_memory()
 
     return mapped(values)
 
@@ -79,3 +82,9 @@ def shuffle_partitions(df: DataFrame) -> int:
 def release_shuffles(spark: SparkSession) -> None:
     """Let the executors drop the shuffle files of finished jobs, which Spark does only after a garbage collection."""
     spark._jvm.System.gc()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it has a limit of its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "3800k")

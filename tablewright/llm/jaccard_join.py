@@ -31,7 +31,7 @@ from tablewright.llm.shingles import ordered_sets
 from tablewright.plans.storage import materialize
 
 PART_SETS = 256
-PART_TOKENS = 1 << 19
+PART_TOKENS = 1 << 18
 TYPICAL_FIRST = ("own", "doc", "row")
 LIST_ENTRIES = 1024
 ROWS_PER_BATCH = 10_000

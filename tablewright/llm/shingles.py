@@ -12,8 +12,8 @@ from xxhash import xxh3_64_intdigest
 
 from tablewright.llm import arrays
 
-CHUNK_BYTES = 8 << 20
-BUCKET_BYTES = 12 << 20
+CHUNK_BYTES = 4 << 20
+BUCKET_BYTES = 6 << 20
 # A chunk's report on one shingle: 24 bits of its hash, then its documents there, counted up to 255.
 REPORT = np.dtype(np.uint32)
 SET_SCHEMA = "doc long, size long, own long, family long, tokens binary"
@@ -62,6 +62,7 @@ def ordered_sets(texts: DataFrame, width: int, min_shared: float) -> DataFrame:
     chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("doc"), F.lit(chunk_count))).groupBy("chunk")
 
     def sets_of(docs: pa.Table) -> list[np.ndarray]:
+        arrays.release_memory()
         return [tokens for texts in docs["text"].chunks for tokens in shingle_sets(texts, width)]
 
     def report(key: tuple, docs: pa.Table) -> pa.Table:
