@@ -67,7 +67,8 @@ def test_words_score_above_zero_and_tags_below(weights):
 
 
 def test_labels_change_the_weights(frame):
-    pages = frame("html string, gold string", [(f"<p>{prose(n, 9)}</p><div>{prose(-n, 30)} x</div>", prose(n, 9)) for n in range(1, 99)])
+    labelled = [(f"<p>{prose(n, 9)}</p><div>{prose(n + 99, 30)}</div>", prose(n, 9)) for n in range(99)]
+    pages = frame("html string, gold string", labelled)
     page = f"<p>{SECOND}</p><div>{ASIDE}</div>"
     assert main_text(page, fit_weights(pages)) == f"{SECOND} {ASIDE}"
     assert main_text(page, fit_weights(pages, content="gold")) == SECOND
@@ -75,7 +76,8 @@ def test_labels_change_the_weights(frame):
 
 def test_odd_pages(frame, weights):
     long = prose(4, 200_000)
-    cases = {None: "", "": "", "<nav>menu</nav>": "", "a < b": "a < b", "<p>cut <a href='": "cut", "<div>" * 50_000 + long: long}
+    cases = {None: "", "": "", "<nav>menu</nav>": "", "a < b": "a < b", "<p>cut <a href='": "cut"}
+    cases["<div>" * 50_000 + long] = long
     pages = frame("html string, text int, page_id long", [(page, 1, None) for page in [*cases, *cases]])
     assert values(extract_main_text(pages, fit_weights(pages)), "text") == [*cases.values()] * 2
     assert rows(extract_main_text(pages.limit(0), fit_weights(pages.limit(0)))) == []

@@ -46,7 +46,8 @@ def test_the_job_has_the_librarys_tokens_and_wastes_almost_nothing(spark, data_d
 
 
 def test_odd_rows_come_back_whole_from_the_sequences(documents, many_partitions):
-    pairs = [*enumerate(ODD_TEXTS), (None, "no id"), *[(50, "again and again")] * 40, (51, prose(1, 20_000)), (52, "a" + " a" * 30)]
+    pairs = [*enumerate(ODD_TEXTS), (None, "no id"), *[(50, "again and again")] * 40]
+    pairs += [(51, prose(1, 20_000)), (52, "a" + " a" * 30)]
     placed = pack(cut_pieces(tokenize(documents(pairs), PATH), capacity=16), capacity=16)
     expected = Counter(library_pieces(pairs, 16))
     assert Counter(rows(placed, "doc_id", "piece", "start", "length", "token_ids")) == expected

@@ -55,8 +55,8 @@ def test_base_spans_of_noise_and_long_runs_equal_a_plain_search(documents, many_
     chance = random.Random(0)
     parts = [*"0011259..  -+@a_(😀é\n", "255", "256", "007", "b.c", "4111 1111 1111 1111", "+1 (555) 010", "1.2.3"]
     noise = ["".join(chance.choices(parts, k=60)) for _ in range(1500)]
-    long = ["1 " * 150_000, "1" * 5000, "a@b" + ".c" * 100_000, "é x@y.org 10.0.0.1, " * 5000, "a@b.c_d@e.f", "000000001.2.3.0255"]
-    texts = [*noise, *long, *ODD_TEXTS]
+    long = ["1 " * 150_000, "1" * 5000, "a@b" + ".c" * 100_000, "é x@y.org 10.0.0.1, " * 5000]
+    texts = [*noise, *long, "a@b.c_d@e.f", "000000001.2.3.0255", *ODD_TEXTS]
     table = documents([*enumerate(texts), (None, noise[0]), (1, noise[1]), (1, noise[2])])
     found = rows(find_personal_data(table), "text", "spans")
     assert len(found) == len(texts) + 3
