@@ -136,7 +136,10 @@ def search_variants(spark: SparkSession, root: str, settings: Settings, stage: s
         def score(model: str) -> dict[Candidate, Entry]:
             chosen = trials if model in settings.models else {(UNUSED, UNUSED): Trial.on(features)}
             outcomes = run_trials(extended, settings.target, chosen, model, settings.boosting)
-            return {Candidate(strategy, model, *name): Entry(table, features, trims[name], outcomes[name]) for name in chosen}
+            return {
+                Candidate(strategy, model, *name): Entry(table, features, trims[name], outcome)
+                for name, outcome in outcomes.items()
+            }
 
         scored = for_each(spark, score, dict.fromkeys([*settings.models, *settings.baseline_models]))
         return {candidate: entry for entries in scored for candidate, entry in entries.items()}

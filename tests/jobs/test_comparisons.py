@@ -147,7 +147,8 @@ def test_the_search_over_variants_and_its_saved_winner(spark, data_dir, classifi
     winner = result[result.place == 1].iloc[0]
     predicted = read_csv_folder(tmp_path / "predictions").set_index("event_id").prediction.sort_index()
     assert scores(y[~train], predicted)["f1"] == pytest.approx(winner.f1, abs=0.02)
-    sizes = [len(read_csv_folder(tmp_path / f"{split}_{part}")) for split in ("train", "test") for part in ("features", "targets")]
+    names = [f"{split}_{part}" for split in ("train", "test") for part in ("features", "targets")]
+    sizes = [len(read_csv_folder(tmp_path / name)) for name in names]
     assert sizes == [winner.n_train] * 2 + [(~train).sum()] * 2
     with pytest.raises(FileExistsError):
         comparisons.variant_model_search(spark, data_dir, str(tmp_path))

@@ -28,7 +28,8 @@ def test_the_winner_of_a_search_scores_raw_rows(spark, small_data_dir, tmp_path)
     spark.read.parquet(payments).where("is_fraud = 0").write.parquet(f"{tmp_path}/out/scaled/strategy=one_class")
 
     search = ["search", f"{tmp_path}/out", "--target", "is_fraud", "--key", "payment_id", "--save", f"{tmp_path}/board"]
-    main([*search, "--models", "boosted", "--trees", "1", "--recipes", f"{tmp_path}/recipes", "--export", f"{tmp_path}/best"])
+    search += ["--models", "boosted", "--trees", "1"]
+    main([*search, "--recipes", f"{tmp_path}/recipes", "--export", f"{tmp_path}/best"])
     placed = spark.read.parquet(f"{tmp_path}/board").groupBy("strategy", "model").agg({"place": "count"})
     assert sorted(rows(placed)) == [("max", "boosted", 7), ("mean", "boosted", 7), ("one_class", "boosted", 0)]
     main(["apply", payments, f"{tmp_path}/best/model", "--save", f"{tmp_path}/scored"])
