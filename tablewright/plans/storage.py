@@ -8,7 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.folders import create_for_this_run
+from tablewright.sources.folders import create_for_this_run, temporary_subfolder
+
+_SCOPE = "tablewright.scratchScope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,12 +34,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A ``new_folder`` for intermediate data, which is removed when the application ends."""
-    path = new_folder(spark, "scratch")
+    """A ``new_folder`` for intermediate data, which is removed when its ``scratch_scope`` or the application ends."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
     create_for_this_run(spark, path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables of the work in this block when it ends, as a long session should.
+
+    Results must be written or collected inside the block. Other threads' work is not affected.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with temporary_subfolder(spark, shared_folder(spark)) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the frame now and cut its lineage, by way of a Parquet table in the shared folder.
 

@@ -1,11 +1,14 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.plans import blocks, lookup
-from tablewright.plans.storage import materialize, shared_folder
+from tablewright.plans.parallel import together
+from tablewright.plans.storage import materialize, scratch_scope, shared_folder
 from tests.helpers import plan, rows
 
 
@@ -42,3 +45,12 @@ def test_a_cluster_never_gets_a_local_temporary_folder():
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/c/"}, sparkContext=context)) == "hdfs:/c"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scope_frees_only_its_own_intermediate_tables(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = together(spark, lambda: materialize(before))
+        files = [Path(urlsplit(name).path) for name in inside.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files) and materialize(before).count() == 3
