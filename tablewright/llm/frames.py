@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import column
 from tablewright.llm.arrays import SLICE_BYTES, byte_slices, release_memory
+from tablewright.plans.storage import materialize
 
 NO_ID = -(1 << 63)
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def map_values(
@@ -79,9 +81,15 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let the executors drop the shuffle files of finished jobs, which Spark does only after a garbage collection."""
-    spark._jvm.System.gc()
+def store_and_release(df: DataFrame) -> DataFrame:
+    """``materialize``, after which Spark drops the job's shuffle files instead of awaiting a garbage collection."""
+    settings = df.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(df)
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def use_small_batches(spark: SparkSession) -> None:

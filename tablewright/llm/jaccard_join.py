@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.functions.expressions import column
 from tablewright.llm.components import connected_components, spanning_edges
-from tablewright.llm.frames import release_shuffles, text_of, unused_name
+from tablewright.llm.frames import store_and_release, text_of, unused_name
 from tablewright.llm.set_relations import Relatives, derive_overlaps, is_similar, prefix_length, probe_list
 from tablewright.llm.shingles import ordered_sets
 from tablewright.plans.storage import materialize
@@ -58,9 +58,8 @@ def jaccard_join(
         raise ValueError("words must be at least 1, and the threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(column(key).cast("long").alias("doc"), text_of(text).alias("text"))
-    sets = materialize(ordered_sets(texts, words, threshold).withColumn("row", F.monotonically_increasing_id()))
-    release_shuffles(docs.sparkSession)
-    parts = materialize(_relate(sets.dropna(subset=["doc", "family"]), exact))
+    sets = store_and_release(ordered_sets(texts, words, threshold).withColumn("row", F.monotonically_increasing_id()))
+    parts = store_and_release(_relate(sets.dropna(subset=["doc", "family"]), exact))
 
     within = parts.where(_is_connected("group")).select(F.col("leader.doc").alias("a"), F.explode("members.doc"))
     across = _verify(parts, _candidates(parts, exact), exact)
