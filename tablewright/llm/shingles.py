@@ -59,7 +59,7 @@ def ordered_sets(texts: DataFrame, width: int, min_shared: float) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     chunk_count, buckets = (max(cores, math.ceil(total / size)) for size in (CHUNK_BYTES, BUCKET_BYTES))
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("doc"), F.lit(chunk_count))).groupBy("chunk")
+    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("doc", "text"), F.lit(chunk_count))).groupBy("chunk")
 
     def sets_of(docs: pa.Table) -> list[np.ndarray]:
         arrays.release_memory()
