@@ -16,7 +16,7 @@ RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea tit
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = frozenset("blockquote br p pre".split())
 LISTS = frozenset("dd dl dt li ol table tbody td th thead tr ul".split())
-SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
+SELF_ENDING = frozenset("a dd dt li option td th tr".split())
 FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
 KINDS = {
     **dict.fromkeys(INLINE, "inline"),
@@ -131,9 +131,11 @@ def _walk(page: str, wrappers: set[int]) -> Iterator[tuple[str, int, str, Elemen
             text = html.unescape(rest)
             yield text, len(text.split()), element.kind, element
             continue
-        if open_names[name] and (slash or name in SELF_ENDING and name in ("p", element.name)):
+        if open_names[name] and (slash or name in SELF_ENDING and name == element.name):
             element = close(name)
         if not slash:
+            if open_names["p"] and name not in INLINE and name not in VOID:
+                close("p")
             element = _enter(stack[-1], name, rest, number, number in wrappers)
             if name not in VOID and not (rest.endswith("/") and name != "a"):
                 stack.append(element)

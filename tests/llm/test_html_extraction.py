@@ -14,7 +14,7 @@ from tests.llm.samples import prose
 
 FIRST, SECOND, ASIDE = prose(1, 60), prose(2, 40), prose(3, 70)
 STORY = f"<h1>Fish &amp; chips</h1><p>{FIRST}<p>Un<b>broken</b>\n <a href='/x?a>b'>link</a>&#33;"
-STORY += f"<div class=ad-slot>Buy now</div><p>{SECOND}</p><p>End.</p>"
+STORY += f"<div class=ad-slot><p>Buy now</div><p>{SECOND}</p><p>End.</p>"
 TEXT = f"Fish & chips {FIRST} Unbroken link! {SECOND} End."
 LINKS = "<ul>" + "<li><a href=/>Home page</a>" * 6 + "</ul>"
 
