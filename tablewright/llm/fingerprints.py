@@ -2,7 +2,7 @@
 
 A text is cut wherever a rolling hash of a few bytes is small enough, and each chunk gives one character.
 The cuts follow the content, so an edit changes only the characters of the chunks that it touches.
-A fingerprint is a block size and three signatures, joined by colons. Chunks average that many bytes in the
+A fingerprint is a block size and three signatures, joined by colons. Chunks hold about that many bytes in the
 first signature and twice as many in each next one, so a text can be compared with its own half.
 """
 
@@ -23,32 +23,41 @@ ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/
 CONTEXT_BYTES = 7
 MAX_CHUNKS = 96
 SIGNATURES = 3
+# A chunk is at most this many times shorter or longer than the block size.
+CHUNK_SPREAD = 4
 _LARGEST_HASH = (1 << 64) - 1
 
 
-def _signature(data: bytes, cuts: np.ndarray) -> str:
-    bounds = pairwise([0, *sorted(cuts.tolist()), len(data)])
-    return "".join([ALPHABET[xxh3_64_intdigest(data[a:b]) % len(ALPHABET)] for a, b in bounds if a < b])
+def _boundaries(hashes: np.ndarray, block: int) -> list[int]:
+    """Where the chunks start, followed by the end of the text.
+
+    A repetitive text has so few contexts that it triggers all the time or never. So a trigger right after a cut
+    is passed over, and a long stretch without one is cut at its smallest hash, which follows the content too.
+    """
+    triggers = (hashes <= _LARGEST_HASH // block).tobytes() + b"\1"
+    shortest, longest, size, cuts = max(1, block // CHUNK_SPREAD), block * CHUNK_SPREAD, len(hashes), [0]
+    while cuts[-1] < size:
+        earliest, latest = min(cuts[-1] + shortest, size), cuts[-1] + longest
+        cut = triggers.find(1, earliest, latest)
+        cuts.append(cut if cut >= 0 else earliest + int(hashes[earliest:latest].argmin()))
+    return cuts
+
+
+def _signature(data: bytes, boundaries: list[int]) -> str:
+    return "".join([ALPHABET[xxh3_64_intdigest(data[a:b]) % len(ALPHABET)] for a, b in pairwise(boundaries)])
 
 
 def fingerprint_bytes(data: bytes, max_chunks: int = MAX_CHUNKS) -> str:
-    """The fingerprint at the smallest block size, a power of two, that gives at most ``max_chunks`` chunks.
+    """The fingerprint at a block size, a power of two, that gives at most ``max_chunks`` chunks.
 
-    A context cuts only where it first occurs, so a repetitive text neither floods the signature nor has
-    its end left out. Its block size thus follows its distinct content rather than its length.
+    The size is guessed low from the length and doubled as needed, so texts of like length can be compared.
     """
     hashes = window_hashes(data, CONTEXT_BYTES)
-    level = (len(data) // (4 * max_chunks)).bit_length()
-    while True:
-        triggers = np.flatnonzero(hashes <= _LARGEST_HASH >> level)
-        contexts, first = np.unique(hashes[triggers], return_index=True)
-        if len(contexts) >= max_chunks or not level:
-            break
-        level -= 1
-    if len(contexts) >= max_chunks:
-        level = 65 - int(contexts[max_chunks - 1]).bit_length()
-    cuts = (triggers[first[contexts <= _LARGEST_HASH >> at]] for at in range(level, level + SIGNATURES))
-    return ":".join([str(1 << level), *(_signature(data, some) for some in cuts)])
+    block = 1 << (len(data) // (2 * max_chunks)).bit_length()
+    while len(finest := _boundaries(hashes, block)) > max_chunks + 1:
+        block *= 2
+    coarser = (_boundaries(hashes, block << step) for step in range(1, SIGNATURES))
+    return ":".join([str(block), *(_signature(data, boundaries) for boundaries in (finest, *coarser))])
 
 
 def add_fingerprints(

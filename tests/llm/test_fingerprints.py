@@ -33,6 +33,12 @@ def test_a_text_resembles_its_first_half(frame):
     assert likenesses(frame, [(text, text[: len(text) // 2]) for text in texts]).min() > 0.2
 
 
+def test_a_repetitive_text_resembles_its_half_replaced_copy(frame):
+    texts = [(prose(seed, 1 + seed % 6) + " ") * (50 + 20 * seed) for seed in range(100)]
+    halved = [(text[: len(text) // 2] + prose(99, 9000))[: len(text)] for text in texts]
+    assert likenesses(frame, list(zip(texts, halved))).min() > 0.2
+
+
 def test_the_end_of_a_long_or_repetitive_text_counts():
     for text in (prose(1, 400_000), "again " * 100_000):
         whole, extended = (fingerprint_bytes((text + end).encode()) for end in ("", prose(2, 50)))
