@@ -1,7 +1,9 @@
 """Byte-level BPE encoding and decoding by a rank file, with the merges done on NumPy matrices."""
 
 import base64
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -22,6 +24,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pads a row, and is the rank of a pair that does not merge.
 NOTHING = np.iinfo(np.int32).max
 MATRIX_CELLS = 1 << 18
+# A longer match is merged in windows of this size that overlap.
+WINDOW_BYTES = 512
+OVERLAP_BYTES = 128
 
 
 class PairTable(NamedTuple):
@@ -89,13 +94,10 @@ def merge_rows(tokens: np.ndarray, pairs: PairTable) -> Iterator[tuple[np.ndarra
         ranks[rows, beside] = pairs.lookup(tokens[rows, beside], tokens[rows, beside + 1])
 
 
-def _encode_pieces(pieces: pa.Array, vocabulary: pa.Array, byte_ids: np.ndarray, pairs: PairTable) -> pa.Array:
-    """The ids of each piece. One that is itself a token is not merged; the rest are bucketed by length."""
+def _merge_pieces(pieces: pa.Array, byte_ids: np.ndarray, pairs: PairTable) -> pa.Array:
+    """The ids that the bytes of each piece merge into. Pieces of like length share a matrix."""
     data, offsets = flat_bytes(pieces)
     starts, lengths, ids = offsets[:-1], np.diff(offsets), byte_ids[data]
-    whole = pc.index_in(pieces, vocabulary).fill_null(-1).to_numpy()
-    ids[starts[whole >= 0]], lengths[whole >= 0] = whole[whole >= 0], 1
-
     buckets = np.ceil(2 * np.log2(lengths))
     for bucket in np.unique(buckets[lengths > 1]):
         members = np.flatnonzero(buckets == bucket)
@@ -111,14 +113,57 @@ def _encode_pieces(pieces: pa.Array, vocabulary: pa.Array, byte_ids: np.ndarray,
     return binary_column(ids[ranges(starts, lengths)].astype(TOKEN), offsets_of(lengths))
 
 
+def _merge_in_windows(piece: bytes, merge: Callable[[pa.Array], pa.Array], token_sizes: np.ndarray) -> bytes:
+    """The ids of a long piece, which as a single row would cost the square of its length.
+
+    Tokens are the encoding of their bytes exactly if every two neighbours are. The encodings of overlapping
+    windows can therefore be spliced at any token that both have in the same place. Where they have none, as in
+    a run that is out of step, the window is merged again from ever earlier tokens.
+    """
+    spans = [(at, at + WINDOW_BYTES) for at in range(0, len(piece) - OVERLAP_BYTES, WINDOW_BYTES - OVERLAP_BYTES)]
+    windows = list({piece[start:end] for start, end in spans})
+    merged = dict(zip(windows, merge(pa.array(windows)).to_pylist()))
+    tokens: list[int] = []
+    places: list[int] = []
+
+    def splice(start: int, end: int) -> bool:
+        if (window := piece[start:end]) not in merged:
+            merged[window] = merge(pa.array([window]))[0].as_py()
+        ids = np.frombuffer(merged[window], TOKEN).tolist()
+        starts = (start + offsets_of(token_sizes[ids])[:-1]).tolist()
+        for own, place in enumerate(starts):
+            at = bisect_left(places, place)
+            if place == 0 or at < len(places) and (places[at], tokens[at]) == (place, ids[own]):
+                places[at:], tokens[at:] = starts[own:], ids[own:]
+                return True
+        return False
+
+    for start, end in spans:
+        back = 1
+        while not splice(start, end):
+            back *= 2
+            start = places[max(len(places) - back, 0)]
+    return np.array(tokens, TOKEN).tobytes()
+
+
 def _word_encoder(vocabulary: pa.Array, byte_ids: np.ndarray, keys: np.ndarray, ranks: np.ndarray) -> Encoder:
-    split, pairs = regex.compile(SPLIT_PATTERN).findall, PairTable(keys, ranks)
+    split, token_sizes = regex.compile(SPLIT_PATTERN).findall, np.diff(flat_bytes(vocabulary)[1])
+    merge = partial(_merge_pieces, byte_ids=byte_ids, pairs=PairTable(keys, ranks))
+
+    def encode_pieces(pieces: pa.Array) -> pa.Array:
+        # A piece that is itself a token is not merged.
+        own_ids = pc.index_in(pieces, vocabulary).fill_null(-1).to_numpy()
+        ways = np.where(own_ids >= 0, 0, 1 + (pc.binary_length(pieces).to_numpy() > WINDOW_BYTES))
+        whole, short, long = (np.flatnonzero(ways == way) for way in range(3))
+        spliced = [_merge_in_windows(piece, merge, token_sizes) for piece in pieces.take(long).to_pylist()]
+        single = binary_column(own_ids[whole].astype(TOKEN), np.arange(len(whole) + 1))
+        ids = pa.concat_arrays([single, merge(pieces.take(short)), pa.array(spliced, pa.binary())])
+        return ids.take(np.argsort(np.concatenate([whole, short, long])))
 
     def encode(words: pa.Array) -> pa.Array:
         matches = list(map(split, words.to_pylist()))
         pieces = pa.array(chain.from_iterable(matches), pa.string()).cast(pa.binary()).dictionary_encode()
-        ids = _encode_pieces(pieces.dictionary, vocabulary, byte_ids, pairs)
-        return join_runs(ids.take(pieces.indices), offsets_of(list(map(len, matches))))
+        return join_runs(encode_pieces(pieces.dictionary).take(pieces.indices), offsets_of(list(map(len, matches))))
 
     return encode
 
@@ -139,8 +184,8 @@ def bpe_encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out
     """Add each whole text's ids, packed as ``tokens`` describes, without special tokens.
 
     Every row is encoded on its own and nothing is shuffled; only the vocabulary is broadcast. A null
-    or empty text has no ids. Time is linear in the text, but quadratic in the length of a single
-    match, such as an unbroken run of letters.
+    or empty text has no ids. A very long match, such as an unbroken run of letters, is merged
+    in windows, and gets the same ids as if it were merged at once.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")

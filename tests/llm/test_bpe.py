@@ -7,8 +7,8 @@ import tiktoken
 from pyspark.errors import PythonException
 
 from tablewright.llm import jobs, tokens
-from tablewright.llm.bpe import SPLIT_PATTERN, bpe_decode, bpe_encode, read_ranks
-from tests.helpers import rows
+from tablewright.llm.bpe import SPLIT_PATTERN, WINDOW_BYTES, bpe_decode, bpe_encode, read_ranks
+from tests.helpers import rows, values
 from tests.llm.samples import ODD_TEXTS, prose
 
 
@@ -39,6 +39,17 @@ def test_odd_texts_equal_the_library_and_come_back(documents, monkeypatch, name)
     assert rows(result, "token_ids", "decoded") == [(encode(text), (text or "").encode()) for text in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_long_matches_are_spliced_from_windows_without_a_seam(documents, name):
+    ranks, chance = read_ranks(tokens.tokenizer_file(name)), random.Random(1)
+    periodic = [" " + unit * 7001 for unit in ("a", "-", "0", "abc", "😀", "\n")]
+    irregular = ["".join(chance.choices(letters, k=30_000)) for letters in ("ACGT", "日本語中文字", "etaoinshr")]
+    runs = "".join(chance.choice("-=*.") * chance.randrange(1, 900) for _ in range(10))
+    around_one_window = ["x" * (WINDOW_BYTES + extra) for extra in (-1, 0, 1)]
+    texts = [*periodic, *irregular, runs, *around_one_window]
+    assert values(bpe_encode(documents(texts), ranks), "token_ids") == list(map(library_encoder(ranks), texts))
+
+
 def test_empty_tables_null_ids_and_foreign_ids(documents, frame):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 300}
     assert rows(bpe_decode(bpe_encode(documents([]), ranks), ranks)) == []
