@@ -37,13 +37,18 @@ LIST_ENTRIES = 1024
 ROWS_PER_BATCH = 10_000
 PART_SCHEMA = """
     group long, part long, leader struct<doc: long, size: long, tokens: binary>,
-    members array<struct<doc: long, size: long, changes: binary>>,
+    members array<struct<doc: long, size: long, copies: long, changes: binary>>,
     entries array<struct<token: long, size: long, position: long>>
 """
 
 
 def jaccard_join(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    key: str = "doc_id",
+    text: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id that it reaches.
 
@@ -53,19 +58,27 @@ def jaccard_join(
     A text with fewer words is one shingle. A null, empty or blank text has none and links with nothing.
     Rows that share an id are one node, and each is returned. A row with a null id links with nothing,
     and its component is null.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with. Equal sets are then
+    compared once for all their copies, but near copies, which need only be connected otherwise, each with each.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be at least 1, and the threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(column(key).cast("long").alias("doc"), text_of(text).alias("text"))
     sets = store_and_release(ordered_sets(texts, words, threshold).withColumn("row", F.monotonically_increasing_id()))
-    parts = store_and_release(_relate(sets.dropna(subset=["doc", "family"]), exact))
+    linkable = sets.dropna(subset=["doc", "family"])
+    parts = store_and_release(_relate(linkable.withColumn("copies", F.lit(1)), exact))
 
     within = parts.where(_is_connected("group")).select(F.col("leader.doc").alias("a"), F.explode("members.doc"))
     across = _verify(parts, _candidates(parts, exact), exact)
     components = connected_components(across.union(within))
     labelled = sets.join(components, F.col("doc") == F.col("node"), "left")
-    return labelled.select("doc", "size", F.coalesce("component", "doc")).toDF("doc_id", "n_shingles", "component_id")
+    result = ["doc AS doc_id", "size AS n_shingles", "coalesce(component, doc) AS component_id"]
+    if count_links:
+        labelled = labelled.join(_link_counts(linkable, exact), "row", "left")
+        result.append("coalesce(n_links, 0) AS n_links")
+    return labelled.selectExpr(*result)
 
 
 def drop_near_duplicates(
@@ -96,7 +109,10 @@ def _pair_batches(pairs: Iterable[tuple[int, int]], names: list[str]) -> Iterato
 
 
 def _relate(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets as rows of ``PART_SCHEMA``. A large family is dealt over many parts with the same leader."""
+    """The sets as rows of ``PART_SCHEMA``.
+
+    A large family is dealt over many parts with the same leader, whose ``copies`` count in the first part only.
+    """
     schema = to_arrow_schema(T.StructType.fromDDL(PART_SCHEMA))
 
     def relate(key: tuple, relatives: pa.Table) -> pa.Table:
@@ -107,7 +123,8 @@ def _relate(sets: DataFrame, threshold: Fraction) -> DataFrame:
             changes = np.setxor1d(tokens, leading, assume_unique=True)
             overlap = (len(tokens) + len(leading) - len(changes)) // 2
             linked = row is rows[0] or is_similar(overlap, size, rows[0]["size"], threshold)
-            members[linked].append((row["doc"], size, changes.tobytes()))
+            copies = 0 if row is rows[0] and key[1].as_py() else row["copies"]
+            members[linked].append((row["doc"], size, copies, changes.tobytes()))
             earliest = entries[linked]
             for position, token in zip(range(row["own"], prefix_length(size, threshold)), tokens.tolist()):
                 earliest[token, size] = min(position, earliest.get((token, size), position))
@@ -183,31 +200,76 @@ def _verify(parts: DataFrame, candidates: DataFrame, threshold: Fraction) -> Dat
             yield batch.drop_columns(["one", "other"]).append_column("similar", found)
 
     def links(one: dict, other: dict) -> Iterator[tuple[int, int]]:
-        (left, ids, sizes), (right, other_ids, other_sizes) = map(_unpack, (one, other))
-        rows, columns = np.nonzero(is_similar(derive_overlaps(left, right), sizes[:, None], other_sizes, threshold))
-        return zip(*spanning_edges(ids[rows], other_ids[columns]))
+        rows, columns = np.nonzero(_similar_members(one, other, threshold))
+        return zip(*spanning_edges(_of_members(one, "doc")[rows], _of_members(other, "doc")[columns]))
 
     def compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pair_batches(chain.from_iterable(links(row["one"], row["other"]) for row in _rows(batches)), ["a", "b"])
 
-    def with_both(pairs: DataFrame, by_group: DataFrame) -> DataFrame:
-        return pairs.join(by_group.toDF("left", "one"), "left").join(by_group.toDF("right", "other"), "right")
-
     both_groups = F.explode(F.array("group", F.col("group") - 1))
     leaders = parts.where(_is_connected("group") & (F.col("part") == 0)).select(both_groups, "leader")
-    paired = with_both(candidates, leaders).selectExpr(
+    paired = _with_both(candidates, leaders).selectExpr(
         "left", "right", "one.doc AS a", "other.doc AS b", "one", "other"
     )
     compared = materialize(paired.mapInArrow(compare_leaders, "left long, right long, a long, b long, similar boolean"))
     unsettled = compared.where(~(F.col("similar") & _is_connected("left") & _is_connected("right")))
+    edges = _tiles(parts, unsettled.select("left", "right")).mapInArrow(compare_parts, "a long, b long")
+    return edges.union(compared.where("similar").select("a", "b"))
+
+
+def _link_counts(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``row`` with its ``n_links``. One set stands for all that equal it, and a tile returns sums, not pairs."""
+
+    def reached(one: dict, other: dict, diagonal: bool) -> Iterator[tuple[int, int]]:
+        similar = _similar_members(one, other, threshold)
+        sides = [(one, other, similar)]
+        if diagonal:
+            # Every set reaches itself, though the shingles that it alone holds are missing from that overlap.
+            np.fill_diagonal(similar, True)
+        else:
+            sides.append((other, one, similar.T))
+        for own, opposite, matrix in sides:
+            sums = matrix @ _of_members(opposite, "copies")
+            counted = (sums > 0) & (_of_members(own, "copies") > 0)
+            yield from zip(_of_members(own, "doc")[counted], sums[counted])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pair_batches(chain.from_iterable(reached(**tile) for tile in _rows(batches)), ["row", "reached"])
 
+    content = F.when(F.col("own") == 0, F.sha2("tokens", 256)).otherwise(F.col("row").cast("string"))
+    membership = materialize(sets.select("row", content.alias("content")))
+    classes = materialize(membership.groupBy("content").agg(F.min("row").alias("row"), F.count("*").alias("copies")))
+    parts = store_and_release(_relate(sets.withColumn("doc", F.col("row")).join(classes, "row"), threshold))
+
+    pairs = _candidates(parts, threshold).union(parts.select("group", "group")).distinct()
+    sums = _tiles(parts, pairs).mapInArrow(count, "row long, reached long")
+    totals = sums.groupBy("row").agg((F.sum("reached") - 1).alias("n_links"))
+    return membership.join(classes.join(totals, "row").select("content", "n_links"), "content").drop("content")
+
+
+def _with_both(pairs: DataFrame, by_key: DataFrame) -> DataFrame:
+    """Look up ``left`` and ``right`` in a table of a key and a value, giving ``one`` and ``other``."""
+    return pairs.join(by_key.toDF("left", "one"), "left").join(by_key.toDF("right", "other"), "right")
+
+
+def _tiles(parts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For the pairs of groups, each pair of their parts once: ``one``, ``other``, and ``diagonal`` if the same."""
     address = F.struct("group", "part")
-    tiles = with_both(unsettled.select("left", "right"), parts.select("group", address))
+    tiles = _with_both(pairs, parts.select("group", address))
     tiles = tiles.where("left != right OR one <= other").select("one", "other").toDF("left", "right")
-    filled = with_both(tiles, parts.select(address, F.struct("leader", "members"))).select("one", "other")
-    return filled.mapInArrow(compare_parts, "a long, b long").union(compared.where("similar").select("a", "b"))
+    filled = _with_both(tiles, parts.select(address, F.struct("leader", "members")))
+    return filled.selectExpr("one", "other", "left = right AS diagonal")
+
 
+def _of_members(part: dict, field: str) -> np.ndarray:
+    return np.array([member[field] for member in part["members"]])
 
-def _unpack(part: dict) -> tuple[Relatives, np.ndarray, np.ndarray]:
-    ids, sizes, changes = zip(*(member.values() for member in part["members"]))
-    return Relatives.of(_tokens(part["leader"]["tokens"]), list(map(_tokens, changes))), np.array(ids), np.array(sizes)
+
+def _similar_members(one: dict, other: dict, threshold: Fraction) -> np.ndarray:
+    """Which members of the one part (rows) are similar to which of the other (columns)."""
+    left, right = (
+        Relatives.of(_tokens(part["leader"]["tokens"]), [_tokens(member["changes"]) for member in part["members"]])
+        for part in (one, other)
+    )
+    sizes, other_sizes = _of_members(one, "size"), _of_members(other, "size")
+    return is_similar(derive_overlaps(left, right), sizes[:, None], other_sizes, threshold)

@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -36,12 +36,14 @@ def brute_force(pairs, width, percent):
         possible = a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b))
         return possible and (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
 
-    roots = smallest_reachable(sets, [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])])
-    return sorted((number, len(sets[number]), roots[number]) for number in sets)
+    links = [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])]
+    roots, counts = smallest_reachable(sets, links), Counter(chain.from_iterable(links))
+    return sorted((number, len(sets[number]), roots[number], counts[number]) for number in sets)
 
 
 def test_the_job_equals_brute_force(spark, data_dir, corpus):
-    assert sorted(rows(jobs.near_duplicate_classes(spark, data_dir))) == brute_force(corpus, 4, 85)
+    expected = [row[:3] for row in brute_force(corpus, 4, 85)]
+    assert sorted(rows(jobs.near_duplicate_classes(spark, data_dir))) == expected
 
 
 @pytest.mark.parametrize("width, percent", [(4, 85), (1, 60)])
@@ -56,7 +58,7 @@ def test_copies_around_the_threshold_in_split_families_and_lists(
         texts.append(edited(texts[-1], seed, 1))
     texts += [prose(7, 60_000), edited(prose(7, 60_000), 1, 500)]
     random.Random(0).shuffle(texts)
-    found = join.jaccard_join(documents(texts), width, percent / 100)
+    found = join.jaccard_join(documents(texts), width, percent / 100, count_links=True)
     assert sorted(rows(found)) == brute_force(enumerate(texts), width, percent)
 
 
@@ -66,12 +68,14 @@ def test_odd_ids_and_a_pair_exactly_on_the_threshold(documents):
     )
     expected = [(5, 4, -3), (5, 4, -3), (-3, 5, -3), (None, 4, None), (8, 0, 8), (8, 0, 8), (9, 0, 9)]
     assert Counter(rows(join.jaccard_join(table, 1, 0.8))) == Counter(expected)
+    counted = rows(join.jaccard_join(table, 1, 0.8, count_links=True), "doc_id", "n_links")
+    assert Counter(counted) == Counter([(5, 2), (5, 2), (-3, 2), (None, 0), (8, 0), (8, 0), (9, 0)])
     kept = join.drop_near_duplicates(table, 1, 0.8)
     assert kept.columns == table.columns and Counter(values(kept, "doc_id")) == Counter([-3, None, 8, 9])
 
 
 def test_an_empty_table(documents):
-    assert rows(join.jaccard_join(documents([]))) == []
+    assert rows(join.jaccard_join(documents([]), count_links=True)) == []
 
 
 def test_skipping_loses_no_entry_that_passes_the_position_filter():
