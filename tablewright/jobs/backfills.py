@@ -1,14 +1,14 @@
 """The streaming jobs, run over the history that the tables hold.
 
-Each replays its table into ``<output_dir>/arrivals``, lets the stream catch up and returns what its
-sink then holds. Run again with the same ``output_dir``, a job resumes where it stopped.
+Each streams its table, lets the stream catch up and returns what its sink then holds.
+Run again with the same ``output_dir``, a job resumes where it stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs import datasets
-from tablewright.jobs.datasets import PAYMENT_FEATURES, SENSORS
+from tablewright.jobs.datasets import PAYMENT_FEATURES, SENSORS, table_path
 from tablewright.operators.reshape import Reshape
 from tablewright.operators.scale import fit_median_minmax
 from tablewright.plans.parallel import together
@@ -16,7 +16,7 @@ from tablewright.sources.heat_feed import FIELDS
 from tablewright.steps import Recipe
 from tablewright.streaming.apply import apply_to_stream, fit_once
 from tablewright.streaming.heat import forward_lines, keep_current_lines
-from tablewright.streaming.job import replay
+from tablewright.streaming.job import replay_parquet
 from tablewright.streaming.readings import running_null_profile, store_once
 from tablewright.workflows.training import train_with_medians
 
@@ -24,14 +24,14 @@ from tablewright.workflows.training import train_with_medians
 def heat_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forward every good line of the arriving heat-demand files to the index, exactly once."""
     folder = datasets.output_folder(spark, output_dir, "heat_stream_ingest")
-    files = replay(datasets.table(spark, data_dir, "heat_feed_files"), folder)
+    files = replay_parquet(spark, table_path(data_dir, "heat_feed_files"), folder)
     return forward_lines(files, folder).catch_up()
 
 
 def heat_index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current document per site and hour while heat-demand files are resent and revised."""
     folder = datasets.output_folder(spark, output_dir, "heat_index_upsert")
-    files = replay(datasets.table(spark, data_dir, "heat_feed_files"), folder)
+    files = replay_parquet(spark, table_path(data_dir, "heat_feed_files"), folder)
     return keep_current_lines(files, folder).catch_up().select("site_id", *FIELDS, "file_name")
 
 
@@ -42,7 +42,7 @@ def stream_prepare_readings(spark: SparkSession, data_dir: str, output_dir: str
     marked = readings.where("y IS NOT NULL")
     arrivals, saved = together(
         spark,
-        lambda: replay(readings.selectExpr(*columns), folder),
+        lambda: replay_parquet(spark, table_path(data_dir, "compressor_readings"), folder, columns),
         lambda: fit_once(spark, lambda: fit_median_minmax(marked, SENSORS), f"{folder}/recipe"),
     )
     return apply_to_stream(arrivals, saved, columns, folder).catch_up()
@@ -58,7 +58,9 @@ def stream_score_payments(spark: SparkSession, data_dir: str, output_dir: str |
         return train_with_medians(payments, ["payment_id"], PAYMENT_FEATURES, "is_fraud", "binary", [log_amount])
 
     arrivals, saved = together(
-        spark, lambda: replay(payments, folder), lambda: fit_once(spark, train, f"{folder}/model")
+        spark,
+        lambda: replay_parquet(spark, table_path(data_dir, "card_payments"), folder),
+        lambda: fit_once(spark, train, f"{folder}/model"),
     )
     return apply_to_stream(arrivals, saved, ["payment_id", "split", "probability", "prediction"], folder).catch_up()
 
@@ -66,9 +68,11 @@ def stream_score_payments(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_fault_label(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label arriving readings from the fault log, storing each once however often it is resent."""
     folder = datasets.output_folder(spark, output_dir, "stream_fault_label")
-    readings = datasets.readings(spark, data_dir).select("reading_id", "unit_id", "read_at", "received_at")
+    columns = ["reading_id", "unit_id", "read_at", "received_at"]
     arrivals, label = together(
-        spark, lambda: replay(readings, folder), lambda: datasets.fault_label(spark, data_dir)
+        spark,
+        lambda: replay_parquet(spark, table_path(data_dir, "compressor_readings"), folder, columns),
+        lambda: datasets.fault_label(spark, data_dir),
     )
     week_of_first_arrival = F.expr("unix_date(DATE(received_at)) div 7")
     return store_once(arrivals, "reading_id", week_of_first_arrival, label, folder).catch_up().drop("received_at")
@@ -77,6 +81,6 @@ def stream_fault_label(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_null_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep running missing-value ratios per compressor and sensor, to see which become too sparse."""
     folder = datasets.output_folder(spark, output_dir, "stream_null_profile")
-    arrivals = replay(datasets.readings(spark, data_dir).selectExpr("unit_id", *SENSORS), folder)
+    arrivals = replay_parquet(spark, table_path(data_dir, "compressor_readings"), folder, ["unit_id", *SENSORS])
     profile = running_null_profile(arrivals, SENSORS, datasets.SPARSE_RATIO, ["unit_id"], folder)
     return profile.catch_up().drop("is_complete")

@@ -80,8 +80,12 @@ LOAN_ROLES = {
 SPARSE_RATIO = 0.3
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Running a stream, continuously or until it has caught up."""
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tablewright.plans.parallel import spread
-from tablewright.sources.folders import exists, replaceable
+from tablewright.sources.folders import exists, is_complete, replaceable
 
 MIN_FILES_PER_BATCH = 4
 MAX_FILES_PER_CORE = 4
@@ -36,15 +36,32 @@ class StreamJob:
 
 
 def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of at least so many batches, to backfill a streaming job from history.
+    """A table as a stream of at least so many batches, to backfill a streaming job from history.
 
     The rows are copied unchanged into ``<folder>/arrivals``, unless an earlier run completed that.
     Live files can follow them there.
     """
     spark = table.sparkSession
     arrivals = replaceable(spark, folder, "arrivals")
-    if not exists(spark, f"{arrivals}/_SUCCESS"):
+    if not is_complete(spark, arrivals):
         spread(table, batches * MIN_FILES_PER_BATCH).write.mode("overwrite").parquet(arrivals)
-    files = len(spark.read.schema(table.schema).parquet(arrivals).inputFiles())
-    per_batch = min(math.ceil(files / batches), MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(arrivals)
+    return _stream_folder(spark, arrivals, table.schema, batches)
+
+
+def replay_parquet(
+    spark: SparkSession, path: str, folder: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """``replay`` for a Parquet table, which is streamed where it lies, along with files added to it later.
+
+    Only a table with fewer files than batches is copied, and a stream that began on such a copy resumes on it.
+    """
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) < batches or exists(spark, f"{folder}/arrivals"):
+        return replay(table.select(*columns), folder, batches)
+    return _stream_folder(spark, path, table.schema, batches).select(*columns)
+
+
+def _stream_folder(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
+    files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    per_batch = min(max(files // batches, 1), MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)

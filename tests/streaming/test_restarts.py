@@ -13,7 +13,7 @@ from tablewright.sources.file_tables import stream_files
 from tablewright.sources.heat_feed import as_feed, parse_feed
 from tablewright.streaming.apply import apply_to_stream, fit_once
 from tablewright.streaming.heat import compact_current_lines, forward_lines, keep_current_lines, newest_lines
-from tablewright.streaming.job import replay
+from tablewright.streaming.job import replay, replay_parquet
 from tablewright.streaming.readings import running_null_profile, store_once
 from tests.helpers import plan, rows
 
@@ -158,3 +158,20 @@ def test_a_table_is_replayed_in_several_batches(spark, tmp_path):
     stream = replay(spark.range(100), str(tmp_path), batches=3)
     assert store_once(stream, "id", F.expr("id div 50"), Fill({}), str(tmp_path)).catch_up().count() == 100
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 3
+
+
+@pytest.mark.parametrize("files, in_place", [(4, True), (1, False)])
+def test_a_table_of_enough_files_is_streamed_in_place(spark, tmp_path, files, in_place):
+    table, folder = str(tmp_path / "table"), tmp_path / "job"
+
+    def stored_ids():
+        stream = replay_parquet(spark, table, str(folder), ["id"])
+        return sorted(rows(store_once(stream, "id", F.expr("id div 50"), Fill({}), str(folder)).catch_up()))
+
+    spark.range(0, 40, numPartitions=files).withColumn("unused", F.lit(0)).write.parquet(table)
+    assert stored_ids() == [(i,) for i in range(40)]
+    assert len(list((folder / "checkpoint" / "commits").glob("[0-9]"))) >= 3
+
+    spark.range(40, 50, numPartitions=3).withColumn("unused", F.lit(0)).write.mode("append").parquet(table)
+    assert stored_ids() == [(i,) for i in range(50 if in_place else 40)]
+    assert (folder / "arrivals").exists() != in_place
