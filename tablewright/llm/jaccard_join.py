@@ -3,16 +3,18 @@
 1. ``shingles.ordered_sets`` orders each set by rarity and names its family of likely near copies.
 2. Each family's most typical set becomes its leader, and the others are stored as differences from it,
    in parts of bounded size. Those similar to the leader form one group, which is thereby connected;
-   the rest form a second, loose group. A connected group has an odd number.
+   the rest form a second, loose group. A connected group has an odd number. A large loose group is
+   divided into new families, by how its sets differ from the leader.
 3. The prefixes of all sets make an inverted index of groups, probed with block skipping.
-4. For each pair of groups that it yields, the leaders are intersected, and the answers of all other
-   sets are derived from theirs.
+4. For each pair of groups that it yields, the leaders are intersected. Where that settles nothing for the
+   groups as a whole, the answers of all other sets are derived from theirs.
 
 Families only save work. Whichever sets fall into one, every similar pair ends up connected.
 """
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import reduce
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
@@ -26,18 +28,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tablewright.functions.expressions import column
 from tablewright.llm.components import connected_components, spanning_edges
 from tablewright.llm.frames import store_and_release, text_of, unused_name
-from tablewright.llm.set_relations import Relatives, derive_overlaps, is_similar, prefix_length, probe_list
+from tablewright.llm.set_relations import Relatives, derive_overlaps, is_similar, margin, prefix_length, probe_list
 from tablewright.llm.shingles import ordered_sets
 from tablewright.plans.storage import materialize
 
 PART_SETS = 256
 PART_TOKENS = 1 << 18
+# A loose group of more parts is regrouped, this often at most. What is loose after that is compared part by part.
+LOOSE_PARTS = 8
+REGROUPINGS = 3
+# Sets are kin if this many of their first changes, in the order of their hashes, are the same.
+KIN_CHANGES = 3
 TYPICAL_FIRST = ("own", "doc", "row")
 LIST_ENTRIES = 1024
 ROWS_PER_BATCH = 10_000
 PART_SCHEMA = """
-    group long, part long, leader struct<doc: long, size: long, tokens: binary>,
-    members array<struct<doc: long, size: long, copies: long, changes: binary>>,
+    group long, part long, reach long, leader struct<doc: long, size: long, tokens: binary>,
+    members array<struct<doc: long, row: long, size: long, copies: long, changes: binary>>,
     entries array<struct<token: long, size: long, position: long>>
 """
 
@@ -68,7 +75,7 @@ def jaccard_join(
     texts = docs.select(column(key).cast("long").alias("doc"), text_of(text).alias("text"))
     sets = store_and_release(ordered_sets(texts, words, threshold).withColumn("row", F.monotonically_increasing_id()))
     linkable = sets.dropna(subset=["doc", "family"])
-    parts = store_and_release(_relate(linkable.withColumn("copies", F.lit(1)), exact))
+    parts = _grouped(linkable.withColumn("copies", F.lit(1)), exact)
 
     within = parts.where(_is_connected("group")).select(F.col("leader.doc").alias("a"), F.explode("members.doc"))
     across = _verify(parts, _candidates(parts, exact), exact)
@@ -108,23 +115,55 @@ def _pair_batches(pairs: Iterable[tuple[int, int]], names: list[str]) -> Iterato
     return (pa.record_batch(list(np.array(some, np.int64).T), names) for some in batched(pairs, ROWS_PER_BATCH))
 
 
+def _grouped(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The stored parts of ``_relate``, with the sets of large loose groups related anew.
+
+    A loose group is compared part with part, so it must neither hide a second crowd of copies nor lie
+    thinly over all the parts of a large family.
+    """
+    settled, parts = [], store_and_release(_relate(sets, threshold))
+    for _ in range(REGROUPINGS):
+        loose = parts.where(~_is_connected("group")).groupBy("group").count()
+        large = materialize(loose.where(F.col("count") > LOOSE_PARTS).select("group"))
+        if large.isEmpty():
+            break
+        settled.append(parts.join(large, "group", "left_anti"))
+        moved = materialize(_new_families(parts.join(large, "group", "left_semi")))
+        parts = store_and_release(_relate(sets.drop("family").join(moved, "row"), threshold))
+    return reduce(DataFrame.union, settled, parts)
+
+
+def _new_families(loose: DataFrame) -> DataFrame:
+    """A ``family`` for each member's ``row``: one per kin that fills a part, and one for the rest of each group."""
+    first_changes = F.substring("changes", 1, KIN_CHANGES * np.dtype(np.int64).itemsize)
+    members = loose.select("group", F.inline("members"))
+    members = members.select("group", "row", F.xxhash64("group", first_changes).alias("kin"))
+    crowds = materialize(members.groupBy("kin").count().where(F.col("count") >= PART_SETS))
+    origin = F.when(F.col("count").isNull(), F.col("group")).otherwise(F.col("kin"))
+    family = F.shiftleft(F.shiftrightunsigned(F.xxhash64(origin), 2), 1)
+    return members.join(crowds, "kin", "left").select("row", family.alias("family"))
+
+
 def _relate(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets as rows of ``PART_SCHEMA``.
 
     A large family is dealt over many parts with the same leader, whose ``copies`` count in the first part only.
+    A part's ``reach`` is the most that a member adds to the ``margin`` of a pair, beyond the leaders' overlap.
     """
     schema = to_arrow_schema(T.StructType.fromDDL(PART_SCHEMA))
 
     def relate(key: tuple, relatives: pa.Table) -> pa.Table:
         rows = relatives.sort_by([(name, "ascending") for name in TYPICAL_FIRST]).to_pylist()
         leading, members, entries = np.sort(_tokens(rows[0]["tokens"])), ([], []), ({}, {})
+        reaches = [], []
         for row in rows:
             tokens, size = _tokens(row["tokens"]), row["size"]
             changes = np.setxor1d(tokens, leading, assume_unique=True)
             overlap = (len(tokens) + len(leading) - len(changes)) // 2
             linked = row is rows[0] or is_similar(overlap, size, rows[0]["size"], threshold)
             copies = 0 if row is rows[0] and key[1].as_py() else row["copies"]
-            members[linked].append((row["doc"], size, copies, changes.tobytes()))
+            members[linked].append((row["doc"], row["row"], size, copies, changes.tobytes()))
+            reaches[linked].append(margin(len(tokens) - overlap, size, threshold))
             earliest = entries[linked]
             for position, token in zip(range(row["own"], prefix_length(size, threshold)), tokens.tolist()):
                 earliest[token, size] = min(position, earliest.get((token, size), position))
@@ -132,6 +171,7 @@ def _relate(sets: DataFrame, threshold: Fraction) -> DataFrame:
             {
                 "group": key[0].as_py() + linked,
                 "part": key[1].as_py(),
+                "reach": max(reaches[linked]),
                 "leader": (rows[0]["doc"], rows[0]["size"], leading.tobytes()),
                 "members": members[linked],
                 "entries": [(*entry, position) for entry, position in entries[linked].items()],
@@ -186,18 +226,19 @@ def _candidates(parts: DataFrame, threshold: Fraction) -> DataFrame:
 def _verify(parts: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
     """Edges ``a``-``b`` that connect all similar sets of the candidate groups.
 
-    Two connected groups whose leaders are similar need nothing more, however large they are. Other
-    candidates are compared part by part.
+    However large they are, two connected groups whose leaders are similar need nothing more. Nor do two
+    whose leaders overlap too little for their ``reach`` to make up. Other candidates are compared part by part.
     """
 
     def compare_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def similar(one: dict, other: dict) -> bool:
+        def compare(one: dict, other: dict) -> tuple[int, bool]:
             overlap = len(np.intersect1d(_tokens(one["tokens"]), _tokens(other["tokens"]), assume_unique=True))
-            return is_similar(overlap, one["size"], other["size"], threshold)
+            return overlap, is_similar(overlap, one["size"], other["size"], threshold)
 
-        for batch in batches:
-            found = pa.array([similar(row["one"], row["other"]) for row in _rows([batch])], pa.bool_())
-            yield batch.drop_columns(["one", "other"]).append_column("similar", found)
+        for batch in filter(len, batches):
+            overlaps, similar = map(pa.array, zip(*(compare(row["one"], row["other"]) for row in _rows([batch]))))
+            pairs = batch.drop_columns(["one", "other"])
+            yield pairs.append_column("overlap", overlaps).append_column("similar", similar)
 
     def links(one: dict, other: dict) -> Iterator[tuple[int, int]]:
         rows, columns = np.nonzero(_similar_members(one, other, threshold))
@@ -211,8 +252,11 @@ def _verify(parts: DataFrame, candidates: DataFrame, threshold: Fraction) -> Dat
     paired = _with_both(candidates, leaders).selectExpr(
         "left", "right", "one.doc AS a", "other.doc AS b", "one", "other"
     )
-    compared = materialize(paired.mapInArrow(compare_leaders, "left long, right long, a long, b long, similar boolean"))
-    unsettled = compared.where(~(F.col("similar") & _is_connected("left") & _is_connected("right")))
+    schema = "left long, right long, a long, b long, overlap long, similar boolean"
+    compared = materialize(paired.mapInArrow(compare_leaders, schema))
+    unjoined = compared.where(~(F.col("similar") & _is_connected("left") & _is_connected("right")))
+    reaching = _with_both(unjoined, parts.groupBy("group").max("reach"))
+    unsettled = reaching.where(margin(F.col("overlap"), 0, threshold) + F.col("one") + F.col("other") >= 0)
     edges = _tiles(parts, unsettled.select("left", "right")).mapInArrow(compare_parts, "a long, b long")
     return edges.union(compared.where("similar").select("a", "b"))
 
@@ -239,7 +283,7 @@ def _link_counts(sets: DataFrame, threshold: Fraction) -> DataFrame:
     content = F.when(F.col("own") == 0, F.sha2("tokens", 256)).otherwise(F.col("row").cast("string"))
     membership = materialize(sets.select("row", content.alias("content")))
     classes = materialize(membership.groupBy("content").agg(F.min("row").alias("row"), F.count("*").alias("copies")))
-    parts = store_and_release(_relate(sets.withColumn("doc", F.col("row")).join(classes, "row"), threshold))
+    parts = _grouped(sets.withColumn("doc", F.col("row")).join(classes, "row"), threshold)
 
     pairs = _candidates(parts, threshold).union(parts.select("group", "group")).distinct()
     sums = _tiles(parts, pairs).mapInArrow(count, "row long, reached long")

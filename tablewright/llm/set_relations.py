@@ -17,9 +17,17 @@ from tablewright.llm import arrays
 TOKENS_PER_PRODUCT = 4096
 
 
+def margin(overlap, sizes, threshold: Fraction):
+    """By how much two sets with this overlap and sum of sizes pass the threshold, in exact integers.
+
+    It is linear, so the margin of a pair is the sum of those of its shares.
+    """
+    return overlap * (threshold.numerator + threshold.denominator) - sizes * threshold.numerator
+
+
 def is_similar(overlap, size, other_size, threshold: Fraction):
-    """Whether sets with this overlap reach the threshold, in exact integers; for numbers, arrays or columns."""
-    return overlap * (threshold.numerator + threshold.denominator) >= (size + other_size) * threshold.numerator
+    """Whether sets with this overlap reach the threshold; for numbers, arrays or columns."""
+    return margin(overlap, size + other_size, threshold) >= 0
 
 
 def prefix_length(size: int, threshold: Fraction) -> int:

@@ -46,12 +46,13 @@ def test_the_job_equals_brute_force(spark, data_dir, corpus):
     assert sorted(rows(jobs.near_duplicate_classes(spark, data_dir))) == expected
 
 
-@pytest.mark.parametrize("width, percent", [(4, 85), (1, 60)])
+@pytest.mark.parametrize("width, percent, loose_parts", [(4, 85, 8), (4, 85, 1), (1, 60, 8)])
 def test_copies_around_the_threshold_in_split_families_and_lists(
-    documents, monkeypatch, many_partitions, width, percent
+    documents, monkeypatch, many_partitions, width, percent, loose_parts
 ):
     monkeypatch.setattr(join, "PART_SETS", 16)
     monkeypatch.setattr(join, "LIST_ENTRIES", 8)
+    monkeypatch.setattr(join, "LOOSE_PARTS", loose_parts)
     texts = [edited(prose(seed % 3, 90), seed, seed % 7) for seed in range(400)] + [prose(0, 90)] * 60
     texts += [prose(seed, 8, vocabulary=25) for seed in range(150)] + ODD_TEXTS * 2 + ["two words", prose(9, 70)]
     for seed in range(40):
@@ -62,6 +63,30 @@ def test_copies_around_the_threshold_in_split_families_and_lists(
     assert sorted(rows(found)) == brute_force(enumerate(texts), width, percent)
 
 
+def test_two_crowds_of_copies_in_one_family_are_not_compared_set_by_set(documents, monkeypatch):
+    tiles, all_tiles = [], join._tiles
+
+    def counted(parts, pairs):
+        tiles.append(all_tiles(parts, pairs))
+        return tiles[-1]
+
+    monkeypatch.setattr(join, "PART_SETS", 16)
+    monkeypatch.setattr(join, "_tiles", counted)
+    versions = [f"{prose(1, 160)} {prose(ending, 40)}" for ending in (2, 3)]
+    texts = [f"{versions[number % 2]} page{number}" for number in range(2000)]
+    found = rows(join.jaccard_join(documents(texts), 4, 0.85), "doc_id", "component_id")
+    assert sorted(found) == [(number, number % 2) for number in range(2000)]
+    assert tiles[0].count() == 0
+
+
+def test_groups_with_distant_leaders_are_linked_by_their_members(documents):
+    def words(start):
+        return " ".join(f"w{number}" for number in range(start, start + 100))
+
+    texts = [words(0)] * 20 + [words(30)] * 20 + [words(10), words(20)]
+    assert set(values(join.jaccard_join(documents(texts), 1, 0.8), "component_id")) == {0}
+
+
 def test_odd_ids_and_a_pair_exactly_on_the_threshold(documents):
     table = documents(
         [(5, "a b c d"), (5, "a b c d"), (-3, "a b c d e"), (None, "a b c d"), (8, None), (8, None), (9, "")]
