@@ -26,6 +26,22 @@ TITLES = _any_of("Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Sr Sra")
 CARD_CUES = "amex card carte credit debit karte mastercard tarjeta visa"
 PHONE_CUES = "call fax mobile phone tel telefon telephone"
 
+# Credentials known by their published form: cloud, code host, API and chat keys, web tokens and private keys.
+CREDENTIALS = (
+    r"AKIA[0-9A-Z]{16}",
+    r"gh[oprsu]_[A-Za-z0-9]{36,}+",
+    r"sk-(?<![\w-]sk-)[\w-]{20,}+",
+    r"xox[abp]-[A-Za-z0-9-]{10,}+",
+    r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]++\.[\w-]++",
+    r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,12}PRIVATE KEY-----",
+)
+CREDENTIAL_STARTS = r"(?:AKIA|gh[oprsu]_|sk-|xox[abp]-|eyJ|-----BEGIN)"
+# Any other value that is assigned to a telling name, in code, settings or JSON.
+ASSIGNED_SECRET = (
+    r"(?i:api[_-]?key|passw(?:or)?d|secret|token)[\"']? ?[=:] ?(?:\"[^\s\"]{6,}+\"|'[^\s']{6,}+'|[\w+/-]{6,}+"
+    r"(?:\.[\w+/-]{6,}+)*+)"
+)
+
 
 class Kind(NamedTuple):
     """What finds the candidates of a kind, and the patterns by which the labelers judge them.
@@ -102,10 +118,10 @@ KINDS = {
         cues="account bank compte cuenta iban konto",
     ),
     "secret": Kind(
-        r"AKIA[0-9A-Z]{16}|(?i:api[_-]?key|passw(?:or)?d|secret|token) ?[=:] ?(?:\"[^\s\"]{6,}+\"|[\w+/-]{6,}+)",
-        typical=r"^AKIA|[=:].*(?:[0-9][A-Za-z]|[A-Za-z][0-9])",
-        listed=r"^AKIA|[=:] ?\"?(?:ghp_|sk-|xox[bp]-)",
-        unreal=r"(?i)[=:].*(?:changeme|example|placeholder|xxxx|your)",
+        "|".join([*CREDENTIALS, ASSIGNED_SECRET]),
+        typical=r"^AKIA|[0-9][A-Za-z]|[A-Za-z][0-9]",
+        listed=rf"(?:^|[=:] ?[\"']?){CREDENTIAL_STARTS}",
+        unreal=r"(?i)^(?!AKIA|-----).*(?:changeme|example|placeholder|xxxx|your)",
         cues="access auth credentials export key login",
     ),
     "address": Kind(

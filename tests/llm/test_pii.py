@@ -81,6 +81,19 @@ def test_masking_follows_the_votes(documents):
     assert not re.search("Python|Arrow|Pandas|Exchange", plan(mask_personal_data(table.coalesce(1))))
 
 
+def test_credentials_are_masked_by_their_form_or_their_name(documents):
+    filler = "made4up" * 6
+    web_token = f"eyJ{filler}.eyJ{filler}.{filler}"
+    private_key = "-----BEGIN {0}-----\n{1}\n{1}==\n-----END {0}-----".format("RSA PRIVATE KEY", filler)
+    secrets = [f"ghp_{filler}", f"sk-{filler}", f"xoxb-{filler}", web_token, f"token={web_token}", private_key]
+    cases = {f"use {secret}. Then go": "use [SECRET]. Then go" for secret in [*secrets, "passwd = 'm4de!up'"]}
+    cases['{"api_key": "made4up9"}'] = '{"[SECRET]}'
+    clean = ["a risk-based-approach-to-version-2b-planning", "sk-" + "x" * 30, "eyJ" * 100_000, "token: 'your-token'"]
+    cases |= {text: text for text in clean}
+    masked = mask_personal_data(documents(list(cases)))
+    assert sorted(rows(masked, "doc_id", "text")) == list(enumerate(cases.values()))
+
+
 def test_an_empty_table(documents):
     assert rows(mask_personal_data(documents([]))) == []
 
