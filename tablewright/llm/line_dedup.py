@@ -59,6 +59,11 @@ class LineIndex:
         """The runs in use, oldest first."""
         return sorted(run for run in self.paths if not any(other.covers(run) for other in self.paths))
 
+    def owners(self, lines: DataFrame) -> list[DataFrame]:
+        """From each run, the entries of these lines."""
+        wanted = lines.select("line").distinct().hint("merge")
+        return [self._read(run).join(wanted, "line", "left_semi") for run in self.runs]
+
     def add(self, lines: DataFrame) -> DataFrame:
         """Enter a batch of ``line`` and ``doc``. Returns the lines that are new, each with its largest ``doc``."""
         runs, fresh = self.runs, lines.groupBy("line").agg(F.max("doc").alias("doc"))
@@ -111,7 +116,8 @@ def dedup_lines(
 
     The documents enter the index in ``batches`` by falling id; their number does not change the result.
     To clean a corpus that arrives over time, pass the same ``index`` with each delivery. A line then stays
-    with its earlier owner, which counts as one of the ``min_docs``.
+    with its earlier owner, which counts as one of the ``min_docs``. A delivery that failed part of the way, or
+    has already been entered, can be run again with the same result.
 
     A null or empty text is one empty line. Rows that share an id count as one document, and each is
     returned. A null id is the smallest. Only hashes are shuffled to decide, and the texts once to edit them.
@@ -120,7 +126,9 @@ def dedup_lines(
         raise ValueError("min_docs must be at least 2, and batches at least 1")
     index = index or LineIndex(docs.sparkSession)
     lines = materialize(_hash_lines(keyed_texts(docs, key, text), min_chars))
-    owned = reduce(DataFrame.union, [index.add(lines.where(batch)) for batch in _falling_batches(lines, batches)])
+    known = index.owners(lines)
+    added = [index.add(lines.where(batch)) for batch in _falling_batches(lines, batches)]
+    owned = reduce(DataFrame.union, known + added)
 
     repeats = materialize(lines.join(owned, ["line", "doc"], "left_anti"))
     holders = repeats.groupBy("line").agg((F.count_distinct("doc") + 1).alias("holders"))

@@ -62,3 +62,11 @@ def test_a_reopened_index_resumes_and_ignores_a_half_written_run(spark, document
 def test_a_run_is_grouped_by_line_without_a_shuffle(spark, frame):
     run = LineIndex(spark).add(frame("line binary, doc long", [(b"a", 1), (b"a", 2), (b"b", 1)]))
     assert sorted(rows(run)) == [(b"a", 2), (b"b", 1)] and "Exchange" not in plan(run.groupBy("line").count())
+
+
+def test_a_delivery_that_is_run_again_gives_the_same_result(spark, documents, tmp_path):
+    common, rare = prose(1, 9), prose(2, 9)
+    pairs = [(1, f"{common}\n{rare}"), (2, f"{rare}\n{common}"), (3, common)]
+    for _ in range(2):
+        cleaned = dedup_lines(documents(pairs), batches=2, index=LineIndex(spark, str(tmp_path)))
+        assert sorted(rows(cleaned, "doc_id", "n_lines", "n_dropped", "text")) == list(brute_force(pairs))
