@@ -30,6 +30,7 @@ MAX_RANGES = 4096
 SAMPLES_PER_RANGE = 24
 # One anchor in this many is stored with its suffix, for the splitters to be drawn from.
 SAMPLE_STEP = 32
+SAMPLE_SURPLUS = 4
 ROWS_PER_BATCH = 20_000
 SPANS = "doc long, digest long, start int, end int"
 BORDER_WINDOW = np.dtype([("hash", "S16"), ("doc", "i8"), ("digest", "i8"), ("start", "i4")])
@@ -53,7 +54,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, key: str = "doc_id", text
 
     total = leads.agg(F.sum("count")).first()[0] or 0
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total * window / BUCKET_BYTES))
-    splitters = _splitters(shared, min(buckets, MAX_RANGES), window)
+    splitters = _splitters(shared, total, min(buckets, MAX_RANGES), window)
     suffixes = _suffixes(docs, key, text, shared, splitters, math.ceil(buckets / MAX_RANGES), window)
     periodic = anchors.where("periodic_end > end").select("doc", "digest", "start", "periodic_end")
     spans = _repeated_spans(suffixes, splitters, buckets, window).union(periodic)
@@ -106,10 +107,13 @@ def _sort_keys(suffixes: list[bytes], docs: np.ndarray, positions: np.ndarray, w
     return np.hstack([padded, origins.view(np.uint8).reshape(-1, 8)]).view(f"S{window + 8}").ravel()
 
 
-def _splitters(anchors: DataFrame, ranges: int, window: int) -> Broadcast:
-    """Fewer than ``ranges`` sorted keys. The sample decides only how even the buckets are."""
-    stored = anchors.where(F.col("sample").isNotNull()).select("sample", "doc", "position")
-    sample = stored.orderBy(F.xxhash64("doc", "position")).limit(ranges * SAMPLES_PER_RANGE).toArrow()
+def _splitters(anchors: DataFrame, total: int, ranges: int, window: int) -> Broadcast:
+    """Fewer than ``ranges`` sorted keys for ``total`` anchors. The sample decides only how even the buckets are."""
+    wanted, lot = ranges * SAMPLES_PER_RANGE, F.xxhash64("doc", "position")
+    # One task merges every partition's lowest lots, so only those that stand a chance are offered.
+    likely = lot / 2.0**64 + 0.5 <= SAMPLE_SURPLUS * wanted * SAMPLE_STEP / max(total, 1)
+    stored = anchors.where(F.col("sample").isNotNull() & likely).select("sample", "doc", "position")
+    sample = stored.orderBy(lot).limit(wanted).toArrow()
     keys = _sort_keys(sample["sample"].to_pylist(), sample["doc"].to_numpy(), sample["position"].to_numpy(), window)
     step = max(1, math.ceil(len(keys) / ranges))
     return anchors.sparkSession.sparkContext.broadcast(np.sort(keys)[step::step].copy())
