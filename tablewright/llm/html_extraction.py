@@ -36,7 +36,7 @@ KIND_PRIORS = {
     "link tag": 0.3,
     "other tag": 0.1,
 }
-ZONE_ODDS = {"article": 30.0, "unmarked": 1.0, "outside": 0.001}
+ZONE_ODDS = {"article": 1000.0, "unmarked": 1.0, "outside": 0.001}
 
 
 def _training_tokens(page: str, content: str | None) -> Iterator[tuple[str, str, int, bool]]:

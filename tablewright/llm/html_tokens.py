@@ -38,7 +38,8 @@ FURNITURE_WORDS = frozenset(
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""", re.S
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.I)
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.I)
+_LANDMARK = re.compile(r"""(?<![\w-])role\s*=\s*["']?(article|main)\b""", re.I)
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*["']?true""", re.I)
 # Names such as has-sidebar and category-ads describe an element's surroundings or topic.
@@ -47,13 +48,17 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element(NamedTuple):
-    """An open element. ``article`` and ``furniture`` number the element of that sort around it, or are 0."""
+    """An open element. ``article``, ``furniture`` and ``main`` number the element of that sort around it, or are 0.
+
+    A main element is also the article of whatever lies in no other.
+    """
 
     name: str
     kind: str = "other"
     article: int = 0
     furniture: int = 0
     in_header: bool = False
+    main: int = 0
 
     @property
     def is_left_out(self) -> bool:
@@ -91,9 +96,11 @@ def _scan(page: str) -> Iterator[tuple[str, str, str]]:
         yield "", "", page[at:]
 
 
-def _names(attributes: str) -> set[str]:
-    values = _DESCRIBING.sub("", " ".join(map("".join, _NAMING.findall(attributes))))
-    return set(map(str.lower, _NAME_WORDS.findall(values)))
+def _names(name: str, attributes: str) -> set[str]:
+    """The words that say what an element is for. The id of a heading only repeats its text."""
+    named = _NAMING.findall(attributes)
+    values = " ".join("".join(value) for key, *value in named if name not in HEADINGS or key.lower() != "id")
+    return set(map(str.lower, _NAME_WORDS.findall(_DESCRIBING.sub("", values))))
 
 
 def _is_hidden(attributes: str) -> bool:
@@ -101,17 +108,19 @@ def _is_hidden(attributes: str) -> bool:
 
 
 def _enter(parent: Element, name: str, attributes: str, number: int, is_wrapper: bool) -> Element:
-    if name == "main":
-        return Element(name, article=number)
-    names = _names(attributes) if attributes and name not in ("html", "body") else set()
+    role = landmark[1].lower() if attributes and (landmark := _LANDMARK.search(attributes)) else name
+    if role == "main" and not _is_hidden(attributes):
+        return Element(name, article=number, main=number)
+    names = _names(name, attributes) if attributes and name not in ("html", "body") else set()
     is_furniture = name in FURNITURE or not FURNITURE_WORDS.isdisjoint(names) or attributes and _is_hidden(attributes)
     furniture = parent.furniture or (number if is_furniture and not is_wrapper else 0)
-    if name == "article":
-        return Element(name, article=number, furniture=furniture)
+    if role == "article":
+        return Element(name, article=number, furniture=furniture, main=parent.main)
     kind = KINDS.get(name, "other")
     if kind == "inline" or parent.kind == "heading":
         kind = parent.kind
-    return Element(name, kind, parent.article, furniture, parent.in_header or name == "header" or "header" in names)
+    in_header = parent.in_header or name == "header" or "header" in names
+    return Element(name, kind, parent.article, furniture, in_header, parent.main)
 
 
 def _walk(page: str, wrappers: set[int]) -> Iterator[tuple[str, int, str, Element]]:
@@ -169,7 +178,8 @@ def page_tokens(page: str) -> list[Token]:
     """The tokens of a whole page. Scripts, styles, comments and the title leave none.
 
     The article is the largest article or main element with a top heading, or else the largest that has a
-    quarter of the page's words; a lesser one is a teaser.
+    quarter of the page's words; a lesser one is a teaser. A main element that has the heading includes the
+    article element within it that has the body.
     """
     walked = _walk_past_wrappers(page)
     shown = ((element.article, words, element) for _, words, _, element in walked if not element.is_left_out)
@@ -177,10 +187,13 @@ def page_tokens(page: str) -> list[Token]:
     least = sizes.total() / 4
     marked = [part for part, size in sizes.items() if part and size and (part in titled or size >= least)]
     article = max(marked, key=lambda part: (part in titled, sizes[part]), default=None)
+    body = max(marked, key=sizes.get, default=None)
+    holds_body = any(element.article == body and element.main == article for *_, element in walked)
+    inside = {article, body} if holds_body else {article}
 
     def zone(element: Element) -> str:
         if element.is_left_out:
             return "furniture"
-        return "unmarked" if article is None else "article" if element.article == article else "outside"
+        return "unmarked" if article is None else "article" if element.article in inside else "outside"
 
     return [Token(text, words, kind, zone(element)) for text, words, kind, element in walked]

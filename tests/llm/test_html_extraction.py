@@ -56,6 +56,11 @@ def test_held_out_pages_stripped_of_all_telling_markup(weights, large_data_dir):
         f"<table><tr><td>{LINKS}<td>{STORY}<p hidden>{ASIDE}<td>{LINKS}",
         f"<form><div class=content-sidebar-wrap><article>{STORY}</article><div class=sidebar>{ASIDE}</div></div>",
         f"<div class='layout with-sidebar'>{STORY}</div>{LINKS}<article><a href=/next>Read this next</a></article>",
+        "<main>" + STORY.replace("</h1>", "</h1><article>") + f"</article></main><div><p>{ASIDE}</div>",
+        "<article><div><div>" + STORY.replace("<p>End", "</div></div><div><div><p>End") + "</div></div></article>",
+        f"<div><p>{ASIDE}</div><div role='main'>{STORY}</div><div><p>{ASIDE}</div>",
+        f"<main><article>{STORY}<section><article><p>{ASIDE} {ASIDE}</article></section></article></main>",
+        "<article>" + STORY.replace("<h1>", "<h1 id=on-the-menu>") + f"</article><main hidden><p>{ASIDE}</main>",
     ],
 )
 def test_layouts(weights, page):
