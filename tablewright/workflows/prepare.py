@@ -191,13 +191,8 @@ def _fit_variants(encoded: Encoded, fills: dict[str, Fill]) -> tuple[dict[str, V
     """Each strategy's variant, and each of the ``STAGES`` for all of them at once."""
     settings, names = encoded.settings, list(fills)
     imputed = strategies.fill_each(encoded.table, fills)
-    learning = "true" if settings.trim_on_all else LEARNS
-    bins = strategies.fit_bins_each(
-        imputed.where(learning), names, settings.binned, settings.binning, encoded.table.schema
-    )
-    binned = strategies.apply_each(imputed, bins)
-    trims = strategies.fit_trims_each(binned.where(learning), names, settings.outliers, settings.iqr_factor)
-    trimmed = strategies.trim_each(binned, trims)
+    bins, trims = _fit_bins_and_trims(encoded, imputed if settings.trim_on_all else imputed.where(LEARNS), names)
+    trimmed = strategies.trim_each(strategies.apply_each(imputed, bins), trims)
 
     per_split = bool(settings.scale_per_split and (settings.test_share or settings.split_column))
     grouped = trimmed.withColumn("_scope", F.concat(STRATEGY, F.lit("/"), SPLIT if per_split else F.lit("train")))
@@ -215,6 +210,22 @@ def _fit_variants(encoded: Encoded, fills: dict[str, Fill]) -> tuple[dict[str, V
     return {name: variant(name) for name in names}, dict(zip(STAGES, stages))
 
 
+def _fit_bins_and_trims(encoded: Encoded, rows: DataFrame, names: list[str]) -> Sequence[dict[str, Step]]:
+    """Each strategy's bins, and its trimming, which waits for the bins only if it looks at a binned column."""
+    settings = encoded.settings
+
+    def fit_bins() -> dict[str, Step]:
+        return strategies.fit_bins_each(rows, names, settings.binned, settings.binning, encoded.table.schema)
+
+    def fit_trims(table: DataFrame) -> dict[str, Trim]:
+        return strategies.fit_trims_each(table, names, settings.outliers, settings.iqr_factor)
+
+    if set(settings.binned).isdisjoint(settings.outliers):
+        return together(rows.sparkSession, fit_bins, lambda: fit_trims(rows))
+    bins = fit_bins()
+    return bins, fit_trims(strategies.apply_each(rows, bins))
+
+
 def _fit_scales(encoded: Encoded, rows: DataFrame, by: str) -> list[ScalePerGroup]:
     settings = encoded.settings
     if settings.scaling is None:
