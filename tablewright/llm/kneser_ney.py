@@ -75,12 +75,16 @@ def _look_up(table: HashArray, grams: np.ndarray, default: float) -> np.ndarray:
     return values
 
 
+def discount_for(once, twice):
+    """What every count of one order gives up, from the numbers of its n-grams seen once and twice."""
+    return (once + 3) / (once + 2 * twice + 4)
+
+
 def estimate(grams: np.ndarray, counts: np.ndarray) -> Model:
     """The model for distinct n-grams of full order. A lower order counts the distinct symbols that precede it."""
     model = []
     for order in range(ORDER, 0, -1):
-        once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-        discount = (once + 3) / (once + 2 * twice + 4)
+        discount = discount_for(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
         contexts, context_of = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
         totals, kinds = np.bincount(context_of, counts), np.bincount(context_of)
         kept, passed_down = (counts - discount) / totals[context_of], discount * kinds / totals
@@ -109,3 +113,28 @@ def cross_entropies(models: list[Model], texts: pa.Array, table: np.ndarray) ->
             bits[present, number] += np.add.reduceat(costs.take(codes), offsets[present])
         lengths += np.diff(offsets)
     return bits / np.maximum(lengths, 1)[:, None], lengths
+
+
+def excerpts(grams: np.ndarray, final: np.ndarray) -> list[Model]:
+    """Of each model (column), only the ``final`` probabilities of these n-grams (rows), which need no lower order."""
+    hashes, values = _hash_array(grams, final)
+    return [[((hashes, own), (hashes[:0], own[:0]))] for own in np.ascontiguousarray(values.T)]
+
+
+def excerpt_bits(models: list[Model], texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Per text: the bits of the n-grams that the ``excerpts`` list, its number of symbols, and its other n-grams."""
+    listed = [kept for [(kept, _)] in models]
+    bits, lengths = np.zeros((len(texts), len(models))), np.zeros(len(texts), np.int64)
+    others, n_others = [np.empty(0, np.uint64)], np.zeros(len(texts), np.int64)
+    for grams, offsets in text_grams(texts, table):
+        coded, present = pa.array(grams).dictionary_encode(), np.flatnonzero(np.diff(offsets))
+        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        found, positions = arrays.find_sorted(listed[0][0], arrays.mix64(distinct))
+        costs, missing = np.zeros(len(distinct)), ~found.take(codes)
+        for number, (_, final) in enumerate(listed):
+            costs[found] = -np.log2(final[positions], dtype=float)
+            bits[present, number] += np.add.reduceat(costs.take(codes), offsets[present])
+        others.append(grams[missing])
+        n_others[present] += np.add.reduceat(missing, offsets[present], dtype=np.int64)
+        lengths += np.diff(offsets)
+    return bits, lengths, pa.ListArray.from_arrays(arrays.offsets_of(n_others), np.concatenate(others).view(np.int64))

@@ -7,14 +7,23 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import column
 from tablewright.llm import arrays
-from tablewright.llm.frames import map_values, text_of, unused_name
-from tablewright.llm.kneser_ney import Model, cross_entropies, estimate, symbol_table, text_grams
-from tablewright.plans.bounded import collect_bounded
+from tablewright.llm.frames import map_values, store_and_release, text_of, unused_name
+from tablewright.llm.kneser_ney import (
+    Model,
+    cross_entropies,
+    estimate,
+    excerpt_bits,
+    excerpts,
+    symbol_table,
+    text_grams,
+)
+from tablewright.llm.kneser_ney_tables import ModelTables, estimate_tables
+from tablewright.plans.bounded import collect_bounded, local_frame
 from tablewright.plans.storage import materialize
 
 UNDETERMINED = "und"
@@ -25,20 +34,26 @@ GRAMS_PER_FLUSH = 2_000_000
 CALIBRATION_STEP = 10
 # A text of this many symbols is allowed twice the variance of a long one.
 SHORT_TEXT = 200
+VERDICT = {"lang_pred": "string", "score": "double", "bits": "double", "n_symbols": "long", "rejected": "boolean"}
+VERDICT_SCHEMA = ", ".join(map(" ".join, VERDICT.items()))
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model for each language, with the cross-entropy that is ``usual`` there and the ``tolerance`` above it."""
+    """A model for each language, with the cross-entropy that is ``usual`` there and the ``tolerance`` above it.
+
+    Models too large to broadcast are kept in ``tables``, and ``models`` then has only excerpts of them.
+    """
 
     languages: list[str]
     models: list[Model]
     usual: np.ndarray
     tolerance: np.ndarray
     symbols: np.ndarray
+    tables: ModelTables | None = None
 
     def transform(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Judge each whole text on its own, without a shuffle. Adds:
+        """Judge each whole text on its own, without a shuffle unless the models are in ``tables``. Adds:
 
         - ``lang_pred``, the language of lowest cross-entropy; of equals, the first by name.
         - ``bits``, that cross-entropy per symbol, and ``n_symbols``.
@@ -48,24 +63,58 @@ class LanguageIdentifier:
         A text that is null or has no letter is ``und``, scores 0 and is rejected. If no language was
         learned, every other text is ``und`` too, but not rejected.
         """
-        state = self.languages, self.models, self.usual, self.tolerance, self.symbols
-        shared = docs.sparkSession.sparkContext.broadcast(state)
-        fields = {
-            "lang_pred": "string", "score": "double", "bits": "double", "n_symbols": "long", "rejected": "boolean"
-        }
-
-        def judge(texts: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(_judge(texts, *shared.value), list(fields))
-
-        verdict, schema = unused_name(docs, "_verdict"), ", ".join(map(" ".join, fields.items()))
-        judged = docs.withColumn(verdict, map_values(text_of(text), lambda: judge, schema))
-        return judged.withColumns({name: F.col(verdict)[name] for name in fields}).drop(verdict)
+        verdict = unused_name(docs, "_verdict")
+        judged = (self._judge_in_place if self.tables is None else self._judge_by_join)(docs, text, verdict)
+        return judged.withColumns({name: F.col(verdict)[name] for name in VERDICT}).drop(verdict)
 
+    def _judge_in_place(self, docs: DataFrame, text: str, output: str) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast((self.models, self.symbols))
+        calibration = self.languages, self.usual, self.tolerance
 
-def _judge(texts: pa.Array, languages: list[str], models: list[Model], usual, tolerance, symbols) -> list[pa.Array]:
-    entropies, lengths = cross_entropies(models, texts, symbols)
-    best, rejected = np.full(len(texts), len(languages)), lengths == 0
-    score, bits = np.zeros(len(texts)), np.full(len(texts), np.nan)
+        def judge(texts: pa.Array) -> pa.Array:
+            models, symbols = shared.value
+            return _judge(*cross_entropies(models, texts, symbols), *calibration)
+
+        return docs.withColumn(output, map_values(text_of(text), lambda: judge, VERDICT_SCHEMA))
+
+    def _judge_by_join(self, docs: DataFrame, text: str, output: str) -> DataFrame:
+        width, calibration = len(self.languages), (self.languages, self.usual, self.tolerance)
+
+        @F.arrow_udf(VERDICT_SCHEMA)
+        def judge(bits: pa.Array, n_symbols: pa.Array) -> pa.Array:
+            lengths = n_symbols.to_numpy()
+            entropies = bits.flatten().to_numpy().reshape(-1, width) / np.maximum(lengths, 1)[:, None]
+            return _judge(entropies, lengths, *calibration)
+
+        key, digest = unused_name(docs, "_digest"), F.unhex(F.sha2(text_of(text), 256))
+        totals = self._total_bits(docs.select(digest.alias("digest"), text_of(text).alias("text")).distinct())
+        verdicts = store_and_release(totals.select("digest", judge("bits", "n_symbols")).toDF(key, output))
+        return docs.join(verdicts, digest == F.col(key), "left").drop(key)
+
+    def _total_bits(self, texts: DataFrame) -> DataFrame:
+        """Per ``digest``, its ``n_symbols`` and its ``bits`` under each model. What the excerpts lack is joined."""
+        shared, width = texts.sparkSession.sparkContext.broadcast((self.models, self.symbols)), len(self.languages)
+
+        def read(some: pa.Array) -> pa.Array:
+            models, symbols = shared.value
+            bits, lengths, others = excerpt_bits(models, some, symbols)
+            listed = pa.ListArray.from_arrays(np.arange(len(some) + 1) * width, bits.ravel())
+            return pa.StructArray.from_arrays([listed, pa.array(lengths), others], ["listed", "n_symbols", "others"])
+
+        reading = map_values(F.col("text"), lambda: read, "listed array<double>, n_symbols long, others array<long>")
+        parts = store_and_release(texts.select("digest", reading.alias("part")).select("digest", "part.*"))
+        others = parts.select("digest", F.explode("others").alias("gram"))
+        # Once stored, this side is a plain shuffle, which lets Spark split the other side's hot n-grams.
+        known = store_and_release(self.tables.probabilities(others))
+        sums = F.array(*(F.sum(-F.log2(F.col("probabilities")[model])) for model in range(width)))
+        joined = others.join(known.hint("merge"), "gram").groupBy("digest").agg(sums.alias("joined"))
+        bits = F.coalesce(F.zip_with("listed", "joined", lambda listed, rest: listed + rest), F.col("listed"))
+        return parts.join(joined.hint("merge"), "digest", "left").select("digest", "n_symbols", bits.alias("bits"))
+
+
+def _judge(entropies: np.ndarray, lengths: np.ndarray, languages: list[str], usual, tolerance) -> pa.Array:
+    best, rejected = np.full(len(lengths), len(languages)), lengths == 0
+    score, bits = np.zeros(len(lengths)), np.full(len(lengths), np.nan)
     if languages:
         read = np.flatnonzero(lengths)
         best[read], bits[read] = entropies[read].argmin(axis=1), entropies[read].min(axis=1)
@@ -74,7 +123,8 @@ def _judge(texts: pa.Array, languages: list[str], models: list[Model], usual, to
         allowed = usual[best[read]] + tolerance[best[read]] * np.sqrt(1 + SHORT_TEXT / lengths[read])
         rejected[read] = bits[read] > allowed
     names = pa.array([*languages, UNDETERMINED]).take(best)
-    return [names, pa.array(score), pa.array(bits, from_pandas=True), pa.array(lengths), pa.array(rejected)]
+    fields = [names, pa.array(score), pa.array(bits, from_pandas=True), pa.array(lengths), pa.array(rejected)]
+    return pa.StructArray.from_arrays(fields, list(VERDICT))
 
 
 def fit_language_identifier(
@@ -87,8 +137,9 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from every row that has a label. Repeated rows count again; texts without letters teach nothing.
 
-    The n-grams of all texts are counted on the cluster. The models, which are broadcast, hold ``max_grams``
-    of them at most: a language that exceeds its equal share loses its rarest ones, which then back off.
+    The n-grams of all texts are counted on the cluster, and the models hold them all. ``max_grams`` bounds how
+    many are broadcast, and changes only the plan: larger models are estimated as Spark tables, and all but
+    their commonest n-grams are scored by a join.
 
     A language's tolerance is set so that the share ``false_rejections`` of its unseen texts would be
     rejected, but is at least ``min_tolerance`` bits per symbol. Without such texts, it rejects none.
@@ -97,18 +148,25 @@ def fit_language_identifier(
     calibrates = F.pmod(F.xxhash64(text_of(text)), F.lit(CALIBRATION_STEP)) == 0
     labelled = docs.where(column(label).isNotNull()).select(column(label).cast("string"), text_of(text), calibrates)
     labelled = labelled.toDF("lang", "text", "calibrates")
-    counts = _most_frequent(materialize(_count_grams(labelled, symbols)), max_grams).toArrow().sort_by("gram")
-    languages = sorted(counts["lang"].unique().to_pylist())
-
-    def models(count: str) -> list[Model]:
-        tables = (counts.filter((pc.field("lang") == name) & (pc.field(count) > 0)) for name in languages)
-        return [estimate(table["gram"].to_numpy().view(np.uint64), table[count].to_numpy()) for table in tables]
-
-    unlimited = np.zeros(len(languages)), np.full(len(languages), math.inf)
-    draft = LanguageIdentifier(languages, models("without_calibration"), *unlimited, symbols)
-    measured = _calibrate(draft.transform(labelled.where("calibrates")), false_rejections)
+    counts = materialize(_count_grams(labelled, symbols))
+    sizes = dict(collect_bounded(counts.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+    languages = sorted(sizes)
+    collected = counts.toArrow().sort_by("gram") if sum(sizes.values()) <= max_grams else None
+
+    def uncalibrated(count: str) -> LanguageIdentifier:
+        if collected is None:
+            seen = counts.select("lang", "gram", F.col(count).alias("n")).where("n > 0")
+            models, tables = _stored_models(seen, languages, max_grams)
+        else:
+            own = (collected.filter((pc.field("lang") == name) & (pc.field(count) > 0)) for name in languages)
+            models = [estimate(table["gram"].to_numpy().view(np.uint64), table[count].to_numpy()) for table in own]
+            tables = None
+        unlimited = np.zeros(len(languages)), np.full(len(languages), math.inf)
+        return LanguageIdentifier(languages, models, *unlimited, symbols, tables)
+
+    measured = _calibrate(uncalibrated("without_calibration").transform(labelled.where("calibrates")), false_rejections)
     usual, tolerance = np.array([measured.get(name, (0.0, math.inf)) for name in languages]).reshape(-1, 2).T
-    return replace(draft, models=models("n"), usual=usual, tolerance=np.maximum(tolerance, min_tolerance))
+    return replace(uncalibrated("n"), usual=usual, tolerance=np.maximum(tolerance, min_tolerance))
 
 
 def _count_grams(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
@@ -142,16 +200,22 @@ def _count_grams(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
     return partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"), others.alias("without_calibration"))
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's n-grams down to the lowest band of counts that fits in its share of ``max_grams``."""
-    languages = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "languages")
+def _stored_models(counts: DataFrame, languages: list[str], max_grams: int) -> tuple[list[Model], ModelTables]:
+    """Excerpts with ``max_grams`` probabilities in all at most, and the tables of the whole models."""
+    numbers = local_frame(counts.sparkSession, enumerate(languages), "model int, lang string")
+    tables = estimate_tables(counts.join(F.broadcast(numbers), "lang"), len(languages))
+    common = store_and_release(tables.probabilities(_most_frequent(counts, max_grams // len(languages)))).toArrow()
+    final = pc.list_flatten(common["probabilities"]).to_numpy().reshape(-1, len(languages))
+    return excerpts(common["gram"].to_numpy().view(np.uint64), final), tables
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The n-grams of all languages together, down to the lowest band of counts that fits in ``limit``."""
     # The hash splits a band, so that the many n-grams seen once need not go all together.
-    band = F.floor(4 * F.log2("n")) * 8 + F.pmod(F.xxhash64("gram"), F.lit(8))
-    sizes = counts.groupBy("lang", band.alias("band")).count()
-    so_far = sizes.withColumn("kept", F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band"))))
-    fitting = so_far.where(F.col("kept") * len(languages) <= max_grams)
-    lowest = fitting.groupBy("lang").agg(F.min("band").alias("lowest"))
-    return counts.join(F.broadcast(lowest), "lang").where(band >= F.col("lowest")).drop("lowest")
+    band = F.floor(4 * F.log2(F.sum("n"))) * 8 + F.pmod(F.xxhash64("gram"), F.lit(8))
+    banded = store_and_release(counts.groupBy("gram").agg(band.alias("band")))
+    bands, sizes = np.array(sorted(banded.groupBy("band").count().collect(), reverse=True), int).reshape(-1, 2).T
+    return banded.where(F.col("band") > int(bands[np.cumsum(sizes) > limit].max(initial=-1)))
 
 
 def _calibrate(judged: DataFrame, false_rejections: float) -> dict[str, tuple[float, float]]:

@@ -1,12 +1,15 @@
+import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pandas.testing import assert_frame_equal
 
 from tablewright.llm import arrays, jobs, kneser_ney
 from tablewright.llm.language_id import fit_language_identifier
 from tests.helpers import load, pandas, rows, values
+from tests.llm.samples import ODD_TEXTS
 
 SYMBOLS = kneser_ney.symbol_table()
 
@@ -23,7 +26,7 @@ def test_held_out_accuracy(spark, large_data_dir):
     assert unseen.rejected.mean() < 0.005 and result.score.between(0, 1).all()
 
 
-def test_other_languages_are_rejected_also_by_a_pruned_model(spark, data_dir, documents, corpus):
+def test_other_languages_are_rejected_also_by_models_too_large_to_broadcast(spark, data_dir, documents, corpus):
     identifier = fit_language_identifier(spark.read.parquet(f"{data_dir}/documents.parquet"), max_grams=16_000)
     assert sum(len(model[-1][0][0]) for model in identifier.models) <= 16_000
     foreign = ["Przyszłość języków jest trudna do przewidzenia, szczególnie wszystkich. " * 4, "한국어로 쓴 문장입니다. " * 9]
@@ -32,6 +35,32 @@ def test_other_languages_are_rejected_also_by_a_pruned_model(spark, data_dir, do
     assert set(values(judged, "lang_pred")) <= set(identifier.languages)
 
 
+def made_up_languages(seed, count):
+    """Texts made up for the tests, in two small alphabets and a large one. ``twin`` repeats ``small``."""
+    chance, alphabets = random.Random(seed), {"small": "abc ", "other": "bcdé ", "large": "한국어로쓴문장입니다日本語ab "}
+    texts = [("".join(chance.choices(own, k=80)), lang) for lang, own in alphabets.items() for _ in range(count)]
+    return texts + [(text, "twin") for text, lang in texts if lang == "small"]
+
+
+@pytest.mark.parametrize("max_grams", [1, 600])
+def test_the_broadcast_bound_changes_no_result(frame, documents, many_partitions, max_grams):
+    labelled = frame("text string, lang string", made_up_languages(0, 60))
+    table = documents([*(text for text, _ in made_up_languages(1, 5)), *ODD_TEXTS])
+    whole, bounded = fit_language_identifier(labelled), fit_language_identifier(labelled, max_grams=max_grams)
+    assert bounded.languages == whole.languages and sum(len(model[-1][0][0]) for model in bounded.models) <= max_grams
+    assert bounded.usual == pytest.approx(whole.usual) and bounded.tolerance == pytest.approx(whole.tolerance)
+    expected, found = (pandas(identifier.transform(table), "doc_id") for identifier in (whole, bounded))
+    assert_frame_equal(found, expected, rtol=1e-5)
+
+
+def test_a_large_language_keeps_all_its_grams_beside_small_ones(frame):
+    texts = made_up_languages(0, 60)
+    languages = sorted({lang for _, lang in texts})
+    sizes = [len(set(grams_of(*(text for text, lang in texts if lang == name)))) for name in languages]
+    identifier = fit_language_identifier(frame("text string, lang string", texts), max_grams=sum(sizes))
+    assert [len(model[-1][0][0]) for model in identifier.models] == sizes
+
+
 def test_grams_never_reach_into_another_text():
     texts = ["Ab, c!", "", " 12", "É", "  x𝒜y z"]
     spelt = [gram.tobytes().decode("utf-16-le", "replace")[::-1] for gram in grams_of(*texts)]
