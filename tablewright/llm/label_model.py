@@ -26,14 +26,21 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By expectation-maximisation, how often each labeler is right when it votes, and each pattern's soft label."""
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, trusted: np.ndarray | bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """By expectation-maximisation, how often each labeler is right when it votes, and each pattern's soft label.
+
+    A labeler that mostly votes alone sinks towards the base rate for lack of agreement, right or not. Those
+    marked as ``trusted`` therefore stay at the prior or above.
+    """
     reliability = np.full(votes.shape[1], PRIOR_RELIABILITY)
+    lowest, highest = np.where(trusted, PRIOR_RELIABILITY, RELIABILITY_RANGE[0]), RELIABILITY_RANGE[1]
     for _ in range(MAX_STEPS):
         belief = sigmoid(logit(BASE_RATE) + votes @ logit(reliability))
         right = (counts * belief) @ (votes > 0) + (counts * (1 - belief)) @ (votes < 0)
         share = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (counts @ (votes != 0) + PRIOR_VOTES)
-        previous, reliability = reliability, np.clip(share, *RELIABILITY_RANGE)
+        previous, reliability = reliability, np.clip(share, lowest, highest)
         if np.abs(reliability - previous).max() < TOLERANCE:
             break
     return reliability, belief

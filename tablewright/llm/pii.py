@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.expressions import bind, column
 from tablewright.llm import label_model
 from tablewright.llm.frames import text_of
-from tablewright.llm.pii_labelers import KINDS, KINDS_WITHOUT_DIGITS, LABELERS, TRAITS, Candidate
+from tablewright.llm.pii_labelers import KINDS, KINDS_WITHOUT_DIGITS, LABELERS, TRAITS, TRUSTED, Candidate
 from tablewright.plans.bounded import collect_bounded
 from tablewright.reporting import report
 
@@ -56,7 +56,7 @@ class SpanClassifier:
         accepted = F.filter(scored, lambda span: span["base"] | (span["probability"] > 0.5))
         widest_first = _sorted_by(accepted, lambda span: (span["start"], -span["end"], ~span["base"], span["rank"]))
         ordered = _sorted_by(bind(widest_first, outermost), lambda span: (span["start"], span["rank"]))
-        return F.transform(ordered, lambda span: span.dropFields("rank", "features"))
+        return F.transform(ordered, lambda span: span.dropFields("rank", "features", "digest"))
 
 
 def _sorted_by(items: Column, key: Callable[[Column], tuple[Column, ...]]) -> Column:
@@ -88,6 +88,7 @@ def _candidates_of(kind: str, values: Column, gaps: Column) -> Column:
             "base": candidate.is_base(),
             "rank": F.lit(list(KINDS).index(kind)),
             "features": F.concat(candidate.votes(), candidate.traits()),
+            "digest": F.xxhash64(value),
         }
         described = F.struct(*(field.alias(name) for name, field in fields.items()))
         return F.when(F.length(candidate.digits) >= MIN_CARD_DIGITS, described) if kind == "card" else described
@@ -100,7 +101,7 @@ def _candidates_of(kind: str, values: Column, gaps: Column) -> Column:
 
 
 def candidate_spans(text: Column) -> Column:
-    """Every match of each kind's pattern: its offsets, whether it is ``base``, and its votes and traits."""
+    """Every match of each kind's pattern: its offsets, whether it is ``base``, its votes and traits, and a digest."""
 
     def matches(kind: str, has_digit: Column) -> Column:
         def placed(values: Column) -> Column:
@@ -115,15 +116,20 @@ def candidate_spans(text: Column) -> Column:
 
 
 def fit_span_classifier(docs: DataFrame, text: str = "text") -> SpanClassifier:
-    """Learn from the candidates in all texts. Only the count of each pattern of votes and traits is collected."""
+    """Learn from the candidates in all texts. Only the count of each pattern of votes and traits is collected.
+
+    A value counts once for each pattern that its contexts give it, since copies of it are no new evidence.
+    """
     # For a plain ``inline`` Spark adds a filter on the list's size, which would search the text again.
     candidates = docs.select(F.inline_outer(candidate_spans(text_of(text)))).where("rank IS NOT NULL")
+    distinct = candidates.select("features", "rank", "digest").distinct()
     width = len(LABELERS) + len(TRAITS)
-    patterns = sorted(collect_bounded(candidates.groupBy("features", "rank").count(), len(KINDS) << width, "patterns"))
+    patterns = sorted(collect_bounded(distinct.groupBy("features", "rank").count(), len(KINDS) << width, "patterns"))
     table = np.array([[*features, rank, count] for features, rank, count in patterns], int).reshape(-1, width + 2)
     features, counts = np.column_stack([table[:, :width], np.eye(len(KINDS))[table[:, width]]]), table[:, -1]
 
-    reliabilities, beliefs = label_model.estimate_reliabilities(table[:, : len(LABELERS)], counts)
+    votes = table[:, : len(LABELERS)]
+    reliabilities, beliefs = label_model.estimate_reliabilities(votes, counts, np.isin(LABELERS, TRUSTED))
     sizes = len(LABELERS), len(TRAITS), len(KINDS)
     assumed = np.repeat([label_model.PRIOR_RELIABILITY, 0.5, label_model.BASE_RATE], sizes)
     fitted = label_model.fit_soft_logistic(features, beliefs, counts, label_model.logit(assumed)).tolist()
@@ -142,7 +148,7 @@ def find_personal_data(
     fitted on these documents, accepts them and they lie in no other span.
 
     Every row is judged on its own, so no text is shuffled and ids do not matter. A null or empty text has no
-    spans, and repeated rows count again in fitting.
+    spans, and repeated rows do not change the fit.
     """
     return docs.withColumn(output, (classifier or fit_span_classifier(docs, text)).spans(text_of(text)))
 

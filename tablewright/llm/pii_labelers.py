@@ -37,10 +37,10 @@ CREDENTIALS = (
 )
 CREDENTIAL_STARTS = r"(?:AKIA|gh[oprsu]_|sk-|xox[abp]-|eyJ|-----BEGIN)"
 # Any other value that is assigned to a telling name, in code, settings or JSON.
-ASSIGNED_SECRET = (
-    r"(?i:api[_-]?key|passw(?:or)?d|secret|token)[\"']? ?[=:] ?(?:\"[^\s\"]{6,}+\"|'[^\s']{6,}+'|[\w+/-]{6,}+"
-    r"(?:\.[\w+/-]{6,}+)*+)"
-)
+TELLING_NAME = r"(?i:api[_-]?key|passw(?:or)?d|secret|token)[\"']? ?[=:] ?"
+ASSIGNED_SECRET = TELLING_NAME + r"(?:\"[^\s\"]{6,}+\"|'[^\s']{6,}+'|[\w+/-]{6,}+(?:\.[\w+/-]{6,}+)*+)"
+# Without quotes or a digit, what follows the name may as well be a variable or a word of prose.
+ASSIGNED_LITERAL = rf"^{TELLING_NAME}(?:[\"']|[^0-9]*+[0-9])"
 
 
 class Kind(NamedTuple):
@@ -144,9 +144,11 @@ KINDS_WITHOUT_DIGITS = ("email", "secret", "name")
 # Words that announce a number or code that belongs to a thing.
 COUNTER_CUES = "build commit doi invoice isbn order release serial sku tracking version"
 
-SUPPORTING = ("valid", "typical", "listed", "announced")
+SUPPORTING = ("valid", "typical", "listed", "announced", "named")
 OPPOSING = ("monotonous", "unreal", "counter_cue", "embedded")
 LABELERS = (*SUPPORTING, *OPPOSING)
+# Their vote is enough unless another opposes it, whatever else the corpus holds.
+TRUSTED = ("named",)
 TRAITS = ("few_digits", "many_digits", "separated", "after_colon")
 
 
@@ -174,11 +176,12 @@ class Candidate(NamedTuple):
         return F.lit(self.kind == "email")
 
     def votes(self) -> Column:
-        """The votes of the ``LABELERS``: three by regular expression, two by gazetteer and three by context."""
+        """The votes of the ``LABELERS``: four by regular expression, two by gazetteer and three by context."""
         kind = KINDS[self.kind]
         fires = {
             "valid": self.is_base(),
             "typical": self.value.rlike(kind.typical),
+            "named": self.value.rlike(ASSIGNED_LITERAL) & ~self.value.rlike(kind.unreal),
             "monotonous": self.digits.rlike(r"^(.)\1{6,}+$|^0?123456789"),
             "listed": self.value.rlike(kind.listed),
             "unreal": self.value.rlike(kind.unreal),

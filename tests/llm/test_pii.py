@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tablewright.llm import jobs, label_model
-from tablewright.llm.pii import find_personal_data, mask_personal_data
+from tablewright.llm.pii import find_personal_data, fit_span_classifier, mask_personal_data
 from tests.helpers import plan, rows
 from tests.llm.samples import ODD_TEXTS, prose
 
@@ -94,6 +94,29 @@ def test_credentials_are_masked_by_their_form_or_their_name(documents):
     assert sorted(rows(masked, "doc_id", "text")) == list(enumerate(cases.values()))
 
 
+def assigned_secret(number):
+    # The credential is made up for the tests.
+    return f'token = "{hashlib.sha1(str(number).encode()).hexdigest()}"'
+
+
+@pytest.mark.parametrize(
+    "crowd",
+    [[f"use {assigned_secret(-1)} here"] * 100, [f"parcel 70123456{number:08} left" for number in range(3000)]],
+    ids=["a third are copies", "distinct numbers with one vote"],
+)
+def test_assigned_secrets_are_masked_whatever_crowds_the_corpus(documents, crowd):
+    planted = [f"use {assigned_secret(number)} here" for number in range(200)]
+    clean = ["token = read_token", "her secret: patience", "token: 'your-token'"]
+    masked = dict(rows(mask_personal_data(documents([*planted, *clean, *crowd])), "doc_id", "text"))
+    assert [masked[number] for number in range(203)] == ["use [SECRET] here"] * 200 + clean
+
+
+def test_copies_and_shared_passages_do_not_change_the_fit(documents):
+    texts = [f"use {assigned_secret(0)} here", "write to jo@mail.example.org", "ask Dr. Quill"]
+    repeats = [*texts[:1] * 50, *(f"{prose(seed, 5)} {texts[2]} {prose(seed, 3)}" for seed in range(50))]
+    assert fit_span_classifier(documents([*texts, *repeats])) == fit_span_classifier(documents(texts))
+
+
 def test_an_empty_table(documents):
     assert rows(mask_personal_data(documents([]))) == []
 
