@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -20,15 +20,21 @@ from tablewright.plans.storage import materialize, scratch_folder
 from tablewright.sources.folders import exists, is_complete, subfolders
 
 RUNS_PER_LEVEL = 3
+MIN_DOCS = 3
+ENTRY = "line BINARY, doc BIGINT, place INT, delivery INT"
 
 
 class Run(NamedTuple):
-    """The lines first seen in batches ``first`` to ``last``, bucketed and sorted by hash."""
+    """The holders of lines first seen in batches ``first`` to ``last``, bucketed and sorted by hash.
+
+    ``min_docs`` is how many holders of a line were kept, or 0 for a run whose name does not say.
+    """
 
     first: int
     last: int
     level: int
     buckets: int
+    min_docs: int
 
     @property
     def name(self) -> str:
@@ -39,7 +45,10 @@ class Run(NamedTuple):
 
 
 class LineIndex:
-    """Every line hash seen so far with the document that owns it, as levelled sorted runs in a folder.
+    """Every line hash seen so far with the first documents that held it, as levelled sorted runs in a folder.
+
+    An entry has the ``line``, the ``doc``, its ``place`` among the holders, which is 0 for the owner, and the
+    ``delivery`` that brought it.
 
     Runs are bucketed alike, so a batch merge-joins them without shuffling them. When a level has
     ``RUNS_PER_LEVEL`` runs they are merged into one of the next, which keeps their number logarithmic.
@@ -50,8 +59,8 @@ class LineIndex:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark, self.folder = spark, folder or scratch_folder(spark)
         names = subfolders(spark, self.folder) if exists(spark, self.folder) else []
-        matches = filter(None, (re.fullmatch(r"run-(\d+)-(\d+)-(\d+)-(\d+)\.\w+", name) for name in names))
-        written = ((Run(*map(int, match.groups())), f"{self.folder}/{match[0]}") for match in matches)
+        matches = filter(None, (re.fullmatch(r"run-(\d+)-(\d+)-(\d+)-(\d+)(?:-(\d+))?\.\w+", name) for name in names))
+        written = ((Run(*map(int, match.groups("0"))), f"{self.folder}/{match[0]}") for match in matches)
         self.paths = {run: path for run, path in written if is_complete(spark, path)}
 
     @property
@@ -59,26 +68,46 @@ class LineIndex:
         """The runs in use, oldest first."""
         return sorted(run for run in self.paths if not any(other.covers(run) for other in self.paths))
 
-    def owners(self, lines: DataFrame) -> list[DataFrame]:
+    @property
+    def next_batch(self) -> int:
+        return max((run.last + 1 for run in self.paths), default=0)
+
+    def entries(self, lines: DataFrame) -> list[DataFrame]:
         """From each run, the entries of these lines."""
         wanted = lines.select("line").distinct().hint("merge")
         return [self._read(run).join(wanted, "line", "left_semi") for run in self.runs]
 
-    def add(self, lines: DataFrame) -> DataFrame:
-        """Enter a batch of ``line`` and ``doc``. Returns the lines that are new, each with its largest ``doc``."""
-        runs, fresh = self.runs, lines.groupBy("line").agg(F.max("doc").alias("doc"))
+    def add(self, lines: DataFrame, min_docs: int = MIN_DOCS, delivery: int | None = None) -> DataFrame:
+        """Enter a batch of ``line`` and ``doc``. Returns the lines that are new, each with its largest ``doc``.
+
+        A line gains holders, the largest first, until it has ``min_docs``. A ``delivery`` is numbered by its first
+        batch, by default this one.
+        """
+        runs, batch = self.runs, self.next_batch
+        if any(0 < run.min_docs < min_docs for run in runs):
+            raise ValueError("the index was built with a smaller min_docs, and has too few holders of each line")
+        # Spark applies a limit on the rank before the shuffle too, so a hot line does not fill one task.
+        rank = F.dense_rank().over(Window.partitionBy("line").orderBy(F.desc("doc")))
+        largest = lines.select("line", "doc", rank.alias("rank")).where(F.col("rank") <= min_docs)
+        fresh = largest.groupBy("line").agg(F.collect_set("doc").alias("docs"), F.lit(0).alias("taken"))
         for run in runs:
-            fresh = fresh.join(self._read(run).select("line").hint("merge"), "line", "left_anti")
-        batch, buckets = (runs[-1].last + 1, runs[-1].buckets) if runs else (0, shuffle_partitions(lines))
-        newest = Run(batch, batch, 0, buckets)
-        self._write(newest, fresh)
+            held = self._read(run).groupBy("line").agg(F.collect_list("doc").alias("held"))
+            known = F.coalesce("held", F.array())
+            rest = {"docs": F.array_except("docs", known), "taken": F.col("taken") + F.size(known)}
+            fresh = fresh.join(held.hint("merge"), "line", "left").withColumns(rest).drop("held")
+        placed = fresh.select("line", "taken", F.posexplode(F.sort_array("docs", asc=False)).alias("at", "doc"))
+        brought = F.lit(batch if delivery is None else delivery).alias("delivery")
+        entries = placed.select("line", "doc", (F.col("taken") + F.col("at")).alias("place"), brought)
+        newest = Run(batch, batch, 0, runs[-1].buckets if runs else shuffle_partitions(lines), min_docs)
+        self._write(newest, entries.where(F.col("place") < min_docs))
         self._compact()
-        return self._read(newest)
+        return _owners(self._read(newest))
 
     def _compact(self) -> None:
         while len(full := self.runs[-RUNS_PER_LEVEL:]) == RUNS_PER_LEVEL and full[0].level == full[-1].level:
-            merged = full[0]._replace(last=full[-1].last, level=full[0].level + 1)
-            self._write(merged, self.spark.read.parquet(*(self.paths[run] for run in full)))
+            min_docs = min(run.min_docs for run in full if run.min_docs)
+            merged = full[0]._replace(last=full[-1].last, level=full[0].level + 1, min_docs=min_docs)
+            self._write(merged, self.spark.read.schema(ENTRY).parquet(*(self.paths[run] for run in full)))
 
     def _write(self, run: Run, lines: DataFrame) -> None:
         attempt = uuid.uuid4().hex
@@ -92,9 +121,10 @@ class LineIndex:
         """Spark learns of buckets only from its catalog, so the files are an external table for a moment."""
         table, location = f"line_run_{uuid.uuid4().hex}", self.paths[run].replace("\\", "\\\\").replace("'", "\\'")
         layout = f"CLUSTERED BY (line) SORTED BY (line) INTO {run.buckets} BUCKETS"
-        self.spark.sql(f"CREATE TABLE {table} (line BINARY, doc BIGINT) USING parquet {layout} LOCATION '{location}'")
+        self.spark.sql(f"CREATE TABLE {table} ({ENTRY}) USING parquet {layout} LOCATION '{location}'")
         try:
-            return self.spark.table(table)
+            # A run without these columns holds owners only.
+            return self.spark.table(table).fillna(0, ["place", "delivery"])
         finally:
             self.spark.sql(f"DROP TABLE {table}")
 
@@ -102,7 +132,7 @@ class LineIndex:
 def dedup_lines(
     docs: DataFrame,
     min_chars: int = 20,
-    min_docs: int = 3,
+    min_docs: int = MIN_DOCS,
     key: str = "doc_id",
     text: str = "text",
     batches: int = 4,
@@ -116,8 +146,9 @@ def dedup_lines(
 
     The documents enter the index in ``batches`` by falling id; their number does not change the result.
     To clean a corpus that arrives over time, pass the same ``index`` with each delivery. A line then stays
-    with its earlier owner, which counts as one of the ``min_docs``. A delivery that failed part of the way, or
-    has already been entered, can be run again with the same result.
+    with its earlier owner, and its holders in all deliveries so far count towards ``min_docs``, which cannot be
+    raised later. What earlier deliveries returned stands. A delivery that failed part of the way, or has
+    already been entered, can be run again with the same result.
 
     A null or empty text is one empty line. Rows that share an id count as one document, and each is
     returned. A null id is the smallest. Only hashes are shuffled to decide, and the texts once to edit them.
@@ -126,12 +157,15 @@ def dedup_lines(
         raise ValueError("min_docs must be at least 2, and batches at least 1")
     index = index or LineIndex(docs.sparkSession)
     lines = materialize(_hash_lines(keyed_texts(docs, key, text), min_chars))
-    known = index.owners(lines)
-    added = [index.add(lines.where(batch)) for batch in _falling_batches(lines, batches)]
-    owned = reduce(DataFrame.union, known + added)
+    known, delivery = index.entries(lines), index.next_batch
+    added = [index.add(lines.where(batch), min_docs, delivery) for batch in _falling_batches(lines, batches)]
+    owned = reduce(DataFrame.union, [*map(_owners, known), *added])
 
     repeats = materialize(lines.join(owned, ["line", "doc"], "left_anti"))
-    holders = repeats.groupBy("line").agg((F.count_distinct("doc") + 1).alias("holders"))
+    others = repeats.select("line", "doc")
+    if known:
+        others = others.union(_earlier_holders(others, reduce(DataFrame.union, known), delivery))
+    holders = others.groupBy("line").agg((F.count_distinct("doc") + 1).alias("holders"))
     # Once stored, this side is a plain shuffle, which lets Spark split the other side's hot lines.
     common = materialize(holders.where(F.col("holders") >= min_docs).select("line"))
     doomed = repeats.join(common, "line", "left_semi")
@@ -152,6 +186,17 @@ def dedup_lines(
     return marked.withColumns(result).drop(dropped)
 
 
+def _owners(entries: DataFrame) -> DataFrame:
+    return entries.where("place = 0").select("line", "doc")
+
+
+def _earlier_holders(repeats: DataFrame, entries: DataFrame, delivery: int) -> DataFrame:
+    """Who besides its owner held each line when these documents first brought it. A rerun ignores later holders."""
+    dated = repeats.join(entries, ["line", "doc"], "left")
+    arrivals = dated.groupBy("line").agg(F.max(F.coalesce("delivery", F.lit(delivery))).alias("arrival"))
+    return entries.join(arrivals, "line").where("place > 0 AND delivery <= arrival").select("line", "doc")
+
+
 def _hash_lines(texts: DataFrame, min_chars: int) -> DataFrame:
     """One row per line that is long enough, with its ``number`` in the text and its hash as ``line``."""
 

@@ -70,3 +70,15 @@ def test_a_delivery_that_is_run_again_gives_the_same_result(spark, documents, tm
     for _ in range(2):
         cleaned = dedup_lines(documents(pairs), batches=2, index=LineIndex(spark, str(tmp_path)))
         assert sorted(rows(cleaned, "doc_id", "n_lines", "n_dropped", "text")) == list(brute_force(pairs))
+
+
+def test_holders_add_up_over_deliveries_and_reruns_change_nothing(spark, documents, tmp_path):
+    def dropped(number, min_docs=4):
+        delivery = documents([(number, f"{prose(number + 1, 6)}\n{prose(0, 6)}")])
+        cleaned = dedup_lines(delivery, min_docs=min_docs, batches=1, index=LineIndex(spark, str(tmp_path)))
+        return rows(cleaned, "n_dropped")[0][0]
+
+    assert [dropped(number) for number in (5, 2, 2, 7, 1, 9)] == [0, 0, 0, 0, 1, 1]
+    assert [dropped(number) for number in (5, 7, 1)] == [0, 0, 1]
+    with pytest.raises(ValueError, match="smaller min_docs"):
+        dropped(3, min_docs=6)
