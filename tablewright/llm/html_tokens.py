@@ -25,7 +25,8 @@ KINDS = {
     **dict.fromkeys(LISTS, "list"),
     "a": "link",
 }
-MAX_WRAPPERS = 4
+# With no markup to tell, fewer words of running text are taken for a tagline or a notice and not for an article.
+ARTICLE_WORDS = 20
 
 # The words by which ids, classes and roles commonly name the parts of a page around its article.
 FURNITURE_WORDS = frozenset(
@@ -50,7 +51,8 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Element(NamedTuple):
     """An open element. ``article``, ``furniture`` and ``main`` number the element of that sort around it, or are 0.
 
-    A main element is also the article of whatever lies in no other.
+    A main element is also the article of whatever lies in no other. ``outer`` numbers the furniture around
+    ``furniture``. A ``sealed`` element is hidden or in furniture that, unlike a form or a name, leaves no doubt.
     """
 
     name: str
@@ -59,6 +61,8 @@ class Element(NamedTuple):
     furniture: int = 0
     in_header: bool = False
     main: int = 0
+    outer: int = 0
+    sealed: bool = False
 
     @property
     def is_left_out(self) -> bool:
@@ -112,15 +116,17 @@ def _enter(parent: Element, name: str, attributes: str, number: int, is_wrapper:
     if role == "main" and not _is_hidden(attributes):
         return Element(name, article=number, main=number)
     names = _names(name, attributes) if attributes and name not in ("html", "body") else set()
-    is_furniture = name in FURNITURE or not FURNITURE_WORDS.isdisjoint(names) or attributes and _is_hidden(attributes)
-    furniture = parent.furniture or (number if is_furniture and not is_wrapper else 0)
+    is_hidden = bool(attributes) and _is_hidden(attributes)
+    furniture, outer, sealed = parent.furniture, parent.outer, parent.sealed
+    if (name in FURNITURE or not FURNITURE_WORDS.isdisjoint(names) or is_hidden) and not is_wrapper:
+        furniture, outer, sealed = number, furniture, sealed or is_hidden or name in FURNITURE and name != "form"
     if role == "article":
-        return Element(name, article=number, furniture=furniture, main=parent.main)
+        return Element(name, article=number, furniture=furniture, main=parent.main, outer=outer, sealed=sealed)
     kind = KINDS.get(name, "other")
     if kind == "inline" or parent.kind == "heading":
         kind = parent.kind
     in_header = parent.in_header or name == "header" or "header" in names
-    return Element(name, kind, parent.article, furniture, in_header, parent.main)
+    return Element(name, kind, parent.article, furniture, in_header, parent.main, outer, sealed)
 
 
 def _walk(page: str, wrappers: set[int]) -> Iterator[tuple[str, int, str, Element]]:
@@ -162,16 +168,55 @@ def _measure(parts: Iterable[tuple[int, int, Element]]) -> tuple[Counter, set[in
     return sizes, titled
 
 
+def _with_nested(amounts: Counter, outer: dict[int, int]) -> Counter:
+    """Each piece of furniture's amount together with that of all furniture within it."""
+    totals = amounts.copy()
+    for part in sorted(outer, reverse=True):
+        totals[outer[part]] += totals[part]
+    return totals
+
+
+def _titled_wrappers(walked: list[tuple[str, int, str, Element]]) -> set[int]:
+    """The furniture, at any depth, that holds a top heading and most of the words."""
+    outer = {element.furniture: element.outer for *_, element in walked if element.furniture}
+    own, titled = _measure((element.furniture, words, element) for _, words, _, element in walked)
+    sizes, titles, total = _with_nested(own, outer), _with_nested(Counter(titled), outer), own.total()
+    return {part for part in outer if titles[part] and 2 * sizes[part] > total}
+
+
+def _untitled_wrappers(walked: list[tuple[str, int, str, Element]]) -> set[int]:
+    """The furniture to open, that with the most running text first, until an article lies outside the rest."""
+    outer, running, marked, headings = {}, Counter(), Counter(), Counter()
+    for _, words, kind, element in walked:
+        if element.sealed:
+            continue
+        if element.furniture:
+            outer[element.furniture] = element.outer
+        if kind == "heading":
+            headings[element.furniture] += words
+        elif words and kind != "link" and not element.in_header:
+            running[element.furniture] += words
+            marked[element.furniture] += words * bool(element.article)
+    sizes, signs = _with_nested(running, outer), _with_nested(marked + headings, outer)
+    wrappers, shown, is_marked = set(), running[0], marked[0]
+    for part in sorted(outer, key=lambda part: (-sizes[part], part)):
+        if is_marked or shown >= min(ARTICLE_WORDS, sizes[part]):
+            break
+        if signs[part] or sizes[part] >= ARTICLE_WORDS:
+            wrappers.add(part)
+            shown, is_marked = shown + running[part], marked[part]
+    return wrappers
+
+
 def _walk_past_wrappers(page: str) -> list[tuple[str, int, str, Element]]:
-    """What looks like furniture but holds the top heading and most of the words only wraps the page."""
+    """What looks like furniture but holds the article only wraps the page. Any depth takes three walks at most."""
     wrappers = set()
-    while True:
-        walked = list(_walk(page, wrappers))
-        sizes, titled = _measure((element.furniture, words, element) for _, words, _, element in walked)
-        found = {part for part in titled if part and 2 * sizes[part] > sizes.total()}
-        if not found or len(wrappers) == MAX_WRAPPERS:
-            return walked
-        wrappers |= found
+    walked = list(_walk(page, wrappers))
+    for find in _titled_wrappers, _untitled_wrappers:
+        if found := find(walked):
+            wrappers |= found
+            walked = list(_walk(page, wrappers))
+    return walked
 
 
 def page_tokens(page: str) -> list[Token]:

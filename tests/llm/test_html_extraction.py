@@ -67,6 +67,25 @@ def test_layouts(weights, page):
     assert main_text(page, weights) == TEXT
 
 
+@pytest.mark.parametrize("title", ["h1", "h2", "p"])
+@pytest.mark.parametrize("depth", [1, 5, 5000])
+@pytest.mark.parametrize("name, attributes", [("form", ""), ("div", " class=content-sidebar-wrap")])
+def test_an_article_is_found_in_any_number_of_wrappers(weights, name, attributes, depth, title):
+    inner = f"{STORY.replace('h1>', f'{title}>')}<div class=sidebar><h3>More</h3><p>{ASIDE}</div>"
+    wrapped = f"<{name}{attributes}>" * depth + inner + f"</{name}>" * depth
+    assert main_text(wrapped, weights) == TEXT
+    assert main_text(f"<div><h1>Site</h1></div>{LINKS}{wrapped}{LINKS}<div>Made by us</div>", weights) == TEXT
+
+
+def test_large_furniture_is_no_wrapper_beside_an_article_or_if_it_cannot_hold_one(weights):
+    comments = f"<div class=comments><h2>Replies</h2><p>{prose(5, 900)}</div>"
+    cases = {f"<div><p>{SECOND}</div>{comments}": SECOND, f"<article><p>In brief.</article>{comments}": "In brief."}
+    cases[f"<form>{STORY.replace('h1>', 'h2>')}{comments}</form>"] = TEXT
+    empty = [f"<aside>{comments}</aside>", f"<div hidden>{comments}</div>", "<div class=cookies>We use cookies</div>"]
+    cases |= dict.fromkeys(empty, "")
+    assert {page: main_text(page, weights) for page in cases} == cases
+
+
 def test_words_score_above_zero_and_tags_below(weights):
     assert all((weight < 0) == kind.endswith("tag") and weight for (_, kind), weight in weights.items())
 
