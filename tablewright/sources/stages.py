@@ -1,33 +1,43 @@
 """Variants of a dataset, stored as ``<root>/<stage>/strategy=<name>``."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.expressions import require_choice
-from tablewright.operators.rows import stack_tagged
-from tablewright.sources.csv_files import DIALECT
-from tablewright.sources.folders import exists, holds, replaceable, subfolders
+from tablewright.plans.parallel import for_each
+from tablewright.sources.csv_files import write_csv
+from tablewright.sources.folders import holds, replaceable, subfolders
 from tablewright.sources.tables import read_table
 
 STRATEGY = "strategy"
 FORMATS = ("csv", "parquet")
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-def write_stage(variants: Mapping[str, DataFrame], root: str, stage: str, file_format: str = "csv") -> None:
-    """Write one stage of every strategy in one job. It replaces the stage of an earlier run."""
-    write_stacked(stack_tagged(variants, STRATEGY), list(variants), root, stage, file_format)
 
+def write_stage(
+    variants: Mapping[str, DataFrame], root: str, stage: str, file_format: str = "csv", compress: bool = False
+) -> None:
+    """Write one stage of every strategy, as CSV gzipped if ``compress``. It replaces the stage of an earlier run.
 
-def write_stacked(stacked: DataFrame, strategies: Sequence[str], root: str, stage: str, file_format: str) -> None:
-    """``write_stage`` for variants that are already one table with a ``strategy`` column."""
+    The variants are written side by side, because one partitioned write would sort all their rows by strategy.
+    """
     require_choice("format", file_format, FORMATS)
-    path = replaceable(stacked.sparkSession, root, stage)
-    stacked.write.save(path, file_format, "overwrite", STRATEGY, partitionOverwriteMode="static", **DIALECT)
-    # A partitioned write leaves no trace of a variant without rows.
-    for strategy in strategies:
-        if not exists(stacked.sparkSession, f"{path}/{STRATEGY}={strategy}"):
-            stacked.drop(STRATEGY).limit(0).write.save(f"{path}/{STRATEGY}={strategy}", file_format, **DIALECT)
+    spark = next(iter(variants.values())).sparkSession
+    path = replaceable(spark, root, stage)
+    # A partitioned write of no rows leaves an empty stage.
+    nothing = spark.range(0).selectExpr("id", f"'' AS {STRATEGY}").write.option(_MARK_SUCCESS, False)
+    nothing.save(path, "csv", "overwrite", STRATEGY, partitionOverwriteMode="static")
+
+    def write(strategy: str) -> None:
+        folder = f"{path}/{STRATEGY}={strategy}"
+        if file_format == "csv":
+            write_csv(variants[strategy], folder, compress=compress)
+        else:
+            variants[strategy].write.parquet(folder)
+
+    for_each(spark, write, variants)
 
 
 def find_variants(spark: SparkSession, root: str) -> list[tuple[str, str]]:

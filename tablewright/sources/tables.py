@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, source: Source, as_text: Sequence[str] = ())
     if isinstance(source, DataFrame):
         return source
     if isinstance(source, str):
-        if not (source.lower().endswith(".csv") or holds(spark, source, "*.csv")):
+        if not (source.lower().endswith((".csv", ".csv.gz")) or holds(spark, source, "*.{csv,csv.gz}")):
             return spark.read.parquet(source)
         source = CsvFiles(source)
     if isinstance(source, CsvFiles):

@@ -5,8 +5,8 @@
 3. Reduce vectors, embed texts and code categories, learning from train.
 4. For each imputation strategy: fill (``imputed``), bin and trim (``trimmed``), scale (``scaled``).
 
-Fitting is aggregation, in passes that all strategies share. Each stage is one scan of the table, which
-needs no shuffle unless a category has too many values to broadcast their codes.
+Fitting is aggregation, in passes that all strategies share. Each stage of a variant is one scan of the table,
+without a shuffle. If a category has too many values to broadcast their codes, the coded table is stored first.
 """
 
 from collections.abc import Sequence
@@ -19,15 +19,17 @@ from tablewright.functions.expressions import require_choice, require_columns, s
 from tablewright.operators.components import VectorElements, fit_vector_components
 from tablewright.operators.dates import DateFeatures
 from tablewright.operators.embedding import EmbedText
-from tablewright.operators.encode import fit_one_hot, fit_ordered_codes
+from tablewright.operators.encode import CodeTable, fit_one_hot, fit_ordered_codes
 from tablewright.operators.impute import Fill, FillCategory, FillConstant, fit_fills
 from tablewright.operators.outliers import Trim
+from tablewright.operators.rows import stack_tagged
 from tablewright.operators.sampling import SPLIT
 from tablewright.operators.scale import ScalePerGroup, fit_scale_per_group, fit_vector_scale
 from tablewright.plans.parallel import for_each, together
 from tablewright.plans.storage import materialize
 from tablewright.settings import Settings
-from tablewright.sources.stages import STRATEGY, write_stacked, write_stage
+from tablewright.sources.csv_files import worth_compressing
+from tablewright.sources.stages import STRATEGY, write_stage
 from tablewright.sources.tables import Source, read_table
 from tablewright.steps import Recipe, Step
 from tablewright.workflows import strategies
@@ -106,27 +108,37 @@ class Preparation:
     labelled: Labelled
     encoded: Encoded
     variants: dict[str, Variant]
-    stages: dict[str, DataFrame]
 
     @property
     def features(self) -> dict[str, str]:
         """Every feature column with its label."""
         return self.encoded.features
 
+    def _stage(self, stage: str) -> dict[str, DataFrame]:
+        if stage == "draft":
+            return {"none": self.encoded.laid_out(self.encoded.table)}
+        return {name: getattr(variant, stage) for name, variant in self.variants.items()}
+
     def stacked(self, stage: str) -> DataFrame:
-        """One of the ``STAGES`` for all variants, told apart by ``strategy``, from a single scan."""
-        return self.encoded.laid_out(self.stages[stage], STRATEGY)
+        """One of the ``STAGES`` for all variants, told apart by ``strategy``."""
+        require_choice("stage", stage, STAGES)
+        return stack_tagged(self._stage(stage), STRATEGY)
+
+    def write(
+        self, root: str, stages: Sequence[str] = STAGES, file_format: str = "csv", compress: bool | None = None
+    ) -> None:
+        """Write any of the ``STAGES`` or the unfilled ``draft``, replacing those of an earlier run.
 
-    def write(self, root: str, stages: Sequence[str] = STAGES, file_format: str = "csv") -> None:
-        """Write any of the ``STAGES`` or the unfilled ``draft``, replacing those of an earlier run."""
+        ``compress`` says whether CSV files are gzipped. By default those of a large dataset are.
+        """
         for stage in stages:
             require_choice("stage", stage, ("draft", *STAGES))
+        if compress is None and file_format == "csv":
+            columns = len(self.encoded.settings.passengers) + len(self.features)
+            compress = worth_compressing(self.labelled.table.count() * len(self.variants), columns)
 
         def write(stage: str) -> None:
-            if stage == "draft":
-                write_stage({"none": self.encoded.laid_out(self.encoded.table)}, root, stage, file_format)
-            else:
-                write_stacked(self.stacked(stage), list(self.variants), root, stage, file_format)
+            write_stage(self._stage(stage), root, stage, file_format, bool(compress))
 
         for_each(self.encoded.table.sparkSession, write, stages)
 
@@ -135,7 +147,7 @@ def prepare(spark: SparkSession, source: Source, settings: Settings, output_dir:
     """Prepare a dataset. With ``output_dir``, also write every stage of every variant as CSV."""
     labelled = label_table(spark, source, settings)
     encoded, fills = _encode(labelled, settings.without(labelled.dropped))
-    preparation = Preparation(labelled, encoded, *_fit_variants(encoded, fills))
+    preparation = Preparation(labelled, encoded, _fit_variants(encoded, fills))
     if output_dir:
         preparation.write(output_dir)
     return preparation
@@ -180,6 +192,8 @@ def _encode(labelled: Labelled, settings: Settings) -> tuple[Encoded, dict[str,
     if settings.unseen_code is not None:
         coders.append(FillConstant(dict.fromkeys(ordinal, settings.unseen_code)))
     coded = Recipe(coders).transform(table)
+    if any(isinstance(step, CodeTable) and not step.small for step in codes.steps):
+        coded = materialize(coded)
     recipe = Recipe([labelled.expansion, *reducers, *coders])
     labels = {name: name for name in plain_features(coded)} | flags.labels()
     elements = range(settings.embedding_size)
@@ -187,8 +201,8 @@ def _encode(labelled: Labelled, settings: Settings) -> tuple[Encoded, dict[str,
     return Encoded(coded, recipe, labels, embeddings, settings), fills
 
 
-def _fit_variants(encoded: Encoded, fills: dict[str, Fill]) -> tuple[dict[str, Variant], dict[str, DataFrame]]:
-    """Each strategy's variant, and each of the ``STAGES`` for all of them at once."""
+def _fit_variants(encoded: Encoded, fills: dict[str, Fill]) -> dict[str, Variant]:
+    """Each strategy's variant, learned in passes that all of them share."""
     settings, names = encoded.settings, list(fills)
     imputed = strategies.fill_each(encoded.table, fills)
     bins, trims = _fit_bins_and_trims(encoded, imputed if settings.trim_on_all else imputed.where(LEARNS), names)
@@ -206,8 +220,7 @@ def _fit_variants(encoded: Encoded, fills: dict[str, Fill]) -> tuple[dict[str, V
         own = Recipe([scale.regrouped(SPLIT, splits(scale)) for scale in scales]) if per_split else by_train
         return Variant(encoded, fills[name], bins[name], trims[name], own, by_train)
 
-    stages = imputed, trimmed, Recipe(scales).transform(grouped)
-    return {name: variant(name) for name in names}, dict(zip(STAGES, stages))
+    return {name: variant(name) for name in names}
 
 
 def _fit_bins_and_trims(encoded: Encoded, rows: DataFrame, names: list[str]) -> Sequence[dict[str, Step]]:

@@ -1,5 +1,6 @@
 import json
 
+import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
@@ -9,6 +10,8 @@ from tablewright.operators.gaussian_fill import fit_gaussian_fill
 from tablewright.operators.impute import fit_fill
 from tablewright.operators.reshape import fit_power_transform
 from tablewright.settings import Settings
+from tablewright.sources import csv_files
+from tablewright.sources.stages import find_variants, read_variant
 from tablewright.steps import Learn
 from tablewright.workflows.prepare import apply_saved, prepare
 from tablewright.workflows.search import score_variants
@@ -193,3 +196,17 @@ def test_a_declared_date_of_digits_in_a_csv_stays_a_date(spark, tmp_path):
     assert sorted(rows(variant.imputed, "id", "due_year", "due_day")) == [(1, 2024, 5), (2, 2022, 7), (3, 2020, 9)]
     variant.recipe.save(f"{tmp_path}/recipe")
     assert values(apply_saved(spark, f"{tmp_path}/recipe", f"{tmp_path}/table.csv"), "due_day") == [0, 0.5, 1]
+
+
+def test_large_stages_are_gzipped_in_bounded_files_and_read_back_whole(spark, raw, tmp_path, monkeypatch):
+    settings = Settings("the.class", key="id", keep="count", strategies="min, max")
+    preparation = prepare(spark, raw.coalesce(1), settings, str(tmp_path))
+    assert len(list(tmp_path.glob("*/*/*.csv"))) == 6
+
+    monkeypatch.setattr(csv_files, "MAX_PLAIN_CELLS", 200)
+    monkeypatch.setattr(csv_files, "CELLS_PER_GZIP_FILE", 100)
+    preparation.write(str(tmp_path))
+    assert not list(tmp_path.glob("*/*/*.csv")) and len(find_variants(spark, str(tmp_path))) == 6
+    assert [len(pd.read_csv(path)) for path in sorted(tmp_path.glob("scaled/strategy=max/*.csv.gz"))] == [25, 25, 8]
+    stored = read_variant(spark, str(tmp_path), "scaled", "max")
+    assert sorted(rows(stored)) == sorted(rows(preparation.variants["max"].scaled))
