@@ -25,6 +25,7 @@ from tablewright.operators.outliers import Trim
 from tablewright.operators.rows import stack_tagged
 from tablewright.operators.sampling import SPLIT
 from tablewright.operators.scale import ScalePerGroup, fit_scale_per_group, fit_vector_scale
+from tablewright.plans.compiling import short_methods, unfused
 from tablewright.plans.parallel import for_each, together
 from tablewright.plans.storage import materialize
 from tablewright.settings import Settings
@@ -75,7 +76,10 @@ class Variant:
     scale_for_new_rows: Step
 
     def _after(self, *steps: Step) -> DataFrame:
-        return Recipe(list(steps)).transform(self.encoded.table)
+        table = self.encoded.table
+        for step in steps:
+            table = step.transform(unfused(table))
+        return table
 
     @property
     def imputed(self) -> DataFrame:
@@ -140,14 +144,17 @@ class Preparation:
         def write(stage: str) -> None:
             write_stage(self._stage(stage), root, stage, file_format, bool(compress))
 
-        for_each(self.encoded.table.sparkSession, write, stages)
+        spark = self.encoded.table.sparkSession
+        with short_methods(spark):
+            for_each(spark, write, stages)
 
 
 def prepare(spark: SparkSession, source: Source, settings: Settings, output_dir: str | None = None) -> Preparation:
     """Prepare a dataset. With ``output_dir``, also write every stage of every variant as CSV."""
-    labelled = label_table(spark, source, settings)
-    encoded, fills = _encode(labelled, settings.without(labelled.dropped))
-    preparation = Preparation(labelled, encoded, _fit_variants(encoded, fills))
+    with short_methods(spark):
+        labelled = label_table(spark, source, settings)
+        encoded, fills = _encode(labelled, settings.without(labelled.dropped))
+        preparation = Preparation(labelled, encoded, _fit_variants(encoded, fills))
     if output_dir:
         preparation.write(output_dir)
     return preparation
@@ -171,7 +178,7 @@ def _encode(labelled: Labelled, settings: Settings) -> tuple[Encoded, dict[str,
     reducers = [fit_vector_components(table.where(LEARNS), name, settings.pca_components) for name in settings.vectors]
     reducers += [EmbedText(name, settings.embedding_size, settings.encoder) for name in settings.texts]
     if reducers:
-        table = materialize(Recipe(reducers).transform(table))
+        table = unfused(materialize(Recipe(reducers).transform(table)))
     require_columns(table, [*settings.one_hot, *settings.binned, *settings.outliers])
 
     def plain_features(df: DataFrame) -> list[str]:

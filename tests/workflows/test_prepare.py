@@ -1,4 +1,5 @@
 import json
+import re
 
 import pandas as pd
 import pytest
@@ -9,10 +10,12 @@ from tablewright.operators import encode
 from tablewright.operators.gaussian_fill import fit_gaussian_fill
 from tablewright.operators.impute import fit_fill
 from tablewright.operators.reshape import fit_power_transform
+from tablewright.plans.compiling import METHOD_LIMIT
 from tablewright.settings import Settings
 from tablewright.sources import csv_files
 from tablewright.sources.stages import find_variants, read_variant
 from tablewright.steps import Learn
+from tablewright.workflows import prepare as workflow
 from tablewright.workflows.prepare import apply_saved, prepare
 from tablewright.workflows.search import score_variants
 from tests.helpers import pandas, plan, rows, values
@@ -210,3 +213,32 @@ def test_large_stages_are_gzipped_in_bounded_files_and_read_back_whole(spark, ra
     assert [len(pd.read_csv(path)) for path in sorted(tmp_path.glob("scaled/strategy=max/*.csv.gz"))] == [25, 25, 8]
     stored = read_variant(spark, str(tmp_path), "scaled", "max")
     assert sorted(rows(stored)) == sorted(rows(preparation.variants["max"].scaled))
+
+
+@pytest.fixture
+def untuned(spark):
+    """The session without a limit on the size of generated methods, as a caller may bring it."""
+    limit = spark.conf.get(METHOD_LIMIT)
+    spark.conf.unset(METHOD_LIMIT)
+    yield spark
+    spark.conf.set(METHOD_LIMIT, limit)
+
+
+def test_a_wide_result_with_an_embedding_stays_small_enough_to_compile(untuned, capsys):
+    columns = [f"DOUBLE(hash(id, {i})) AS x{i}" for i in range(28)]
+    table = untuned.range(40).selectExpr("id % 2 AS y", "STRING(id) AS note", *columns)
+    settings = Settings("y", texts="note", embedding_size=4, binned="x0", outliers="x1")
+    scaled = prepare(untuned, table, settings).variants["median"].scaled
+    assert len(scaled.collect()) == 40
+    scaled.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+@pytest.mark.parametrize("own, used", [(None, "8000"), ("9000", "9000")])
+def test_stages_are_written_with_short_methods_and_the_session_is_left_as_it_was(untuned, raw, monkeypatch, own, used):
+    limits = []
+    monkeypatch.setattr(workflow, "write_stage", lambda *_: limits.append(untuned.conf.get(METHOD_LIMIT)))
+    if own:
+        untuned.conf.set(METHOD_LIMIT, own)
+    prepare(untuned, raw, Settings("the.class", keep="count"), "unused")
+    assert limits == [used] * 3 and untuned.conf.get(METHOD_LIMIT, None) == own
