@@ -18,7 +18,7 @@ from tablewright.plans.ordering import number_rows
 from tablewright.plans.parallel import together
 from tablewright.plans.storage import materialize
 from tablewright.reporting import report
-from tablewright.sources.csv_files import write_csv
+from tablewright.sources.csv_files import worth_compressing, write_csv
 
 # The noisy dataset: the share blanked per sensor, the share flipped per class, and its first stamp.
 NOISY_GAPS = {
@@ -92,14 +92,15 @@ def balanced_noisy_dataset(
     filled = fit_fill(marked, SENSORS, default=0.0).transform(marked)
     oversampled = smote(filled, "reading_id", SENSORS, "y", seed=seed, reach=APPROXIMATE_REACH)
     row = F.coalesce("row", F.col("synthetic_no") + (count - 1))
-    balanced = materialize(oversampled.stacked.withColumns({"row": row, "y_clean": F.col("y")}))
+    balanced = oversampled.stacked.withColumns({"row": row, "y_clean": F.col("y")})
 
     damaged = flip_labels(blank_at_random(balanced, ["row"], NOISY_GAPS, seed), ["row"], "y", NOISY_FLIPS, seed)
     dataset = damaged.withColumn("stamp", regular_time("row", NOISY_START, datetime.timedelta(minutes=1)))
     path = f"{datasets.output_folder(spark, output_dir, 'balanced_noisy_dataset')}/dataset"
+    columns = ["stamp", *SENSORS, "y"]
     _, before, after = together(
         spark,
-        lambda: write_csv(dataset, path, ["stamp", *SENSORS, "y"]),
+        lambda: write_csv(dataset, path, columns, worth_compressing(count + oversampled.count, len(columns))),
         lambda: class_counts(marked, "y"),
         lambda: class_counts(dataset, "y"),
     )

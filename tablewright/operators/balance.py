@@ -4,19 +4,21 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import column, quoted, select
 from tablewright.functions.randomness import exact_share, lot, uniform
 from tablewright.operators.encode import class_counts
 from tablewright.plans.blocks import vector_of
-from tablewright.plans.lookup import lookup
+from tablewright.plans.compiling import unfused
+from tablewright.plans.lookup import fits_broadcast, lookup
 from tablewright.plans.neighbours import nearest_neighbours
 from tablewright.plans.ordering import number_rows
 from tablewright.plans.storage import materialize
 
 DRAWS_PER_TASK = 1_000_000
+DRAWS_PER_LIST = 256
 SMOTE_NEIGHBOURS = 5
 
 
@@ -25,7 +27,7 @@ class Oversampled:
     """The rows given to ``smote`` and the ``count`` rows that it made.
 
     A synthetic row has a ``synthetic_no`` from 1, the key of the row that it started from, the
-    ``neighbour_id`` that it moved towards and the ``gap``, how far it moved.
+    ``neighbour_id`` that it moved towards and the ``gap``, how far it moved. Reading them needs no shuffle.
     """
 
     originals: DataFrame
@@ -38,19 +40,19 @@ class Oversampled:
         return self.originals.unionByName(self.synthetic, allowMissingColumns=True)
 
 
-def _draw_members(members: DataFrame, size: int, draws: int, seed: int) -> DataFrame:
-    """``draws`` rows, numbered by ``_draw``, picked uniformly from rows numbered by ``_member``."""
-    spark, draws = members.sparkSession, draws if size else 0
+def _picks(spark: SparkSession, size: int, draws: int, seed: int) -> DataFrame:
+    """``draws`` rows, numbered by ``_draw``, each with a ``_member`` picked uniformly out of ``size``."""
+    draws = draws if size else 0
     tasks = max(math.ceil(draws / DRAWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    picks = spark.range(0, draws, numPartitions=tasks).selectExpr(
+    return spark.range(0, draws, numPartitions=tasks).selectExpr(
         "id AS _draw", f"pmod({lot(['id'], seed, 'member')}, {max(size, 1)}L) AS _member"
     )
-    return lookup(picks, members, ["_member"])
 
 
 def draw_with_replacement(df: DataFrame, key: Sequence[str], draws: int, seed: int = 0) -> DataFrame:
     """Exactly ``draws`` rows, each picked uniformly and independently. Rows of one key must be copies."""
-    return select(_draw_members(*number_rows(df, key, "_member"), draws, seed), df.columns)
+    members, size = number_rows(df, key, "_member")
+    return select(lookup(_picks(df.sparkSession, size, draws, seed), members, ["_member"]), df.columns)
 
 
 def upsample(
@@ -93,17 +95,38 @@ def smote(
     # One neighbour more is asked for, because a member normally finds itself.
     found = nearest_neighbours(members, members.drop("_member"), SMOTE_NEIGHBOURS + 1, reach)
     others = f"slice(filter(neighbours.id, other -> other != id), 1, {SMOTE_NEIGHBOURS}) AS others"
-    neighbourhoods = materialize(members.join(found.selectExpr("id", others), "id"))
-
-    pairs = _draw_members(neighbourhoods, size, count, seed).selectExpr(
-        "_draw + 1 AS synthetic_no",
-        "id",
-        "vector",
-        f"others[INT(pmod({lot(['_draw'], seed, 'neighbour')}, size(others)))] AS other",
-        f"{uniform(['_draw'], seed, 'gap')} AS gap",
-    )
-    pairs = lookup(pairs, members.selectExpr("id AS other", "vector AS towards"), ["other"])
+    neighbourhoods = _neighbourhoods(members, found.selectExpr("id", others))
+
+    pairs = _draw_pairs(neighbourhoods, size, count, seed)
     between = [f"vector[{i}] + gap * (towards[{i}] - vector[{i}])" for i in range(len(features))]
-    synthetic = pairs.selectExpr("synthetic_no", "id", "other", "gap", *between)
+    synthetic = unfused(pairs.selectExpr("synthetic_no", "id", "other", "gap", *between))
     synthetic = synthetic.toDF("synthetic_no", key, "neighbour_id", "gap", *features)
     return Oversampled(df, synthetic.withColumn(label, F.lit(minority).cast(df.schema[label].dataType)), count)
+
+
+def _neighbourhoods(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Each member with the ids of its ``others``, and with those members as ``end_ids`` and ``end_vectors``."""
+    listed = materialize(members.join(others, "id"))
+    edges = listed.selectExpr("_member", "explode(array_distinct(others)) AS other")
+    ends = lookup(edges, members.selectExpr("id AS other", "vector"), ["other"])
+    gathered = ends.groupBy("_member").agg(F.expr("collect_list(struct(other, vector)) AS ends"))
+    apart = gathered.selectExpr("_member", "ends.other AS end_ids", "ends.vector AS end_vectors")
+    return materialize(listed.join(apart, "_member", "left"))
+
+
+def _draw_pairs(neighbourhoods: DataFrame, size: int, count: int, seed: int) -> DataFrame:
+    """``count`` draws of a member, of the ``other`` one that it moves ``towards``, and of the ``gap``.
+
+    A member's draws travel as lists of their numbers, so vectors are shuffled and stored per list, not per draw.
+    """
+    picks = _picks(neighbourhoods.sparkSession, size, count, seed)
+    lists = picks.groupBy("_member", F.expr(f"_draw div {max(size, 1) * DRAWS_PER_LIST}L"))
+    draws = lists.agg(F.expr("collect_list(_draw) AS draws")).select("_member", "draws")
+    offered = F.broadcast(neighbourhoods) if fits_broadcast(neighbourhoods) else neighbourhoods
+    drawn = materialize(draws.join(offered, "_member", "left")).selectExpr("*", "explode(draws) AS _draw")
+    chosen = drawn.selectExpr("*", f"others[INT(pmod({lot(['_draw'], seed, 'neighbour')}, size(others)))] AS other")
+    paired = chosen.selectExpr("*", "posexplode_outer(end_ids) AS (place, end_id)").where("end_id <=> other")
+    gap = f"{uniform(['_draw'], seed, 'gap')} AS gap"
+    return unfused(
+        paired.selectExpr("_draw + 1 AS synthetic_no", "id", "vector", "other", "end_vectors[place] AS towards", gap)
+    )

@@ -8,6 +8,7 @@ import pytest
 from tablewright.jobs import experiments
 from tablewright.jobs.datasets import PARTICLE_FEATURES, PAYMENT_FEATURES, SENSORS
 from tablewright.jobs.sql import statements
+from tablewright.sources import csv_files
 from tests.brute_force import finite, median_filled, nearest
 from tests.helpers import pandas, read_csv_folder, run_sql
 
@@ -84,6 +85,14 @@ def test_balanced_noisy_dataset(spark, data_dir, marked, tmp_path):
     assert list(read_csv_folder(tmp_path / "dataset")) == ["stamp", *SENSORS, "y"]
 
 
+def test_a_large_noisy_dataset_is_written_gzipped_and_whole(spark, small_data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_PLAIN_CELLS", 100)
+    result = pandas(experiments.balanced_noisy_dataset(spark, small_data_dir, str(tmp_path)), "stamp")
+    parts = [pd.read_csv(path) for path in tmp_path.glob("dataset/*.csv.gz")]
+    stored = pd.concat([part for part in parts if len(part)]).sort_values("stamp")
+    np.testing.assert_allclose(stored[[*SENSORS, "y"]], result[[*SENSORS, "y"]], atol=1e-12)
+
+
 def test_particle_null_dataset(spark, data_dir, particles):
     result = pandas(experiments.particle_null_dataset(spark, data_dir), "event_id")
     for name, feature in finite(particles, PARTICLE_FEATURES, -999).items():

@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from tablewright.operators import balance
 from tablewright.operators.balance import smote, upsample
 from tablewright.operators.sampling import blank_at_random, flip_labels, split_rows
 from tablewright.plans import lookup
@@ -74,3 +75,14 @@ def test_smote_among_copies_and_in_tiny_classes(frame):
     assert len(synthetic) == 82 and all(a != b and rest == [1, "rare"] for a, b, *rest in synthetic)
     assert smote(copies.where("id = 'r0' OR y = 'usual'"), "id", ["x"], "y").count == 0
     assert smote(copies, "id", ["x"], "y", ratio=0.05).synthetic.count() == 0
+
+
+def test_smote_gives_the_same_rows_without_a_join_when_members_outgrow_a_broadcast(spark, monkeypatch):
+    table = spark.range(400).selectExpr("id", "DOUBLE(id * id) AS x", "INT(id % 40 = 0) AS y")
+    expected = sorted(rows(smote(table, "id", ["x"], "y").synthetic))
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(balance, "DRAWS_PER_LIST", 4)
+    synthetic = smote(table, "id", ["x"], "y").synthetic
+    assert "Join" not in plan(synthetic) and "Exchange" not in plan(synthetic)
+    assert sorted(rows(synthetic)) == expected and [row[0] for row in expected] == list(range(1, 381))
+    assert all(a != b and x == pytest.approx(a * a + gap * (b * b - a * a)) for _, a, b, gap, x, _ in expected)
