@@ -20,7 +20,10 @@ from tablewright.plans.storage import cached, shared_folder
 from tablewright.steps import Step
 
 MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 2_000_000
+# MLlib caches each row several times over, with its bins, prediction and error, and a pass reads all of that.
+CACHED_BYTES_PER_ROW = 260
+CACHED_BYTES_PER_FEATURE = 8
+MAX_BYTES_PER_TASK = 96 << 20
 
 
 @dataclass(frozen=True)
@@ -74,6 +77,12 @@ class Boosted(Step):
         return dict(zip(self.features, (gains / (gains.sum() or 1.0)).tolist()))
 
 
+def _task_count(rows: int, features: int, cores: int) -> int:
+    """Enough tasks to keep the cores busy, and to bound what each holds and reads in a pass."""
+    size = rows * (CACHED_BYTES_PER_ROW + features * CACHED_BYTES_PER_FEATURE)
+    return max(1, min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_BYTES_PER_TASK))
+
+
 def fit_boosted(
     df: DataFrame, features: Sequence[str], label: str, key: Sequence[str] = (), boosting: Boosting = Boosting()
 ) -> Boosted:
@@ -86,13 +95,12 @@ def fit_boosted(
     # MLlib cuts the growing lineage with checkpoints, but only if the session has a folder for them.
     shared_folder(spark)
     labelled = df.where(column(label).isNotNull())
-    count = labelled.count()
-    busy = min(math.ceil(count / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = _task_count(labelled.count(), len(features), spark.sparkContext.defaultParallelism)
     row_lot = lot(key or features, boosting.seed, "layout")
     laid_out = (
         _with_features(labelled, features)
         .selectExpr(f"{row_lot} AS lot", "_features", "_complete", f"{quoted(label)} AS class")
-        .repartition(max(1, busy, math.ceil(count / MAX_ROWS_PER_TASK)), "lot")
+        .repartition(tasks, "lot")
         .sortWithinPartitions("lot", "class")
     )
 

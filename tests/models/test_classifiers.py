@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tablewright.jobs.datasets import PAYMENT_FEATURES
-from tablewright.models import logistic, newton
+from tablewright.models import boosted, logistic, newton
 from tablewright.models.boosted import Boosting, fit_boosted
 from tablewright.models.importance import permutation_importance, tree_importance
 from tablewright.models.knn import knn_classify
@@ -140,3 +140,18 @@ def test_collected_and_distributed_averages_agree(frame):
     cells = [n for *_, n in sorted(rows(confusion_matrix(table, "y", "prediction")))]
     assert cells == sum(confusion.summary()["confusion"], [])
     assert rows(multiclass_metrics(table.where("y = 'e'"), "y", "prediction")) == []
+
+
+def test_boosting_adds_tasks_instead_of_growing_them(spark, monkeypatch):
+    sizes, fit = [], boosted.GBTClassifier.fit
+
+    def measured_fit(learner, examples):
+        sizes.extend(values(examples.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count"))
+        return fit(learner, examples)
+
+    monkeypatch.setattr(boosted.GBTClassifier, "fit", measured_fit)
+    monkeypatch.setattr(boosted, "MAX_BYTES_PER_TASK", 27_000)
+    table = spark.range(1200).selectExpr("id", "DOUBLE(id % 2) AS x", "id % 2 AS y")
+    model = fit_boosted(table, ["x"], "y", ["id"], Boosting(trees=1))
+    assert sum(sizes) == 1200 and len(sizes) == 12 and max(sizes) < 150
+    assert model.transform(table).where("prediction = y").count() == 1200
