top_k_search: stop dividing cover-tree nodes into single points

Symptom: The search spent most of its CPU in Python, far more than its inner products need.
Evidence: In 64 dimensions a block of 8,547 vectors became a tree of 8,252 nodes, each built and bounded one by one. On 51,282 vectors the job took 462 CPU seconds a GB, 265 of them in Python.
Fix: A node stays a leaf when covering it would leave fewer than about 16 points per child. The same dual-tree search runs, and takes queries, points and tied pairs in fixed steps, so large leaves and hot vectors need no more memory.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 130 -> 102 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1239 -> 297 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 90 -> 14 s, peak JVM execution memory of a task 146 -> 146 MB; with hot keys, at 0.6 GB of input CPU 127 -> 129 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,24 +7,35 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tablewright.llm.arrays import even_slices, offsets_of, ranges
+from tablewright.llm.arrays import offsets_of, ranges
 
 LEAF_SIZE = 64
 # A child's covering radius is at most its parent's divided by this.
 EXPANSION = 1.3
+# With fewer points per child on average, bounding the children costs more than scoring their points.
+MIN_CHILD_SIZE = 16
 POINTS_PER_STEP = 1024
 SEEDS_PER_RESULT = 4
 # Relative allowance for rounding, so that it never prunes a true result.
 ROUNDING = 1e-10
 
 
-def _net(offsets: np.ndarray, squares: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """Centres that are far apart and cover a node at the next scale, and each point's nearest one."""
+def _steps(count: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
+def _net(offsets: np.ndarray, squares: np.ndarray) -> tuple[list[int], np.ndarray] | None:
+    """Centres that are far apart and cover a node at the next scale, and each point's nearest one.
+
+    None if that takes too many centres. In many dimensions, nearly every point would be its own.
+    """
     if not squares.any():
         return list(range(0, len(squares), LEAF_SIZE)), np.arange(len(squares)) // LEAF_SIZE
     centres, owner, gaps = [int(squares.argmin())], np.zeros(len(squares), np.int64), squares.copy()
     covered = squares.max() / EXPANSION**2
     while gaps[farthest := int(gaps.argmax())] >= covered:
+        if len(centres) * MIN_CHILD_SIZE >= len(squares):
+            return None
         to_farthest = squares + squares[farthest] - 2 * (offsets @ offsets[farthest])
         to_farthest[farthest] = 0
         nearer = to_farthest < gaps
@@ -34,7 +45,10 @@ def _net(offsets: np.ndarray, squares: np.ndarray) -> tuple[list[int], np.ndarra
 
 
 class CoverTree:
-    """Nested balls around some of the points. Node 0 is the root, and a node's children are consecutive."""
+    """Nested balls around some of the points. Node 0 is the root, and a node's children are consecutive.
+
+    A leaf has at most ``LEAF_SIZE`` points, or points that lie too evenly apart to be worth dividing.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors, self.points = ids, vectors, vectors.astype(np.float64, copy=False)
@@ -47,8 +61,8 @@ class CoverTree:
             squares = np.einsum("ij,ij->i", offsets, offsets)
             radii.append(np.sqrt(squares.max()))
             first_children.append(len(nodes))
-            if size > LEAF_SIZE:
-                centres, owner = _net(offsets, squares)
+            if size > LEAF_SIZE and (net := _net(offsets, squares)):
+                centres, owner = net
                 sizes = np.bincount(owner)
                 nodes.extend(zip(start + offsets_of(sizes), sizes, members[centres]))
                 members[:] = members[np.argsort(owner, kind="stable")]
@@ -80,7 +94,7 @@ class DualTreeSearch:
         self.comparisons = 0
 
     def results(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Query ids, data ids and scores of every query's k best, one query leaf at a time."""
+        """Query ids, data ids and scores of every query's k best, for up to ``LEAF_SIZE`` queries at a time."""
         pending = [(0, np.array([0]))]
         while pending:
             node, frontier = pending.pop()
@@ -89,7 +103,7 @@ class DualTreeSearch:
             if self.queries.child_count[node]:
                 pending.extend((child, frontier) for child in self.queries.children([node]))
             else:
-                yield self._scan(group, frontier, bounds)
+                yield from (self._scan(group[step], frontier, bounds) for step in _steps(len(group), LEAF_SIZE))
 
     def _descend(self, node: int, group: np.ndarray, frontier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Prune the data nodes, and open those wider than the query node; under a query leaf, open all."""
@@ -121,23 +135,30 @@ class DualTreeSearch:
         self.floor[group] = np.maximum(self.floor[group], reached - self.slack[group])
 
     def _scan(self, group: np.ndarray, leaves: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Score a query leaf against data leaves, the most promising first, until the rest cannot matter."""
+        """Score a leaf's queries against data leaves, the most promising first, until the rest cannot matter."""
         queries, data, order = self.queries, self.data, np.argsort(-bounds)
-        leaves, bounds = leaves[order], bounds[order]
+        candidates, bounds = data.members(leaves[order]), np.repeat(bounds[order], data.size[leaves[order]])
         best = group[:0], data.ids[:0], np.zeros(0, np.result_type(queries.vectors, data.vectors))
-        for step in even_slices(data.size[leaves], POINTS_PER_STEP):
-            points = data.members(leaves[step][bounds[step] >= self.floor[group].min()])
+        for step in _steps(len(candidates), POINTS_PER_STEP):
+            points = candidates[step][bounds[step] >= self.floor[group].min()]
             if not len(points):
                 break
             rough = self._score(group, points)
             rows, columns = np.nonzero(rough >= self.floor[group, None])
-            exact = (queries.vectors[group[rows]] * data.vectors[points[columns]]).sum(axis=1)
+            exact = self._exact(group[rows], points[columns])
             if exact.dtype.kind == "i" and np.any(np.abs(rough[rows, columns]) >= 2.0**63):
                 raise OverflowError("an inner product does not fit in 64 bits")
             found = group[rows], data.ids[points[columns]], exact
             best = self._keep_best(*map(np.concatenate, zip(best, found)))
         return queries.ids[best[0]], best[1], best[2]
 
+    def _exact(self, asking: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The score of each pair in the vectors' own type. Ties can make many pairs, so they go in steps."""
+        scores = np.zeros(len(points), np.result_type(self.queries.vectors, self.data.vectors))
+        for step in _steps(len(points), POINTS_PER_STEP):
+            scores[step] = (self.queries.vectors[asking[step]] * self.data.vectors[points[step]]).sum(axis=1)
+        return scores
+
     def _keep_best(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
         order = np.lexsort((ids, -scores, asking))
         place = np.arange(len(order)) - np.searchsorted(asking[order], asking[order])

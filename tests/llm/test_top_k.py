@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -48,6 +50,33 @@ def test_clustered_data_is_pruned_without_losing_a_result():
         assert tree.radius[tree.children([node])].max() <= tree.radius[node] / EXPANSION + 1e-6
 
 
+@pytest.mark.parametrize("width", [64, 512])
+def test_evenly_spread_vectors_do_not_become_a_node_each(width):
+    vectors = np.random.default_rng(3).normal(size=(3000, width))
+    vectors = (1000 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(int)
+    ids, asking = np.arange(3000), np.arange(0, 3000, 15)
+    tree = CoverTree(ids, vectors)
+    search = DualTreeSearch(CoverTree(asking, vectors[asking]), tree, 5, exclude_own=True)
+    found = sorted(triple for part in search.results() for triple in zip(*part))
+    assert found == sorted((query, other, score) for query, _, other, score in brute_force(ids, vectors, asking, 5))
+    assert len(tree.size) < len(ids) / 10
+
+
+def test_many_queries_that_tie_on_one_vector_need_little_memory():
+    queries = np.random.default_rng(4).integers(-9, 9, (200, 256))
+    copies = np.tile(queries[0], (2000, 1))
+    search = DualTreeSearch(CoverTree(np.arange(200), queries), CoverTree(np.arange(2000), copies), 2, False)
+    tracemalloc.start()
+    try:
+        found = list(search.results())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = [(query, other, score) for query, score in enumerate(queries @ queries[0]) for other in (0, 1)]
+    assert sorted(triple for part in found for triple in zip(*part)) == expected
+    assert peak < 4 * copies.nbytes
+
+
 def test_odd_rows(frame):
     odd = [
         (1, [1.0, 2.0]), (2, None), (3, [NAN, 1.0]), (4, [None, 1.0]), (5, [-INF]), (None, [9.0]), (6, [3.0]), (7, [])
