top_k_search: compute each vector once per scan

Symptom: Scanning the vectors took most of the search's JVM time.
Evidence: The plan pushed the filter for finite components below the caller's projection, so a derived vector was computed twice per scan and then walked by an interpreted lambda. Two passes over 51,282 vectors took 9.9 and 10.9 JVM seconds in two runs (183 and 225 a GB when warm).
Fix: An unusable vector is set to null with a built-in array function and gets no copy in any block, so such data rows still go before the shuffle.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 130 -> 102 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1239 -> 297 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 90 -> 14 s, peak JVM execution memory of a task 146 -> 146 MB; with hot keys, at 0.6 GB of input CPU 127 -> 129 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -63,19 +63,26 @@ def top_k_search(
 
 
 def _usable(df: DataFrame, key: str, vector: str, number: str) -> DataFrame:
+    """The rows that have an ``id``, with a ``vector`` that is null unless all its components are finite.
+
+    Filtering on the vector instead would compute it twice where the caller derives it from other columns.
+    """
     rows = df.select(column(key).cast("long").alias("id"), column(vector).cast(f"array<{number}>").alias("vector"))
-    return rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf))
+    # A null component makes this null, which is not true either.
+    finite = ~F.arrays_overlap(F.col("vector").cast("array<double>"), F.lit([math.nan, math.inf, -math.inf]))
+    return rows.where(F.col("id").isNotNull()).withColumn("vector", F.when(finite, F.col("vector")))
 
 
 def _block_count(rows: DataFrame, block_cells: int) -> int:
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    count, width = rows.agg(F.count("vector"), F.max(F.array_size("vector"))).first()
     return max(1, math.ceil(count * (width or 1) / block_cells))
 
 
 def _deal(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Put each row in one block of its own side, and copy it for every block of the other side."""
+    """Put each row that has a vector in one block of its own side, and copy it for every block of the other side."""
     home = F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int")
-    return rows.select("*", home.alias(own), F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
+    copies = F.when(F.col("vector").isNotNull(), F.sequence(F.lit(0), F.lit(other_blocks - 1)))
+    return rows.select("*", home.alias(own), F.explode(copies).alias(other))
 
 
 def _trees(*blocks: pa.Table) -> list[CoverTree]:

@@ -6,7 +6,7 @@ import pytest
 from tablewright.llm import jobs
 from tablewright.llm.cover_tree import EXPANSION, CoverTree, DualTreeSearch
 from tablewright.llm.top_k import top_k_search
-from tests.helpers import INF, NAN, load, rows
+from tests.helpers import INF, NAN, load, plan, rows
 
 
 def brute_force(ids, vectors, asking, k):
@@ -77,6 +77,22 @@ def test_many_queries_that_tie_on_one_vector_need_little_memory():
     assert peak < 4 * copies.nbytes
 
 
+def test_a_derived_vector_is_computed_once_for_each_side(spark):
+    table = spark.range(20).selectExpr("id AS vec_id", "transform(array(id, -id), x -> x * 3) AS embedding")
+    assert plan(top_k_search(table.where("vec_id < 3"), table)).count("transform(") == 2
+
+
+@pytest.mark.parametrize("number, gaps", [("long", [None]), ("double", [None, NAN, INF, -INF])])
+def test_unusable_rows_neither_ask_nor_answer_in_any_block(frame, number, gaps):
+    unusable = [(1, None), (4, None), (None, [9, 9]), *((key, [9, gap]) for key in (1, 5) for gap in gaps)]
+    schema = f"vec_id long, embedding array<{number}>"
+    table, broken = frame(schema, [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), *unusable]), frame(schema, unusable)
+    assert sorted(rows(top_k_search(table, table, k=2, block_cells=2))) == [
+        (1, 1, 2, 3), (1, 2, 2, 3), (2, 1, 1, 3), (2, 2, 3, 0), (3, 1, 1, 0), (3, 2, 2, 0)
+    ]
+    assert rows(top_k_search(broken, table)) == rows(top_k_search(table, broken)) == []
+
+
 def test_odd_rows(frame):
     odd = [
         (1, [1.0, 2.0]), (2, None), (3, [NAN, 1.0]), (4, [None, 1.0]), (5, [-INF]), (None, [9.0]), (6, [3.0]), (7, [])
