top_k_search: list a leaf's points only when the search reaches it

Symptom: Each group of queries listed the points of all remaining leaves up front, even where the search then stopped early.
Evidence: That list grows with the block and not with the points scored. On 51,282 evenly spread vectors the job took 280 and 206 CPU seconds a GB, 80 and 48 of them in Python.
Fix: Leaves are taken in runs by even_slices again, and only a large leaf is cut into further steps.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 130 -> 102 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1239 -> 297 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 90 -> 14 s, peak JVM execution memory of a task 146 -> 146 MB; with hot keys, at 0.6 GB of input CPU 127 -> 129 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tablewright.llm.arrays import offsets_of, ranges
+from tablewright.llm.arrays import even_slices, offsets_of, ranges
 
 LEAF_SIZE = 64
 # A child's covering radius is at most its parent's divided by this.
@@ -137,12 +137,8 @@ class DualTreeSearch:
     def _scan(self, group: np.ndarray, leaves: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Score a leaf's queries against data leaves, the most promising first, until the rest cannot matter."""
         queries, data, order = self.queries, self.data, np.argsort(-bounds)
-        candidates, bounds = data.members(leaves[order]), np.repeat(bounds[order], data.size[leaves[order]])
         best = group[:0], data.ids[:0], np.zeros(0, np.result_type(queries.vectors, data.vectors))
-        for step in _steps(len(candidates), POINTS_PER_STEP):
-            points = candidates[step][bounds[step] >= self.floor[group].min()]
-            if not len(points):
-                break
+        for points in self._candidates(group, leaves[order], bounds[order]):
             rough = self._score(group, points)
             rows, columns = np.nonzero(rough >= self.floor[group, None])
             exact = self._exact(group[rows], points[columns])
@@ -152,6 +148,14 @@ class DualTreeSearch:
             best = self._keep_best(*map(np.concatenate, zip(best, found)))
         return queries.ids[best[0]], best[1], best[2]
 
+    def _candidates(self, group: np.ndarray, leaves: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """The points of the leaves in bounded steps, for as long as their falling bounds reach a query's floor."""
+        for step in even_slices(self.data.size[leaves], POINTS_PER_STEP):
+            points = self.data.members(leaves[step][bounds[step] >= self.floor[group].min()])
+            if not len(points):
+                break
+            yield from (points[part] for part in _steps(len(points), POINTS_PER_STEP))
+
     def _exact(self, asking: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The score of each pair in the vectors' own type. Ties can make many pairs, so they go in steps."""
         scores = np.zeros(len(points), np.result_type(self.queries.vectors, self.data.vectors))
